@@ -1,0 +1,100 @@
+"""The daily reload as a command, for cron or a workflow scheduler to call."""
+
+import argparse
+import logging
+from collections.abc import Sequence
+from datetime import UTC, date, datetime
+from functools import partial
+from typing import get_args
+
+from pyspark.sql import SparkSession
+
+from lauter.operators.clean import Cleaning
+from lauter.operators.walks import Walks
+from lauter.plans.ingest import OnError, feed_snapshots, land_walks
+from lauter.plans.layers import STAGES, Layers
+from lauter.schema import GOLD_KEYS, GOLD_MEASURE
+from lauter.session import build_session
+from lauter.sources.fetchers import HttpFetcher
+from lauter.sources.jsonl import read_numbered_lines
+from lauter.sources.paged import MAX_PAGE_SIZE, PagedSource
+from lauter.sources.tables import literal_table
+from lauter.storage.bronze import BronzeTable
+from lauter.storage.partitioned import PartitionedTable
+
+
+def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
+    """The command's options."""
+    parser = argparse.ArgumentParser("lauter", description="Land records, clean them and publish their counts.")
+    source = parser.add_argument_group("source").add_mutually_exclusive_group(required=True)
+    source.add_argument("--url", help="a paged service, such as https://host/list?page={page}&per_page={per_page}")
+    source.add_argument("--responses", metavar="PATH", help="a Parquet log of page responses")
+    source.add_argument("--lines", metavar="PATH", help="JSON Lines files")
+
+    fetch = parser.add_argument_group("fetching")
+    fetch.add_argument("--feeds", type=int, nargs="+", default=[0], help="the values of {feed_id} in the URL")
+    fetch.add_argument("--run-date", type=date.fromisoformat, help="default: today, or the newest walks of a log")
+    fetch.add_argument("--per-page", type=int, default=MAX_PAGE_SIZE, help="at most %(default)s")
+    fetch.add_argument("--max-pages", type=int, help="pages per feed; default: all")
+    fetch.add_argument("--timeout", type=float, default=10, help="seconds per request; default: %(default)s")
+    fetch.add_argument("--connections", type=int, default=8, help="requests at a time; default: %(default)s")
+    fetch.add_argument("--on-error", choices=get_args(OnError), default="raise", help="for a walk that was cut short")
+
+    rules = parser.add_argument_group("rules")
+    rules.add_argument("--schema", metavar="DDL", help="the fields to keep; default: all, with inferred types")
+    rules.add_argument("--key", nargs="+", default=Cleaning.key, help="one row is kept per key")
+    rules.add_argument("--require", nargs="*", default=Cleaning.required, help="rows without these are dropped")
+    rules.add_argument("--trim", nargs="*", default=Cleaning.trimmed, help="these lose their outer spaces")
+    rules.add_argument("--split-by", nargs="+", default=PartitionedTable.keys, help="silver's folders")
+    rules.add_argument("--count-by", nargs="+", default=GOLD_KEYS, help="gold's groups")
+    rules.add_argument("--count-name", default=GOLD_MEASURE, help="gold's count column")
+    rules.add_argument("--full-refresh", action="store_true", help="retire silver folders that got no rows")
+
+    run = parser.add_argument_group("storage and restarts")
+    for layer in STAGES:
+        run.add_argument(f"--{layer}", metavar="PATH", required=True)
+    run.add_argument("--stage", choices=STAGES, help="run only this stage")
+    run.add_argument("--progress", metavar="PATH", help="a folder for this run; a restart skips finished stages")
+    run.add_argument("--retries", type=int, default=2, help="per request and per stage; default: %(default)s")
+    run.add_argument("--retry-delay", type=float, default=0, help="seconds before a stage is tried again")
+    return parser.parse_args(argv)
+
+
+def _ingest(options: argparse.Namespace, bronze: BronzeTable) -> int:
+    spark, run_date = bronze.spark, options.run_date
+    if options.lines:
+        return bronze.land(read_numbered_lines(spark, options.lines))
+    if options.responses:
+        responses = spark.read.parquet(options.responses)
+        responses = responses.where(responses.run_date == run_date) if run_date else responses
+    else:
+        run_date = run_date or datetime.now(UTC).date()
+        feeds = literal_table(spark, "feed_id bigint, run_date date", [(feed, run_date) for feed in options.feeds])
+        fetcher = HttpFetcher(options.url, options.connections)
+        source = PagedSource(fetcher, options.per_page, options.max_pages, options.timeout, options.retries)
+        responses = source.fetch(feeds)
+    return land_walks(Walks.of(responses), bronze, run_date, options.on_error)
+
+
+def reload(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run the stages that the options ask for."""
+    layers = Layers(
+        BronzeTable(spark, options.bronze) if options.lines else feed_snapshots(spark, options.bronze),
+        PartitionedTable(spark, options.silver, options.split_by),
+        options.gold,
+        Cleaning(options.key, options.require, options.trim),
+        options.count_by,
+        options.count_name,
+        options.schema,
+        full_refresh=options.full_refresh,
+    )
+    restarts = {"progress": options.progress, "retries": options.retries, "retry_delay": options.retry_delay}
+    layers.run(partial(_ingest, options), options.stage, **restarts)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command. A failed stage ends it with a non-zero status."""
+    options = parse_arguments(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("lauter").setLevel(logging.INFO)
+    reload(build_session(), options)

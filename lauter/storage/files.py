@@ -1,0 +1,85 @@
+"""The few file-system calls that Spark's readers and writers do not offer, on any Hadoop URI."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a folder; none if it is missing."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder unless it is there, so that readers find an empty table instead of none."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Leave an empty marker file, unless a file of that name is there already."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach and that outlives any of them."""
+    context = spark.sparkContext
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="lauter-"))
+    return context.getCheckpointDir()
+
+
+def _create_unique(spark: SparkSession, parent: str, label: str) -> str:
+    folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    make_folder(spark, folder)
+    return folder
+
+
+def new_workspace(spark: SparkSession, label: str) -> str:
+    """Create a folder in shared storage that lasts as long as the application."""
+    folder = _create_unique(spark, shared_folder(spark), label)
+    file_system, location = _locate(spark, folder)
+    file_system.deleteOnExit(location)
+    return folder
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
+    """Create a folder for the block. It is removed on success and kept if the block fails."""
+    folder = _create_unique(spark, parent or shared_folder(spark), "scratch")
+    yield folder
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute the rows once into shared storage and read them from there.
+
+    Unlike a cache this survives the loss of executors, and unlike ``checkpoint()`` it gives later
+    steps column pruning and true sizes. Without a ``folder`` the copy lasts as long as the application.
+    """
+    spark = rows.sparkSession
+    path = f"{folder or new_workspace(spark, 'stage')}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
