@@ -10,6 +10,11 @@ def hour_start(moment: str) -> Column:
     return midnight + F.make_dt_interval(hours=F.hour(moment))
 
 
-def micros_between(start: Column | str, end: Column | str) -> Column:
-    """``end - start`` in microseconds."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+def minute_number(moment: str) -> Column:
+    """The whole minutes since 1970."""
+    return F.unix_date(F.col(moment).cast("date")).cast("bigint") * 1440 + F.hour(moment) * 60 + F.minute(moment)
+
+
+def micros_between(start: str, end: str) -> Column:
+    """``end - start`` in microseconds. ``timestamp_diff`` would go through the session's zone."""
+    return ((F.col(end) - F.col(start)).cast("decimal(19,6)") * 1_000_000).cast("bigint")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from lauter.functions import json
-from lauter.functions.time import hour_start
+from lauter.functions.time import hour_start, minute_number
 from lauter.operators.clean import all_present, first_per_key, require
 from lauter.schema import RECORD, RECORD_FIELDS
 
@@ -73,8 +73,7 @@ def drop_repeats(messages: DataFrame, last_heard: DataFrame, within: timedelta)
     its original. Messages are compared within one id and minute, so that a busy id is spread over
     many tasks; each such group is handed the last message of the group before it.
     """
-    minute = F.timestamp_diff("MINUTE", F.lit("1970-01-01").cast("timestamp_ntz"), "published_at")
-    fresh = with_content(messages).withColumn("minute", minute)
+    fresh = with_content(messages).withColumn("minute", minute_number("published_at"))
     earlier = last_heard.withColumn("minute", F.lit(None).cast("bigint"))
     handed_on = (
         _last_published(fresh.select(earlier.columns).unionByName(earlier), "id", "minute")

@@ -7,8 +7,10 @@ from typing import Literal, get_args
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lauter.operators.calendar import Calendar
 from lauter.operators.walks import WALK, Walks, has_records, is_complete
 from lauter.storage.bronze import BronzeTable
+from lauter.storage.files import make_folder
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +56,13 @@ def land_walks(
     return n_records
 
 
+def land_day_by_day(walks: Walks, bronze: BronzeTable, on_error: OnError = "raise") -> dict[date, int]:
+    """Land every day's walks in date order, and return each day's number of records."""
+    make_folder(bronze.spark, bronze.root)
+    dates = Calendar.of(walks.responses, "run_date").dates
+    return {run_date: land_walks(walks, bronze, run_date, on_error) for run_date in dates}
+
+
 def _is_not_superseded() -> Column:
     return F.coalesce(F.col("run_date") >= F.col("latest_date"), F.lit(True))
 

@@ -103,5 +103,5 @@ def jsonl_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def parquet_glob_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All country folders of silver as one table, found by a glob."""
     space = Workspace(spark, data_dir)
-    silver = space.stored_silver(space.table("breweries"))
-    return read_parquet(spark, f"{silver.root}/*").drop("tags")
+    breweries = space.table("breweries")
+    return read_parquet(spark, f"{space.stored_silver(breweries).root}/*", breweries.schema).drop("tags")

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.functions import json
-from lauter.operators.calendar import Calendar
 from lauter.operators.fields import coverage_by_version, with_fields
 from lauter.operators.walks import PAGE, Walks
-from lauter.plans.ingest import daily_versions, feed_snapshots, land_walks, strict_outcomes
+from lauter.plans.ingest import daily_versions, feed_snapshots, land_day_by_day, land_walks, strict_outcomes
 from lauter.queries.workspace import Workspace
 from lauter.schema import text_schema
 from lauter.sources.fetchers import RecordedFetcher
@@ -48,8 +47,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, data_dir)
     walks = _fetch(space.table("api_pages")).materialized()
     bronze = feed_snapshots(spark, space.path("bronze"))
-    for run_date in Calendar.of(walks.pages, "run_date").dates:
-        land_walks(walks, bronze, run_date, on_error="truncate")
+    land_day_by_day(walks, bronze, on_error="truncate")
     records = with_fields(bronze.raw_lines(), text_schema("id", "name", "brewery_type", "country"))
     return records.withColumn("n_fields", json.field_count(F.col("raw_line"))).drop("raw_line")
 
@@ -59,8 +57,7 @@ def bronze_ingest_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, data_dir)
     walks = Walks.of(space.table("api_pages")).materialized()
     bronze = feed_snapshots(spark, space.path("bronze"))
-    for run_date in Calendar.of(walks.pages, "run_date").dates:
-        land_walks(walks, bronze, run_date, on_error="skip")
+    land_day_by_day(walks, bronze, on_error="skip")
     return strict_outcomes(walks)
 
 
@@ -72,7 +69,6 @@ def bronze_versioned_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, data_dir)
     walks = Walks.of(space.table("api_pages")).materialized()
     versions = daily_versions(spark, space.path("bronze"))
-    dates = Calendar.of(walks.pages, "run_date").dates
-    for run_date in dates + dates[-1:]:
-        land_walks(walks, versions, run_date, on_error="truncate")
+    if landed := land_day_by_day(walks, versions, on_error="truncate"):
+        land_walks(walks, versions, max(landed), on_error="truncate")
     return coverage_by_version(versions.raw_lines())

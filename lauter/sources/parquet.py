@@ -15,12 +15,14 @@ from pyspark.sql.types import ArrayType, DataType, MapType, NumericType, StringT
 from lauter.schema import Schema, as_struct
 from lauter.sources.tables import literal_table
 from lauter.storage.layout import load_folders
-from lauter.storage.partitioned import without_placeholders
+from lauter.storage.partitioned import VACANT_FIELD, without_placeholders
 
 
-def read_parquet(spark: SparkSession, pattern: str) -> DataFrame:
+def read_parquet(spark: SparkSession, pattern: str, schema: Schema | None = None) -> DataFrame:
     """All files that match a path or glob. They may differ in their columns, but not in types."""
     reader = spark.read.format("parquet").options(recursiveFileLookup="true", mergeSchema="true")
+    if schema is not None:
+        reader = reader.schema(StructType([*as_struct(schema), VACANT_FIELD]))
     return without_placeholders(load_folders(spark, reader, pattern))
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructField, StructType
@@ -86,8 +87,13 @@ class BronzeTable:
 
     def infer_schema(self, text_fields: Sequence[str] = ()) -> StructType:
         """The schema that fits every record, with ``text_fields`` first and as strings."""
-        with settings(self.spark, {"spark.sql.caseSensitive": "true"}):
-            stored = load_folders(self.spark, self.spark.read.format("json"), self.root).schema
+        try:
+            with settings(self.spark, {"spark.sql.caseSensitive": "true"}):
+                stored = load_folders(self.spark, self.spark.read.format("json"), self.root).schema
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            stored = StructType()
         found = stored["record"].dataType if "record" in stored.fieldNames() else []
         return StructType([*text_schema(*text_fields), *(field for field in found if field.name not in text_fields)])
 

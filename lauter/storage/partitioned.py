@@ -13,6 +13,7 @@ from lauter.storage import files
 from lauter.storage.layout import file_position, folder_name, grouped_by_folder, load_folders, write_folders
 
 VACANT = "_vacant"
+VACANT_FIELD = StructField(VACANT, BooleanType())
 DEFAULT_FILE_ROWS = 5_000_000
 
 
@@ -143,8 +144,7 @@ class PartitionedTable:
     def _scan(self, schema: Schema | None, path: str | None = None) -> DataFrame:
         reader = self.spark.read.format("parquet").option("mergeSchema", "true")
         if schema is not None:
-            marker = StructField(VACANT, BooleanType())
-            reader = reader.schema(StructType([*as_struct(schema), marker, *text_schema(*self._folder_columns)]))
+            reader = reader.schema(StructType([*as_struct(schema), VACANT_FIELD, *text_schema(*self._folder_columns)]))
         return without_placeholders(load_folders(self.spark, reader, path or self.root))
 
     def _with_folders(self, rows: DataFrame) -> DataFrame:
