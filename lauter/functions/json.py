@@ -102,45 +102,37 @@ def field_count(record: Column) -> Column:
     return F.coalesce(F.array_size(F.json_object_keys(record)), F.lit(0))
 
 
-def _kind(tagged: Column) -> Column:
-    return (
-        F.when(tagged.isNull(), F.lit(None))
-        .when(tagged.startswith("="), "string")
-        .when(tagged.startswith("{"), "object")
-        .when(tagged.startswith("["), "array")
-        .when(tagged.isin("true", "false"), "boolean")
-        .otherwise("number")
-    )
+def tagged_fields(record: Column) -> Column:
+    """The top-level fields of a well-formed object as ``array<struct<key, value>>`` of text.
 
+    Every string, key or value, starts with an added ``=``, which is how ``kind_of`` tells it from
+    the text of other values. A number has a point in it unless it was written as an integer. Of a
+    repeated key the last value counts, as in Spark's own reader.
+    """
+    tagged = F.regexp_replace(record, f'"({_STRING[1:]})', '"=$1')
+    return _bind(F.from_json(tagged, "map<string,string>", STRICT_JSON), _last_of_each_key)
 
-def _last_of_each_name(fields: Column) -> Column:
-    names = F.map_keys(fields)
 
-    def is_last(entry: Column, index: Column) -> Column:
-        return F.array_position(F.reverse(names), entry["key"]) == F.size(names) - index
+def _last_of_each_key(fields: Column) -> Column:
+    keys, entries = F.map_keys(fields), F.map_entries(fields)
 
-    return F.when(F.size(F.array_distinct(names)) == F.size(names), F.map_entries(fields)).otherwise(
-        F.filter(F.map_entries(fields), is_last)
-    )
+    def is_last(entry: Column, index: Column) -> Column:
+        return F.array_position(F.reverse(keys), entry["key"]) == F.size(keys) - index
 
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(F.filter(entries, is_last))
 
-def members(record: Column) -> Column:
-    """The top-level fields of a well-formed object as ``array<struct<field_name, kind, number>>``.
 
-    ``kind`` is string, number, boolean, array or object, and null for a null value. ``number`` is
-    a number's text, with a point in it unless it was written as an integer. Of a repeated name
-    the last value counts, as in Spark's own reader.
-    """
-    # A leading "=" inside every string is what tells strings from other values after parsing.
-    tagged = F.regexp_replace(record, f'"({_STRING[1:]})', '"=$1')
-    entries = _bind(F.from_json(tagged, "map<string,string>", STRICT_JSON), _last_of_each_name)
+def untagged(text: Column) -> Column:
+    """A string from ``tagged_fields`` as it was sent."""
+    return F.substr(text, F.lit(2))
 
-    def describe(entry: Column) -> Column:
-        kind = _kind(entry["value"])
-        return F.struct(
-            F.substr(entry["key"], F.lit(2)).alias("field_name"),
-            kind.alias("kind"),
-            F.when(kind == "number", entry["value"]).alias("number"),
-        )
 
-    return F.transform(entries, describe)
+def kind_of(tagged: Column) -> Column:
+    """The kind of a value from ``tagged_fields``: string, number, boolean, array or object; null for null."""
+    return (
+        F.when(tagged.startswith("="), "string")
+        .when(tagged.startswith("{"), "object")
+        .when(tagged.startswith("["), "array")
+        .when(tagged.isin("true", "false"), "boolean")
+        .when(tagged.isNotNull(), "number")
+    )

@@ -5,10 +5,14 @@ matrix. The model is a table instead: for every clue, such as a map cell or a st
 that it most often came with. A record's clues then vote, each by how reliable it has been.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.functions.text import folded, trimmed_or_null
+from lauter.operators.clean import require
 from lauter.operators.counts import count_by
 from lauter.operators.quality import has_bad_coordinates
 from lauter.operators.skew import lookup_join
@@ -23,20 +27,21 @@ def with_label(records: DataFrame) -> DataFrame:
     return records.withColumn("label", trimmed_or_null("country"))
 
 
-def _clues() -> Column:
-    """Every record has the clue "any", so every record gets a vote."""
+def _with_clues(records: DataFrame, *columns: str) -> DataFrame:
+    """One row per record and ``clue``, a hash of its kind and value. Every record has the clue "any"."""
 
-    def clue(kind: str, *parts: Column) -> Column:
-        return F.concat(F.lit(kind), *(F.concat(F.lit("|"), part.cast("string")) for part in parts))
+    def clue(kind: str, *parts: str | Column) -> Column:
+        return F.when(reduce(and_, map(F.isnotnull, parts), F.lit(True)), F.xxhash64(F.lit(kind), *parts))
 
     def cell(degrees: float) -> Column:
         corner = (F.floor(F.col(name) / degrees) for name in ("longitude", "latitude"))
         return F.when(~has_bad_coordinates(), clue(f"cell {degrees}", *corner))
 
     district = F.left(trimmed_or_null("postal_code"), F.lit(POSTAL_DISTRICT_LENGTH))
-    state, city = folded("state"), folded("city")
-    address = clue("state", state), clue("city", city), clue("place", state, city), clue("district", district)
-    return F.explode(F.array_compact(F.array(clue("any"), *address, *map(cell, CELL_DEGREES)))).alias("clue")
+    address = clue("state", "state"), clue("city", "city"), clue("place", "state", "city"), clue("district", district)
+    clues = F.explode(F.array(clue("any"), *address, *map(cell, CELL_DEGREES))).alias("clue")
+    records = records.withColumns({"state": folded("state"), "city": folded("city")})
+    return require(records.select(*columns, clues), "clue")
 
 
 def _most(weight: str) -> Column:
@@ -48,14 +53,14 @@ def train(labelled: DataFrame) -> DataFrame:
     """The model table, ``(clue, label, weight)``, from records with a non-null ``label``."""
     # The weight is the surprise of being wrong, with one imagined miss to discount rare clues.
     weight = -F.log1p(-F.max("n") / (F.sum("n") + 1))
-    counts = count_by(labelled.select("label", _clues()), ["clue", "label"], "n")
+    counts = count_by(_with_clues(labelled, "label"), ["clue", "label"], "n")
     return counts.groupBy("clue").agg(_most("n").alias("label"), weight.cast("decimal(12,6)").alias("weight"))
 
 
 def predict(model: DataFrame, records: DataFrame) -> DataFrame:
     """Add ``predicted_country`` to records with a unique ``ingest_seq``."""
     winners = (
-        lookup_join(records.select("ingest_seq", _clues()), model, ["clue"], spread_by="ingest_seq")
+        lookup_join(_with_clues(records, "ingest_seq"), model, ["clue"], spread_by="ingest_seq")
         .groupBy("ingest_seq", "label")
         .agg(F.sum("weight").alias("votes"))
         .groupBy("ingest_seq")

@@ -13,7 +13,12 @@ from lauter.storage.files import materialize
 MAX_DECLARED_FIELDS = 10_000
 
 
-def with_decoded(lines: DataFrame, record: Column) -> DataFrame:
+def with_record_flag(lines: DataFrame) -> DataFrame:
+    """Add ``is_record``, true if ``raw_line`` is one JSON object. Lines that have the flag are not parsed again."""
+    return lines if "is_record" in lines.columns else lines.withColumn("is_record", json.is_object(F.col("raw_line")))
+
+
+def _with_decoded(lines: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a parsed ``record`` as columns.
 
     A generator stops Spark from copying the parse into every later filter on one of those fields.
@@ -22,15 +27,13 @@ def with_decoded(lines: DataFrame, record: Column) -> DataFrame:
 
 
 def with_fields(records: DataFrame, schema: Schema) -> DataFrame:
-    """Add the declared fields of ``raw_line``, which is known to be well-formed JSON."""
-    return with_decoded(records, json.decode(F.col("raw_line"), schema))
+    """Replace ``raw_line``, which is known to be well-formed JSON, by its declared fields."""
+    return _with_decoded(records, json.decode(F.col("raw_line"), schema)).drop("raw_line", "is_record")
 
 
 def scan_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     """Add ``is_record`` and the declared fields of ``raw_line``, which may hold anything."""
-    raw = F.col("raw_line")
-    checked = lines.withColumn("is_record", json.is_object(raw))
-    return with_decoded(checked, F.when(F.col("is_record"), json.decode(raw, schema)))
+    return _with_decoded(with_record_flag(lines), F.when(F.col("is_record"), json.decode(F.col("raw_line"), schema)))
 
 
 def typed_scan(lines: DataFrame, schema: Schema, rules: DataFrame) -> DataFrame:
@@ -56,13 +59,13 @@ def census(lines: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, DataFra
     The first has ``n_lines`` and ``n_records``, the lines that are objects. The second has a row
     per ``field_name`` and ``kind``, with its count ``n``, ``has_fraction`` and ``exceeds_bigint``.
     """
-    raw, number = F.col("raw_line"), F.col("field.number")
-    fields = F.when(json.is_object(raw), json.members(raw))
+    fields = F.when(F.col("is_record"), json.tagged_fields(F.col("raw_line")))
+    number = F.when(F.col("kind") == "number", F.col("field.value"))
     counted = materialize(
-        lines.select(*by, F.explode(F.array(fields)).alias("fields"))
-        .select(*by, F.col("fields").isNotNull().alias("is_record"), F.posexplode_outer("fields").alias("pos", "field"))
-        .withColumn("starts_line", F.zeroifnull("pos") == 0)
-        .groupBy(*by, "field.field_name", "field.kind")
+        with_record_flag(lines)
+        .select(*by, "is_record", F.posexplode_outer(fields).alias("pos", "field"))
+        .withColumns({"kind": json.kind_of(F.col("field.value")), "starts_line": F.zeroifnull("pos") == 0})
+        .groupBy(*by, json.untagged(F.col("field.key")).alias("field_name"), "kind")
         .agg(
             F.count("*").alias("n"),
             F.bool_or(~number.rlike(r"\A-?[0-9]+\z")).alias("has_fraction"),

@@ -101,15 +101,15 @@ def repeated_ids(snapshots: DataFrame) -> DataFrame:
     records = trim_columns(require(snapshots, "country"), "country").select(*variant, "ingest_seq").distinct()
     return (
         records.groupBy(*variant)
-        .agg(F.count("*").alias("n_copies"), F.min("ingest_seq").alias("kept_seq"))
-        .groupBy(DAY, "id")
+        .agg(F.count("*").alias("n"), F.min("ingest_seq").alias("kept_seq"))
+        .withColumn("n_copies", F.sum("n").over(Window.partitionBy(DAY, "id")))
+        .where(F.col("n_copies") > 1)
+        .groupBy(DAY, "id", "n_copies")
         .agg(
-            *_sums("n_copies"),
             F.min("kept_seq").alias("kept_seq"),
             F.count_distinct("country").alias("n_countries"),
             F.count_distinct(F.struct("brewery_type")).alias("n_types"),
         )
-        .where(F.col("n_copies") > 1)
         .withColumn("changes_gold", (F.col("n_countries") > 1) | (F.col("n_types") > 1))
     )
 

@@ -10,18 +10,16 @@ close. It is therefore cut again, until every bucket is small or next to nothing
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lauter.operators.skew import salted_join
+from lauter.operators.skew import Lookup
 from lauter.storage.files import materialize, scratch_folder
 
-BUCKET_SIZE = 32
+BUCKET_SIZE = 64
 
 
-def close_pairs(
-    texts: DataFrame, block: Sequence[str], max_edits: int, bucket_size: int = BUCKET_SIZE
-) -> DataFrame:
+def close_pairs(texts: DataFrame, block: Sequence[str], max_edits: int, bucket_size: int = BUCKET_SIZE) -> DataFrame:
     """Every pair of texts within ``max_edits`` in the same block, once: ``node``, ``link`` and ``distance``.
 
     ``texts`` has a unique ``node``, and a ``text`` that is distinct within its block.
@@ -30,14 +28,17 @@ def close_pairs(
     extra = F.explode(F.lit([None, *range(max_edits + 1)])).alias("extra")
     entries = texts.select("node", F.xxhash64(*block).alias("bucket"), F.col("text").alias("rest"), extra)
     with scratch_folder(texts.sparkSession) as scratch:
-        found, n_crowded = [], 1
-        while n_crowded:
-            crowded = Observation()
-            buckets = _shared_buckets(_cut(entries, max_edits), bucket_size)
-            buckets = materialize(buckets.observe(crowded, F.count_if("is_crowded").alias("n")), scratch)
-            found.append(_pairs_within(buckets.where(~F.col("is_crowded"))))
-            entries, n_crowded = buckets.where("is_crowded"), crowded.get["n"]
-        candidates = reduce(DataFrame.unionByName, found).distinct()
+        settled = []
+        while True:
+            cut = _cut(entries, max_edits)
+            crowded = Lookup.of(_crowded_buckets(cut, bucket_size), ["bucket"], scratch)
+            if not crowded.n_bytes:
+                break
+            judged = crowded.join(cut, spread_by="node", how="left")
+            is_final = F.col("has_pair") & ~F.col("can_cut")
+            settled.append(judged.where(F.col("has_pair").isNull() | is_final).drop("has_pair"))
+            entries = materialize(judged.where(F.col("has_pair") & F.col("can_cut")), scratch)
+        candidates = _pairs_within(reduce(DataFrame.unionByName, settled, cut), max_edits)
         return materialize(_verified(candidates, texts, block, max_edits))
 
 
@@ -68,26 +69,25 @@ def _cut(entries: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def _shared_buckets(entries: DataFrame, bucket_size: int) -> DataFrame:
-    """The entries whose bucket holds a possible pair, with ``is_crowded`` if it must be cut again."""
-    fewer = F.least(F.count_if(F.col("extra").isNull()), F.count("extra"))
-    shared = (
-        entries.groupBy("bucket")
-        .agg(
-            ((fewer > 0) & (F.min("node") < F.max("node"))).alias("is_shared"),
-            ((fewer > bucket_size) & F.bool_and("can_cut")).alias("is_crowded"),
-        )
-        .where("is_shared")
-    )
-    members = salted_join(entries, shared, ["bucket"], spread_by="node")
-    return members.select("node", "extra", "bucket", "rest", "is_crowded")
+def _crowded_buckets(entries: DataFrame, bucket_size: int) -> DataFrame:
+    """The buckets with too many entries, and whether they have both a shorter and a longer text."""
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("n_entries"), F.count("extra").alias("n_longer"))
+    has_pair = F.col("n_longer").between(1, F.col("n_entries") - 1)
+    return sizes.where(F.col("n_entries") > bucket_size).select("bucket", has_pair.alias("has_pair"))
 
 
-def _pairs_within(buckets: DataFrame) -> DataFrame:
-    shorter = buckets.where(F.col("extra").isNull()).select("bucket", "node")
-    longer = buckets.where(F.col("extra").isNotNull()).select("bucket", F.col("node").alias("link"))
-    pairs = shorter.join(longer, "bucket").where(F.col("node") != F.col("link"))
-    return pairs.select(F.greatest("node", "link").alias("node"), F.least("node", "link").alias("link"))
+def _pairs_within(entries: DataFrame, max_edits: int) -> DataFrame:
+    """The pairs that share a bucket and whose rests are close."""
+    sides = entries.select("bucket", "node", "rest")
+    shorter = sides.where(F.col("extra").isNull())
+    longer = sides.where(F.col("extra").isNotNull()).toDF("bucket", "link", "link_rest")
+    return (
+        # Spark sizes both sides by the texts before they were cut, and might broadcast one.
+        shorter.join(longer.hint("merge"), "bucket")
+        .where((F.col("node") != F.col("link")) & (F.levenshtein("rest", "link_rest", max_edits) >= 0))
+        .select(F.greatest("node", "link").alias("node"), F.least("node", "link").alias("link"))
+        .distinct()
+    )
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, block: Sequence[str], max_edits: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Joins and windows that stay parallel when one key holds much of the table."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -26,21 +27,34 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A table that has been computed and measured, so that joins to it can be chosen by its real size."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    n_bytes: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], scratch: str | None = None) -> "Lookup":
+        """Store the rows, and measure them on the way."""
+        size = Observation()
+        row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 8 * len(rows.columns)
+        stored = materialize(rows.observe(size, F.sum(row_bytes).alias("bytes")), scratch)
+        return cls(stored, keys, size.get["bytes"] or 0)
+
+    def join(self, rows: DataFrame, spread_by: Column | str, how: str = "inner") -> DataFrame:
+        """Broadcast the lookup if it is within ``BROADCAST_BYTES``, and use ``salted_join`` beyond that."""
+        if self.n_bytes <= BROADCAST_BYTES:
+            return rows.join(F.broadcast(self.rows), list(self.keys), how)
+        return salted_join(rows, self.rows, self.keys, spread_by, how)
+
+
 def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    spread_by: Column | str,
-    how: str = "inner",
-    max_broadcast_bytes: int = BROADCAST_BYTES,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:
-    """Compute and measure the lookup now; broadcast it if it is small, else use ``salted_join``."""
-    size = Observation()
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 8 * len(lookup.columns)
-    lookup = materialize(lookup.observe(size, F.sum(row_bytes).alias("bytes")))
-    if (size.get["bytes"] or 0) <= max_broadcast_bytes:
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, spread_by, how)
+    """Like ``salted_join``, but computes the lookup now, so that a small one spares ``rows`` the shuffle."""
+    return Lookup.of(lookup, keys).join(rows, spread_by, how)
 
 
 def with_sum_before(

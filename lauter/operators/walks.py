@@ -20,6 +20,10 @@ WALK = ("feed_id", "run_date")
 PAGE = (*WALK, "page")
 REQUEST = (*PAGE, "attempt")
 
+# What a page can turn out to be. As numbers, these can be aggregated without sorting.
+_OUTCOMES = ["absent", "failed", "not_array", "empty", "records"]
+_ABSENT, _FAILED, _NOT_ARRAY, _EMPTY, _RECORDS = range(len(_OUTCOMES))
+
 
 def status_ok() -> Column:
     """True if the request got an answer that is not an error."""
@@ -37,9 +41,10 @@ def with_record_count(responses: DataFrame) -> DataFrame:
 
 
 def split_bodies(responses: DataFrame, *columns: str) -> DataFrame:
-    """One row per element of every good response: ``columns``, ``pos`` from 0, and ``raw_line``."""
+    """One row per element of every good response: ``columns``, ``pos`` from 0, ``raw_line`` and ``is_record``."""
     elements = F.when(F.col("n_records") > 0, json.array_elements(F.col("body"), F.col("n_records")))
-    return with_record_count(responses).select(*columns, F.posexplode(elements).alias("pos", "raw_line"))
+    lines = with_record_count(responses).select(*columns, F.posexplode(elements).alias("pos", "raw_line"))
+    return lines.withColumn("is_record", F.col("raw_line").startswith("{"))
 
 
 def last_attempts(responses: DataFrame) -> DataFrame:
@@ -58,12 +63,12 @@ def has_records() -> Column:
 
 
 def page_outcomes(responses: DataFrame) -> DataFrame:
-    """Each response without its body: ``n_records`` and ``outcome`` (failed, not_array, empty or records)."""
+    """Each response without its body: ``n_records`` and the ``outcome`` that ``walk_ends`` reads."""
     outcome = (
-        F.when(~status_ok(), "failed")
-        .when(F.col("n_records").isNull(), "not_array")
-        .when(F.col("n_records") == 0, "empty")
-        .otherwise("records")
+        F.when(~status_ok(), _FAILED)
+        .when(F.col("n_records").isNull(), _NOT_ARRAY)
+        .when(F.col("n_records") == 0, _EMPTY)
+        .otherwise(_RECORDS)
     )
     return with_record_count(responses).select(*REQUEST, "per_page", "n_records", outcome.alias("outcome"))
 
@@ -82,20 +87,19 @@ def walk_ends(pages: DataFrame) -> DataFrame:
         return F.max(F.when(condition, F.col("run_date"))).over(Window.partitionBy("feed_id"))
 
     # The first gap is page 1 or follows a known page. Listing those finds it without a sort.
-    unknown = F.lit(None).cast("string")
     entries = F.array(
         entry(F.col("page"), F.col("outcome")),
-        entry(F.try_add("page", F.lit(1)), unknown),
-        entry(F.lit(1), unknown),
+        entry(F.try_add("page", F.lit(1)), F.lit(_ABSENT)),
+        entry(F.lit(1), F.lit(_ABSENT)),
     )
     return (
         pages.select(*WALK, F.inline(entries))
         .where(F.col("page") >= 1)
         .groupBy(*PAGE)
-        .agg(F.coalesce(F.max("outcome"), F.lit("absent")).alias("outcome"))
-        .where(F.col("outcome") != "records")
+        .agg(F.max("outcome").alias("outcome"))
+        .where(F.col("outcome") != _RECORDS)
         .groupBy(*WALK)
-        .agg(F.min("page").alias("stop_page"), F.min_by("outcome", "page").alias("stop_reason"))
+        .agg(F.min("page").alias("stop_page"), F.lit(_OUTCOMES)[F.min_by("outcome", "page")].alias("stop_reason"))
         .withColumn("latest_date", newest(has_records()))
         .withColumn("latest_complete_date", newest(has_records() & is_complete()))
     )
@@ -146,6 +150,11 @@ class Walks:
         """One row per record read, repeats included: its walk, ``page``, ``pos`` and ``raw_line``."""
         return split_bodies(self.pages_with_bodies(), *PAGE)
 
+    def records_by_feed(self, pages_per_group: int = 1024) -> DataFrame:
+        """Like ``records``, arranged for writing: a short feed in one task, a long one in runs of pages."""
+        groups = self.pages_with_bodies().repartition("feed_id", F.floor(F.col("page") / pages_per_group))
+        return split_bodies(groups, *PAGE)
+
     def numbered_records(self) -> DataFrame:
         """Like ``records``, with ``record_no`` counting through each walk from 1."""
         pages = with_sum_before(self.pages, WALK, "page", "n_records", "earlier")

@@ -29,7 +29,7 @@ class History:
 
     @property
     def _table(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, self.root, ("valid_to",))
+        return PartitionedTable(self.spark, self.root, ("valid_to",), gather=False)
 
     def read(self) -> DataFrame:
         """All versions."""

@@ -51,7 +51,7 @@ def land_walks(
         walks = walks.latest(complete_only=on_error == "skip")
     if on_error == "skip":
         walks = walks.where(is_complete())
-    n_records = bronze.land(walks.records())
+    n_records = bronze.land(walks.records_by_feed() if "feed_id" in bronze.partition_by else walks.records())
     log.info("landed %d records in %s", n_records, bronze.root)
     return n_records
 

@@ -27,11 +27,11 @@ def decode_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def coordinate(name: str) -> Column:
         # Only text that is no plain decimal is parsed again, to see if it is a number with an exponent.
-        number = F.when(F.col(name).isNotNull(), json.decode(F.col("raw_line"), f"{name} double")[name])
+        number = F.when(F.col(name).isNotNull(), json.decode(F.col("element"), f"{name} double")[name])
         return F.coalesce(plain_decimal(F.col(name)), number).alias(name)
 
-    records = with_fields(split_bodies(load_table(spark, data_dir, "api_pages"), *REQUEST), PAGE_RECORD)
-    return records.select(
+    elements = split_bodies(load_table(spark, data_dir, "api_pages"), *REQUEST)
+    return with_fields(elements.withColumn("element", F.col("raw_line")), PAGE_RECORD).select(
         *REQUEST,
         "pos",
         "id",
@@ -78,10 +78,11 @@ def jsonl_export(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, data_dir)
     breweries = space.table("breweries")
     write_json_lines(breweries, space.path("export"))
-    return with_fields(spark.read.text(space.path("export")).toDF("raw_line"), breweries.schema).select(
+    lines = spark.read.text(space.path("export")).toDF("json_line")
+    return with_fields(lines.withColumn("raw_line", F.col("json_line")), breweries.schema).select(
         "ingest_seq",
-        F.col("raw_line").alias("json_line"),
-        json.field_count(F.col("raw_line")).alias("n_fields"),
+        "json_line",
+        json.field_count(F.col("json_line")).alias("n_fields"),
         "id",
         "name",
         "country",

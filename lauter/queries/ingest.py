@@ -48,8 +48,9 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     walks = _fetch(space.table("api_pages")).materialized()
     bronze = feed_snapshots(spark, space.path("bronze"))
     land_day_by_day(walks, bronze, on_error="truncate")
-    records = with_fields(bronze.raw_lines(), text_schema("id", "name", "brewery_type", "country"))
-    return records.withColumn("n_fields", json.field_count(F.col("raw_line"))).drop("raw_line")
+    lines = bronze.raw_lines().withColumn("n_fields", json.field_count(F.col("raw_line")))
+    shown = ("id", "name", "brewery_type", "country")
+    return with_fields(lines, text_schema(*shown)).select(*bronze.position_columns, *shown, "n_fields")
 
 
 def bronze_ingest_strict(spark: SparkSession, data_dir: str) -> DataFrame:

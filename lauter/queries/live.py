@@ -96,7 +96,7 @@ def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze, run = feed_snapshots(spark, space.path("bronze")), Run(space.path("checkpoint"))
     for stream in replay(space.table("api_pages"), "requested_at", space.path("inbox")):
         pages.release_complete_walks(stream, space.path("held"), bronze, run).awaitTermination()
-    return with_fields(bronze.raw_lines(), text_schema("id", "country")).drop("raw_line")
+    return with_fields(bronze.raw_lines(), text_schema("id", "country"))
 
 
 def stream_layered_run(spark: SparkSession, data_dir: str) -> DataFrame:

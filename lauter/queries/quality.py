@@ -61,9 +61,10 @@ def silver_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver and gold for every snapshot, and account for each record on its way through them."""
     space = Workspace(spark, data_dir)
-    layers = space.table("brewery_snapshots"), space.partitioned("silver", DAY), space.partitioned("gold", DAY)
-    load_daily_layers(*layers)
-    return reconcile(*layers)
+    raw = space.table("brewery_snapshots")
+    silver, gold = space.partitioned("silver", DAY, gather=False), space.partitioned("gold", DAY)
+    load_daily_layers(raw, silver, gold)
+    return reconcile(raw, silver, gold)
 
 
 def gold_publish_gate(spark: SparkSession, data_dir: str) -> DataFrame:

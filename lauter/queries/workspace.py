@@ -25,9 +25,9 @@ class Workspace:
         """A place for an output."""
         return f"{self.root}/{name}"
 
-    def partitioned(self, name: str = "silver", *keys: str) -> PartitionedTable:
+    def partitioned(self, name: str = "silver", *keys: str, gather: bool = True) -> PartitionedTable:
         """A table with one folder per value of ``keys``, by default per country."""
-        return PartitionedTable(self.spark, self.path(name), keys or ("country",))
+        return PartitionedTable(self.spark, self.path(name), keys or ("country",), gather)
 
     def stored_silver(self, rows: DataFrame) -> PartitionedTable:
         """Silver, holding these rows by country."""

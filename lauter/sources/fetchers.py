@@ -86,7 +86,4 @@ class RecordedFetcher:
         return cls(last_attempts(log).withColumn("attempt", F.lit(1)))
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        logged = self.log.select(*REQUEST, F.col("per_page").alias("logged_size"), "http_status", "body")
-        return requests.join(logged, list(REQUEST), "left").select(
-            *REQUEST, F.coalesce("logged_size", "per_page").alias("per_page"), "http_status", "body"
-        )
+        return self.log.join(requests, list(REQUEST), "semi")

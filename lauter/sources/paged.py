@@ -20,8 +20,7 @@ Fetcher = Callable[[DataFrame], DataFrame]
 """Turns requests into rows of ``RESPONSE_SCHEMA``.
 
 A request has the first five of those columns, ``timeout`` in seconds, and ``is_last_attempt``. One
-that gets no answer comes back with a null ``http_status``. A fetcher may leave out requests that it
-knows to lie behind the end of their walk.
+that gets no answer has failed, whether it comes back with a null ``http_status`` or not at all.
 """
 
 _PAGES_PER_BLOCK = 1024
@@ -65,12 +64,14 @@ class PagedSource:
                 wave.append(f"{store}/pages-{first}-{last}-attempt-{attempt}")
                 self._request_once(pages, attempt, wave[-1])
                 answers = spark.read.schema(_STORED_SCHEMA).parquet(*wave)
-                ends = self._known_ends(answers)
-                pages = _worth_retrying(answers, ends, attempt)
-                if attempt > self.retries or pages.isEmpty():
+                if attempt > self.retries:
+                    break
+                pages = _worth_retrying(_page_range(walks, first, last), answers)
+                if pages.isEmpty():
                     break
             paths += wave
-            walks = ends.where(F.col("end_page").isNull()).select(*WALK)
+            filled = answers.where(F.col("n_records") > 0).groupBy(*WALK).count()
+            walks = filled.where(F.col("count") > last - first).select(*WALK)
             if last == self.max_pages or walks.isEmpty():
                 break
         return spark.read.schema(_STORED_SCHEMA).parquet(*paths)
@@ -96,12 +97,6 @@ class PagedSource:
         with_record_count(self.fetcher(requests).to(as_struct(RESPONSE_SCHEMA))).write.mode("overwrite").parquet(path)
         files.touch(spark, f"{path}/_fetched")
 
-    def _known_ends(self, answers: DataFrame) -> DataFrame:
-        """Per walk, the first page that is empty or has failed for good; null while there is none."""
-        given_up = F.col("n_records").isNull() & (F.col("attempt") > self.retries)
-        end_page = F.min(F.when((F.col("n_records") == 0) | given_up, F.col("page")))
-        return answers.groupBy(*WALK).agg(end_page.alias("end_page"))
-
 
 def _page_range(walks: DataFrame, first: int, last: int) -> DataFrame:
     """Pages ``first`` to ``last`` of every walk. A long range is dealt out in blocks before it is expanded."""
@@ -110,11 +105,14 @@ def _page_range(walks: DataFrame, first: int, last: int) -> DataFrame:
     if last - first >= _PAGES_PER_BLOCK:
         blocks = blocks.repartition(walks.sparkSession.sparkContext.defaultParallelism, *WALK, "start")
     pages = F.sequence("start", F.least(F.col("start") + _PAGES_PER_BLOCK - 1, F.lit(last)))
-    return blocks.select(*WALK, F.explode(pages).alias("page"))
+    # The filter removes nothing here, but Spark carries it through a join to the scan of a log.
+    return blocks.select(*WALK, F.explode(pages).alias("page")).where(F.col("page").between(first, last))
 
 
-def _worth_retrying(answers: DataFrame, ends: DataFrame, attempt: int) -> DataFrame:
-    """The pages that failed in this attempt and do not lie behind their walk's end."""
-    failed = answers.where((F.col("attempt") == attempt) & F.col("n_records").isNull()).select(*PAGE)
-    failed = salted_join(failed, ends, WALK, spread_by="page")
-    return failed.where(F.col("end_page").isNull() | (F.col("page") < F.col("end_page"))).select(*PAGE)
+def _worth_retrying(pages: DataFrame, answers: DataFrame) -> DataFrame:
+    """The pages that have no good answer yet and do not lie behind an empty page."""
+    good = answers.where(F.col("n_records").isNotNull())
+    ends = good.where(F.col("n_records") == 0).groupBy(*WALK).agg(F.min("page").alias("end_page"))
+    pages = salted_join(pages, ends, WALK, spread_by="page", how="left")
+    wanted = pages.where(F.col("end_page").isNull() | (F.col("page") < F.col("end_page")))
+    return wanted.join(good, list(PAGE), "anti").select(*PAGE)

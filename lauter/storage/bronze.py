@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructField, StructType
 
 from lauter.functions import json
+from lauter.operators.fields import with_record_flag
 from lauter.schema import Schema, as_struct, text_schema
 from lauter.session import settings
 from lauter.storage import files
-from lauter.storage.layout import grouped_by_folder, load_folders, write_folders
+from lauter.storage.layout import load_folders, write_folders
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,8 @@ class BronzeTable:
         """Store ``raw_line`` with its position, and return the number of lines written.
 
         The folders that get lines are replaced and the others stay, except for those whose values
-        are listed in ``emptied``. A batch without lines changes nothing.
+        are listed in ``emptied``. A batch without lines changes nothing. Nothing is shuffled: each
+        task writes one file for each folder that it has lines for.
         """
         if not self.partition_by and received.isEmpty():
             files.make_folder(self.spark, self.root)
@@ -47,20 +49,19 @@ class BronzeTable:
         lines = self._to_lines(received)
         if emptied is not None:
             lines = lines.unionByName(emptied.select(*self.partition_by, F.lit("").alias("value")))
-        lines = grouped_by_folder(lines, self.partition_by)
         lines = lines.observe(written, F.count_if(F.col("value") != "").alias("lines"))
         write_folders(lines, self.root, self.partition_by, replace="folders", file_format="text")
         return written.get["lines"]
 
     def append(self, received: DataFrame) -> None:
         """Like ``land``, but in new files beside the earlier ones, where ``record_stream`` picks them up."""
-        lines = grouped_by_folder(self._to_lines(received), self.partition_by)
-        write_folders(lines, self.root, self.partition_by, replace=None, file_format="text")
+        write_folders(self._to_lines(received), self.root, self.partition_by, replace=None, file_format="text")
 
     def raw_lines(self) -> DataFrame:
-        """The position columns and ``raw_line``, the text that was received."""
+        """The position columns, ``raw_line``, which is the text that was received, and ``is_record``."""
         stored = self._load(self._stored_schema(StringType()).add("unparsed", StringType()))
-        return stored.select(*self.position_columns, F.coalesce("record", "unparsed").alias("raw_line"))
+        line, is_record = F.coalesce("record", "unparsed"), F.col("record").isNotNull()
+        return stored.select(*self.position_columns, line.alias("raw_line"), is_record.alias("is_record"))
 
     def records(self, schema: Schema | None = None, text_fields: Sequence[str] = ()) -> DataFrame:
         """The position columns and one column per field, for every line.
@@ -104,9 +105,9 @@ class BronzeTable:
         opening = F.rtrim(json.encode(*inline), F.lit("}"))
         # In well-formed JSON a line break can only be spacing between tokens.
         one_line = F.replace(F.replace(raw, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-        line = F.when(json.is_object(raw), F.concat(opening, F.lit(',"record":'), one_line, F.lit("}")))
+        line = F.when(F.col("is_record"), F.concat(opening, F.lit(',"record":'), one_line, F.lit("}")))
         line = line.otherwise(json.encode(*inline, raw.alias("unparsed")))
-        return received.select(*self.partition_by, line.alias("value"))
+        return with_record_flag(received).select(*self.partition_by, line.alias("value"))
 
     def _stored_schema(self, record: DataType) -> StructType:
         return StructType([*as_struct(self.position), StructField("record", record)])

@@ -15,9 +15,9 @@ def folder_name(value: Column) -> Column:
     length limit, and collide on file systems that ignore case.
     """
     text = value.cast("string")
-    stem = F.substring(F.regexp_replace(text, "[^A-Za-z0-9]+", "-"), 1, 32)
+    stem = F.replace(F.regexp_extract(text, "[A-Za-z0-9][A-Za-z0-9 ]{0,31}", 0), F.lit(" "), F.lit("-"))
     name = F.when(F.typeof(value).isin("date", "int", "bigint"), text)
-    name = name.otherwise(F.concat(stem, F.lit("_"), F.substring(F.sha2(text, 256), 1, 32)))
+    name = name.otherwise(F.concat(stem, F.lit("_"), F.md5(text)))
     return F.coalesce(name, F.lit("null"))
 
 
@@ -51,11 +51,6 @@ def write_folders(
         writer.save(root)
 
 
-def grouped_by_folder(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
-    """Send each folder's rows to one task, and to several once they exceed Spark's advisory size."""
-    return rows.hint("rebalance", *folders) if folders else rows
-
-
 def load_folders(spark: SparkSession, reader: DataFrameReader, *paths: str) -> DataFrame:
     """Load a dataset of many folders, listing them with one task per core rather than per folder."""
     tasks = str(spark.sparkContext.defaultParallelism)

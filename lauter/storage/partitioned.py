@@ -10,7 +10,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from lauter.schema import Schema, as_struct, text_schema
 from lauter.sources.tables import literal_table
 from lauter.storage import files
-from lauter.storage.layout import file_position, folder_name, grouped_by_folder, load_folders, write_folders
+from lauter.storage.layout import file_position, folder_name, load_folders, write_folders
 
 VACANT = "_vacant"
 VACANT_FIELD = StructField(VACANT, BooleanType())
@@ -43,11 +43,15 @@ class PartitionedTable:
     replaced through Spark's commit protocol, which hides unfinished output from readers. As that
     replaces only folders that get rows, a folder that loses all its rows gets one all-null
     placeholder, marked ``_vacant``, which the readers skip. A table has one writer at a time.
+
+    A write gathers each folder's rows into one file, or several if the folder is large. For a key
+    with few values, such as a date, ``gather=False`` saves that shuffle and writes a file per task.
     """
 
     spark: SparkSession
     root: str
     keys: Sequence[str] = ("country",)
+    gather: bool = True
 
     @property
     def _folder_columns(self) -> list[str]:
@@ -162,8 +166,12 @@ class PartitionedTable:
 
     def _write(self, rows: DataFrame, replace: str | None, max_file_rows: int | None = None) -> None:
         folders = self._folder_columns
-        grouped = self._split(rows, max_file_rows) if max_file_rows else grouped_by_folder(rows, folders)
-        write_folders(grouped, self.root, folders, replace=replace, max_file_rows=max_file_rows or 0)
+        if max_file_rows:
+            rows = self._split(rows, max_file_rows)
+        elif self.gather:
+            # Unlike repartition, this lets Spark split a folder that exceeds its advisory partition size.
+            rows = rows.hint("rebalance", *folders)
+        write_folders(rows, self.root, folders, replace=replace, max_file_rows=max_file_rows or 0)
 
     def _split(self, rows: DataFrame, max_file_rows: int) -> DataFrame:
         folders = self._folder_columns

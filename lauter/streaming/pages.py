@@ -38,7 +38,7 @@ def release_complete_walks(responses: DataFrame, held_path: str, bronze: BronzeT
             pages = pages.where((F.col("page") >= 1) & (F.col("page") < F.col("stop_page")))
             dates = [row.run_date for row in feeds.select("run_date").distinct().collect()]
             walks = Walks(held.where(F.col("run_date").isin(dates)), feeds, pages)
-            bronze.land(walks.records(), emptied=feeds.where(F.col("run_date").isNull()))
+            bronze.land(walks.records_by_feed(), emptied=feeds.where(F.col("run_date").isNull()))
 
     return run.each_batch(responses, release)
 
