@@ -73,7 +73,7 @@ def _ingest(options: argparse.Namespace, bronze: BronzeTable) -> int:
         fetcher = HttpFetcher(options.url, options.connections)
         source = PagedSource(fetcher, options.per_page, options.max_pages, options.timeout, options.retries)
         responses = source.fetch(feeds)
-    return land_walks(Walks.of(responses), bronze, run_date, options.on_error)
+    return land_walks(Walks.of(responses, options.max_pages), bronze, run_date, options.on_error)
 
 
 def reload(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -18,7 +18,8 @@ from lauter.operators.quality import has_bad_coordinates
 from lauter.operators.skew import lookup_join
 
 FEATURE_COLUMNS = ("longitude", "latitude", "city", "state", "postal_code")
-CELL_DEGREES = (0.25, 1, 4)
+# No size divides the next, so neighbours that one grid parts are likely to share a cell of another.
+CELL_DEGREES = (0.3, 1.1, 3, 5, 8, 13, 21)
 POSTAL_DISTRICT_LENGTH = 4
 
 
@@ -53,7 +54,9 @@ def train(labelled: DataFrame) -> DataFrame:
     """The model table, ``(clue, label, weight)``, from records with a non-null ``label``."""
     # The weight is the surprise of being wrong, with one imagined miss to discount rare clues.
     weight = -F.log1p(-F.max("n") / (F.sum("n") + 1))
-    counts = count_by(_with_clues(labelled, "label"), ["clue", "label"], "n")
+    # A listing that every snapshot repeats is still only one example.
+    examples = labelled.select("label", *FEATURE_COLUMNS).distinct()
+    counts = count_by(_with_clues(examples, "label"), ["clue", "label"], "n")
     return counts.groupBy("clue").agg(_most("n").alias("label"), weight.cast("decimal(12,6)").alias("weight"))
 
 

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lauter.functions.text import folded
+from lauter.operators.clean import require
 from lauter.operators.counts import count_by
 from lauter.operators.quality import has_bad_coordinates
-from lauter.operators.skew import lookup_join, salted_join
-from lauter.storage.files import materialize
+from lauter.operators.skew import lookup_join
 
 EARTH_RADIUS_KM = 6371
 # Distances are graded in steps of this factor, starting above the size of a large city.
@@ -24,38 +24,45 @@ MIN_LISTINGS_PER_AREA = 3
 MIN_ODD_BITS = 4.0
 
 _AREAS = {"city": ("country", "state", "city"), "state": ("country", "state"), "country": ("country",)}
-_TRAIT = ("trait", "context", "value")
+_CONTEXT = ("trait", "context")
+_TRAIT = (*_CONTEXT, "value")
 
 
 @dataclass(frozen=True)
 class OddityModel:
-    """Two stored tables: the ``centres`` of areas, and the ``odd_traits`` with their bits."""
+    """Three stored tables: the ``centres`` of areas, the ``counts`` of traits, and the ``usual`` count per context."""
 
     centres: DataFrame
-    odd_traits: DataFrame
+    counts: DataFrame
+    usual: DataFrame
 
     @classmethod
     def train(cls, listings: DataFrame, path: str) -> "OddityModel":
         """Learn from listings with a unique ``ingest_seq``, and store the model under ``path``."""
-        spark = listings.sparkSession
-        _centres(listings).write.mode("overwrite").parquet(f"{path}/centres")
-        counts = materialize(count_by(_traits(listings, spark.read.parquet(f"{path}/centres")), _TRAIT, "n"))
-        usual = counts.groupBy("trait", "context").agg(F.max("n").alias("usual"))
-        rated = salted_join(counts, usual, ["trait", "context"], spread_by="value")
-        rated = rated.select(*_TRAIT, F.log2(F.col("usual") / F.col("n")).cast("decimal(4,1)").alias("bits"))
-        rated.where(F.col("bits") >= MIN_ODD_BITS).write.mode("overwrite").parquet(f"{path}/odd_traits")
-        return cls.load(spark, path)
+
+        def store(name: str, rows: DataFrame) -> DataFrame:
+            rows.write.mode("overwrite").parquet(f"{path}/{name}")
+            return listings.sparkSession.read.schema(rows.schema).parquet(f"{path}/{name}")
+
+        centres = store("centres", _centres(listings))
+        # A value seen once need not be stored, since it scores like one never seen.
+        counts = store("counts", count_by(_traits(listings, centres), _TRAIT, "n").where(F.col("n") > 1))
+        return cls(centres, counts, store("usual", counts.groupBy(*_CONTEXT).agg(F.max("n").alias("usual"))))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "OddityModel":
         """Read a stored model."""
-        return cls(spark.read.parquet(f"{path}/centres"), spark.read.parquet(f"{path}/odd_traits"))
+        return cls(*(spark.read.parquet(f"{path}/{name}") for name in ("centres", "counts", "usual")))
 
     def score(self, listings: DataFrame) -> DataFrame:
         """Add ``score``, the bits of all odd traits, and ``reasons``, their names, oddest first."""
+        traits = lookup_join(_traits(listings, self.centres), self.usual, _CONTEXT, spread_by="ingest_seq")
+        bits = F.log2(F.col("usual") / F.coalesce("n", F.lit(1))).cast("decimal(4,1)")
         oddest_first = F.sort_array(F.collect_list(F.struct((-F.col("bits")).alias("order"), "trait")))
         findings = (
-            lookup_join(_traits(listings, self.centres), self.odd_traits, _TRAIT, spread_by="ingest_seq")
+            lookup_join(traits, self.counts, _TRAIT, spread_by="ingest_seq", how="left")
+            .withColumn("bits", bits)
+            .where(F.col("bits") >= MIN_ODD_BITS)
             .groupBy("ingest_seq")
             .agg(F.sum("bits").cast("double").alias("score"), F.array_join(oddest_first["trait"], ",").alias("reasons"))
         )
@@ -108,17 +115,17 @@ def _format(text: str, symbols: str) -> Column:
 
 
 def _traits(listings: DataFrame, centres: DataFrame) -> DataFrame:
-    """One row per listing and trait. A ``value`` is compared with the others of its ``context``."""
+    """One row per listing and known trait. A ``value`` is compared with the others of its ``context``."""
     grade = F.ceil(F.log(float(DISTANCE_STEP), F.greatest(_km_from_centre() / NEARBY_KM, F.lit(1.0))))
     distances = (
         lookup_join(_in_areas(listings), centres, ["area"], spread_by="ingest_seq")
         .groupBy("ingest_seq")
         .agg(F.min("level").alias("level"), F.min_by(grade, "level").alias("grade"))
     )
-    coordinates = F.when(has_bad_coordinates(), "impossible").when(~_is_located() & F.col("latitude").isNotNull(), "0,0")
+    coordinates = F.when(has_bad_coordinates(), "impossible").when(_is_located(), "plausible")
     traits = {
         "far_from_address": (F.col("level"), F.col("grade")),
-        "coordinates": (None, coordinates),
+        "coordinates": (None, coordinates.when(F.col("latitude").isNotNull(), "0,0")),
         "country_for_state": (folded("state"), F.when(folded("state").isNotNull(), F.col("country"))),
         "brewery_type": (None, F.col("brewery_type")),
         "name_length": (None, F.floor(F.log(8.0, F.length(F.trim("name")) + 1))),
@@ -127,7 +134,12 @@ def _traits(listings: DataFrame, centres: DataFrame) -> DataFrame:
         "phone_format": (None, _format("phone", "0-9")),
     }
     entries = (
-        F.struct(*(F.concat_ws("", F.lit(part)).alias(column) for column, part in zip(_TRAIT, (name, *parts))))
-        for name, parts in traits.items()
+        F.struct(
+            F.lit(name).alias("trait"),
+            F.concat_ws("", F.lit(context)).alias("context"),
+            value.cast("string").alias("value"),
+        )
+        for name, (context, value) in traits.items()
     )
-    return listings.join(distances, "ingest_seq", "left").select("ingest_seq", F.inline(F.array(*entries)))
+    described = listings.join(distances, "ingest_seq", "left").select("ingest_seq", F.inline(F.array(*entries)))
+    return require(described, "value")

@@ -21,8 +21,8 @@ PAGE = (*WALK, "page")
 REQUEST = (*PAGE, "attempt")
 
 # What a page can turn out to be. As numbers, these can be aggregated without sorting.
-_OUTCOMES = ["absent", "failed", "not_array", "empty", "records"]
-_ABSENT, _FAILED, _NOT_ARRAY, _EMPTY, _RECORDS = range(len(_OUTCOMES))
+_OUTCOMES = ["absent", "failed", "not_array", "empty", "records", "limit"]
+_ABSENT, _FAILED, _NOT_ARRAY, _EMPTY, _RECORDS, _LIMIT = range(len(_OUTCOMES))
 
 
 def status_ok() -> Column:
@@ -53,8 +53,8 @@ def last_attempts(responses: DataFrame) -> DataFrame:
 
 
 def is_complete() -> Column:
-    """True for a walk that the service itself ended, with an empty page."""
-    return F.col("stop_reason") == "empty"
+    """True for a walk that no failure cut short: it met an empty page, or the limit that it was given."""
+    return F.col("stop_reason").isin("empty", "limit")
 
 
 def has_records() -> Column:
@@ -73,8 +73,8 @@ def page_outcomes(responses: DataFrame) -> DataFrame:
     return with_record_count(responses).select(*REQUEST, "per_page", "n_records", outcome.alias("outcome"))
 
 
-def walk_ends(pages: DataFrame) -> DataFrame:
-    """Each walk's ``stop_page`` and ``stop_reason``: absent, or the outcome of that page.
+def walk_ends(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
+    """Each walk's ``stop_page`` and ``stop_reason``: absent, failed, not_array, empty or limit.
 
     ``latest_date`` and ``latest_complete_date`` name the feed's newest walk with records, and its
     newest complete one.
@@ -91,6 +91,7 @@ def walk_ends(pages: DataFrame) -> DataFrame:
         entry(F.col("page"), F.col("outcome")),
         entry(F.try_add("page", F.lit(1)), F.lit(_ABSENT)),
         entry(F.lit(1), F.lit(_ABSENT)),
+        *([entry(F.lit(max_pages + 1), F.lit(_LIMIT))] if max_pages else []),
     )
     return (
         pages.select(*WALK, F.inline(entries))
@@ -118,16 +119,16 @@ class Walks:
     pages: DataFrame
 
     @classmethod
-    def of(cls, responses: DataFrame, scratch: str | None = None) -> "Walks":
+    def of(cls, responses: DataFrame, max_pages: int | None = None) -> "Walks":
         """Check every body once, and keep the outcomes in shared storage."""
-        known = materialize(last_attempts(page_outcomes(responses)), scratch)
-        ends = walk_ends(known)
+        known = materialize(last_attempts(page_outcomes(responses)))
+        ends = walk_ends(known, max_pages)
         pages = salted_join(known.where(F.col("page") >= 1), ends, WALK, spread_by="page")
         return cls(responses, ends, pages.where(F.col("page") < F.col("stop_page")))
 
-    def materialized(self, scratch: str | None = None) -> "Walks":
+    def materialized(self) -> "Walks":
         """The same walks with ``pages`` stored, for a job that goes through them several times."""
-        return Walks(self.responses, self.ends, materialize(self.pages, scratch))
+        return Walks(self.responses, self.ends, materialize(self.pages))
 
     def where(self, condition: Column) -> "Walks":
         """The walks that meet a condition on the columns of ``ends``."""

@@ -79,7 +79,7 @@ def jsonl_export(spark: SparkSession, data_dir: str) -> DataFrame:
     breweries = space.table("breweries")
     write_json_lines(breweries, space.path("export"))
     lines = spark.read.text(space.path("export")).toDF("json_line")
-    return with_fields(lines.withColumn("raw_line", F.col("json_line")), breweries.schema).select(
+    return lines.select("json_line", F.inline(F.array(F.from_json("json_line", breweries.schema)))).select(
         "ingest_seq",
         "json_line",
         json.field_count(F.col("json_line")).alias("n_fields"),

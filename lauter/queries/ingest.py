@@ -15,7 +15,7 @@ from lauter.sources.tables import load_table
 
 
 def _fetch(log: DataFrame, max_pages: int | None = None) -> Walks:
-    return Walks.of(PagedSource(RecordedFetcher.settled(log), max_pages=max_pages).fetch(log))
+    return Walks.of(PagedSource(RecordedFetcher.settled(log), max_pages=max_pages).fetch(log), max_pages)
 
 
 def paged_source(spark: SparkSession, data_dir: str) -> DataFrame:

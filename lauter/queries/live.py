@@ -87,7 +87,7 @@ def stream_hourly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     totals, run = BatchState(spark, space.path("hours")), Run(space.path("checkpoint"))
     for stream in replay(space.table("brewery_changes"), "published_at", space.path("inbox")):
         changes.count_hourly_changes(stream, totals, space.path("late"), run).awaitTermination()
-    return totals.read("hour_start timestamp_ntz, country string, n_upserts bigint, n_deletes bigint, n_late bigint")
+    return totals.read(changes.HOURLY_SCHEMA)
 
 
 def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -20,7 +21,10 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside the block and put the caller's own back afterwards."""
+    """Apply SQL settings inside the block and put the caller's own back afterwards.
+
+    Settings belong to the session, so jobs that run side by side should each use ``newSession()``.
+    """
     previous = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)

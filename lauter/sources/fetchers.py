@@ -2,16 +2,21 @@
 
 import http.client
 import re
+import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from lauter.operators.walks import PAGE, REQUEST, last_attempts
+from lauter.schema import as_struct
 from lauter.sources.paged import RESPONSE_SCHEMA
 
 _RESPONSES_PER_BATCH = 64
@@ -47,25 +52,27 @@ class HttpFetcher:
 
     def __call__(self, requests: DataFrame) -> DataFrame:
         in_page_order = requests.repartition(self.connections, *PAGE).sortWithinPartitions(*PAGE)
-        return in_page_order.mapInArrow(self._fetch_all, RESPONSE_SCHEMA)
+        fetch = partial(self._fetch_batches, to_arrow_schema(as_struct(RESPONSE_SCHEMA)))
+        return in_page_order.mapInArrow(fetch, RESPONSE_SCHEMA)
 
-    def _fetch_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _fetch_batches(self, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        requests = (request for batch in batches for request in batch.to_pylist())
+        for responses in batched(self._fetch_each(requests), _RESPONSES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(responses), schema)
+
+    def _fetch_each(self, requests: Iterable[dict]) -> Iterator[dict]:
         """A task gives up on a walk once it sees its end, so it overshoots by one request at most."""
         ended_walk = None
-        for batch in batches:
-            fields = batch.select([*REQUEST, "per_page"]).schema
-            schema = pa.schema([*fields, ("http_status", pa.int32()), ("body", pa.string())])
-            for start in range(0, batch.num_rows, _RESPONSES_PER_BATCH):
-                responses = []
-                for request in batch.slice(start, _RESPONSES_PER_BATCH).to_pylist():
-                    walk = request["feed_id"], request["run_date"]
-                    if walk == ended_walk:
-                        continue
-                    status, body = self.get(self.url.format_map(request), request["timeout"])
-                    responses.append({**request, "http_status": status, "body": body})
-                    if _ends_walk(status, body, request["is_last_attempt"]):
-                        ended_walk = walk
-                yield pa.RecordBatch.from_pylist(responses, schema)
+        for request in requests:
+            walk = request["feed_id"], request["run_date"]
+            if walk == ended_walk:
+                continue
+            started = time.monotonic()
+            status, body = self.get(self.url.format_map(request), request["timeout"])
+            elapsed_ms = int(1000 * (time.monotonic() - started))
+            yield request | {"elapsed_ms": elapsed_ms, "http_status": status, "body": body}
+            if _ends_walk(status, body, request["is_last_attempt"]):
+                ended_walk = walk
 
 
 def _ends_walk(status: int | None, body: str | None, is_last_attempt: bool) -> bool:
@@ -86,4 +93,5 @@ class RecordedFetcher:
         return cls(last_attempts(log).withColumn("attempt", F.lit(1)))
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        return self.log.join(requests, list(REQUEST), "semi")
+        unanswered = requests.where(F.col("page") == 1).join(self.log, list(REQUEST), "anti")
+        return self.log.join(requests, list(REQUEST), "semi").unionByName(unanswered, allowMissingColumns=True)

@@ -13,7 +13,9 @@ from lauter.storage import files
 
 MAX_PAGE_SIZE = 100
 
-RESPONSE_SCHEMA = "feed_id bigint, run_date date, page int, attempt int, per_page int, http_status int, body string"
+RESPONSE_SCHEMA = (
+    "feed_id bigint, run_date date, page int, attempt int, per_page int, elapsed_ms int, http_status int, body string"
+)
 _STORED_SCHEMA = f"{RESPONSE_SCHEMA}, n_records int"
 
 Fetcher = Callable[[DataFrame], DataFrame]
@@ -21,6 +23,7 @@ Fetcher = Callable[[DataFrame], DataFrame]
 
 A request has the first five of those columns, ``timeout`` in seconds, and ``is_last_attempt``. One
 that gets no answer has failed, whether it comes back with a null ``http_status`` or not at all.
+Page 1 must always come back, so that every walk shows in the log.
 """
 
 _PAGES_PER_BLOCK = 1024

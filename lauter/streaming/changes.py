@@ -16,6 +16,8 @@ from lauter.storage.partitioned import PartitionedTable
 from lauter.storage.state import BatchState
 from lauter.streaming.runner import Run
 
+HOURLY_SCHEMA = "hour_start timestamp_ntz, country string, n_upserts bigint, n_deletes bigint, n_late bigint"
+
 
 def once_each(messages: DataFrame, horizon: str | None = None) -> DataFrame:
     """Drop redelivered copies from a stream.

@@ -1,11 +1,14 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lauter.session import build_session
+from lauter.sources.tables import literal_table
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
 
@@ -43,7 +46,20 @@ def empty_dir(tmp_path_factory) -> str:
     return write_empty_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
-def data_dir(request) -> str:
-    """Each set of input tables in turn."""
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(scope="session")
+def on_all_tables(spark, sample_dir, odd_dir, empty_dir) -> Callable[[Callable[[SparkSession, str], None]], None]:
+    """Runs a check on the sample, the odd and the empty tables; side by side, as each leaves most cores idle."""
+
+    def run(check: Callable[[SparkSession, str], None]) -> None:
+        with ThreadPoolExecutor() as pool:
+            outcomes = [pool.submit(check, spark.newSession(), folder) for folder in (sample_dir, odd_dir, empty_dir)]
+        for outcome in outcomes:
+            outcome.result()
+
+    return run
+
+
+@pytest.fixture
+def table(spark) -> Callable[..., DataFrame]:
+    """Builds a DataFrame from a schema and rows."""
+    return partial(literal_table, spark)
