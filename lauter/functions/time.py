@@ -10,9 +10,9 @@ def hour_start(moment: str) -> Column:
     return midnight + F.make_dt_interval(hours=F.hour(moment))
 
 
-def minute_number(moment: str) -> Column:
-    """The whole minutes since 1970."""
-    return F.unix_date(F.col(moment).cast("date")).cast("bigint") * 1440 + F.hour(moment) * 60 + F.minute(moment)
+def second_number(moment: str) -> Column:
+    """The whole seconds since 1970."""
+    return (F.col(moment) - F.lit("1970-01-01").cast("timestamp_ntz")).cast("bigint")
 
 
 def micros_between(start: str, end: str) -> Column:

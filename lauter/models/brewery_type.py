@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.functions.text import folded, is_missing
+from lauter.operators.clean import require
 from lauter.operators.counts import count_by
 from lauter.sources.tables import literal_table
 from lauter.storage.sinks import write_single_file
@@ -17,19 +18,28 @@ from lauter.storage.sinks import write_single_file
 MAX_CLASSES = 64
 FEATURES = 1 << 14
 
+SPLIT_LOTS = 500
+
 _LABELS_SCHEMA = "labels array<string>"
 
 
-def with_split(listings: DataFrame, test_one_in: int = 5) -> DataFrame:
+def with_split(listings: DataFrame, test_share: float = 0.2) -> DataFrame:
     """Add ``label`` and ``data_split``: train, test or unlabelled.
 
-    The split follows a hash of the id, so it is repeatable and copies of a listing share a side.
+    Ids are hashed into lots, so the split is repeatable and copies of a listing share a side. Lots
+    go to the test side until it has its share, which so holds even if one id has much of the table.
     """
-    group = F.coalesce("id", F.col("ingest_seq").cast("string"))
-    side = F.when(F.pmod(F.xxhash64(group), F.lit(test_one_in)) == 0, "test").otherwise("train")
-    return listings.withColumn("label", folded("brewery_type")).withColumn(
-        "data_split", F.when(F.col("label").isNull(), "unlabelled").otherwise(side)
-    )
+    lot = F.pmod(F.xxhash64("id"), F.lit(SPLIT_LOTS))
+    listings = listings.withColumn("label", folded("brewery_type"))
+    sizes = dict(require(listings, "label").groupBy(lot).count().collect())
+    wanted = lacking = test_share * sum(sizes.values())
+    test_lots = []
+    for number in sorted(sizes, key=lambda number: (sizes[number] > wanted / 10, number)):
+        if sizes[number] < 2 * lacking:
+            test_lots.append(number)
+            lacking -= sizes[number]
+    side = F.when(F.col("label").isNull(), "unlabelled").when(lot.isin(test_lots), "test").otherwise("train")
+    return listings.withColumn("data_split", side)
 
 
 def _terms() -> Column:

@@ -1,5 +1,6 @@
 """Change messages, which come late, twice and out of order."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,11 +8,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from lauter.functions import json
-from lauter.functions.time import hour_start, minute_number
-from lauter.operators.clean import all_present, first_per_key, require
-from lauter.schema import RECORD, RECORD_FIELDS
+from lauter.functions.time import hour_start, second_number
+from lauter.operators.clean import all_present, first_per_key, require, trim_columns
+from lauter.schema import DETAIL_FIELDS, RECORD
 
-LAST_HEARD_SCHEMA = "id string, published_at timestamp_ntz, message_id bigint, content string"
+LAST_HEARD_SCHEMA = "id string, published_at timestamp_ntz, message_id bigint, content binary"
+
+
+def publish_date() -> Column:
+    """The calendar day on which a message was published."""
+    return F.col("published_at").cast("date")
+
+
+def once_each(messages: DataFrame) -> DataFrame:
+    """One copy of each message. Copies are alike in every field, so any order picks the same."""
+    return first_per_key(messages, ["message_id"], ["published_at"])
 
 
 def is_valid() -> Column:
@@ -21,19 +32,22 @@ def is_valid() -> Column:
     return all_present(["id", "changed_at", "change_kind"]) & usable
 
 
-def change_order() -> Column:
+def change_order(prefix: str = "") -> Column:
     """Sorts an id's changes from oldest to newest. A row that no message has touched comes first."""
-    return F.struct("changed_at", "message_id")
+    return F.struct(f"{prefix}changed_at", f"{prefix}message_id")
 
 
-def winning_changes(messages: DataFrame) -> DataFrame:
-    """Each id's newest valid message as a clean record. If ``is_deleted``, all fields but the id are null."""
-    is_deleted = F.col("change_kind") == "delete"
-    winners = first_per_key(messages.where(is_valid()), ["id"], [F.desc("changed_at"), F.desc("message_id")])
-    fields = (F.when(~is_deleted, F.col(name)).alias(name) for name in RECORD_FIELDS if name != "id")
-    return winners.withColumn("country", F.trim("country")).select(
-        "id", *fields, "changed_at", "message_id", is_deleted.alias("is_deleted")
-    )
+def newest_per_id(changes: DataFrame) -> DataFrame:
+    """Each id's last row in ``change_order``."""
+    return first_per_key(changes, ["id"], [F.desc_nulls_last("changed_at"), F.desc("message_id")])
+
+
+def winning_changes(messages: DataFrame, fields: Sequence[str] = DETAIL_FIELDS) -> DataFrame:
+    """Each id's newest valid message as a clean record. If ``is_deleted``, its ``fields`` are null."""
+    is_upsert = F.col("change_kind") == "upsert"
+    values = (F.when(is_upsert, F.col(name)).alias(name) for name in fields)
+    winners = trim_columns(newest_per_id(messages.where(is_valid())), "country")
+    return winners.select("id", *values, "changed_at", "message_id", (~is_upsert).alias("is_deleted"))
 
 
 def with_lateness(messages: DataFrame, allowed_delay: timedelta) -> DataFrame:
@@ -52,14 +66,15 @@ def hourly_counts(messages: DataFrame) -> DataFrame:
     )
 
 
-def with_content(messages: DataFrame) -> DataFrame:
-    """The messages that have an id, with ``content``, a SHA-256 digest of their kind and record."""
+def digests(messages: DataFrame) -> DataFrame:
+    """The messages that have an id, with a SHA-256 digest, ``content``, in place of their kind and record."""
     # Adding 0.0 turns -0.0 into 0.0, which compares equal but prints differently.
     fields = (
         (F.col(field.name) + 0.0).alias(field.name) if field.dataType == DoubleType() else field.name
         for field in RECORD
     )
-    return require(messages, "id").withColumn("content", F.sha2(json.encode("change_kind", *fields), 256))
+    content = F.unhex(F.sha2(json.encode("change_kind", *fields), 256))
+    return require(messages, "id").select("id", "published_at", "message_id", content.alias("content"))
 
 
 def _last_published(rows: DataFrame, *keys: str) -> DataFrame:
@@ -67,34 +82,33 @@ def _last_published(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def drop_repeats(messages: DataFrame, last_heard: DataFrame, within: timedelta) -> DataFrame:
-    """Drop the messages that say what their id's previous one said at most ``within`` earlier.
+    """Drop copies, messages without an id, and those that say what their id's last one said ``within`` before.
 
-    ``last_heard`` holds each id's last message from before these. A redelivered copy is a repeat of
-    its original. Messages are compared within one id and minute, so that a busy id is spread over
-    many tasks; each such group is handed the last message of the group before it.
+    ``last_heard`` has the digest of each id's last message from before these. Messages are compared
+    within one id and second, so that a busy id is spread over many tasks; each such group is
+    handed the last message of the group before it.
     """
-    fresh = with_content(messages).withColumn("minute", minute_number("published_at"))
-    earlier = last_heard.withColumn("minute", F.lit(None).cast("bigint"))
+    fresh = digests(messages).distinct().withColumn("second", second_number("published_at"))
+    timeline = Window.partitionBy("id").orderBy(F.asc_nulls_first("second"))
     handed_on = (
-        _last_published(fresh.select(earlier.columns).unionByName(earlier), "id", "minute")
-        .withColumn("minute", F.lead("minute").over(Window.partitionBy("id").orderBy(F.asc_nulls_first("minute"))))
-        .where(F.col("minute").isNotNull())
-    )
-    group = Window.partitionBy("id", "minute").orderBy(F.asc_nulls_first("is_fresh"), "published_at", "message_id")
-    is_repeat = (F.lag("content").over(group) == F.col("content")) & (
-        F.col("published_at") <= F.lag("published_at").over(group) + within
+        _last_published(fresh.unionByName(last_heard, allowMissingColumns=True), "id", "second")
+        .withColumn("second", F.lead("second").over(timeline))
+        .where(F.col("second").isNotNull())
     )
-    return (
+    group = Window.partitionBy("id", "second").orderBy(F.asc_nulls_first("is_fresh"), "published_at", "message_id")
+    is_same = F.lag("content").over(group) == F.col("content")
+    is_soon = F.col("published_at") <= F.lag("published_at").over(group) + within
+    repeats = (
         fresh.withColumn("is_fresh", F.lit(True))
         .unionByName(handed_on, allowMissingColumns=True)
-        .withColumn("is_repeat", F.coalesce(is_repeat, F.lit(False)))
-        .where(F.col("is_fresh") & ~F.col("is_repeat"))
-        .select(messages.columns)
+        .select("message_id", (F.col("is_fresh") & is_same & is_soon).alias("is_repeat"))
+        .where("is_repeat")
     )
+    return once_each(require(messages, "id")).join(repeats, "message_id", "anti")
 
 
 def recently_heard(messages: DataFrame, last_heard: DataFrame, within: timedelta) -> DataFrame:
     """``last_heard`` brought up to date, without the ids that have been quiet for longer than ``within``."""
-    heard = with_content(messages).select(last_heard.columns).unionByName(last_heard)
+    heard = digests(messages).unionByName(last_heard)
     now = heard.agg(F.max("published_at")).scalar()
     return _last_published(heard.where(F.col("published_at") >= now - within), "id")

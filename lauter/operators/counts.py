@@ -65,7 +65,7 @@ def standardise_countries(listings: DataFrame, spellings: DataFrame) -> DataFram
     Adds ``matched`` and ``world_region``. Outer spaces, tabs and no-break spaces, case and
     Unicode form do not matter for the match, which is made once per distinct value.
     """
-    spelling = F.lower(composed(F.trim("country", F.lit(" \t "))))
+    spelling = F.lower(composed(F.trim("country", F.lit(" \t\u00a0"))))
     known = (
         listings.select("country")
         .distinct()

@@ -18,8 +18,8 @@ _SPELLING = (*_ADDRESS, "text")
 
 def _named(listings: DataFrame) -> DataFrame:
     """The listings that can be compared, with their name as ``text``."""
-    rows = listings.where(F.col("postal_code") != "").select("ingest_seq", "id", *_ADDRESS, folded("name").alias("text"))
-    return rows.dropna(subset=list(_SPELLING))
+    rows = listings.select("ingest_seq", "id", *_ADDRESS, folded("name").alias("text"))
+    return rows.where(F.col("postal_code") != "").dropna(subset=list(_SPELLING))
 
 
 def _spellings(named: DataFrame) -> DataFrame:

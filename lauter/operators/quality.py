@@ -79,7 +79,8 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
         .when(~F.col("is_record"), "malformed")
         .when(F.col("country").isNull(), "no_country")
     )
-    keys = materialize(scan_lines(lines, text_schema("id", "country")).select("ingest_seq", "id", fault.alias("reason")))
+    scanned = scan_lines(lines, text_schema("id", "country"))
+    keys = materialize(scanned.select("ingest_seq", "id", fault.alias("reason")))
     # Inside a struct, null ids match each other in the join.
     eligible = keys.where(F.col("reason").isNull()).withColumn("key", F.struct("id"))
     winners = (

@@ -17,10 +17,10 @@ from lauter.operators.calendar import Calendar
 from lauter.operators.clean import clean, clean_identified, first_per_key, require, trim_columns
 from lauter.operators.counts import count_by
 from lauter.operators.skew import lookup_join
-from lauter.schema import GOLD_MEASURE, RECORD_FIELDS
+from lauter.schema import DETAIL_FIELDS, GOLD_MEASURE
 
 DAY = "snapshot_date"
-COMPARED_FIELDS = tuple(name for name in RECORD_FIELDS if name not in ("id", "tags", "notes"))
+COMPARED_FIELDS = tuple(name for name in DETAIL_FIELDS if name not in ("tags", "notes"))
 
 clean_each_day = clean.per(DAY)
 identify_each_day = clean_identified.per(DAY)

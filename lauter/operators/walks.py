@@ -62,15 +62,16 @@ def has_records() -> Column:
     return F.col("stop_page") > 1
 
 
-def page_outcomes(responses: DataFrame) -> DataFrame:
-    """Each response without its body: ``n_records`` and the ``outcome`` that ``walk_ends`` reads."""
+def counted_pages(responses: DataFrame) -> DataFrame:
+    """Each page's last attempt without its body: ``n_records`` and the ``outcome`` that ``walk_ends`` reads."""
     outcome = (
         F.when(~status_ok(), _FAILED)
         .when(F.col("n_records").isNull(), _NOT_ARRAY)
         .when(F.col("n_records") == 0, _EMPTY)
         .otherwise(_RECORDS)
     )
-    return with_record_count(responses).select(*REQUEST, "per_page", "n_records", outcome.alias("outcome"))
+    checked = with_record_count(responses).select(*REQUEST, "per_page", "n_records", outcome.alias("outcome"))
+    return last_attempts(checked)
 
 
 def walk_ends(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
@@ -106,6 +107,12 @@ def walk_ends(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
     )
 
 
+def pages_before(ends: DataFrame, pages: DataFrame) -> DataFrame:
+    """The pages that come before these ends, each with the columns of its end."""
+    pages = salted_join(pages.where(F.col("page") >= 1), ends, WALK, spread_by="page")
+    return pages.where(F.col("page") < F.col("stop_page"))
+
+
 @dataclass(frozen=True)
 class Walks:
     """The walks in a response log: their ``ends``, and the ``pages`` that come before those.
@@ -121,10 +128,9 @@ class Walks:
     @classmethod
     def of(cls, responses: DataFrame, max_pages: int | None = None) -> "Walks":
         """Check every body once, and keep the outcomes in shared storage."""
-        known = materialize(last_attempts(page_outcomes(responses)))
+        known = materialize(counted_pages(responses))
         ends = walk_ends(known, max_pages)
-        pages = salted_join(known.where(F.col("page") >= 1), ends, WALK, spread_by="page")
-        return cls(responses, ends, pages.where(F.col("page") < F.col("stop_page")))
+        return cls(responses, ends, pages_before(ends, known))
 
     def materialized(self) -> "Walks":
         """The same walks with ``pages`` stored, for a job that goes through them several times."""

@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lauter.operators.changes import change_order, winning_changes
-from lauter.operators.clean import first_per_key
+from lauter.operators.changes import winning_changes
+from lauter.plans.latest import LatestState
 from lauter.plans.merge import unversioned
-from lauter.schema import GOLD_KEYS, GOLD_MEASURE, RECORD, as_struct
+from lauter.schema import GOLD_KEYS, GOLD_MEASURE, RECORD
 from lauter.storage.sinks import write_single_file
 from lauter.storage.state import BatchState
 
@@ -21,9 +21,8 @@ _STARTING_BATCH = -1
 class LiveCounts:
     """Counts of ids by ``keys``, published at ``gold_path`` after every batch of messages.
 
-    A ledger under ``state_path`` has one folder per batch, with an entry for each id that the batch
-    changed: the version, the group it is in now and the group it left. A batch writes only its own
-    entries, and the counts move by their sum.
+    ``state_path`` holds the running totals and the group that each id is in. For every id that a
+    batch changes, the group that it leaves falls by one and the group that it enters rises by one.
     """
 
     spark: SparkSession
@@ -33,55 +32,50 @@ class LiveCounts:
 
     def start(self, silver: DataFrame) -> None:
         """Count the starting table, one row per id. Does nothing to counts that have started."""
-        entries = unversioned(silver).select("id", change_order().alias("version"), F.struct(*self.keys).alias("group"))
-        self._advance(_STARTING_BATCH, entries.withColumn("left", F.when(F.lit(False), F.col("group"))))
+        self._advance(_STARTING_BATCH, unversioned(silver).withColumn("is_deleted", F.lit(False)))
 
     def apply(self, batch_no: int, messages: DataFrame) -> None:
-        """Apply a batch. Numbers rise from 0, with or without gaps; one seen before changes nothing."""
-        group = F.when(~F.col("is_deleted"), F.struct(*self.keys))
-        incoming = winning_changes(messages).select("id", change_order().alias("version"), group.alias("group"))
-        earlier = self._ledger().where(F.col("batch") < batch_no).join(messages.select("id").distinct(), "id", "semi")
-        held = first_per_key(earlier, ["id"], [F.desc("batch")]).select("id", "version", "group")
-        entries = incoming.join(held.toDF("id", "held_version", "left"), "id", "left")
-        is_newer = F.col("held_version").isNull() | (F.col("version") > F.col("held_version"))
-        self._advance(batch_no, entries.where(is_newer).drop("held_version"))
+        """Apply a batch. Numbers rise from 0, with or without gaps; one seen before changes nothing.
+
+        A batch that was stopped must be applied again before the next.
+        """
+        self._advance(batch_no, winning_changes(messages, self.keys))
 
     def gold(self) -> DataFrame:
         """The published counts. A group that has fallen to 0 is not among them."""
-        return self.spark.read.schema(self._group_type().add(GOLD_MEASURE, "long")).parquet(self.gold_path)
+        schema = StructType([RECORD[key] for key in self.keys]).add(GOLD_MEASURE, "long")
+        return self.spark.read.schema(schema).parquet(self.gold_path)
 
     def last_changes(self) -> DataFrame:
         """The groups that the last batch changed, with their published count, possibly 0, and the ``delta``."""
-        deltas = self._deltas(self._totals.last_batch())
         return (
-            deltas.unionByName(self.gold(), allowMissingColumns=True)
+            self._moves(self._totals.last_batch(), "delta")
+            .unionByName(self.gold(), allowMissingColumns=True)
             .groupBy(*self.keys)
             .agg(F.zeroifnull(F.sum(GOLD_MEASURE)).alias(GOLD_MEASURE), F.sum("delta").alias("delta"))
             .where(F.col("delta") != 0)
         )
 
+    @property
+    def _groups(self) -> LatestState:
+        return LatestState(self.spark, f"{self.state_path}/groups", self.keys, remembered=self.keys)
+
     @property
     def _totals(self) -> BatchState:
         return BatchState(self.spark, f"{self.state_path}/totals")
 
-    def _deltas(self, batch_no: int) -> DataFrame:
-        entries = self._ledger().where(F.col("batch") == batch_no)
-        return (
-            entries.select(F.posexplode(F.array("left", "group")).alias("is_entered", "group"))
-            .where(F.col("group").isNotNull())
-            .select("group.*", (2 * F.col("is_entered") - 1).cast("bigint").alias("delta"))
-        )
-
-    def _advance(self, batch_no: int, entries: DataFrame) -> None:
+    def _advance(self, batch_no: int, incoming: DataFrame) -> None:
         if not self._totals.has_applied(batch_no):
-            entries.write.mode("overwrite").parquet(f"{self.state_path}/ledger/batch={batch_no}")
-        counts = self._totals.add(batch_no, self._deltas(batch_no).withColumnRenamed("delta", GOLD_MEASURE), self.keys)
+            self._groups.merge(batch_no, incoming)
+        counts = self._totals.add(batch_no, self._moves(batch_no, GOLD_MEASURE), self.keys)
         write_single_file(counts.where(F.col(GOLD_MEASURE) > 0), self.gold_path)
 
-    def _group_type(self) -> StructType:
-        return StructType([RECORD[key] for key in self.keys])
+    def _moves(self, batch_no: int, name: str) -> DataFrame:
+        """A row of +1 for each group entered in the batch, and of -1 for each group left."""
+
+        def move(row: str, step: int) -> Column:
+            group = F.struct(*(row + key for key in self.keys), F.lit(step).cast("bigint").alias(name))
+            return F.when(~F.col(row + "is_deleted"), group)
 
-    def _ledger(self) -> DataFrame:
-        schema = as_struct("batch bigint, id string, version struct<changed_at:timestamp_ntz, message_id:bigint>")
-        schema = schema.add("group", self._group_type()).add("left", self._group_type())
-        return self.spark.read.schema(schema).parquet(f"{self.state_path}/ledger")
+        moves = F.inline(F.array(move("", 1), move("replaced.", -1)))
+        return self._groups.merged_in(batch_no).select(moves).where(F.col(name).isNotNull())

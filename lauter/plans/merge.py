@@ -23,25 +23,30 @@ def merge_by_key(
 
     Both sides have one row per key, null being a key like any other, and the same columns. A row
     that moves leaves its old folder. A winner whose ``removal_flag`` column is true removes its key.
+    Only folders with updates or removals are rewritten; new keys in other folders go into new files.
     Merging the same rows again changes no file.
     """
     table.recover()
-    columns = [name for name in incoming.columns if name != removal_flag]
+    schema = incoming.drop(removal_flag).schema if removal_flag else incoming.schema
     stays = ~F.col(removal_flag) if removal_flag else F.lit(True)
     if not table.exists():
-        table.replace_folders(incoming.where(stays).select(columns))
+        table.append(incoming.where(stays).select(schema.names))
         return
 
-    schema, identity = incoming.select(columns).schema, F.struct(*key)
-    stored = table.snapshot(schema)
+    stored, identity = table.snapshot(schema), F.struct(*key)
+    incoming = incoming.withColumn("_key", identity)
     held = stored.rows().select(identity.alias("_key"), version.alias("_version"), F.struct(*table.keys).alias("_held"))
+    # Unlike the outer join, the semi-join can broadcast a small batch and so spare the table a shuffle.
+    compared = incoming.join(held.join(incoming.select("_key"), "_key", "semi"), "_key", "left")
     with files.scratch_folder(table.spark) as scratch:
-        winners = incoming.withColumn("_key", identity).join(held, "_key", "left")
-        winners = files.materialize(winners.where(F.col("_held").isNull() | (version > F.col("_version"))), scratch)
-        left = require(winners, "_held").select("_held.*")
-        if folders := table.folders_in(left.unionByName(winners.where(stays).select(*table.keys))):
-            kept = stored.rows(folders).join(winners.select("_key"), identity == F.col("_key"), "anti")
-            table.rewrite(kept.unionByName(winners.where(stays).select(columns)), folders)
+        winners = files.materialize(compared.where(F.col("_held").isNull() | (version > F.col("_version"))), scratch)
+        changed, entering = require(winners, "_held"), winners.where(stays).select(schema.names)
+        folders = table.folders_in(changed.select("_held.*").union(changed.where(stays).select(*table.keys)))
+        is_rewritten = table.folder().isin(*folders)
+        if folders:
+            kept = stored.rows(folders).join(changed.select("_key"), identity == F.col("_key"), "anti")
+            table.rewrite(kept.unionByName(entering.where(is_rewritten)), folders)
+        table.append(entering.where(~is_rewritten))
 
 
 def unversioned(silver: DataFrame) -> DataFrame:
@@ -102,7 +107,8 @@ def remove_outdated_copies(table: PartitionedTable, schema: Schema | None = None
     rows = require(stored.rows(), "id").select(*dict.fromkeys([*identity, "country", *table.keys]))
     trust = F.struct("written_on", F.bitwise_not("ingest_seq").alias("earliness"), "ingest_seq", "country")
     repeated = rows.groupBy("id").agg(F.max(trust).alias("kept"), F.count("*").alias("copies")).where("copies > 1")
-    removed = files.materialize(lookup_join(rows, repeated, ["id"], spread_by="ingest_seq").where(trust < F.col("kept")))
+    copies = lookup_join(rows, repeated, ["id"], spread_by="ingest_seq")
+    removed = files.materialize(copies.where(trust < F.col("kept")))
     if folders := table.folders_in(removed):
         affected = stored.rows(folders)
         table.rewrite(affected.join(removed, identity, "anti").select(affected["*"]), folders)

@@ -10,7 +10,8 @@ WITH {RESPONSES}
 SELECT feed_id, run_date, page, attempt, pos, record ->> 'id' AS id, record ->> 'name' AS name,
        record ->> 'country' AS country, record ->> 'postal_code' AS postal_code,
        {_COORDINATE.format("longitude")}, {_COORDINATE.format("latitude")},
-       CASE WHEN json_type(record, '$.tags') = 'ARRAY' THEN CAST(json_array_length(record, '$.tags') AS INT) END AS n_tags,
+       CASE WHEN json_type(record, '$.tags') = 'ARRAY'
+            THEN CAST(json_array_length(record, '$.tags') AS INT) END AS n_tags,
        record ->> '$.hours.opens' AS opens
 FROM elements
 """
@@ -41,7 +42,8 @@ SELECT ingest_seq, id, country, brewery_type,
             THEN TRY_CAST(record ->> 'tap_count' AS BIGINT) END AS tap_count,
        CASE WHEN json_type(record, '$.rating') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
             THEN CAST(record ->> 'rating' AS DOUBLE) END AS rating,
-       CASE WHEN json_type(record, '$.verified') = 'BOOLEAN' THEN CAST(record ->> 'verified' AS BOOLEAN) END AS verified,
+       CASE WHEN json_type(record, '$.verified') = 'BOOLEAN'
+            THEN CAST(record ->> 'verified' AS BOOLEAN) END AS verified,
        CASE WHEN record IS NOT NULL THEN coalesce(names, '') END AS unknown_fields,
        CASE WHEN record IS NULL THEN raw_line END AS corrupt_line
 FROM lines LEFT JOIN unknown USING (ingest_seq)

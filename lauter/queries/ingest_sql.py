@@ -33,7 +33,8 @@ FROM records QUALIFY run_date = max(run_date) OVER (PARTITION BY feed_id)
 
 BRONZE_INGEST_STRICT = f"""
 WITH {WALKS}, judged AS (
-    SELECT *, CASE WHEN stop_reason <> 'empty' THEN 'refused' WHEN n_records = 0 THEN 'empty' ELSE 'landed' END AS outcome
+    SELECT *, CASE WHEN stop_reason <> 'empty' THEN 'refused'
+                   WHEN n_records = 0 THEN 'empty' ELSE 'landed' END AS outcome
     FROM walks
 )
 SELECT j.feed_id, j.run_date, j.outcome, j.stop_page, max(held.run_date) AS bronze_date,

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.operators.calendar import Calendar
+from lauter.operators.changes import publish_date
 from lauter.operators.fields import with_fields
 from lauter.plans.ingest import feed_snapshots
+from lauter.plans.latest import LatestState
 from lauter.plans.live_counts import LiveCounts
 from lauter.queries.workspace import Workspace
 from lauter.schema import RECORD, text_schema
@@ -30,12 +32,11 @@ def gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update stored gold from each day's messages, and list the groups that each day changed."""
     space = Workspace(spark, data_dir)
     counts, messages = _started_counts(space), space.table("brewery_changes")
-    publish_date = F.col("published_at").cast("date")
     report = literal_table(
         spark, "batch_date date, country string, brewery_type string, brewery_count bigint, delta bigint"
     )
-    for day in Calendar.of(messages, publish_date).dates:
-        counts.apply(day.toordinal(), messages.where(publish_date == day))
+    for day in Calendar.of(messages, publish_date()).dates:
+        counts.apply(day.toordinal(), messages.where(publish_date() == day))
         report = report.unionByName(materialize(counts.last_changes().withColumn("batch_date", F.lit(day))))
     return report
 
@@ -63,13 +64,10 @@ def stream_bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored latest state of every brewery that the live feed has mentioned."""
     space = Workspace(spark, data_dir)
-    table, run = changes.latest_state_table(spark, space.path("silver")), Run(space.path("checkpoint"))
+    table, run = LatestState(spark, space.path("silver")), Run(space.path("checkpoint"))
     for stream in replay(space.table("brewery_changes"), "published_at", space.path("inbox")):
         changes.keep_latest_state(stream, table, run).awaitTermination()
-    return table.read(
-        "id string, message_id bigint, changed_at timestamp_ntz, is_deleted boolean,"
-        " name string, brewery_type string, country string"
-    )
+    return table.read().select("id", "message_id", "changed_at", "is_deleted", "name", "brewery_type", "country")
 
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ WITH {CHANGES}, events AS (
     FROM (SELECT DISTINCT CAST(published_at AS DATE) AS batch_date FROM brewery_changes)
 ), states AS (
     SELECT * FROM moments JOIN events ON known_on <= moment
-    QUALIFY row_number() OVER (PARTITION BY batch_date, moment, id ORDER BY changed_at DESC NULLS LAST, message_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY batch_date, moment, id ORDER BY changed_at DESC NULLS LAST, message_id DESC
+    ) = 1
 )
 SELECT batch_date, country, brewery_type, count(*) FILTER (moment = batch_date) AS brewery_count,
        brewery_count - count(*) FILTER (moment < batch_date) AS delta

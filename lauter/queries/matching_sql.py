@@ -12,7 +12,8 @@ named AS (
 ), alike AS (
     SELECT seq_a, seq_b, id_a, id_b,
            CAST(levenshtein(array_to_string([chr(list_position(alphabet, x)) FOR x IN letters_a], ''),
-                            array_to_string([chr(list_position(alphabet, x)) FOR x IN letters_b], '')) AS INT) AS distance
+                            array_to_string([chr(list_position(alphabet, x)) FOR x IN letters_b], '')) AS INT)
+               AS distance
     FROM neighbours WHERE distance <= 2
 )"""
 

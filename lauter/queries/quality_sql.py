@@ -109,7 +109,8 @@ FROM raw LEFT JOIN clean_days USING (snapshot_date) GROUP BY snapshot_date, bron
 
 GOLD_PUBLISH_GATE = f"""
 WITH RECURSIVE {SNAPSHOTS}, candidates AS (
-    SELECT day_no, snapshot_date, count(country) AS total FROM days LEFT JOIN clean_days USING (snapshot_date) GROUP BY ALL
+    SELECT day_no, snapshot_date, count(country) AS total
+    FROM days LEFT JOIN clean_days USING (snapshot_date) GROUP BY ALL
 ), gate (day_no, published, serving_date, serving_total) AS (
     SELECT CAST(0 AS BIGINT), false, CAST(NULL AS DATE), CAST(NULL AS BIGINT)
     UNION ALL
@@ -153,7 +154,8 @@ WITH kept AS (
 ), filled AS (
     SELECT k.snapshot_date, k.id, arg_max(e.country, e.snapshot_date) AS country,
            arg_max(e.brewery_type, e.snapshot_date) AS brewery_type, arg_max(e.state, e.snapshot_date) AS state,
-           arg_max(e.phone, e.snapshot_date) AS phone, list_count([k.country, k.brewery_type, k.state, k.phone]) AS n_own
+           arg_max(e.phone, e.snapshot_date) AS phone,
+           list_count([k.country, k.brewery_type, k.state, k.phone]) AS n_own
     FROM kept k JOIN kept e ON e.id = k.id AND e.snapshot_date <= k.snapshot_date GROUP BY ALL
 )
 SELECT * EXCLUDE (n_own), CAST(list_count([country, brewery_type, state, phone]) - n_own AS INT) AS n_filled FROM filled

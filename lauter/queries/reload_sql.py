@@ -28,7 +28,8 @@ LAYERED_DAILY_RELOAD = f"""
 WITH {WALKS}, runs AS (
     SELECT DISTINCT run_date AS run FROM api_pages
 ), held AS (
-    SELECT run, feed_id, max(run_date) AS run_date FROM runs JOIN walks ON run_date <= run AND n_records > 0 GROUP BY ALL
+    SELECT run, feed_id, max(run_date) AS run_date
+    FROM runs JOIN walks ON run_date <= run AND n_records > 0 GROUP BY ALL
 ), loads AS (
     SELECT run AS loaded, trim(record ->> 'country', ' ') AS country, record ->> 'brewery_type' AS brewery_type
     FROM held JOIN records USING (feed_id, run_date) WHERE (record ->> 'country') IS NOT NULL

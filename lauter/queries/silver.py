@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.operators.calendar import Calendar
+from lauter.operators.changes import publish_date
 from lauter.operators.clean import conform, current_listings, require, trim_columns
 from lauter.operators.counts import count_by
 from lauter.plans.merge import MERGE_COMPARED_FIELDS, apply_changes, merge_snapshot, remove_outdated_copies, unversioned
@@ -59,10 +60,10 @@ def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each day's upserts by country, compact the table, and count files before and after."""
     space = Workspace(spark, data_dir)
     upserts = space.table("brewery_changes").where(F.col("change_kind") == "upsert")
-    upserts, publish_date = trim_columns(require(upserts, "country"), "country"), F.col("published_at").cast("date")
+    upserts = trim_columns(require(upserts, "country"), "country")
     table = space.stored_silver(upserts.limit(0))
-    for day in Calendar.of(upserts, publish_date).dates:
-        table.append(upserts.where(publish_date == day))
+    for day in Calendar.of(upserts, publish_date()).dates:
+        table.append(upserts.where(publish_date() == day))
     before = materialize(count_by(table.file_sizes(text_schema("country")), ["country"], "files_before"))
     table.compact(upserts.schema)
     stored = table.read("country string, message_id bigint").withColumn("file", F.col("_metadata.file_path"))

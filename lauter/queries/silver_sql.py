@@ -3,7 +3,8 @@
 from lauter.queries.common_sql import CHANGES, CURRENT_LISTINGS, LINES
 
 COUNTRY_LOOKUP = """
-SELECT country, ingest_seq, id, name, brewery_type, city FROM breweries WHERE country IN ('Valdrenia', 'Tessim/Orvane', '')
+SELECT country, ingest_seq, id, name, brewery_type, city
+FROM breweries WHERE country IN ('Valdrenia', 'Tessim/Orvane', '')
 """
 
 PARTITIONED_SINK = "SELECT country, count(*) AS n_rows, CAST(1 AS BIGINT) AS n_files FROM breweries GROUP BY country"

@@ -21,6 +21,7 @@ RECORD = StructType(
     ]
 )
 RECORD_FIELDS = tuple(RECORD.fieldNames())
+DETAIL_FIELDS = tuple(name for name in RECORD_FIELDS if name != "id")
 TEXT_FIELDS = tuple(field.name for field in RECORD if field.dataType == StringType())
 
 BREWERY_TYPES = ("micro", "brewpub", "taproom", "nano", "regional", "large", "contract", "planning", "closed")

@@ -1,6 +1,7 @@
 """Reading Parquet files as one table, also when different runs gave them different schemas."""
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
 from urllib.parse import unquote
@@ -34,10 +35,10 @@ def read_mixed_parquet(spark: SparkSession, root: str, declared: Schema | None =
     """
     declared = as_struct(declared or StructType())
     parts = [load_folders(spark, spark.read.format("parquet"), *paths) for paths in _files_by_schema(spark, root)]
-    found: dict[str, list[DataType]] = {}
+    found = defaultdict(list)
     for part in parts:
         for field in part.schema:
-            found.setdefault(field.name, []).append(field.dataType)
+            found[field.name].append(field.dataType)
     targets = {name: StringType() for name, seen in found.items() if not _can_widen(seen)}
     targets |= {field.name: field.dataType for field in declared}
     converted = [_convert(part, targets) for part in parts] + [literal_table(spark, declared)]
@@ -57,10 +58,12 @@ def _files_by_schema(spark: SparkSession, root: str) -> list[list[str]]:
 
     reader = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter="*.parquet")
     listing = load_folders(spark, reader, root).select(F.col("_metadata.file_path").alias("uri"))
-    groups = listing.mapInArrow(read_footers, "uri string, footer string").groupBy("footer")
+    footers = listing.mapInArrow(read_footers, "uri string, footer string").select(F.md5("footer"), "uri")
+    groups = defaultdict(list)
     # File names only: Spark holds the same list in order to plan any scan of the table.
-    groups = sorted(groups.agg(F.collect_list("uri")).collect())
-    return [[unquote(uri) for uri in uris] for _, uris in groups]
+    for footer, uri in sorted(footers.collect()):
+        groups[footer].append(unquote(uri))
+    return list(groups.values())
 
 
 def _can_widen(types: Sequence[DataType]) -> bool:

@@ -90,7 +90,7 @@ class BronzeTable:
         """The schema that fits every record, with ``text_fields`` first and as strings."""
         try:
             with settings(self.spark, {"spark.sql.caseSensitive": "true"}):
-                stored = load_folders(self.spark, self.spark.read.format("json"), self.root).schema
+                stored = self._load().schema
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
@@ -112,9 +112,9 @@ class BronzeTable:
     def _stored_schema(self, record: DataType) -> StructType:
         return StructType([*as_struct(self.position), StructField("record", record)])
 
-    def _load(self, schema: StructType) -> DataFrame:
-        reader = self.spark.read.format("json").schema(schema).options(**json.STRICT_JSON)
-        return load_folders(self.spark, reader, self.root)
+    def _load(self, schema: StructType | None = None) -> DataFrame:
+        reader = self.spark.read.format("json").options(**json.STRICT_JSON)
+        return load_folders(self.spark, reader.schema(schema) if schema else reader, self.root)
 
     def _unpack(self, stored: DataFrame, schema: StructType) -> DataFrame:
         position = self.position_columns

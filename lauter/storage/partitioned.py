@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,23 +74,35 @@ class PartitionedTable:
         """All folders as one table."""
         return self.snapshot(schema).rows()
 
+    def matching(self, rows: DataFrame, schema: Schema) -> DataFrame:
+        """The stored rows that agree with one of ``rows`` in the leading keys that those have.
+
+        No other folder is even listed, so the cost does not grow with the rest of the table.
+        """
+        parts = (map("=".join, zip(self._folder_columns, folder.split("/"))) for folder in self.folders_in(rows))
+        paths = ["/".join([self.root, *names]) for names in parts]
+        if paths := [path for path in paths if files.exists(self.spark, path)]:
+            return self._scan(schema, *paths).drop(*self._folder_columns)
+        return literal_table(self.spark, schema)
+
     def lookup(self, *values: object, schema: Schema) -> DataFrame:
-        """The rows whose leading keys equal ``values``. No other folder is even listed."""
-        names = self.spark.range(1).select(*(folder_name(F.lit(value)) for value in values)).first()
-        path = "/".join([self.root, *map("=".join, zip(self._folder_columns, names))])
-        if not files.exists(self.spark, path):
-            return literal_table(self.spark, schema)
-        return self._scan(schema, path=path).drop(*self._folder_columns)
+        """The rows whose leading keys equal ``values``, read from that folder alone."""
+        wanted = (F.lit(value).alias(key) for key, value in zip(self.keys, values))
+        return self.matching(self.spark.range(0, 1, 1, 1).select(*wanted), schema)
 
     def file_sizes(self, key_schema: Schema) -> DataFrame:
         """One row per data file: its key values and ``file_rows``."""
         rows = self._scan(key_schema).groupBy(*self.keys, F.col("_metadata.file_path").alias("file"))
         return rows.agg(F.count("*").alias("file_rows"))
 
+    def folder(self, depth: int | None = None) -> Column:
+        """The folder that a row belongs in, or the first ``depth`` levels of it."""
+        return F.concat_ws("/", *(folder_name(F.col(key)) for key in self.keys[:depth]))
+
     def folders_in(self, rows: DataFrame) -> list[str]:
         """The folders that these rows belong in. The list is no longer than the table's file listing."""
-        folders = self._with_folders(rows.select(*self.keys).distinct()).select(self._stored_folder)
-        return [row[0] for row in folders.collect()]
+        keys = list(takewhile(lambda key: key in rows.columns, self.keys))
+        return [row[0] for row in rows.select(keys).distinct().select(self.folder(len(keys))).collect()]
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files."""
@@ -145,11 +158,11 @@ class PartitionedTable:
         if folders:
             self.rewrite(snapshot.rows(folders), folders, max_file_rows)
 
-    def _scan(self, schema: Schema | None, path: str | None = None) -> DataFrame:
-        reader = self.spark.read.format("parquet").option("mergeSchema", "true")
+    def _scan(self, schema: Schema | None, *paths: str) -> DataFrame:
+        reader = self.spark.read.format("parquet").options(mergeSchema="true", basePath=self.root)
         if schema is not None:
             reader = reader.schema(StructType([*as_struct(schema), VACANT_FIELD, *text_schema(*self._folder_columns)]))
-        return without_placeholders(load_folders(self.spark, reader, path or self.root))
+        return without_placeholders(load_folders(self.spark, reader, *paths or [self.root]))
 
     def _with_folders(self, rows: DataFrame) -> DataFrame:
         names = (folder_name(F.col(key)).alias(column) for key, column in zip(self.keys, self._folder_columns))

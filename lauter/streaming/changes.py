@@ -1,60 +1,76 @@
 """Jobs on the live feed of change messages."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from lauter.functions.json import LOSSLESS_JSON
+from lauter.functions import json
+from lauter.functions.time import second_number
 from lauter.operators import changes
+from lauter.plans.latest import LatestState
 from lauter.plans.live_counts import LiveCounts
-from lauter.plans.merge import merge_by_key
+from lauter.schema import as_struct
 from lauter.storage.files import materialize, scratch_folder
+from lauter.storage.layout import load_folders, write_folders
 from lauter.storage.partitioned import PartitionedTable
 from lauter.storage.state import BatchState
 from lauter.streaming.runner import Run
 
 HOURLY_SCHEMA = "hour_start timestamp_ntz, country string, n_upserts bigint, n_deletes bigint, n_late bigint"
+SEEN_PERIOD = timedelta(hours=6)
 
 
-def once_each(messages: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Drop redelivered copies from a stream.
+def each_first_delivery(messages: DataFrame, handle: Callable[[DataFrame, int], None], run: Run) -> StreamingQuery:
+    """Hand ``handle`` each batch's messages that have not been delivered before, however long ago.
 
-    To be exact however late a copy comes, every message id stays in the state store. A ``horizon``
-    such as ``"7 days"`` bounds that state, at the price of dropping whatever arrives even later.
+    A watermark would let old copies through or drop late originals, and without one the state store
+    would grow for ever. So the ids go to a table beside the checkpoint, in folders by period of
+    publishing. Copies share that period, and a batch reads only the periods that it has messages from.
     """
-    if horizon is None:
-        return messages.dropDuplicates(["message_id"])
-    timed = messages.withColumn("_published", F.col("published_at").cast("timestamp"))
-    return timed.withWatermark("_published", horizon).dropDuplicates(["message_id", "_published"]).drop("_published")
+    spark = messages.sparkSession
+    seen = PartitionedTable(spark, f"{run.checkpoint}/seen_messages", ("period",), gather=False)
 
+    def sift(batch: DataFrame, batch_no: int) -> None:
+        batch = batch.withColumn("period", F.floor(second_number("published_at") / SEEN_PERIOD.total_seconds()))
+        earlier = seen.matching(batch, "message_id bigint, batch bigint").where(F.col("batch") < batch_no)
+        redelivered = earlier.join(batch.select("message_id").distinct(), "message_id", "semi")
+        with scratch_folder(spark) as scratch:
+            new = materialize(changes.once_each(batch).join(redelivered, "message_id", "anti"), scratch)
+            seen.append(new.select("message_id", "period", F.lit(batch_no).cast("bigint").alias("batch")))
+            handle(new.drop("period"), batch_no)
+
+    return run.each_batch(messages, sift)
 
-def land_messages(messages: DataFrame, path: str, run: Run, horizon: str | None = None) -> StreamingQuery:
-    """Append each message exactly once as a JSON line, in one folder per ``publish_date``."""
-    landed = once_each(messages, horizon).withColumn("publish_date", F.col("published_at").cast("date"))
-    return run.start(
-        landed, lambda writer: writer.format("json").options(path=path, **LOSSLESS_JSON).partitionBy("publish_date")
-    )
 
+def land_messages(messages: DataFrame, path: str, run: Run) -> StreamingQuery:
+    """Append each message exactly once as a JSON line, in one folder per ``publish_date``.
 
-def landed_messages(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """What ``land_messages`` has committed. The sink's own log hides the files of unfinished batches."""
-    return spark.read.schema(StructType([*schema, StructField("publish_date", DateType())])).json(path)
+    Within it each batch has a folder of its own, which a replay of that batch overwrites.
+    """
+
+    def land(batch: DataFrame, batch_no: int) -> None:
+        folders = {"publish_date": changes.publish_date(), "batch": F.lit(batch_no)}
+        lines = batch.withColumns(folders).select(*folders, json.encode(*batch.columns).alias("value"))
+        write_folders(lines, path, list(folders), replace="folders", file_format="text")
 
+    return each_first_delivery(messages, land, run)
 
-def latest_state_table(spark: SparkSession, root: str) -> PartitionedTable:
-    """The table that ``keep_latest_state`` fills. Its folders are hashes of the id, so they are of one size."""
-    return PartitionedTable(spark, root, ("bucket",))
+
+def landed_messages(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What ``land_messages`` has stored, with its ``publish_date``."""
+    reader = spark.read.format("json").schema(StructType([*schema, *as_struct("publish_date date")]))
+    return load_folders(spark, reader, path).drop("batch")
 
 
-def keep_latest_state(messages: DataFrame, table: PartitionedTable, run: Run, buckets: int = 16) -> StreamingQuery:
-    """Merge each id's newest message into the table. Deleted ids stay, marked, to outrank late upserts."""
+def keep_latest_state(messages: DataFrame, table: LatestState, run: Run) -> StreamingQuery:
+    """Merge each id's newest valid message into the table."""
 
-    def merge(batch: DataFrame, _: int) -> None:
-        winners = changes.winning_changes(batch).withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)))
-        merge_by_key(table, winners, ["id"], changes.change_order())
+    def merge(batch: DataFrame, batch_no: int) -> None:
+        table.merge(batch_no, changes.winning_changes(batch, table.fields))
 
     return run.each_batch(messages, merge)
 
@@ -86,12 +102,7 @@ def keep_real_changes(
 
 
 def count_hourly_changes(
-    messages: DataFrame,
-    totals: BatchState,
-    late_path: str,
-    run: Run,
-    allowed_delay: timedelta = timedelta(hours=2),
-    horizon: str | None = None,
+    messages: DataFrame, totals: BatchState, late_path: str, run: Run, allowed_delay: timedelta = timedelta(hours=2)
 ) -> StreamingQuery:
     """Keep counts per hour of change and country in ``totals``, and set late messages aside.
 
@@ -99,10 +110,7 @@ def count_hourly_changes(
     """
 
     def count(batch: DataFrame, batch_no: int) -> None:
-        with scratch_folder(totals.spark) as scratch:
-            # Stored first, so that the stateful step runs once, and runs in a replayed batch too.
-            judged = materialize(batch, scratch)
-            judged.where("is_late").drop("is_late").write.mode("overwrite").parquet(f"{late_path}/batch={batch_no}")
-            totals.add(batch_no, changes.hourly_counts(judged), ["hour_start", "country"])
+        batch.where("is_late").drop("is_late").write.mode("overwrite").parquet(f"{late_path}/batch={batch_no}")
+        totals.add(batch_no, changes.hourly_counts(batch), ["hour_start", "country"])
 
-    return run.each_batch(once_each(changes.with_lateness(messages, allowed_delay), horizon), count)
+    return each_first_delivery(changes.with_lateness(messages, allowed_delay), count, run)

@@ -1,48 +1,75 @@
 """Assembling page responses that arrive in any order into bronze snapshots."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lauter.operators.skew import salted_join
-from lauter.operators.walks import WALK, Walks, last_attempts, page_outcomes, walk_ends, with_record_count
+from lauter.operators.walks import (
+    WALK,
+    Walks,
+    counted_pages,
+    has_records,
+    is_complete,
+    pages_before,
+    walk_ends,
+    with_record_count,
+)
 from lauter.storage.bronze import BronzeTable
-from lauter.storage.files import materialize, scratch_folder
+from lauter.storage.partitioned import PartitionedTable
+from lauter.storage.state import BatchState
 from lauter.streaming.runner import Run
 
+_VERDICTS = "feed_id bigint, run_date date, stop_page int, is_usable boolean, is_due boolean"
 
-def release_complete_walks(responses: DataFrame, held_path: str, bronze: BronzeTable, run: Run) -> StreamingQuery:
+
+def release_complete_walks(responses: DataFrame, state_path: str, bronze: BronzeTable, run: Run) -> StreamingQuery:
     """Keep each feed's bronze equal to its newest complete walk with records.
 
-    Responses wait in a table under ``held_path``, since a walk may be too large for the state of
-    one task. A late attempt can spoil a walk that was released; the feed then goes back to the
-    complete walk before it, or to none.
+    Responses wait in a table under ``state_path``, since a walk may be too large for the state of
+    one task. A batch looks again only at the walks that it adds to. A late attempt can spoil a walk
+    that was released; the feed then goes back to the complete walk before it, or to none.
     """
-    spark = responses.sparkSession
+    held = PartitionedTable(bronze.spark, f"{state_path}/held", ("run_date", "batch"), gather=False)
+    verdicts = BatchState(bronze.spark, f"{state_path}/verdicts")
 
     def release(batch: DataFrame, batch_no: int) -> None:
-        batch = with_record_count(batch)
-        batch.write.mode("overwrite").parquet(f"{held_path}/batch={batch_no}")
-        held = spark.read.schema(batch.withColumn("batch", F.lit(0).cast("bigint")).schema).parquet(held_path)
-        before = _newest_complete(held.where(F.col("batch") < batch_no)).select("feed_id", "run_date")
-        touched = batch.select(*WALK, F.lit(True).alias("touched")).distinct()
-        feeds = (
-            _newest_complete(held)
-            .join(touched, list(WALK), "left")
-            .join(before.toDF("feed_id", "released_date"), "feed_id", "full")
-            .where(F.col("touched") | ~F.col("run_date").eqNullSafe(F.col("released_date")))
-        )
-        with scratch_folder(spark) as scratch:
-            feeds = materialize(feeds.select(*WALK, "stop_page"), scratch)
-            pages = salted_join(last_attempts(page_outcomes(held)), feeds, WALK, spread_by="page")
-            pages = pages.where((F.col("page") >= 1) & (F.col("page") < F.col("stop_page")))
-            dates = [row.run_date for row in feeds.select("run_date").distinct().collect()]
-            walks = Walks(held.where(F.col("run_date").isin(dates)), feeds, pages)
-            bronze.land(walks.records_by_feed(), emptied=feeds.where(F.col("run_date").isNull()))
+        batch = with_record_count(batch).withColumn("batch", F.lit(batch_no).cast("bigint"))
+        held.replace_folders(batch)
+        touched = batch.select(*WALK).distinct()
+        pages = salted_join(held.matching(touched, batch.schema), touched, WALK, spread_by="page")
+        verdicts.advance(batch_no, _revised(verdicts.read(_VERDICTS), walk_ends(counted_pages(pages))))
+
+        due = verdicts.read(_VERDICTS).where("is_due")
+        released = due.where("is_usable")
+        log = held.matching(released, batch.schema)
+        walks = Walks(log, released, pages_before(released, counted_pages(log)))
+        bronze.land(walks.records_by_feed(), emptied=due.where(~F.col("is_usable")))
 
     return run.each_batch(responses, release)
 
 
-def _newest_complete(responses: DataFrame) -> DataFrame:
-    ends = walk_ends(last_attempts(page_outcomes(responses)))
-    return ends.where(F.col("run_date") == F.col("latest_complete_date"))
+def _revised(verdicts: DataFrame, ends: DataFrame) -> DataFrame:
+    """The usable walks, after ``ends`` have replaced the earlier verdicts on the same walks.
+
+    ``is_due`` marks a walk that bronze must now get, or, on a walk no longer usable, must now lose.
+    """
+    is_fresh, is_usable, run_date = F.col("is_fresh"), F.col("is_usable"), F.col("run_date")
+    feed = Window.partitionBy("feed_id")
+
+    def newest(condition: Column) -> Column:
+        return F.max(F.when(condition, run_date)).over(feed)
+
+    fresh = ends.select(*WALK, "stop_page", (is_complete() & has_records()).alias("is_usable"))
+    earlier = verdicts.where(is_usable).select(fresh.columns)
+    is_replaced = F.lead(run_date).over(feed.orderBy(run_date, is_fresh)).eqNullSafe(run_date)
+    was_released = run_date.eqNullSafe(F.col("released"))
+    is_due = F.coalesce((run_date == newest(is_usable)) & (is_fresh | ~was_released), was_released)
+    return (
+        fresh.withColumn("is_fresh", F.lit(True))
+        .unionByName(earlier.withColumn("is_fresh", F.lit(False)))
+        .withColumns({"released": newest(~is_fresh), "is_replaced": is_replaced})
+        .where(~F.col("is_replaced"))
+        .select(*fresh.columns, is_due.alias("is_due"))
+        .where(is_usable | F.col("is_due"))
+    )

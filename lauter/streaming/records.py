@@ -12,16 +12,19 @@ from lauter.storage.sinks import write_single_file
 from lauter.streaming.runner import Run
 
 
-def follow_bronze(layers: Layers, run: Run) -> StreamingQuery:
+def follow_bronze(layers: Layers, run: Run, compact_every: int = 100) -> StreamingQuery:
     """Keep silver and gold equal to a batch run over all the lines that have reached bronze.
 
-    The lowest ``ingest_seq`` of an id wins even if it comes last, so batches are merged, not appended.
+    The lowest ``ingest_seq`` of an id wins even if it comes last, so batches are merged. New ids only
+    add files, which are compacted now and then.
     """
     if layers.schema is None:
         raise ValueError("a stream needs a declared schema")
 
-    def merge(batch: DataFrame, _: int) -> None:
+    def merge(batch: DataFrame, batch_no: int) -> None:
         merge_by_key(layers.silver, layers.cleaning(batch), layers.cleaning.key, F.bitwise_not("ingest_seq"))
+        if (batch_no + 1) % compact_every == 0:
+            layers.silver.compact(batch.schema)
         layers.load_gold()
 
     return run.each_batch(layers.bronze.record_stream(layers.schema), merge)

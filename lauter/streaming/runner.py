@@ -5,14 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-
-from lauter.session import settings
+from pyspark.sql.streaming import StreamingQuery
 
 DELIVERIES = 3
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 @dataclass(frozen=True)
 class Run:
@@ -24,22 +20,13 @@ class Run:
     checkpoint: str
     every: str | None = None
 
-    def start(self, stream: DataFrame, configure: Callable[[DataStreamWriter], DataStreamWriter]) -> StreamingQuery:
-        """Start writing the stream to the sink that ``configure`` sets. State is kept on disk, off the heap."""
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = configure(stream.writeStream).option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        state_store = {
-            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        }
-        with settings(stream.sparkSession, state_store):
-            return writer.start()
-
     def each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
     ) -> StreamingQuery:
         """Hand every batch and its number to ``handle``. After a stop, the last one may come again."""
-        return self.start(stream, lambda writer: writer.outputMode(output_mode).foreachBatch(handle))
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
+        return writer.start(checkpointLocation=self.checkpoint)
 
 
 def slices(table: DataFrame, order: str, count: int = DELIVERIES) -> Iterator[DataFrame]:

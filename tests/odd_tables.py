@@ -60,16 +60,17 @@ AWKWARD_KEYS = [
     "Valdrenia",
     "VALDRENIA",
     "\tValdrenia",
-    "Valdrenia ",
+    "Valdrenia\u00a0",
     "Tessim/Orvane",
     "a=b %2F *?[x]{y}",
     "Östrevik",
-    "Östrevik",
+    "O\u0308strevik",
     "ミルザニカ" * 60,
 ]
+CLOSE_NAMES = ["a", "ab", "ba", "Peña Ales", " pena ales", "PENA ALE", "Pnea Ales", "Ale🍺", "Ale"]
 VALUES = {
     "id": [None, None, "", " ", "A", "a", " a", "17", *["hot"] * 6, *(f"id{number}" for number in range(24))],
-    "name": [None, "", " ", "a", "ab", "ba", "Peña Ales", " pena ales", "PENA ALE", "Pnea Ales", "Ale🍺", "Ale", "x" * 90],
+    "name": [None, "", " ", *CLOSE_NAMES, "x" * 90],
     "brewery_type": [None, "", " ", "micro", "micro", "Micro ", "closed", "planning", "unknown", "meadery"],
     "street": [None, "1 Cask Way", "1 Cask Way"],
     "city": [None, "", " ", "Aby", " Aby", "aby", "Zed", "Éby", "Ａby", "🍺by"],
@@ -81,7 +82,7 @@ VALUES = {
     "phone": [None, "", "000-0000", "123456", *(f"({number}) 555-01{number}" for number in range(10, 50))],
     "website_url": [None, "", " ", " A0.example", *(f"a{number}.example" for number in range(90))],
     "tags": [None, [], [None], ["ipa", "sour"], ["sour", "ipa"]],
-    "notes": [None, 'say "hi", \\ then\n{"id": 1.50}]\r 🍺'],
+    "notes": [None, 'say "hi", \\ then\n{"id": 1.50}]\r\u2028🍺'],
 }
 # As JSON text, so that the spelling of numbers is kept.
 JSON_VALUES = {
@@ -98,6 +99,7 @@ JSON_VALUES = {
     "address_2": ["null"],
     "extras": ["{}"],
     "a.b `c`": ["true"],
+    "\\ud83c\\udf7a": ['"an escaped emoji as a name"'],
     "Country": ['"a field of its own"'],
     "ingest_seq": ["-1"],
     "page": ['"x"'],

@@ -16,8 +16,10 @@ def about(exact: int):
 
 
 def test_breweries_per_country_and_type(on_all_tables):
+    sql = f"SELECT country, brewery_type, count(*), count(DISTINCT id) FROM {ROWS} GROUP BY ALL"
+
     def check(spark, data_dir):
-        _, exact = run_sql(data_dir, f"SELECT country, brewery_type, count(*), count(DISTINCT id) FROM {ROWS} GROUP BY ALL")
+        _, exact = run_sql(data_dir, sql)
         found = estimates.approx_gold_counts(spark, data_dir).collect()
         assert {row[:3]: row[3] for row in found} == {row[:3]: about(row[3]) for row in exact}
         assert all(row.approx_breweries >= 1 for row in found)
@@ -27,7 +29,8 @@ def test_breweries_per_country_and_type(on_all_tables):
 
 def test_breweries_to_date(on_all_tables):
     sql = f"""
-        SELECT day, country, count(DISTINCT snapshot_date), count(DISTINCT id) FILTER (snapshot_date = day), count(DISTINCT id)
+        SELECT day, country, count(DISTINCT snapshot_date),
+               count(DISTINCT id) FILTER (snapshot_date = day), count(DISTINCT id)
         FROM (SELECT DISTINCT snapshot_date AS day, country FROM {ROWS}) JOIN {ROWS} USING (country)
         WHERE snapshot_date <= day GROUP BY ALL
     """

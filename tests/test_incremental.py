@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lauter.operators.calendar import Calendar
+from lauter.plans import latest
 from lauter.plans.history import History
+from lauter.plans.latest import LatestState
 from lauter.plans.live_counts import LiveCounts
 from lauter.plans.merge import apply_changes, merge_by_key, merge_snapshot, remove_outdated_copies, unversioned
 from lauter.queries.common_sql import CHANGES
@@ -15,7 +17,8 @@ from lauter.queries.live_sql import STREAM_GOLD_COUNTS
 from lauter.queries.silver_sql import SILVER_UPSERT
 from lauter.sources.tables import load_table
 from lauter.storage.partitioned import PartitionedTable
-from tests.helpers import assert_matches_sql, bag, data_files, run_sql
+from lauter.storage.state import BatchState
+from tests.helpers import Stopped, assert_matches_sql, bag, data_files, run_sql
 
 
 @pytest.fixture
@@ -94,6 +97,33 @@ def test_history_built_day_by_day_equals_history_built_at_once(spark, odd_dir, t
     assert_matches_sql(history.read(), odd_dir, BREWERY_HISTORY)
 
 
+def test_latest_state_appends_small_batches_and_drops_stale_rows_in_time(spark, tmp_path):
+    state = LatestState(spark, str(tmp_path / "latest"), fields=(), buckets=1)
+
+    def merge(batch_no: int, n_ids: int) -> int:
+        version = f"{batch_no}L AS message_id", "TIMESTAMP_NTZ '2025-05-01' AS changed_at"
+        state.merge(batch_no, spark.range(n_ids).selectExpr("string(id) AS id", *version, "false AS is_deleted"))
+        return spark.read.parquet(state.root).count()
+
+    assert [merge(*batch) for batch in [(0, 100), (1, 10), (1, 10), (2, 60), (3, 40)]] == [100, 110, 110, 170, 100]
+    assert bag(state.read().select("message_id")) == {(3,): 40, (2,): 20, (0,): 40}
+
+
+def test_running_counts_survive_a_stop_after_part_of_a_batch(spark, odd_dir, tmp_path, monkeypatch):
+    def stop(*_):
+        raise Stopped
+
+    monkeypatch.setattr(latest, "MAX_SMALL_FILES", 1)
+    counts = LiveCounts(spark, str(tmp_path / "state"), str(tmp_path / "gold"))
+    counts.start(load_table(spark, odd_dir, "breweries"))
+    messages = load_table(spark, odd_dir, "brewery_changes")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(BatchState, "add", stop)
+        counts.apply(0, messages.where("id < 'id2'"))
+    counts.apply(0, messages)
+    assert_matches_sql(counts.gold(), odd_dir, STREAM_GOLD_COUNTS)
+
+
 def test_running_counts_ignore_older_changes_and_repeated_batches(spark, odd_dir, newest_changes_first, tmp_path):
     counts = LiveCounts(spark, str(tmp_path / "state"), str(tmp_path / "gold"))
     for _ in range(2):

@@ -44,7 +44,8 @@ def parsed(text: str) -> object:
 @given(st.lists(documents(), min_size=20, max_size=40))
 def test_checks_and_splitting_agree_with_python(spark, texts):
     length = json.array_length(F.col("text"))
-    found = F.struct(json.is_object(F.col("text")), length, F.when(length >= 0, json.array_elements(F.col("text"), length)))
+    split = F.when(length >= 0, json.array_elements(F.col("text"), length))
+    found = F.struct(json.is_object(F.col("text")), length, split)
     for text, (is_object, size, elements) in zip(texts, evaluate(spark, found, *texts)):
         value = parsed(text)
         assert is_object == isinstance(value, dict)
@@ -68,14 +69,16 @@ def test_elements_keep_their_spelling(spark):
 def test_deep_and_long_arrays_are_split_whole(spark):
     deep = python_json.loads("[" * 60 + "]" * 60)
     arrays = [[{"a": 1}, {"b": deep}, {"c": 2}], [{"notes": '\\"x' * 300_000}], [{"n": [0]}] * 50_000]
-    split = evaluate(spark, json.array_elements(F.col("text"), json.array_length(F.col("text"))), *map(python_json.dumps, arrays))
+    length = json.array_length(F.col("text"))
+    split = evaluate(spark, json.array_elements(F.col("text"), length), *map(python_json.dumps, arrays))
     assert [list(map(python_json.loads, elements)) for elements in split] == arrays
 
 
 def test_text_fields_take_numbers_as_written(spark):
     numbers = ["1.10", "-0", "1e3", "0.12345678901234567890123", "9" * 50]
     records = [f'{{"notes": "\\"id\\": 1.0", "id" : {number}, "hours": {{"opens":{number}}}}}' for number in numbers]
-    decoded = evaluate(spark, json.decode(F.col("text"), "id string, hours struct<opens:string>, notes string"), *records)
+    schema = "id string, hours struct<opens:string>, notes string"
+    decoded = evaluate(spark, json.decode(F.col("text"), schema), *records)
     assert [(row.id, row.hours.opens, row.notes) for row in decoded] == [(n, n, '"id": 1.0') for n in numbers]
 
 

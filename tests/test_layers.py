@@ -29,7 +29,13 @@ RECORDS = [
     {"id": "e", "country": "A/B", "brewery_type": "micro", "name": "slash"},
     {"id": "f", "brewery_type": "micro", "name": "absent country"},
 ]
-COUNTS = [("Ireland", "micro", 2), ("Poland", None, 1), ("", "micro", 1), ("\tIreland", "micro", 1), ("A/B", "micro", 1)]
+COUNTS = [
+    ("Ireland", "micro", 2),
+    ("Poland", None, 1),
+    ("", "micro", 1),
+    ("\tIreland", "micro", 1),
+    ("A/B", "micro", 1),
+]
 
 
 @pytest.fixture

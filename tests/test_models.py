@@ -33,6 +33,12 @@ def test_type_predictions_beat_the_commonest_label(on_all_tables, sample_dir):
     on_all_tables(check)
 
 
+def test_a_hot_id_does_not_tip_the_split(spark):
+    id_ = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
+    listings = spark.range(3000).select(id_.alias("id"), F.lit("micro").alias("brewery_type"))
+    assert 570 <= with_split(listings).where("data_split = 'test'").count() <= 630
+
+
 def test_the_type_model_does_not_look_at_type_or_identity(spark, sample_dir):
     listings = with_split(load_table(spark, sample_dir, "breweries"))
     model = TypeModel.train(listings.where("data_split = 'train'"))

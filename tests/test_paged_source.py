@@ -122,7 +122,9 @@ def test_a_live_fetch_barely_overshoots_the_end(one_feed, tmp_path):
     assert responses.where(F.col("page") > 2).select(*REQUEST).count() <= 2
 
 
-@pytest.mark.parametrize(("error", "status"), [(HTTPError("url", 503, "away", None, None), 503), (TimeoutError(), None)])
+@pytest.mark.parametrize(
+    ("error", "status"), [(HTTPError("url", 503, "away", None, None), 503), (TimeoutError(), None)]
+)
 def test_errors_become_responses(monkeypatch, error, status):
     def fail(url, timeout):
         assert timeout == 2.5

@@ -69,7 +69,8 @@ def test_deduplication_thins_out_copies_before_its_only_shuffle(spark, sample_di
 
 
 def test_scans_are_pruned_and_filtered(spark, sample_dir):
-    assert "ReadSchema: struct<brewery_type:string,country:string>" in physical_plan(steps.group_count(spark, sample_dir))
+    counting = physical_plan(steps.group_count(spark, sample_dir))
+    assert "ReadSchema: struct<brewery_type:string,country:string>" in counting
     assert "EqualTo(country,Valdrenia)" in physical_plan(steps.filter_equals(spark, sample_dir))
 
 

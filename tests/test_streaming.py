@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lauter.operators.changes import LAST_HEARD_SCHEMA
 from lauter.operators.fields import with_fields
 from lauter.plans.ingest import feed_snapshots
+from lauter.plans.latest import LatestState
 from lauter.plans.layers import Layers
 from lauter.plans.live_counts import LiveCounts
 from lauter.queries import live_sql
@@ -68,17 +69,15 @@ def assert_holds(stored, odd_dir: str, sql: str) -> None:
     assert bag(stored.select(columns)) == bag(rows)
 
 
-@pytest.mark.parametrize("horizon", [None, "30 days"])
-def test_messages_land_once_with_all_their_fields(spark, odd_dir, shuffled, tmp_path, horizon):
-    path, run = str(tmp_path / "bronze"), Run(str(tmp_path / "checkpoint"))
-    for stream in shuffled("brewery_changes"):
-        changes.land_messages(stream, path, run, horizon).awaitTermination()
-    landed = changes.landed_messages(spark, path, stream.schema)
+def test_messages_land_once_with_all_their_fields(spark, odd_dir, shuffled, with_crashes, tmp_path):
+    path = str(tmp_path / "bronze")
+    with_crashes(shuffled("brewery_changes"), lambda stream, run: changes.land_messages(stream, path, run))
+    landed = changes.landed_messages(spark, path, load_table(spark, odd_dir, "brewery_changes").schema)
     assert_matches_sql(landed, odd_dir, "SELECT DISTINCT *, published_at::DATE AS publish_date FROM brewery_changes")
 
 
 def test_latest_state(spark, odd_dir, shuffled, with_crashes, tmp_path):
-    state = changes.latest_state_table(spark, str(tmp_path / "silver"))
+    state = LatestState(spark, str(tmp_path / "silver"))
     with_crashes(shuffled("brewery_changes"), lambda stream, run: changes.keep_latest_state(stream, state, run))
     assert_holds(state.read(), odd_dir, live_sql.STREAM_SILVER_UPSERT)
 
@@ -92,7 +91,8 @@ def test_live_counts(spark, odd_dir, shuffled, with_crashes, tmp_path):
 
 def test_hourly_counts_and_late_messages(spark, odd_dir, shuffled, with_crashes, tmp_path):
     totals, late = BatchState(spark, str(tmp_path / "hours")), str(tmp_path / "late")
-    with_crashes(shuffled("brewery_changes"), lambda stream, run: changes.count_hourly_changes(stream, totals, late, run))
+    deliveries = shuffled("brewery_changes")
+    with_crashes(deliveries, lambda stream, run: changes.count_hourly_changes(stream, totals, late, run))
     assert_matches_sql(totals.read(changes.HOURLY_SCHEMA), odd_dir, live_sql.STREAM_HOURLY_CHANGES)
     sql = """SELECT DISTINCT * FROM brewery_changes
              WHERE change_kind IN ('upsert', 'delete') AND published_at > changed_at + INTERVAL 2 HOUR"""
@@ -117,9 +117,9 @@ def test_pages_assemble_in_any_order(spark, odd_dir, shuffled, with_crashes, tmp
 def test_a_walk_is_held_back_released_and_withdrawn(spark, table, tmp_path):
     bronze, run = feed_snapshots(spark, str(tmp_path / "bronze")), Run(str(tmp_path / "checkpoint"))
     arrivals = [(1, 1, 200, '[{"id": 1}]'), (2, 1, 200, "[]"), (1, 2, 500, "")]
-    log = table(RESPONSE_SCHEMA, [(7, None, *row[:2], 5, order, *row[2:]) for order, row in enumerate(arrivals)])
+    log = [(7, date(2025, 5, 1), *row[:2], 5, order, *row[2:]) for order, row in enumerate(arrivals)]
     sizes = []
-    for stream in replay(log.withColumn("run_date", F.to_date(F.lit("2025-05-01"))), "elapsed_ms", str(tmp_path / "in")):
+    for stream in replay(table(RESPONSE_SCHEMA, log), "elapsed_ms", str(tmp_path / "in")):
         pages.release_complete_walks(stream, str(tmp_path / "held"), bronze, run).awaitTermination()
         sizes.append(len(bronze.raw_lines().collect()))
     assert sizes == [0, 1, 0]
