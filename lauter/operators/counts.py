@@ -18,6 +18,11 @@ def count_by(rows: DataFrame, keys: Sequence[str] = GOLD_KEYS, name: str = GOLD_
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
+def sum_by(amounts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sum of every other column, under its own name, for each combination of keys."""
+    return amounts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts.columns if name not in keys))
+
+
 def subtotals(listings: DataFrame) -> DataFrame:
     """Counts by country and type, by country, by type and in all, told apart by ``grain``.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lauter.functions.text import is_missing
 from lauter.operators.clean import require, trim_columns
-from lauter.operators.counts import count_by
+from lauter.operators.counts import count_by, sum_by
 from lauter.operators.fields import scan_lines, with_fields
 from lauter.operators.skew import lookup_join
 from lauter.operators.snapshots import DAY
@@ -16,10 +16,6 @@ from lauter.schema import TEXT_FIELDS, text_schema
 from lauter.storage.files import materialize
 
 
-def _sums(*names: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in names]
-
-
 def request_health(responses: DataFrame, percentile: int = 95) -> DataFrame:
     """Failures, retries and response times of each walk, over all its requests."""
     counts = {
@@ -31,7 +27,7 @@ def request_health(responses: DataFrame, percentile: int = 95) -> DataFrame:
         "n_lost_pages": (F.count("n_records") == 0).cast("bigint"),
     }
     per_page = with_record_count(responses).groupBy(*PAGE).agg(*(value.alias(name) for name, value in counts.items()))
-    return per_page.groupBy(*WALK).agg(*_sums(*counts)).join(_response_times(responses, percentile), list(WALK))
+    return sum_by(per_page.drop("page"), WALK).join(_response_times(responses, percentile), list(WALK))
 
 
 def _response_times(responses: DataFrame, percentile: int) -> DataFrame:
@@ -156,7 +152,7 @@ def country_checks(silver: DataFrame) -> DataFrame:
         silver.groupBy("id", "country")
         .agg(F.count("*").alias("n_rows"), *(F.count_if(fault).alias(name) for name, fault in faults.items()))
         .withColumn("n_repeated_id", F.when(is_repeated, F.col("n_rows")).otherwise(0))
-        .groupBy("country")
-        .agg(*_sums("n_rows", *counts))
+        .select("country", "n_rows", *counts)
+        .transform(sum_by, ["country"])
         .withColumn("passed", (F.greatest(*counts) == 0) & ~is_missing("country"))
     )

@@ -30,7 +30,7 @@ class LatestState:
     root: str
     fields: Sequence[str] = DETAIL_FIELDS
     remembered: Sequence[str] = ()
-    buckets: int = 8
+    buckets: int = 4
 
     def read(self) -> DataFrame:
         """One row per id. Deleted ids are there too, marked ``is_deleted``, to outrank late upserts."""
@@ -59,20 +59,16 @@ class LatestState:
     def _tidy(self) -> None:
         """Rewrite the buckets that have too many stale rows or small files."""
         snapshot = self._table.snapshot(self._schema())
-        per_file = snapshot.rows().groupBy("bucket", "_metadata.file_path")
-        is_stale = F.sum("n_stale") > MAX_STALE_SHARE * F.sum("n_rows")
-        is_scattered = F.count_if(F.col("n_rows") < SMALL_FILE_ROWS) > MAX_SMALL_FILES
-        buckets = (
-            per_file.agg(F.count("*").alias("n_rows"), F.count_if("supersedes").alias("n_stale"))
-            .groupBy("bucket")
-            .agg((is_stale | is_scattered).alias("is_due"))
-        )
+        n_files = len(snapshot.stored.inputFiles())
+        is_stale = F.count_if("supersedes") > MAX_STALE_SHARE * F.count("*")
+        is_scattered = n_files / self.buckets > MAX_SMALL_FILES + F.count("*") / SMALL_FILE_ROWS
+        buckets = snapshot.rows().groupBy("bucket").agg((is_stale | is_scattered).alias("is_due"))
         if folders := self._table.folders_in(buckets.where("is_due")):
             self._table.rewrite(newest_per_id(snapshot.rows(folders)).withColumn("supersedes", F.lit(False)), folders)
 
     @property
     def _table(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, self.root, ("bucket",))
+        return PartitionedTable(self.spark, self.root, ("bucket",), gather=False)
 
     @property
     def _columns(self) -> list[str]:

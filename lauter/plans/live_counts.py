@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lauter.operators.changes import winning_changes
+from lauter.operators.clean import require
+from lauter.operators.counts import sum_by
 from lauter.plans.latest import LatestState
 from lauter.plans.merge import unversioned
 from lauter.schema import GOLD_KEYS, GOLD_MEASURE, RECORD
@@ -43,18 +45,11 @@ class LiveCounts:
 
     def gold(self) -> DataFrame:
         """The published counts. A group that has fallen to 0 is not among them."""
-        schema = StructType([RECORD[key] for key in self.keys]).add(GOLD_MEASURE, "long")
-        return self.spark.read.schema(schema).parquet(self.gold_path)
+        return self.spark.read.schema(self._gold_schema()).parquet(self.gold_path)
 
     def last_changes(self) -> DataFrame:
-        """The groups that the last batch changed, with their published count, possibly 0, and the ``delta``."""
-        return (
-            self._moves(self._totals.last_batch(), "delta")
-            .unionByName(self.gold(), allowMissingColumns=True)
-            .groupBy(*self.keys)
-            .agg(F.zeroifnull(F.sum(GOLD_MEASURE)).alias(GOLD_MEASURE), F.sum("delta").alias("delta"))
-            .where(F.col("delta") != 0)
-        )
+        """The groups that the last batch changed, with their new count, possibly 0, and the ``delta``."""
+        return self._stored_totals().where(F.col("delta") != 0)
 
     @property
     def _groups(self) -> LatestState:
@@ -64,18 +59,28 @@ class LiveCounts:
     def _totals(self) -> BatchState:
         return BatchState(self.spark, f"{self.state_path}/totals")
 
+    def _gold_schema(self) -> StructType:
+        return StructType([RECORD[key] for key in self.keys]).add(GOLD_MEASURE, "long")
+
+    def _stored_totals(self) -> DataFrame:
+        return self._totals.read(self._gold_schema().add("delta", "long"))
+
+    def _counts(self) -> DataFrame:
+        return self._stored_totals().where(F.col(GOLD_MEASURE) > 0).drop("delta")
+
     def _advance(self, batch_no: int, incoming: DataFrame) -> None:
         if not self._totals.has_applied(batch_no):
             self._groups.merge(batch_no, incoming)
-        counts = self._totals.add(batch_no, self._moves(batch_no, GOLD_MEASURE), self.keys)
-        write_single_file(counts.where(F.col(GOLD_MEASURE) > 0), self.gold_path)
+            amounts = self._counts().unionByName(self._moves(batch_no), allowMissingColumns=True)
+            self._totals.advance(batch_no, sum_by(amounts, self.keys))
+        write_single_file(self._counts(), self.gold_path)
 
-    def _moves(self, batch_no: int, name: str) -> DataFrame:
+    def _moves(self, batch_no: int) -> DataFrame:
         """A row of +1 for each group entered in the batch, and of -1 for each group left."""
 
-        def move(row: str, step: int) -> Column:
-            group = F.struct(*(row + key for key in self.keys), F.lit(step).cast("bigint").alias(name))
-            return F.when(~F.col(row + "is_deleted"), group)
+        def move(prefix: str, step: int) -> Column:
+            group = F.struct(*(prefix + key for key in self.keys), F.lit(step).alias("delta"))
+            return F.when(~F.col(prefix + "is_deleted"), group)
 
-        moves = F.inline(F.array(move("", 1), move("replaced.", -1)))
-        return self._groups.merged_in(batch_no).select(moves).where(F.col(name).isNotNull())
+        moves = self._groups.merged_in(batch_no).select(F.inline(F.array(move("", 1), move("replaced.", -1))))
+        return require(moves, "delta").withColumn(GOLD_MEASURE, F.col("delta"))

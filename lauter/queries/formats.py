@@ -12,7 +12,7 @@ from lauter.queries.workspace import Workspace
 from lauter.schema import text_schema
 from lauter.sources.jsonl import read_json_lines
 from lauter.sources.parquet import read_parquet
-from lauter.sources.tables import load_table
+from lauter.sources.tables import load_for_parsing, load_table
 from lauter.storage.sinks import write_json_lines
 
 PAGE_RECORD = (
@@ -30,7 +30,7 @@ def decode_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         number = F.when(F.col(name).isNotNull(), json.decode(F.col("element"), f"{name} double")[name])
         return F.coalesce(plain_decimal(F.col(name)), number).alias(name)
 
-    elements = split_bodies(load_table(spark, data_dir, "api_pages"), *REQUEST)
+    elements = split_bodies(load_for_parsing(spark, data_dir, "api_pages"), *REQUEST)
     return with_fields(elements.withColumn("element", F.col("raw_line")), PAGE_RECORD).select(
         *REQUEST,
         "pos",
@@ -52,7 +52,8 @@ def jsonl_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jsonl_typed_scan(spark: SparkSession, data_dir: str, schema: str = DECLARED_RECORD) -> DataFrame:
     """Every raw line by a declared schema, with its undeclared fields or, if it is broken, its text."""
-    return typed_scan(load_table(spark, data_dir, "bronze_lines"), schema, load_table(spark, data_dir, "field_rules"))
+    lines = load_for_parsing(spark, data_dir, "bronze_lines")
+    return typed_scan(lines, schema, load_table(spark, data_dir, "field_rules"))
 
 
 def jsonl_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,8 @@ def jsonl_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address of every raw line that is a record."""
-    lines = scan_lines(load_table(spark, data_dir, "bronze_lines"), text_schema("id", "street", "city", "postal_code"))
+    address = text_schema("id", "street", "city", "postal_code")
+    lines = scan_lines(load_for_parsing(spark, data_dir, "bronze_lines"), address)
     return lines.where("is_record").drop("raw_line", "is_record")
 
 

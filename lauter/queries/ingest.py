@@ -11,7 +11,7 @@ from lauter.queries.workspace import Workspace
 from lauter.schema import text_schema
 from lauter.sources.fetchers import RecordedFetcher
 from lauter.sources.paged import PagedSource
-from lauter.sources.tables import load_table
+from lauter.sources.tables import load_for_parsing, load_table
 
 
 def _fetch(log: DataFrame, max_pages: int | None = None) -> Walks:
@@ -38,7 +38,7 @@ def page_limit(spark: SparkSession, data_dir: str, max_pages: int | None = 3) ->
 
 def flatten_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join each walk's pages into one numbered sequence of records, repeats included."""
-    records = Walks.of(load_table(spark, data_dir, "api_pages")).numbered_records()
+    records = Walks.of(load_for_parsing(spark, data_dir, "api_pages")).numbered_records()
     return with_fields(records, text_schema("id", "name")).select("feed_id", "run_date", "record_no", "id", "name")
 
 

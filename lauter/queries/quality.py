@@ -11,7 +11,7 @@ from lauter.operators.walks import split_bodies
 from lauter.plans.audit import PublishGate, load_daily_layers, reconcile
 from lauter.queries.workspace import Workspace
 from lauter.schema import GOLD_KEYS
-from lauter.sources.tables import literal_table, load_table
+from lauter.sources.tables import literal_table, load_for_parsing, load_table
 
 
 def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,17 +21,18 @@ def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expected_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each fetch brought as many records as the source announced, and why it stopped."""
-    return quality.announced_against_read(load_table(spark, data_dir, "api_pages"))
+    return quality.announced_against_read(load_for_parsing(spark, data_dir, "api_pages"))
 
 
 def bronze_field_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing fields and wrong types in the raw snapshot, rule by rule."""
-    return fields.check_fields(load_table(spark, data_dir, "bronze_lines"), load_table(spark, data_dir, "field_rules"))
+    lines = load_for_parsing(spark, data_dir, "bronze_lines")
+    return fields.check_fields(lines, load_table(spark, data_dir, "field_rules"))
 
 
 def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that the source added, removed or retyped from one daily run to the next."""
-    return fields.schema_drift(split_bodies(load_table(spark, data_dir, "api_pages"), "run_date"))
+    return fields.schema_drift(split_bodies(load_for_parsing(spark, data_dir, "api_pages"), "run_date"))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,15 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def load_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of JSON text, dealt out to all cores if its files have too few splits for them.
+
+    Such text is a few times larger than its compressed files, and costs far more to parse than to move.
+    """
+    table, cores = load_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return table.repartition(cores) if 2 * table.rdd.getNumPartitions() < cores else table
+
+
 def literal_table(spark: SparkSession, schema: Schema, rows: Sequence[tuple] = ()) -> DataFrame:
     """A few rows, or none, as part of the plan: their size is known and no Python worker starts."""
     schema = as_struct(schema)

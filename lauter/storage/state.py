@@ -4,8 +4,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from lauter.operators.counts import sum_by
 from lauter.schema import Schema
 from lauter.sources.tables import literal_table
 from lauter.storage import files
@@ -51,8 +51,7 @@ class BatchState:
 
     def add(self, batch_no: int, amounts: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add every column but ``keys`` to the stored totals, and return the new totals."""
-        sums = (F.sum(name).alias(name) for name in amounts.columns if name not in keys)
-        self.advance(batch_no, self.read(amounts.schema).unionByName(amounts).groupBy(*keys).agg(*sums))
+        self.advance(batch_no, sum_by(self.read(amounts.schema).unionByName(amounts), keys))
         return self.read(amounts.schema)
 
     def _latest(self) -> tuple[int, str] | None:

@@ -118,7 +118,7 @@ def test_running_counts_survive_a_stop_after_part_of_a_batch(spark, odd_dir, tmp
     counts.start(load_table(spark, odd_dir, "breweries"))
     messages = load_table(spark, odd_dir, "brewery_changes")
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(BatchState, "add", stop)
+        patch.setattr(BatchState, "advance", stop)
         counts.apply(0, messages.where("id < 'id2'"))
     counts.apply(0, messages)
     assert_matches_sql(counts.gold(), odd_dir, STREAM_GOLD_COUNTS)
