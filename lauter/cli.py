@@ -13,12 +13,11 @@ from lauter.operators.clean import Cleaning
 from lauter.operators.walks import Walks
 from lauter.plans.ingest import OnError, feed_snapshots, land_walks
 from lauter.plans.layers import STAGES, Layers
-from lauter.schema import GOLD_KEYS, GOLD_MEASURE
+from lauter.schema import GOLD_KEYS, GOLD_MEASURE, literal_table
 from lauter.session import build_session
 from lauter.sources.fetchers import HttpFetcher
 from lauter.sources.jsonl import read_numbered_lines
 from lauter.sources.paged import MAX_PAGE_SIZE, PagedSource
-from lauter.sources.tables import literal_table
 from lauter.storage.bronze import BronzeTable
 from lauter.storage.partitioned import PartitionedTable
 

@@ -20,7 +20,7 @@ LOSSLESS_JSON = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
 # The parser stops after the first value it finds. Text is therefore parsed as "[text, marker]":
@@ -35,11 +35,11 @@ def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _element_pattern(depth: int) -> str:
     """A pattern whose successive matches are the elements of an array nested up to ``depth``."""
-    flat = r'[^"\[\]{}]++|' + _STRING
-    container = r"[\[{](?:" + flat + r")*+[\]}]"
-    for _ in range(depth - 1):
-        container = r"[\[{](?:" + flat + "|" + container + r")*+[\]}]"
-    return r"\G\s*+[\[,]\s*+(" + container + "|" + _STRING + r"|[\w.+-]++)"
+    gap = r'[^"\[\]{}]*'
+    enclosed = _STRING
+    for _ in range(depth):
+        enclosed = rf"{_STRING}|[\[{{]{gap}(?:(?:{enclosed}){gap})*+[\]}}]"
+    return rf"\G\s*[\[,]\s*({enclosed}|[\w.+-]+)"
 
 
 _ELEMENT = _element_pattern(depth=16)
@@ -54,10 +54,19 @@ def is_object(text: Column) -> Column:
 
 def array_length(text: Column) -> Column:
     """The number of elements if the text is one well-formed JSON array, else null."""
-    wrapped = F.concat(F.lit("["), text, F.lit(f',["{_END_MARKER}"]]'))
-    return _bind(
-        F.from_json(wrapped, "array<array<string>>", STRICT_JSON),
-        lambda pair: F.when(F.get(pair, 1) == F.lit([_END_MARKER]), F.array_size(F.get(pair, 0))),
+    marker = f'{{"{_END_MARKER}":true}}'
+    wrapped = F.concat(F.lit("["), text, F.lit(f",[{marker}]]"))
+
+    def length_as(element_type: str, is_marker: Callable[[Column], Column]) -> Column:
+        return _bind(
+            F.from_json(wrapped, f"array<array<{element_type}>>", STRICT_JSON),
+            lambda pair: F.when(is_marker(F.get(F.get(pair, 1), 0)), F.array_size(F.get(pair, 0))),
+        )
+
+    # Objects, the usual case, can be checked without copying their contents.
+    return F.coalesce(
+        length_as(f"struct<{_END_MARKER}:boolean>", lambda element: element[_END_MARKER]),
+        length_as("string", lambda element: element == marker),
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lauter.functions.text import folded, is_missing
 from lauter.operators.clean import require
 from lauter.operators.counts import count_by
-from lauter.sources.tables import literal_table
+from lauter.schema import literal_table
 from lauter.storage.sinks import write_single_file
 
 # The model is a matrix of classes by features, so these bound its size whatever the data's.

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lauter.files import materialize, scratch_folder
 from lauter.operators.skew import lookup_join, salted_join
-from lauter.storage.files import materialize, scratch_folder
 
 
 def links_by_key(rows: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:

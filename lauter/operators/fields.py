@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lauter.files import materialize
 from lauter.functions import json
 from lauter.operators.calendar import Calendar
 from lauter.schema import Schema
-from lauter.storage.files import materialize
 
 MAX_DECLARED_FIELDS = 10_000
 

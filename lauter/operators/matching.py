@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lauter.files import materialize
 from lauter.functions.text import folded
 from lauter.operators.components import links_by_key, with_component
 from lauter.operators.counts import count_by
 from lauter.operators.similarity import close_pairs
 from lauter.operators.skew import lookup_join, salted_join
 from lauter.schema import GOLD_KEYS
-from lauter.storage.files import materialize
 
 MAX_EDITS = 2
 _ADDRESS = ("country", "postal_code")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lauter.files import materialize
 from lauter.functions.text import is_missing
 from lauter.operators.clean import require, trim_columns
 from lauter.operators.counts import count_by, sum_by
@@ -13,7 +14,6 @@ from lauter.operators.skew import lookup_join
 from lauter.operators.snapshots import DAY
 from lauter.operators.walks import PAGE, WALK, Walks, status_ok, with_record_count
 from lauter.schema import TEXT_FIELDS, text_schema
-from lauter.storage.files import materialize
 
 
 def request_health(responses: DataFrame, percentile: int = 95) -> DataFrame:

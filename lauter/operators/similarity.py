@@ -13,8 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lauter.files import materialize, scratch_folder
 from lauter.operators.skew import Lookup
-from lauter.storage.files import materialize, scratch_folder
 
 BUCKET_SIZE = 64
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from lauter.storage.files import materialize
+from lauter.files import materialize
 
 SALTS = 1024
 BROADCAST_BYTES = 64 << 20

@@ -11,10 +11,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lauter.files import materialize
 from lauter.functions import json
 from lauter.operators.clean import first_per_key
-from lauter.operators.skew import salted_join, with_sum_before
-from lauter.storage.files import materialize
+from lauter.operators.skew import lookup_join, salted_join, with_sum_before
 
 WALK = ("feed_id", "run_date")
 PAGE = (*WALK, "page")
@@ -62,6 +62,14 @@ def has_records() -> Column:
     return F.col("stop_page") > 1
 
 
+def since_last_records(responses: DataFrame) -> DataFrame:
+    """The log without the walks that a newer one with records has replaced. Only first pages are parsed."""
+    started = counted_pages(responses.where(F.col("page") == 1)).where(F.col("outcome") == _RECORDS)
+    newest = started.groupBy("feed_id").agg(F.max("run_date").alias("newest"))
+    dated = lookup_join(responses, newest, ["feed_id"], spread_by="page", how="left")
+    return dated.where(F.col("newest").isNull() | (F.col("run_date") >= F.col("newest"))).drop("newest")
+
+
 def counted_pages(responses: DataFrame) -> DataFrame:
     """Each page's last attempt without its body: ``n_records`` and the ``outcome`` that ``walk_ends`` reads."""
     outcome = (

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lauter import files
 from lauter.operators.counts import count_by
 from lauter.operators.snapshots import DAY, clean_each_day
 from lauter.schema import GOLD_KEYS, GOLD_MEASURE
-from lauter.storage import files
 from lauter.storage.partitioned import PartitionedTable
 from lauter.storage.sinks import write_single_file
 

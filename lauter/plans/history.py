@@ -10,8 +10,7 @@ from pyspark.sql.types import StructType
 from lauter.operators.calendar import Calendar
 from lauter.operators.clean import first_per_key
 from lauter.operators.snapshots import DAY, identify_each_day, timeline
-from lauter.schema import RECORD, as_struct
-from lauter.sources.tables import literal_table
+from lauter.schema import RECORD, as_struct, literal_table
 from lauter.storage.partitioned import PartitionedTable
 
 

@@ -7,10 +7,10 @@ from typing import Literal, get_args
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lauter.files import make_folder
 from lauter.operators.calendar import Calendar
 from lauter.operators.walks import WALK, Walks, has_records, is_complete
 from lauter.storage.bronze import BronzeTable
-from lauter.storage.files import make_folder
 
 log = logging.getLogger(__name__)
 

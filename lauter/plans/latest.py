@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lauter.operators.changes import change_order, newest_per_id
-from lauter.schema import DETAIL_FIELDS, RECORD, as_struct
-from lauter.sources.tables import literal_table
+from lauter.schema import DETAIL_FIELDS, RECORD, as_struct, literal_table
 from lauter.storage.partitioned import PartitionedTable
 
 MAX_STALE_SHARE = 0.5

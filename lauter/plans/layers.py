@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lauter import files
 from lauter.operators.clean import Cleaning, clean, require
 from lauter.operators.counts import count_by
 from lauter.schema import GOLD_KEYS, GOLD_MEASURE, Schema, as_struct, text_schema
-from lauter.storage import files
 from lauter.storage.bronze import BronzeTable
 from lauter.storage.partitioned import PartitionedTable
 from lauter.storage.sinks import write_single_file

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lauter import files
 from lauter.operators.changes import change_order, is_valid, winning_changes
 from lauter.operators.clean import current_listings, require
 from lauter.operators.skew import lookup_join
 from lauter.schema import RECORD_FIELDS, Schema
-from lauter.storage import files
 from lauter.storage.partitioned import PartitionedTable
 from lauter.storage.sinks import append_new
 

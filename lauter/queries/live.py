@@ -6,6 +6,7 @@ Each stream gets its table in several deliveries, and stops and resumes between
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lauter.files import materialize
 from lauter.operators.calendar import Calendar
 from lauter.operators.changes import publish_date
 from lauter.operators.fields import with_fields
@@ -13,10 +14,8 @@ from lauter.plans.ingest import feed_snapshots
 from lauter.plans.latest import LatestState
 from lauter.plans.live_counts import LiveCounts
 from lauter.queries.workspace import Workspace
-from lauter.schema import RECORD, text_schema
-from lauter.sources.tables import literal_table
+from lauter.schema import RECORD, literal_table, text_schema
 from lauter.storage.bronze import BronzeTable
-from lauter.storage.files import materialize
 from lauter.storage.state import BatchState
 from lauter.streaming import changes, pages, records
 from lauter.streaming.runner import Run, replay, slices

@@ -5,12 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lauter.files import materialize
 from lauter.models import country
 from lauter.models.brewery_type import TypeModel, with_split
 from lauter.models.oddity import OddityModel, with_rank
 from lauter.operators.snapshots import DAY
 from lauter.queries.workspace import Workspace
-from lauter.storage.files import materialize
 
 log = logging.getLogger(__name__)
 

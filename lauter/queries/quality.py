@@ -10,8 +10,8 @@ from lauter.operators.snapshots import DAY
 from lauter.operators.walks import split_bodies
 from lauter.plans.audit import PublishGate, load_daily_layers, reconcile
 from lauter.queries.workspace import Workspace
-from lauter.schema import GOLD_KEYS
-from lauter.sources.tables import literal_table, load_for_parsing, load_table
+from lauter.schema import GOLD_KEYS, literal_table
+from lauter.sources.tables import load_for_parsing, load_table
 
 
 def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:

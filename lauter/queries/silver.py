@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lauter.files import materialize
 from lauter.operators.calendar import Calendar
 from lauter.operators.changes import publish_date
 from lauter.operators.clean import conform, current_listings, require, trim_columns
@@ -13,7 +14,6 @@ from lauter.operators.counts import count_by
 from lauter.plans.merge import MERGE_COMPARED_FIELDS, apply_changes, merge_snapshot, remove_outdated_copies, unversioned
 from lauter.queries.workspace import Workspace
 from lauter.schema import RECORD, RECORD_FIELDS, text_schema
-from lauter.storage.files import materialize
 from lauter.storage.partitioned import PartitionedTable
 
 REPORT_FILL = dict.fromkeys(("name", "brewery_type", "city", "state", "country"), "unknown")

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lauter.files import new_workspace
 from lauter.plans.layers import Layers
 from lauter.sources.tables import load_table
 from lauter.storage.bronze import BronzeTable
-from lauter.storage.files import new_workspace
 from lauter.storage.partitioned import PartitionedTable
 
 

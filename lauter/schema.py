@@ -1,5 +1,10 @@
-"""The brewery record and the columns that the jobs key on by default."""
+"""The brewery record, the columns that the jobs key on by default, and helpers for schemas."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 RECORD = StructType(
@@ -40,3 +45,10 @@ def as_struct(schema: Schema) -> StructType:
 def text_schema(*names: str) -> StructType:
     """A schema of string columns."""
     return StructType([StructField(name, StringType()) for name in dict.fromkeys(names)])
+
+
+def literal_table(spark: SparkSession, schema: Schema, rows: Sequence[tuple] = ()) -> DataFrame:
+    """A few rows, or none, as part of the plan: their size is known and no Python worker starts."""
+    schema = as_struct(schema)
+    named = [dict(zip(schema.fieldNames(), row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)

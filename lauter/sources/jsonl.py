@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lauter.files import materialize
 from lauter.schema import Schema
-from lauter.storage.files import materialize
 
 # monotonically_increasing_id keeps a row's number within its task in this many low bits.
 _ROW_BITS = 33

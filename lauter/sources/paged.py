@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lauter import files
 from lauter.operators.skew import salted_join
 from lauter.operators.walks import PAGE, WALK, with_record_count
 from lauter.schema import as_struct
-from lauter.storage import files
 
 MAX_PAGE_SIZE = 100
 

@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, NumericType, StringType, StructType
 
-from lauter.schema import Schema, as_struct
-from lauter.sources.tables import literal_table
+from lauter.schema import Schema, as_struct, literal_table
 from lauter.storage.layout import load_folders
 from lauter.storage.partitioned import VACANT_FIELD, without_placeholders
 

@@ -1,12 +1,6 @@
-"""The input tables, and small tables built from values at hand."""
+"""The input tables."""
 
-from collections.abc import Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-
-from lauter.schema import Schema, as_struct
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,10 +15,3 @@ def load_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     """
     table, cores = load_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
     return table.repartition(cores) if 2 * table.rdd.getNumPartitions() < cores else table
-
-
-def literal_table(spark: SparkSession, schema: Schema, rows: Sequence[tuple] = ()) -> DataFrame:
-    """A few rows, or none, as part of the plan: their size is known and no Python worker starts."""
-    schema = as_struct(schema)
-    named = [dict(zip(schema.fieldNames(), row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructField, StructType
 
+from lauter import files
 from lauter.functions import json
 from lauter.operators.fields import with_record_flag
 from lauter.schema import Schema, as_struct, text_schema
 from lauter.session import settings
-from lauter.storage import files
 from lauter.storage.layout import load_folders, write_folders
 
 

@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 
 from lauter.session import settings
 
+_WHILE_WRITING = {
+    "spark.sql.adaptive.enabled": "true",
+    # A write costs by the file as well as by the byte, so few bytes must not mean few tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
+
 
 def folder_name(value: Column) -> Column:
     """A short ASCII folder name: dates and integers as they are, else a readable stem and a digest.
@@ -46,8 +52,7 @@ def write_folders(
         .options(partitionOverwriteMode=overwrite_mode, maxRecordsPerFile=max_file_rows)
         .partitionBy(*folders)
     )
-    # A write costs by the file as well as by the byte, so few bytes must not mean few tasks.
-    with settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+    with settings(rows.sparkSession, _WHILE_WRITING):
         writer.save(root)
 
 

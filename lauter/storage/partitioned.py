@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from lauter.schema import Schema, as_struct, text_schema
-from lauter.sources.tables import literal_table
-from lauter.storage import files
+from lauter import files
+from lauter.schema import Schema, as_struct, literal_table, text_schema
 from lauter.storage.layout import file_position, folder_name, load_folders, write_folders
 
 VACANT = "_vacant"

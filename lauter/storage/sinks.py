@@ -4,8 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from lauter import files
 from lauter.functions.json import LOSSLESS_JSON
-from lauter.storage import files
 
 log = logging.getLogger(__name__)
 

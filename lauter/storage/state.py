@@ -5,10 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lauter import files
 from lauter.operators.counts import sum_by
-from lauter.schema import Schema
-from lauter.sources.tables import literal_table
-from lauter.storage import files
+from lauter.schema import Schema, literal_table
 
 _MARKER = "_batch_"
 

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from lauter.files import materialize, scratch_folder
 from lauter.functions import json
 from lauter.functions.time import second_number
 from lauter.operators import changes
 from lauter.plans.latest import LatestState
 from lauter.plans.live_counts import LiveCounts
 from lauter.schema import as_struct
-from lauter.storage.files import materialize, scratch_folder
 from lauter.storage.layout import load_folders, write_folders
 from lauter.storage.partitioned import PartitionedTable
 from lauter.storage.state import BatchState

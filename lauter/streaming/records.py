@@ -8,6 +8,7 @@ from lauter.functions.text import is_missing
 from lauter.functions.time import hour_start
 from lauter.plans.layers import Layers
 from lauter.plans.merge import merge_by_key
+from lauter.session import settings
 from lauter.storage.sinks import write_single_file
 from lauter.streaming.runner import Run
 
@@ -46,6 +47,7 @@ def hourly_quality(records: DataFrame, alert_percent: int = 5) -> DataFrame:
 
 def monitor_quality(records: DataFrame, path: str, run: Run, alert_percent: int = 5) -> StreamingQuery:
     """Rewrite the ``hourly_quality`` table after every batch. State and table hold one row per hour."""
-    return run.each_batch(
-        hourly_quality(records, alert_percent), lambda hours, _: write_single_file(hours, path), "complete"
-    )
+    hours = hourly_quality(records, alert_percent)
+    # Records are counted before the shuffle, so a state store per shuffle partition would be all overhead.
+    with settings(records.sparkSession, {"spark.sql.shuffle.partitions": "2"}):
+        return run.each_batch(hours, lambda table, _: write_single_file(table, path), "complete")

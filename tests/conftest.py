@@ -7,8 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from lauter.schema import literal_table
 from lauter.session import build_session
-from lauter.sources.tables import literal_table
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lauter.functions import json
 from lauter.operators.fields import infer_types
 from lauter.queries.formats import jsonl_export
-from lauter.sources.tables import literal_table
+from lauter.schema import literal_table
 from tests.helpers import bag, run_sql
 from tests.odd_tables import BROKEN_BODIES, BROKEN_LINES
 

@@ -9,10 +9,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lauter import files
 from lauter.queries.silver import silver_balanced_write, silver_compaction
 from lauter.session import settings
 from lauter.sources.parquet import read_mixed_parquet, read_parquet
-from lauter.storage import files, partitioned
+from lauter.storage import partitioned
 from lauter.storage.partitioned import PartitionedTable
 from lauter.storage.sinks import write_single_file
 from lauter.storage.state import BatchState
