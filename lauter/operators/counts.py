@@ -75,7 +75,8 @@ def standardise_countries(listings: DataFrame, spellings: DataFrame) -> DataFram
         listings.select("country")
         .distinct()
         .withColumn("spelling", spelling)
-        .join(spellings.withColumnRenamed("country", "standard_name"), "spelling")
+        # An inner join would imply a null check that Spark moves, with the Python call, down to every row.
+        .join(spellings.withColumnRenamed("country", "standard_name"), "spelling", "left")
         .drop("spelling")
     )
     return (

@@ -166,9 +166,15 @@ class Walks:
         return split_bodies(self.pages_with_bodies(), *PAGE)
 
     def records_by_feed(self, pages_per_group: int = 1024) -> DataFrame:
-        """Like ``records``, arranged for writing: a short feed in one task, a long one in runs of pages."""
-        groups = self.pages_with_bodies().repartition("feed_id", F.floor(F.col("page") / pages_per_group))
-        return split_bodies(groups, *PAGE)
+        """Like ``records``, arranged for writing: a short feed in one task, a long one in runs of pages.
+
+        Both sides are arranged before the join, which then needs no second shuffle of the bodies.
+        """
+        bodies, pages = (
+            side.withColumn("group", F.floor(F.col("page") / pages_per_group)).repartition("feed_id", "group")
+            for side in (self.responses.select(*REQUEST, "body"), self.pages)
+        )
+        return split_bodies(bodies.join(pages, [*REQUEST, "group"]), *PAGE)
 
     def numbered_records(self) -> DataFrame:
         """Like ``records``, with ``record_no`` counting through each walk from 1."""

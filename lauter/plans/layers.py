@@ -92,7 +92,7 @@ class Layers:
 
     def _records(self) -> DataFrame:
         text_fields = [*self.text_fields, *self.cleaning.columns, *self.silver.keys, *self.count_keys]
-        return self.bronze.records(self.schema, text_fields)
+        return self.bronze.records(self.schema, text_fields, self.silver.reserved_columns)
 
 
 def run_stages(

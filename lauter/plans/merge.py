@@ -17,12 +17,12 @@ MERGE_COMPARED_FIELDS = ("name", "brewery_type", "city", "state", "country")
 
 
 def merge_by_key(
-    table: PartitionedTable, incoming: DataFrame, key: Sequence[str], version: Column, removal_flag: str | None = None
+    table: PartitionedTable, incoming: DataFrame, key: Column, version: Column, removal_flag: str | None = None
 ) -> None:
     """Give each key the stored or the incoming row, whichever has the greater ``version``.
 
-    Both sides have one row per key, null being a key like any other, and the same columns. A row
-    that moves leaves its old folder. A winner whose ``removal_flag`` column is true removes its key.
+    Both sides have the same columns and one row per key; wrap a key that can be null in a struct. A
+    row that moves leaves its old folder. A winner whose ``removal_flag`` column is true removes its key.
     Only folders with updates or removals are rewritten; new keys in other folders go into new files.
     Merging the same rows again changes no file.
     """
@@ -33,9 +33,9 @@ def merge_by_key(
         table.append(incoming.where(stays).select(schema.names))
         return
 
-    stored, identity = table.snapshot(schema), F.struct(*key)
-    incoming = incoming.withColumn("_key", identity)
-    held = stored.rows().select(identity.alias("_key"), version.alias("_version"), F.struct(*table.keys).alias("_held"))
+    stored = table.snapshot(schema)
+    incoming = incoming.withColumn("_key", key)
+    held = stored.rows().select(key.alias("_key"), version.alias("_version"), F.struct(*table.keys).alias("_held"))
     # Unlike the outer join, the semi-join can broadcast a small batch and so spare the table a shuffle.
     compared = incoming.join(held.join(incoming.select("_key"), "_key", "semi"), "_key", "left")
     with files.scratch_folder(table.spark) as scratch:
@@ -44,7 +44,7 @@ def merge_by_key(
         folders = table.folders_in(changed.select("_held.*").union(changed.where(stays).select(*table.keys)))
         is_rewritten = table.folder().isin(*folders)
         if folders:
-            kept = stored.rows(folders).join(changed.select("_key"), identity == F.col("_key"), "anti")
+            kept = stored.rows(folders).join(changed.select("_key"), key == F.col("_key"), "anti")
             table.rewrite(kept.unionByName(entering.where(is_rewritten)), folders)
         table.append(entering.where(~is_rewritten))
 
@@ -71,7 +71,7 @@ def apply_changes(table: PartitionedTable, messages: DataFrame, invalid_path: st
     last_deletes = deletes.groupBy("id").agg(F.max(change_order()).alias("_deleted"))
     current = winners.join(last_deletes, "id", "left")
     current = current.where(F.col("_deleted").isNull() | (change_order() >= F.col("_deleted"))).drop("_deleted")
-    merge_by_key(table, current, ["id"], change_order(), removal_flag="is_deleted")
+    merge_by_key(table, current, F.col("id"), change_order(), removal_flag="is_deleted")
 
 
 def merge_snapshot(

@@ -63,10 +63,9 @@ def jsonl_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The address of every raw line that is a record."""
+    """The address in every raw line, and whether the line is a record at all."""
     address = text_schema("id", "street", "city", "postal_code")
-    lines = scan_lines(load_for_parsing(spark, data_dir, "bronze_lines"), address)
-    return lines.where("is_record").drop("raw_line", "is_record")
+    return scan_lines(load_for_parsing(spark, data_dir, "bronze_lines"), address).drop("raw_line")
 
 
 def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:

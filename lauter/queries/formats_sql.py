@@ -53,7 +53,7 @@ JSONL_SCAN = f"WITH {LINES} SELECT ingest_seq, id, name, brewery_type, country F
 
 JSON_DECODE = f"""
 WITH {LINES}
-SELECT ingest_seq, id, record ->> 'street' AS street, city, postal_code FROM lines WHERE record IS NOT NULL
+SELECT ingest_seq, record IS NOT NULL AS is_record, id, record ->> 'street' AS street, city, postal_code FROM lines
 """
 
 JSON_ENCODE = """

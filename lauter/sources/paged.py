@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter import files
@@ -16,7 +16,6 @@ MAX_PAGE_SIZE = 100
 RESPONSE_SCHEMA = (
     "feed_id bigint, run_date date, page int, attempt int, per_page int, elapsed_ms int, http_status int, body string"
 )
-_STORED_SCHEMA = f"{RESPONSE_SCHEMA}, n_records int"
 
 Fetcher = Callable[[DataFrame], DataFrame]
 """Turns requests into rows of ``RESPONSE_SCHEMA``.
@@ -64,9 +63,9 @@ class PagedSource:
         for first, last in self._waves():
             pages, wave = _page_range(walks, first, last), []
             for attempt in range(1, self.retries + 2):
-                wave.append(f"{store}/pages-{first}-{last}-attempt-{attempt}")
+                wave.append(f"{store}/wave=pages-{first}-{last}-attempt-{attempt}")
                 self._request_once(pages, attempt, wave[-1])
-                answers = spark.read.schema(_STORED_SCHEMA).parquet(*wave)
+                answers = _read_waves(spark, store, wave)
                 if attempt > self.retries:
                     break
                 pages = _worth_retrying(_page_range(walks, first, last), answers)
@@ -77,7 +76,7 @@ class PagedSource:
             walks = filled.where(F.col("count") > last - first).select(*WALK)
             if last == self.max_pages or walks.isEmpty():
                 break
-        return spark.read.schema(_STORED_SCHEMA).parquet(*paths)
+        return _read_waves(spark, store, paths)
 
     def _waves(self) -> Iterator[tuple[int, int]]:
         first, size = 1, self.first_wave
@@ -97,10 +96,16 @@ class PagedSource:
             F.lit(float(self.timeout)).alias("timeout"),
             F.lit(attempt > self.retries).alias("is_last_attempt"),
         )
-        with_record_count(self.fetcher(requests).to(as_struct(RESPONSE_SCHEMA))).write.mode("overwrite").parquet(path)
+        responses = with_record_count(self.fetcher(requests).to(as_struct(RESPONSE_SCHEMA)))
+        responses.write.parquet(path, mode="overwrite", partitionBy="run_date")
         files.touch(spark, f"{path}/_fetched")
 
 
+def _read_waves(spark: SparkSession, store: str, paths: list[str]) -> DataFrame:
+    schema = as_struct(f"{RESPONSE_SCHEMA}, n_records int")
+    return spark.read.schema(schema).option("basePath", store).parquet(*paths).select(schema.names)
+
+
 def _page_range(walks: DataFrame, first: int, last: int) -> DataFrame:
     """Pages ``first`` to ``last`` of every walk. A long range is dealt out in blocks before it is expanded."""
     starts = F.sequence(F.lit(first), F.lit(last), F.lit(_PAGES_PER_BLOCK))

@@ -63,12 +63,14 @@ class BronzeTable:
         line, is_record = F.coalesce("record", "unparsed"), F.col("record").isNotNull()
         return stored.select(*self.position_columns, line.alias("raw_line"), is_record.alias("is_record"))
 
-    def records(self, schema: Schema | None = None, text_fields: Sequence[str] = ()) -> DataFrame:
+    def records(
+        self, schema: Schema | None = None, text_fields: Sequence[str] = (), reserved: Sequence[str] = ()
+    ) -> DataFrame:
         """The position columns and one column per field, for every line.
 
         Without a ``schema`` it is inferred from all lines, which costs a second pass; ``text_fields``
         are then strings whatever they look like, and are there even if no record has them. A field
-        whose name is taken, if only in another case, gets a numbered suffix.
+        whose name is taken or ``reserved``, if only in another case, gets a numbered suffix.
         """
         schema = self.infer_schema(text_fields) if schema is None else as_struct(schema)
         parsed = _numbers_as_text(schema)
@@ -77,8 +79,8 @@ class BronzeTable:
         else:
             # The file reader refuses names that differ only in case.
             stored = self._load(self._stored_schema(StringType()))
-            stored = stored.withColumn("record", json.decode(F.col("record"), parsed))
-        return self._unpack(stored, schema)
+            stored = stored.withColumn("record", F.explode(F.array(json.decode(F.col("record"), parsed))))
+        return self._unpack(stored, schema, reserved)
 
     def record_stream(self, schema: Schema) -> DataFrame:
         """Like ``records``, as a stream of the files that arrive under ``root``."""
@@ -116,9 +118,9 @@ class BronzeTable:
         reader = self.spark.read.format("json").options(**json.STRICT_JSON)
         return load_folders(self.spark, reader.schema(schema) if schema else reader, self.root)
 
-    def _unpack(self, stored: DataFrame, schema: StructType) -> DataFrame:
+    def _unpack(self, stored: DataFrame, schema: StructType, reserved: Sequence[str] = ()) -> DataFrame:
         position = self.position_columns
-        schema = _with_distinct_names(schema, taken=position)
+        schema = _with_distinct_names(schema, taken=[*position, *reserved])
         record = F.col("record").cast(_numbers_as_text(schema))
 
         def column(field: StructField) -> Column:

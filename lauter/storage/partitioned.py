@@ -16,6 +16,10 @@ VACANT = "_vacant"
 VACANT_FIELD = StructField(VACANT, BooleanType())
 DEFAULT_FILE_ROWS = 5_000_000
 
+# The most shuffle partitions whose sizes Spark tracks one by one. With that many, a small folder
+# seldom shares one with a large folder, along with which it would be split.
+_GATHER_PARTITIONS = 2000
+
 
 def without_placeholders(rows: DataFrame) -> DataFrame:
     """Leave out the rows that stand in for emptied folders."""
@@ -53,6 +57,11 @@ class PartitionedTable:
     keys: Sequence[str] = ("country",)
     gather: bool = True
 
+    @property
+    def reserved_columns(self) -> list[str]:
+        """The names that the table needs for itself."""
+        return [VACANT, *self._folder_columns]
+
     @property
     def _folder_columns(self) -> list[str]:
         return [f"{key}_folder" for key in self.keys]
@@ -182,15 +191,13 @@ class PartitionedTable:
             rows = self._split(rows, max_file_rows)
         elif self.gather:
             # Unlike repartition, this lets Spark split a folder that exceeds its advisory partition size.
-            rows = rows.hint("rebalance", *folders)
+            rows = rows.hint("rebalance", _GATHER_PARTITIONS, *folders)
         write_folders(rows, self.root, folders, replace=replace, max_file_rows=max_file_rows or 0)
 
     def _split(self, rows: DataFrame, max_file_rows: int) -> DataFrame:
         folders = self._folder_columns
         # Fewer folders are over the limit than files get written, which bounds the broadcast.
-        large = (
-            rows.groupBy(*folders).agg(F.ceil(F.count("*") / max_file_rows).alias("_parts")).where("_parts > 1")
-        )
+        large = rows.groupBy(*folders).agg(F.ceil(F.count("*") / max_file_rows).alias("_parts")).where("_parts > 1")
         placed = rows.withColumn("_position", file_position()).join(F.broadcast(large), folders, "left")
         part = F.pmod("_position", F.coalesce("_parts", F.lit(1)))
         return placed.repartition(*folders, part).drop("_position", "_parts")

@@ -23,7 +23,8 @@ def follow_bronze(layers: Layers, run: Run, compact_every: int = 100) -> Streami
         raise ValueError("a stream needs a declared schema")
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        merge_by_key(layers.silver, layers.cleaning(batch), layers.cleaning.key, F.bitwise_not("ingest_seq"))
+        key, earliness = F.struct(*layers.cleaning.key), F.bitwise_not("ingest_seq")
+        merge_by_key(layers.silver, layers.cleaning(batch), key, earliness)
         if (batch_no + 1) % compact_every == 0:
             layers.silver.compact(batch.schema)
         layers.load_gold()

@@ -103,6 +103,9 @@ JSON_VALUES = {
     "Country": ['"a field of its own"'],
     "ingest_seq": ["-1"],
     "page": ['"x"'],
+    "country_folder": ['"elsewhere"'],
+    "_vacant": ["true"],
+    "": ["0"],
 }
 NON_RECORDS = ["null", "17", '"text"', '"{\\"id\\": \\"x\\", \\"country\\": \\"X\\"}"', '[{"id": "x", "country": "X"}]']
 BROKEN_LINES = [

@@ -38,7 +38,7 @@ def test_a_merge_rewrites_only_the_folders_that_rows_enter_or_leave(silver, tabl
     silver.replace_all(table(schema, [("moves", "A", 1), ("stays", "B", 5), (None, "C", 1), ("goes", "C", 1)]))
     before = data_files(silver.root)
     incoming = [("moves", "D", 2, False), ("stays", "A", 4, False), (None, "C", 2, False), ("goes", None, 2, True)]
-    merge_by_key(silver, table(f"{schema}, gone boolean", incoming), ["id"], F.col("version"), removal_flag="gone")
+    merge_by_key(silver, table(f"{schema}, gone boolean", incoming), F.struct("id"), F.col("version"), "gone")
     assert bag(silver.read()) == bag([("moves", "D", 2), ("stays", "B", 5), (None, "C", 2)])
     assert len(before & data_files(silver.root)) == 1
 

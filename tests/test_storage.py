@@ -45,11 +45,14 @@ def test_a_lookup_opens_only_its_own_folder(silver, table):
     assert silver.lookup("nowhere", schema=SCHEMA).collect() == []
 
 
-def test_a_large_folder_is_written_by_several_tasks(spark, silver):
-    rows = spark.range(0, 40_000, 1, 8).select(F.lit("Large").alias("country"), F.xxhash64("id").alias("n"))
+def test_a_large_folder_is_written_by_several_tasks_and_small_ones_stay_whole(spark, silver):
+    country = F.when(F.col("id") % 10 > 0, "Large").otherwise((F.col("id") % 400).cast("string"))
+    rows = spark.range(0, 40_000, 1, 8).select(country.alias("country"), F.xxhash64("id").alias("n"))
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
         silver.replace_all(rows)
-    assert len(data_files(silver.root)) >= 4
+    n_files = bag(silver.file_sizes(SCHEMA).select("country"))
+    assert n_files.pop(("Large",)) >= 4
+    assert set(n_files.values()) == {1}
     assert silver.read().count() == 40_000
 
 
