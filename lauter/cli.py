@@ -10,8 +10,7 @@ from typing import get_args
 from pyspark.sql import SparkSession
 
 from lauter.operators.clean import Cleaning
-from lauter.operators.walks import Walks
-from lauter.plans.ingest import OnError, feed_snapshots, land_walks
+from lauter.plans.ingest import OnError, feed_snapshots, land_responses
 from lauter.plans.layers import STAGES, Layers
 from lauter.schema import GOLD_KEYS, GOLD_MEASURE, literal_table
 from lauter.session import build_session
@@ -65,14 +64,13 @@ def _ingest(options: argparse.Namespace, bronze: BronzeTable) -> int:
         return bronze.land(read_numbered_lines(spark, options.lines))
     if options.responses:
         responses = spark.read.parquet(options.responses)
-        responses = responses.where(responses.run_date == run_date) if run_date else responses
     else:
         run_date = run_date or datetime.now(UTC).date()
         feeds = literal_table(spark, "feed_id bigint, run_date date", [(feed, run_date) for feed in options.feeds])
         fetcher = HttpFetcher(options.url, options.connections)
         source = PagedSource(fetcher, options.per_page, options.max_pages, options.timeout, options.retries)
         responses = source.fetch(feeds)
-    return land_walks(Walks.of(responses, options.max_pages), bronze, run_date, options.on_error)
+    return land_responses(responses, bronze, run_date, options.on_error, options.max_pages)
 
 
 def reload(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -73,7 +73,9 @@ class TypeModel:
         if not labels:
             return cls(labels, None)
         examples = labelled.withColumn("class", F.array_position(F.lit(labels), F.col("label")) - 1)
-        examples = _with_features(examples.where(F.col("class") >= 0))
+        # Each task sends a dense vector per class to be summed, so there should be no more tasks than cores.
+        cores = labelled.sparkSession.sparkContext.defaultParallelism
+        examples = _with_features(examples.where(F.col("class") >= 0)).coalesce(cores)
         return cls(labels, NaiveBayes(labelCol="class", smoothing=0.1).fit(examples))
 
     def save(self, spark: SparkSession, path: str) -> None:

@@ -17,7 +17,8 @@ from lauter.operators.counts import count_by
 from lauter.operators.quality import has_bad_coordinates
 from lauter.operators.skew import lookup_join
 
-FEATURE_COLUMNS = ("longitude", "latitude", "city", "state", "postal_code")
+_ADDRESS = ("city", "state", "postal_code")
+FEATURE_COLUMNS = ("longitude", "latitude", *_ADDRESS)
 # No size divides the next, so neighbours that one grid parts are likely to share a cell of another.
 CELL_DEGREES = (0.3, 1.1, 3, 5, 8, 13, 21)
 POSTAL_DISTRICT_LENGTH = 4
@@ -38,10 +39,10 @@ def _with_clues(records: DataFrame, *columns: str) -> DataFrame:
         corner = (F.floor(F.col(name) / degrees) for name in ("longitude", "latitude"))
         return F.when(~has_bad_coordinates(), clue(f"cell {degrees}", *corner))
 
-    district = F.left(trimmed_or_null("postal_code"), F.lit(POSTAL_DISTRICT_LENGTH))
-    address = clue("state", "state"), clue("city", "city"), clue("place", "state", "city"), clue("district", district)
+    address = [clue(name, name) for name in _ADDRESS]
+    address += [clue("place", "state", "city"), clue("district", F.left("postal_code", F.lit(POSTAL_DISTRICT_LENGTH)))]
     clues = F.explode(F.array(clue("any"), *address, *map(cell, CELL_DEGREES))).alias("clue")
-    records = records.withColumns({"state": folded("state"), "city": folded("city")})
+    records = records.withColumns({name: folded(name) for name in _ADDRESS})
     return require(records.select(*columns, clues), "clue")
 
 

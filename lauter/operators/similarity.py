@@ -37,7 +37,8 @@ def close_pairs(texts: DataFrame, block: Sequence[str], max_edits: int, bucket_s
             judged = crowded.join(cut, spread_by="node", how="left")
             is_final = F.col("has_pair") & ~F.col("can_cut")
             settled.append(judged.where(F.col("has_pair").isNull() | is_final).drop("has_pair"))
-            entries = materialize(judged.where(F.col("has_pair") & F.col("can_cut")), scratch)
+            # In a run of equal letters several shifts give the same entry, which would multiply from cut to cut.
+            entries = materialize(judged.where(F.col("has_pair") & F.col("can_cut")).distinct(), scratch)
         candidates = _pairs_within(reduce(DataFrame.unionByName, settled, cut), max_edits)
         return materialize(_verified(candidates, texts, block, max_edits))
 

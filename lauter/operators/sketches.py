@@ -9,12 +9,14 @@ from lauter.functions.time import micros_between
 from lauter.operators.clean import require, trim_columns
 from lauter.operators.snapshots import DAY
 
-# 2^14 registers: about 8 KB a sketch, and a standard error of 0.8%.
-HLL_PRECISION = 14
-# Quantiles are off by at most this fraction's inverse of the rows, in rank.
-QUANTILE_ACCURACY = 10_000
-# Frequencies are off by at most about 3.5 / this of the rows.
-TRACKED_VALUES = 10_000
+# Every task's sketch of a group is sent to one task, so each is no larger than its purpose needs.
+# 2^13 registers: 8 KB a sketch, and a standard error of 1.2%.
+HLL_PRECISION = 13
+# A quantile's rank is off by at most one in this many rows.
+QUANTILE_ACCURACY = 1000
+# A frequency is off by at most 3.5 in this many rows.
+TRACKED_VALUES = 3000
+MERGE_TASKS = 256
 
 
 def id_sketches(snapshots: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -63,15 +65,25 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float =
         raise ValueError(f"a share of {min_share} is below what {TRACKED_VALUES} tracked values can resolve")
     cut = 0.75 * min_share
 
-    def candidates(name: str) -> Column:
+    def summary(name: str) -> Column:
         value = F.col(name).cast("string")
-        top = F.call_function("approx_top_k", value, F.lit(int(2 / cut)), F.lit(TRACKED_VALUES))
-        nulls = F.struct(F.lit(None).cast("string").alias("item"), F.count_if(value.isNull()).alias("count"))
+        sketch = F.call_function("approx_top_k_accumulate", value, F.lit(TRACKED_VALUES))
+        return F.struct(sketch.alias("sketch"), F.count_if(value.isNull()).alias("n_null")).alias(name)
+
+    def candidates(name: str) -> Column:
+        merged = F.call_function("approx_top_k_combine", F.col(name)["sketch"], F.lit(TRACKED_VALUES))
+        top = F.call_function("approx_top_k_estimate", merged, F.lit(int(2 / cut)))
+        nulls = F.struct(F.lit(None).cast("string").alias("item"), F.sum(F.col(name)["n_null"]).alias("count"))
         items = F.array_append(F.filter(top, lambda entry: entry["item"].isNotNull()), nulls)
         return F.struct(F.lit(name).alias("key_name"), items.alias("items"))
 
+    # Merged in two steps, so that no task receives the sketches of all the others. The constant
+    # key of the second step makes an empty table give no row, where there would be no sketch to read.
     return (
-        rows.agg(F.count("*").alias("total_rows"), F.array(*map(candidates, columns)).alias("found"))
+        rows.groupBy((F.spark_partition_id() % MERGE_TASKS).alias("merge_task"))
+        .agg(F.count("*").alias("total_rows"), *map(summary, columns))
+        .groupBy(F.lit(True))
+        .agg(F.sum("total_rows").alias("total_rows"), F.array(*map(candidates, columns)).alias("found"))
         .select("total_rows", F.inline("found"))
         .select("key_name", F.inline("items").alias("key_value", "approx_rows"), "total_rows")
         .where((F.col("approx_rows") > 0) & (F.col("approx_rows") >= cut * F.col("total_rows")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lauter.files import make_folder
 from lauter.operators.calendar import Calendar
-from lauter.operators.walks import WALK, Walks, has_records, is_complete
+from lauter.operators.walks import WALK, Walks, has_records, is_complete, since_last_records
 from lauter.storage.bronze import BronzeTable
 
 log = logging.getLogger(__name__)
@@ -33,9 +33,22 @@ def daily_versions(spark: SparkSession, root: str) -> BronzeTable:
     return BronzeTable(spark, root, FETCH_POSITION, ("run_date",))
 
 
-def land_walks(
-    walks: Walks, bronze: BronzeTable, run_date: date | None = None, on_error: OnError = "raise"
+def land_responses(
+    responses: DataFrame,
+    bronze: BronzeTable,
+    run_date: date | None = None,
+    on_error: OnError = "raise",
+    max_pages: int | None = None,
 ) -> int:
+    """``land_walks`` straight from a response log, without parsing walks that cannot be the ones to land."""
+    if run_date is not None:
+        responses = responses.where(F.col("run_date") == run_date)
+    elif on_error != "skip":
+        responses = since_last_records(responses)
+    return land_walks(Walks.of(responses, max_pages), bronze, run_date, on_error)
+
+
+def land_walks(walks: Walks, bronze: BronzeTable, run_date: date | None = None, on_error: OnError = "raise") -> int:
     """Land one day's walks, or else each feed's newest, and return the number of records.
 
     A walk without records replaces nothing. For one that a failed request cut short, ``on_error``

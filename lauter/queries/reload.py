@@ -10,8 +10,8 @@ from lauter.files import materialize
 from lauter.operators.calendar import Calendar
 from lauter.operators.clean import clean
 from lauter.operators.counts import count_by
-from lauter.operators.walks import Walks, since_last_records
-from lauter.plans.ingest import feed_snapshots, land_walks
+from lauter.operators.walks import Walks
+from lauter.plans.ingest import feed_snapshots, land_responses, land_walks
 from lauter.plans.layers import publish_counts
 from lauter.queries.workspace import Workspace
 from lauter.schema import GOLD_KEYS, TEXT_FIELDS, as_struct, literal_table, text_schema
@@ -53,8 +53,7 @@ def layered_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """From page responses to published counts in one call, using each feed's newest walk with records."""
     space = Workspace(spark, data_dir)
     layers = space.layers(feed_snapshots(spark, space.path("bronze")))
-    log = space.table("api_pages")
-    layers.run(lambda bronze: land_walks(Walks.of(since_last_records(log)), bronze, on_error="truncate"))
+    layers.run(partial(land_responses, space.table("api_pages"), on_error="truncate"))
     return layers.gold()
 
 

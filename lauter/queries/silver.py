@@ -61,7 +61,8 @@ def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, data_dir)
     upserts = space.table("brewery_changes").where(F.col("change_kind") == "upsert")
     upserts = trim_columns(require(upserts, "country"), "country")
-    table = space.stored_silver(upserts.limit(0))
+    table = space.partitioned()
+    table.create()
     for day in Calendar.of(upserts, publish_date()).dates:
         table.append(upserts.where(publish_date() == day))
     before = materialize(count_by(table.file_sizes(text_schema("country")), ["country"], "files_before"))

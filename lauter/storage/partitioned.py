@@ -74,6 +74,10 @@ class PartitionedTable:
         """Whether anything has been written yet."""
         return files.exists(self.spark, self.root)
 
+    def create(self) -> None:
+        """Make the table readable, as empty, before its first write."""
+        files.make_folder(self.spark, self.root)
+
     def snapshot(self, schema: Schema | None = None) -> Snapshot:
         """List the table. A ``schema`` saves opening every file to find it, and may leave columns out."""
         return Snapshot(self._scan(schema), self._folder_columns)

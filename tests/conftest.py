@@ -20,6 +20,8 @@ def spark() -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
+            # The tests run thousands of tiny jobs, which the optimising compiler only slows down.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",

@@ -80,7 +80,7 @@ def test_hot_keys(on_all_tables):
 def test_sketches_hold_up_when_values_far_outnumber_their_slots(spark):
     number = F.col("id")
     key = F.when(number % 100 == 0, "hot").when(number % 250 == 1, "warm").otherwise(number.cast("string"))
-    rows = spark.range(500_000).select(key.alias("id"), F.lit("A").alias("country"))
+    rows = spark.range(0, 500_000, 1, 300).select(key.alias("id"), F.lit("A").alias("country"))
     assert sketches.frequent_values(rows, ["id"]).collect() == [("id", "hot", about(5000), 500_000)]
     summary = sketches.id_sketches(rows, ["country"]).select(F.hll_sketch_estimate("ids"), F.length("ids")).first()
     assert summary[0] == about(493_002)

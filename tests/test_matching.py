@@ -45,6 +45,14 @@ def test_no_close_pair_is_missed(table, max_edits, bucket_size):
     assert bag(close_pairs(rows, ["block"], max_edits, bucket_size)) == bag(expected)
 
 
+def test_a_large_block_of_names_with_one_ending(spark):
+    size = 20_000
+    stem = F.left(F.md5((F.col("id") % size).cast("string")), F.lit(16))
+    name = F.concat(stem, F.when(F.col("id") < size, " brewing co").otherwise(" brewin co."))
+    texts = spark.range(size + 50).select(F.col("id").alias("node"), F.lit(0).alias("block"), name.alias("text"))
+    assert bag(close_pairs(texts, ["block"], 2)) == bag((size + node, node, 2) for node in range(50))
+
+
 def test_copies_of_one_listing_are_not_paired_with_each_other(spark):
     copies = 100_000
     listings = spark.range(copies + 1).select(

@@ -5,6 +5,7 @@ from statistics import mean
 
 from pyspark.sql import functions as F
 
+from lauter.files import materialize
 from lauter.models import country
 from lauter.models.brewery_type import TypeModel, with_split
 from lauter.models.oddity import OddityModel
@@ -73,6 +74,7 @@ def test_planted_faults_raise_the_score_and_are_named(spark, sample_dir, tmp_pat
     OddityModel.train(listings, str(tmp_path))
     model = OddityModel.load(spark, str(tmp_path))
     normal = model.score(listings).where("score = 0 AND latitude IS NOT NULL").drop("score", "reasons")
+    normal = materialize(normal)
     assert normal.count() > listings.count() / 2
     # Faults made up for the test, each applied to every normal listing.
     faults = {
