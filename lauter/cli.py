@@ -89,9 +89,14 @@ def reload(spark: SparkSession, options: argparse.Namespace) -> None:
     layers.run(partial(_ingest, options), options.stage, **restarts)
 
 
+def show_progress() -> None:
+    """Send the library's log messages to standard error."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("lauter").setLevel(logging.INFO)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command. A failed stage ends it with a non-zero status."""
     options = parse_arguments(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("lauter").setLevel(logging.INFO)
+    show_progress()
     reload(build_session(), options)

@@ -1,0 +1,10 @@
+"""Entry point for ``python -m lauter.queries``."""
+
+from lauter.cli import show_progress
+from lauter.queries.catalog import parse_arguments, run_query
+from lauter.session import build_session
+
+if __name__ == "__main__":
+    options = parse_arguments()
+    show_progress()
+    run_query(build_session(), options)

@@ -11,13 +11,19 @@ from lauter.sources.tables import load_table
 
 
 def approx_gold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different breweries each country and type has ever had."""
+    """About how many different breweries each country and type has ever had.
+
+    An id counts in every group in which it ever appeared. ``n_rows`` is exact.
+    """
     groups = sketches.id_sketches(load_table(spark, data_dir, "brewery_snapshots"), GOLD_KEYS)
     return groups.select(*GOLD_KEYS, "n_rows", F.hll_sketch_estimate("ids").alias("approx_breweries"))
 
 
 def approx_ids_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per day and country, and from those alone track each country's breweries so far."""
+    """Store a sketch per day and country, and from those alone track each country's breweries so far.
+
+    Sketches merge, so a new day needs only its own rows and never the history's.
+    """
     space = Workspace(spark, data_dir)
     daily = sketches.id_sketches(space.table("brewery_snapshots"), [DAY, "country"])
     summaries = space.partitioned("sketches", DAY)
@@ -26,10 +32,16 @@ def approx_ids_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long changes take to reach the feed, which says how long streaming jobs should wait."""
+    """How long changes take to reach the feed, which says how long streaming jobs should wait.
+
+    One row per day of change, in microseconds. The count and the maximum are exact.
+    """
     return sketches.delay_quantiles(load_table(spark, data_dir, "brewery_changes"))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids and countries that hold a hundredth of the raw rows or more."""
+    """The ids and countries that hold a hundredth of the raw rows or more.
+
+    Such values are placeholders or sources of skew. Null is a value too.
+    """
     return sketches.frequent_values(load_table(spark, data_dir, "brewery_snapshots"), ["id", "country"])

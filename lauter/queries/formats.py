@@ -23,7 +23,11 @@ DECLARED_RECORD = "id string, country string, brewery_type string, tap_count big
 
 
 def decode_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every element of every good response as a typed record, whatever shape the source used that day."""
+    """Every element of every good response as a typed record, whatever shape the source used that day.
+
+    Coordinates may be numbers or plain decimals in quotes. A field of any other form is null and spoils
+    no other.
+    """
 
     def coordinate(name: str) -> Column:
         # Only text that is no plain decimal is parsed again, to see if it is a number with an exponent.
@@ -46,12 +50,19 @@ def decode_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jsonl_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of every field in the stored raw snapshot, judged from all its lines."""
+    """The type of every field in the stored raw snapshot, judged from all its lines.
+
+    A field of mixed kinds, or one that is always null, is a string. Integers beyond 64 bits are
+    decimals.
+    """
     return infer_types(Workspace(spark, data_dir).landed_lines().raw_lines())
 
 
 def jsonl_typed_scan(spark: SparkSession, data_dir: str, schema: str = DECLARED_RECORD) -> DataFrame:
-    """Every raw line by a declared schema, with its undeclared fields or, if it is broken, its text."""
+    """Every raw line by a declared schema, with its undeclared fields or, if it is broken, its text.
+
+    A value of the wrong kind is null. Undeclared means absent from ``field_rules``.
+    """
     lines = load_for_parsing(spark, data_dir, "bronze_lines")
     return typed_scan(lines, schema, load_table(spark, data_dir, "field_rules"))
 
@@ -75,7 +86,10 @@ def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jsonl_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the clean table as JSON Lines, and return each stored line beside what it decodes to."""
+    """Export the clean table as JSON Lines, and return each stored line beside what it decodes to.
+
+    Nulls are written out and line breaks escaped, so that another system can rebuild the table exactly.
+    """
     space = Workspace(spark, data_dir)
     breweries = space.table("breweries")
     write_json_lines(breweries, space.path("export"))

@@ -21,7 +21,11 @@ def distinct_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_as_of(spark: SparkSession, data_dir: str, moment: datetime = AUDIT_MOMENT) -> DataFrame:
-    """Restore silver as it was at a past moment, for an audit or a rollback, and read it back."""
+    """Restore silver as it was at a past moment, for an audit or a rollback, and read it back.
+
+    Only rows that had landed by then are known. Each country comes from the last snapshot that had rows
+    for it, as daily reloads would have left it.
+    """
     space = Workspace(spark, data_dir)
     silver = space.stored_silver(snapshots.state_as_of(space.table("brewery_snapshots"), moment))
     return silver.read(
@@ -30,12 +34,20 @@ def silver_as_of(spark: SparkSession, data_dir: str, moment: datetime = AUDIT_MO
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings that each snapshot added, removed or changed."""
+    """The listings that each snapshot added, removed or changed.
+
+    Each clean snapshot is compared with the one before it, whatever the gap in days. Tags and notes are
+    not compared.
+    """
     return snapshots.differences(load_table(spark, data_dir, "brewery_snapshots"))
 
 
 def brewery_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the history of names, types and countries from the older snapshots, then add the newest."""
+    """Build the history of names, types and countries from the older snapshots, then add the newest.
+
+    One row per version of an id. A change or an absence ends a version; ``valid_to`` is null while it
+    lasts.
+    """
     space = Workspace(spark, data_dir)
     raw, history = space.table("brewery_snapshots"), History(spark, space.path("history"))
     newest = raw.agg(F.max(DAY)).first()[0]
@@ -45,7 +57,11 @@ def brewery_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute and store the counts of all snapshots at once, with each group's change since the last."""
+    """Recompute and store the counts of all snapshots at once, with each group's change since the last.
+
+    Nothing carries over between snapshots. A group that has just vanished shows once more, with a count
+    of 0.
+    """
     space = Workspace(spark, data_dir)
     counts = snapshots.counts_against_previous(space.table("brewery_snapshots"), GOLD_KEYS).select(
         DAY, *GOLD_KEYS, F.col("n_now").alias(GOLD_MEASURE), (F.col("n_now") - F.col("n_before")).alias("delta")
@@ -56,5 +72,8 @@ def gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def type_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How breweries move between types, such as planned ones opening and open ones closing."""
+    """How breweries move between types, such as planned ones opening and open ones closing.
+
+    Types are compared trimmed and in lower case, and days without a type are passed over.
+    """
     return snapshots.type_changes(load_table(spark, data_dir, "brewery_snapshots"))

@@ -19,7 +19,12 @@ def _fetch(log: DataFrame, max_pages: int | None = None) -> Walks:
 
 
 def paged_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch every walk to its end, and list each page's size and its first and last id."""
+    """Fetch every walk to its end, and list each page's size and its first and last id.
+
+    One row per page before the first that is absent, failed, empty or no JSON array. Of several
+    attempts at a page the last counts. ``is_short`` pages have fewer records than were asked for, but
+    end nothing.
+    """
     pages = _fetch(load_table(spark, data_dir, "api_pages")).pages_with_bodies()
     ids = (
         json.decode(F.element_at("records", index), text_schema("id"))["id"].alias(name)
@@ -31,7 +36,10 @@ def paged_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_limit(spark: SparkSession, data_dir: str, max_pages: int | None = 3) -> DataFrame:
-    """A trial run: fetch no more than ``max_pages`` of each walk, and number the records."""
+    """A trial run: fetch no more than ``max_pages`` of each walk, and number the records.
+
+    One row per record. No page beyond the limit is requested; None or 0 lifts it.
+    """
     records = _fetch(load_table(spark, data_dir, "api_pages"), max_pages).numbered_records()
     return with_fields(records, text_schema("id")).select(*PAGE, "pos", "record_no", "id")
 
@@ -43,7 +51,12 @@ def flatten_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch the feeds and land them day by day, then read back what bronze holds in the end."""
+    """Fetch the feeds and land them day by day, then read back what bronze holds in the end.
+
+    Each feed keeps its last walk that had records, even one that a failure cut short. One row per
+    record, repeats included; ``n_fields`` counts all its fields, to show that unknown and null ones
+    were kept.
+    """
     space = Workspace(spark, data_dir)
     walks = _fetch(space.table("api_pages")).materialized()
     bronze = feed_snapshots(spark, space.path("bronze"))
@@ -54,7 +67,11 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_ingest_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land only the walks that reached their feed's end, and say what became of each walk."""
+    """Land only the walks that reached their feed's end, and say what became of each walk.
+
+    A partial fetch would look like breweries closing, so it is ``refused`` and its feed keeps the older
+    snapshot. ``bronze_date`` and ``bronze_records`` describe what the feed holds after that day.
+    """
     space = Workspace(spark, data_dir)
     walks = Walks.of(space.table("api_pages")).materialized()
     bronze = feed_snapshots(spark, space.path("bronze"))

@@ -28,7 +28,10 @@ def _started_counts(space: Workspace) -> LiveCounts:
 
 
 def gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update stored gold from each day's messages, and list the groups that each day changed."""
+    """Update stored gold from each day's messages, and list the groups that each day changed.
+
+    A day's batch is what was published on it. A change that comes late never overrides a newer one.
+    """
     space = Workspace(spark, data_dir)
     counts, messages = _started_counts(space), space.table("brewery_changes")
     report = literal_table(
@@ -41,7 +44,10 @@ def gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_gold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored gold after the live feed has moved, changed and deleted breweries."""
+    """Stored gold after the live feed has moved, changed and deleted breweries.
+
+    The counts start from the clean table, fall as well as rise, and lose the groups that reach 0.
+    """
     space = Workspace(spark, data_dir)
     counts, run = _started_counts(space), Run(space.path("checkpoint"))
     for stream in replay(space.table("brewery_changes"), "published_at", space.path("inbox")):
@@ -50,7 +56,10 @@ def stream_gold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live feed as landed in JSON Lines: every message once, however often it was delivered."""
+    """The live feed as landed in JSON Lines: every message once, however often it was delivered.
+
+    Late and invalid messages land too: the raw layer judges nothing.
+    """
     space = Workspace(spark, data_dir)
     messages, run = space.table("brewery_changes"), Run(space.path("checkpoint"))
     for stream in replay(messages, "published_at", space.path("inbox")):
@@ -61,7 +70,11 @@ def stream_bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored latest state of every brewery that the live feed has mentioned."""
+    """The stored latest state of every brewery that the live feed has mentioned.
+
+    The latest change wins however late it arrives. A deleted id stays, marked, so that an older upsert
+    cannot revive it.
+    """
     space = Workspace(spark, data_dir)
     table, run = LatestState(spark, space.path("silver")), Run(space.path("checkpoint"))
     for stream in replay(space.table("brewery_changes"), "published_at", space.path("inbox")):
@@ -70,7 +83,10 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored messages that did not just repeat their brewery's previous one within an hour."""
+    """The stored messages that did not just repeat their brewery's previous one within an hour.
+
+    A repeat has the same kind and record. Later stages are so spared changes that change nothing.
+    """
     space = Workspace(spark, data_dir)
     run = Run(space.path("checkpoint"))
     for stream in replay(space.table("brewery_changes"), "published_at", space.path("inbox")):
@@ -79,7 +95,10 @@ def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored counts of changes per hour and country, with late messages counted apart."""
+    """The stored counts of changes per hour and country, with late messages counted apart.
+
+    The hour is that of the change. A message is late if it was published more than two hours after it.
+    """
     space = Workspace(spark, data_dir)
     totals, run = BatchState(spark, space.path("hours")), Run(space.path("checkpoint"))
     for stream in replay(space.table("brewery_changes"), "published_at", space.path("inbox")):
@@ -88,7 +107,10 @@ def stream_hourly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze after page responses have arrived as a stream: each feed's newest complete walk."""
+    """Bronze after page responses have arrived as a stream: each feed's newest complete walk.
+
+    A walk's records are held back until all its pages, up to the empty one, have come.
+    """
     space = Workspace(spark, data_dir)
     bronze, run = feed_snapshots(spark, space.path("bronze")), Run(space.path("checkpoint"))
     for stream in replay(space.table("api_pages"), "requested_at", space.path("inbox")):
@@ -97,7 +119,10 @@ def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_layered_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold after the raw snapshot has been cleaned and counted as its files arrived."""
+    """Gold after the raw snapshot has been cleaned and counted as its files arrived.
+
+    It ends the same as a batch run, whichever line of an id arrives first.
+    """
     space = Workspace(spark, data_dir)
     layers = space.layers(BronzeTable(spark, space.path("bronze")), schema=RECORD)
     for delivery in slices(space.table("bronze_lines"), "ingest_seq"):
@@ -107,7 +132,11 @@ def stream_layered_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored hourly quality of raw records, with the hours in which too many lacked an id or a country."""
+    """The stored hourly quality of raw records, with the hours in which too many lacked an id or a country.
+
+    ``alert`` is raised above 5% for either field. A record is late if it landed after its snapshot's
+    day.
+    """
     space = Workspace(spark, data_dir)
     watched = space.table("brewery_snapshots").select("snapshot_date", "landed_at", "id", "country")
     for stream in replay(watched, "landed_at", space.path("inbox")):

@@ -9,17 +9,28 @@ from lauter.sources.tables import load_table
 
 
 def similar_listing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of listings with different ids, the same postal code and nearly the same name."""
+    """The pairs of listings with different ids, the same postal code and nearly the same name.
+
+    Names may differ by two edits, case and outer spaces aside, and the country must match. No pair is
+    missed.
+    """
     return matching.alike_pairs(load_table(spark, data_dir, "breweries"))
 
 
 def related_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The business that each listing belongs to, going by shared phone numbers and web sites."""
+    """The business that each listing belongs to, going by shared phone numbers and web sites.
+
+    Links carry through chains of any length. A group is known by its lowest ``ingest_seq``.
+    """
     return matching.business_groups(load_table(spark, data_dir, "breweries"))
 
 
 def gold_counts_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store which place each listing describes, and count places rather than listings."""
+    """Store which place each listing describes, and count places rather than listings.
+
+    Rows with one id, or with nearly one name at one postal code, are one place. Its newest row gives
+    its country and type.
+    """
     space = Workspace(spark, data_dir)
     placed = matching.with_place(space.table("breweries")).select("ingest_seq", "place_seq", "written_on", *GOLD_KEYS)
     placed.write.parquet(space.path("places"))

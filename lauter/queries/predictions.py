@@ -16,7 +16,11 @@ log = logging.getLogger(__name__)
 
 
 def predict_missing_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A proposed type for every listing, from a stored model that has not seen the test rows."""
+    """A proposed type for every listing, from a stored model that has not seen the test rows.
+
+    About a fifth of the labelled rows are held out. Their accuracy is logged beside that of always
+    guessing the commonest type.
+    """
     space = Workspace(spark, data_dir)
     listings, split = with_split(space.table("breweries")), F.col("data_split")
     TypeModel.train(listings.where(split == "train")).save(spark, space.path("model"))
@@ -27,7 +31,10 @@ def predict_missing_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_missing_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A proposed country for all records without one, and for the newest snapshot, which is held out."""
+    """A proposed country for all records without one, and for the newest snapshot, which is held out.
+
+    The stored model uses only coordinates and address. Its accuracy on the newest snapshot is logged.
+    """
     space = Workspace(spark, data_dir)
     raw = space.table("brewery_snapshots")
     records = country.with_label(raw).select("ingest_seq", DAY, "label", *country.FEATURE_COLUMNS).distinct()

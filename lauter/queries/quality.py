@@ -15,38 +15,64 @@ from lauter.sources.tables import load_for_parsing, load_table
 
 
 def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failures, retries and response times of each feed's daily fetch."""
+    """Failures, retries and response times of each feed's daily fetch.
+
+    Every request counts, also those after the walk's end. A page is lost if no attempt brought a JSON
+    array.
+    """
     return quality.request_health(load_table(spark, data_dir, "api_pages"))
 
 
 def expected_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each fetch brought as many records as the source announced, and why it stopped."""
+    """Whether each fetch brought as many records as the source announced, and why it stopped.
+
+    One row per walk. ``verdict`` is ok, short, over, or unknown if nothing was announced; ``n_ids``
+    below ``n_records`` points to records repeated between pages.
+    """
     return quality.announced_against_read(load_for_parsing(spark, data_dir, "api_pages"))
 
 
 def bronze_field_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing fields and wrong types in the raw snapshot, rule by rule."""
+    """Missing fields and wrong types in the raw snapshot, rule by rule.
+
+    A rule has ``passed`` if no value is of the wrong kind and, for a required field, none is absent or
+    null.
+    """
     lines = load_for_parsing(spark, data_dir, "bronze_lines")
     return fields.check_fields(lines, load_table(spark, data_dir, "field_rules"))
 
 
 def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that the source added, removed or retyped from one daily run to the next."""
+    """The fields that the source added, removed or retyped from one daily run to the next.
+
+    A field's types are the JSON kinds of its values over all of a day's good responses. Days without
+    records are passed over.
+    """
     return fields.schema_drift(split_bodies(load_for_parsing(spark, data_dir, "api_pages"), "run_date"))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gaps, placeholders and overlong values in every text field of every snapshot."""
+    """Gaps, placeholders and overlong values in every text field of every snapshot.
+
+    One row per snapshot and column. All counts are exact; a large ``top_count`` suggests a placeholder.
+    """
     return quality.profile_text(load_table(spark, data_dir, "brewery_snapshots"))
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that come more than once in a snapshot, and whether their copies disagree."""
+    """The ids that come more than once in a snapshot, and whether their copies disagree.
+
+    Cleaning keeps the first copy. Where ``changes_gold`` is true, keeping another would change the
+    counts.
+    """
     return quality.repeated_ids(load_table(spark, data_dir, "brewery_snapshots"))
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load silver, keep every line that it does not get in a quarantine table, and read that back."""
+    """Load silver, keep every line that it does not get in a quarantine table, and read that back.
+
+    Every line ends up in exactly one of the two, so nothing is dropped without a recorded ``reason``.
+    """
     space = Workspace(spark, data_dir)
     space.layers(space.landed_lines()).load_silver()
     rejected = quality.rejected_lines(space.table("bronze_lines"))
@@ -55,12 +81,19 @@ def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing fields, repeated ids and impossible coordinates in the clean table, by country."""
+    """Missing fields, repeated ids and impossible coordinates in the clean table, by country.
+
+    A country has ``passed`` if it has none of these faults and its own name is not blank.
+    """
     return quality.country_checks(load_table(spark, data_dir, "breweries"))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store silver and gold for every snapshot, and account for each record on its way through them."""
+    """Store silver and gold for every snapshot, and account for each record on its way through them.
+
+    Raw rows must equal dropped plus clean rows, and gold must sum to the clean rows; otherwise the job
+    fails.
+    """
     space = Workspace(spark, data_dir)
     raw = space.table("brewery_snapshots")
     silver, gold = space.partitioned("silver", DAY, gather=False), space.partitioned("gold", DAY)
@@ -69,7 +102,11 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_publish_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer each day's counts for publishing, and record which ones readers see afterwards."""
+    """Offer each day's counts for publishing, and record which ones readers see afterwards.
+
+    Counts are refused if they total nothing or under 80% of the last published ones, which is what a
+    snapshot that broke off looks like.
+    """
     space = Workspace(spark, data_dir)
     raw = space.table("brewery_snapshots")
     counts = count_by(snapshots.clean_each_day(raw), [DAY, *GOLD_KEYS])
@@ -85,16 +122,27 @@ def gold_publish_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The countries that vanished, appeared, shrank or grew sharply from one snapshot to the next."""
+    """The countries that vanished, appeared, shrank or grew sharply from one snapshot to the next.
+
+    Sharply means by more than a quarter, for a country with at least ten clean rows on either day.
+    """
     return snapshots.volume_alerts(load_table(spark, data_dir, "brewery_snapshots"))
 
 
 def fill_country_from_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A country for each record without one, where most records of its state agree on it."""
+    """A country for each record without one, where most records of its state agree on it.
+
+    Cleaning would drop these records. State names recur across countries, so a proposal needs a true
+    majority within the snapshot.
+    """
     return snapshots.countries_from_states(load_table(spark, data_dir, "brewery_snapshots"))
 
 
 def fill_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's listings, with missing fields taken from the same listing's earlier days."""
+    """Each day's listings, with missing fields taken from the same listing's earlier days.
+
+    Only nulls are filled, and never from a later day. ``n_filled`` counts the fields that gained a
+    value.
+    """
     raw = load_table(spark, data_dir, "brewery_snapshots")
     return snapshots.carry_forward(raw, ["country", "brewery_type", "state", "phone"])

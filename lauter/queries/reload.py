@@ -18,7 +18,11 @@ from lauter.schema import GOLD_KEYS, TEXT_FIELDS, as_struct, literal_table, text
 
 
 def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the raw snapshot into silver, with all its fields, and read back each listing's address."""
+    """Clean the raw snapshot into silver, with all its fields, and read back each listing's address.
+
+    Lines that are no JSON object or have no country are dropped, the first line of each id is kept, and
+    its country loses its outer spaces.
+    """
     space = Workspace(spark, data_dir)
     layers = space.layers(space.landed_lines(), text_fields=TEXT_FIELDS)
     layers.load_silver()
@@ -29,14 +33,20 @@ def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count stored silver by country and type, publish the counts as one file and read them back."""
+    """Count stored silver by country and type, publish the counts as one file and read them back.
+
+    Nothing is cleaned again: stale rows and repeated ids count, and a null type is a group of its own.
+    """
     space = Workspace(spark, data_dir)
     publish_counts(space.stored_silver(space.table("breweries")), text_schema(*GOLD_KEYS), space.path("gold"))
     return spark.read.parquet(space.path("gold"))
 
 
 def gold_counts_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same stages with other keys: silver split by country and state, and counts per state and type."""
+    """The same stages with other keys: silver split by country and state, and counts per state and type.
+
+    States are trimmed like countries. A null state and an empty one stay apart.
+    """
     space = Workspace(spark, data_dir)
     layers = space.layers(space.landed_lines(), count_keys=("country", "state", "brewery_type"))
     layers = replace(
@@ -50,7 +60,10 @@ def gold_counts_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layered_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From page responses to published counts in one call, using each feed's newest walk with records."""
+    """From page responses to published counts in one call, using each feed's newest walk with records.
+
+    Of an id's copies, the first by feed, page and place in the page reaches silver.
+    """
     space = Workspace(spark, data_dir)
     layers = space.layers(feed_snapshots(spark, space.path("bronze")))
     layers.run(partial(land_responses, space.table("api_pages"), on_error="truncate"))
@@ -58,7 +71,11 @@ def layered_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layered_daily_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold after each day's reload of the same storage, in which feeds and countries that left linger."""
+    """Gold after each day's reload of the same storage, in which feeds and countries that left linger.
+
+    A feed without records keeps its bronze and a country without rows keeps its silver, so gold goes on
+    counting them. One row per day, country and type.
+    """
     space = Workspace(spark, data_dir)
     log = space.table("api_pages")
     walks = Walks.of(log).materialized()
@@ -71,7 +88,10 @@ def layered_daily_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_partition_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload existing silver from the raw snapshot. Countries that the snapshot lacks keep their old rows."""
+    """Reload existing silver from the raw snapshot. Countries that the snapshot lacks keep their old rows.
+
+    One row per stored record; ``is_new`` tells the snapshot's from the old ones.
+    """
     space = Workspace(spark, data_dir)
     silver = space.stored_silver(space.table("breweries"))
     cleaned = space.layers(space.landed_lines(), text_fields=TEXT_FIELDS).cleaned()
@@ -81,7 +101,10 @@ def silver_partition_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild existing silver from the raw snapshot alone, and compare each country's rows before and after."""
+    """Rebuild existing silver from the raw snapshot alone, and compare each country's rows before and after.
+
+    This is how countries that have left the source are retired. An empty snapshot retires none.
+    """
     space = Workspace(spark, data_dir)
     silver = space.stored_silver(space.table("breweries"))
     countries = as_struct("country string")

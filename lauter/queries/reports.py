@@ -11,7 +11,11 @@ from lauter.storage.sinks import write_single_file
 
 
 def gold_standard_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and distinct ids by type under standard country names, with codes and misspellings merged."""
+    """Rows and distinct ids by type under standard country names, with codes and misspellings merged.
+
+    A country that ``country_spellings`` lacks keeps its stored name and has ``matched`` false, so no
+    row is lost.
+    """
     spellings = load_table(spark, data_dir, "country_spellings")
     return (
         counts.standardise_countries(load_table(spark, data_dir, "breweries"), spellings)
@@ -21,17 +25,27 @@ def gold_standard_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts by country and type with all subtotals and shares."""
+    """The counts by country and type with all subtotals and shares.
+
+    ``grain`` names the level, which also tells a null type from a column that the level does not use.
+    """
     return counts.subtotals(load_table(spark, data_dir, "breweries"))
 
 
 def gold_type_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts as one row per country and one column per type."""
+    """The counts as one row per country and one column per type.
+
+    Null and empty types count as ``n_missing`` and unknown ones as ``n_other``, so the columns sum to
+    ``n_total``.
+    """
     return counts.type_matrix(load_table(spark, data_dir, "breweries"))
 
 
 def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five cities with the most breweries in each country."""
+    """The five cities with the most breweries in each country.
+
+    A city is known by its state too, since names recur. Ranks run from 1 without ties.
+    """
     return counts.busiest_cities(load_table(spark, data_dir, "breweries"))
 
 

@@ -34,7 +34,10 @@ def _files_by_country(table: PartitionedTable) -> DataFrame:
 def country_lookup(
     spark: SparkSession, data_dir: str, countries: Sequence[str] = ("Valdrenia", "Tessim/Orvane", "")
 ) -> DataFrame:
-    """The stored rows of single countries, each read from its own folder alone."""
+    """The stored rows of single countries, each read from its own folder alone.
+
+    Values match exactly, and one without rows gives none.
+    """
     space = Workspace(spark, data_dir)
     silver = space.stored_silver(space.table("breweries"))
     schema = "country string, ingest_seq bigint, id string, name string, brewery_type string, city string"
@@ -48,7 +51,11 @@ def partitioned_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_balanced_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a skewed table so that no file holds over a hundredth of it, and measure the files."""
+    """Store a skewed table so that no file holds over a hundredth of it, and measure the files.
+
+    A large country is written by many tasks into many files, and a small one still gets just one. The
+    limit is never below 100 rows.
+    """
     space = Workspace(spark, data_dir)
     rows = trim_columns(require(space.table("brewery_snapshots"), "country"), "country")
     table = space.partitioned()
@@ -57,7 +64,10 @@ def silver_balanced_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each day's upserts by country, compact the table, and count files before and after."""
+    """Append each day's upserts by country, compact the table, and count files before and after.
+
+    Many small files slow every later read. Countries that have one file already are not rewritten.
+    """
     space = Workspace(spark, data_dir)
     upserts = space.table("brewery_changes").where(F.col("change_kind") == "upsert")
     upserts = trim_columns(require(upserts, "country"), "country")
@@ -77,7 +87,10 @@ def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_conform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A narrow table for reports, with trimmed text and ``unknown`` in every gap."""
+    """A narrow table for reports, with trimmed text and ``unknown`` in every gap.
+
+    No row is dropped or merged. Types are also lower-cased, and ``n_filled`` counts each row's gaps.
+    """
     space = Workspace(spark, data_dir)
     narrow = conform(space.table("breweries"), ["ingest_seq", "id"], REPORT_FILL, lower_case=["brewery_type"])
     narrow.write.parquet(space.path("conformed"))
@@ -85,14 +98,22 @@ def silver_conform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_repair_moved_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove outdated copies of listings from stored silver, and list them with the rows that stay."""
+    """Remove outdated copies of listings from stored silver, and list them with the rows that stay.
+
+    A listing that moved keeps a row in its old country until that is reloaded, and is counted twice.
+    The row written last stays; null ids are left alone.
+    """
     space = Workspace(spark, data_dir)
     breweries = space.table("breweries")
     return remove_outdated_copies(space.stored_silver(breweries), breweries.schema)
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored silver after all change messages have been merged into it as one batch."""
+    """Stored silver after all change messages have been merged into it as one batch.
+
+    Each id's latest valid message wins: a delete removes it and an upsert sets its whole record.
+    Invalid messages go to a side table. ``message_id`` is null for a row that no message touched.
+    """
     space = Workspace(spark, data_dir)
     silver = space.stored_silver(unversioned(space.table("breweries")))
     apply_changes(silver, space.table("brewery_changes"), space.path("invalid"), space.path("deleted"))
@@ -100,7 +121,10 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored silver after the raw snapshot has been merged into it by id, with what happened to each row."""
+    """Stored silver after the raw snapshot has been merged into it by id, with what happened to each row.
+
+    Unlike a reload, this keeps the breweries that the source no longer lists, marked ``delisted``.
+    """
     space = Workspace(spark, data_dir)
     silver = space.stored_silver(current_listings(space.table("breweries")).select("ingest_seq", *RECORD_FIELDS))
     merge_snapshot(silver, space.layers(space.landed_lines(), schema=RECORD).cleaned())

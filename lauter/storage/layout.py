@@ -9,6 +9,7 @@ from lauter.session import settings
 
 _WHILE_WRITING = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
     # A write costs by the file as well as by the byte, so few bytes must not mean few tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     # Lets a join reuse the grouping that its sides were given for the write.

@@ -1,29 +1,36 @@
 """Every ready-made job that has a statement in SQL returns the same rows as DuckDB does."""
 
-import importlib
-import pkgutil
+from importlib import import_module
 
 import pytest
 
-from lauter import queries
+from lauter.queries import catalog
+from lauter.queries.reports_sql import TOP_CITIES
 from tests.helpers import assert_matches_sql
 
+# Their results are not fixed to the last value, so other modules test their properties.
+WITHOUT_SQL = {
+    "approx_delay_quantiles",
+    "approx_gold_counts",
+    "approx_hot_keys",
+    "approx_ids_to_date",
+    "jsonl_export",
+    "predict_missing_country",
+    "predict_missing_type",
+    "silver_balanced_write",
+    "silver_compaction",
+    "suspect_record_scores",
+}
 
-def stated_queries() -> list:
-    """Pairs ``<area>.some_job`` with ``<area>_sql.SOME_JOB``."""
-    areas = {module.name for module in pkgutil.iter_modules(queries.__path__)}
-    pairs = []
-    for area in sorted(name for name in areas if f"{name}_sql" in areas):
-        jobs = importlib.import_module(f"lauter.queries.{area}")
-        statements = vars(importlib.import_module(f"lauter.queries.{area}_sql"))
-        pairs += [
-            pytest.param(job, statements[name.upper()], id=name)
-            for name, job in vars(jobs).items()
-            if callable(job) and name.upper() in statements
-        ]
-    return pairs
 
-
-@pytest.mark.parametrize(("query", "sql"), stated_queries())
-def test_query_matches_its_sql(on_all_tables, query, sql):
+@pytest.mark.parametrize("name", [name for name in catalog.all_queries() if name not in WITHOUT_SQL])
+def test_query_matches_its_sql(on_all_tables, name):
+    query = catalog.all_queries()[name]
+    sql = getattr(import_module(f"{query.__module__}_sql"), name.upper())
     on_all_tables(lambda spark, data_dir: assert_matches_sql(query(spark, data_dir), data_dir, sql))
+
+
+def test_the_command_stores_a_result(spark, odd_dir, tmp_path):
+    output = str(tmp_path / "result")
+    catalog.run_query(spark, catalog.parse_arguments(["top_cities", odd_dir, "--output", output]))
+    assert_matches_sql(spark.read.parquet(output), odd_dir, TOP_CITIES)
