@@ -5,11 +5,11 @@ On their own, Spark's JSON functions accept single quotes and trailing junk, rew
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lauter.schema import Schema, as_struct
 
@@ -22,6 +22,8 @@ LOSSLESS_JSON = {
 
 _STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+# How the parser prints the numbers whose spelling it may change, such as 1.10, 1e3, -0 and 1e999.
+_RESPELLED = r'\A(?:-?[0-9]++\.|0\z|"?-?Infinity)'
 
 # The parser stops after the first value it finds. Text is therefore parsed as "[text, marker]":
 # it is exactly one value only if the marker comes out second.
@@ -81,24 +83,36 @@ def array_elements(text: Column, length: Column) -> Column:
     )
 
 
-def _text_field_names(schema: StructType) -> Iterator[str]:
-    for field in schema:
+def _text_fields(struct: Column, schema: StructType) -> Iterator[tuple[str, Column]]:
+    """The names and values of the string fields. They are taken by position, as names may differ only in case."""
+    numbered = struct.cast(StructType([StructField(f"_{index}", field.dataType) for index, field in enumerate(schema)]))
+    for index, field in enumerate(schema):
         if isinstance(field.dataType, StringType):
-            yield field.name
+            yield field.name, numbered[f"_{index}"]
         elif isinstance(field.dataType, StructType):
-            yield from _text_field_names(field.dataType)
+            yield from _text_fields(numbered[f"_{index}"], field.dataType)
 
 
-def decode(record: Column, schema: Schema) -> Column:
+def decode(record: Column, schema: Schema, any_spelling: Sequence[str] = ()) -> Column:
     """Read well-formed JSON as a struct.
 
-    String fields take numbers as they were written. A value of the wrong kind gives null and
-    spoils no other field. Anything but an object has only null fields.
+    A value of the wrong kind gives null and spoils no other field. Anything but an object has only
+    null fields. String fields take numbers as they were written, for which the few records with a
+    fraction in one are parsed twice. Name in ``any_spelling`` the fields that do not need that.
     """
     schema = as_struct(schema)
-    if names := "|".join(map(re.escape, _text_field_names(schema))):
-        record = F.regexp_replace(record, rf'("(?:{names})"\s*+:\s*+)({_NUMBER})', '$1"$2"')
-    return F.from_json(record, schema, STRICT_JSON)
+
+    def as_written(parsed: Column) -> Column:
+        texts = [(name, value) for name, value in _text_fields(parsed, schema) if name not in any_spelling]
+        if not texts:
+            return parsed
+        names, values = zip(*texts)
+        member = rf'("(?:{"|".join(map(re.escape, names))})"\s*+:\s*+)({_NUMBER})'
+        with_numbers_quoted = F.from_json(F.regexp_replace(record, member, '$1"$2"'), schema, STRICT_JSON)
+        is_doubtful = F.exists(F.array(*values), lambda text: text.rlike(_RESPELLED))
+        return F.when(is_doubtful, with_numbers_quoted).otherwise(parsed)
+
+    return _bind(F.from_json(record, schema, STRICT_JSON), as_written)
 
 
 def encode(*columns: Column | str) -> Column:

@@ -26,9 +26,9 @@ def _with_decoded(lines: DataFrame, record: Column) -> DataFrame:
     return lines.select("*", F.inline(F.array(record)))
 
 
-def with_fields(records: DataFrame, schema: Schema) -> DataFrame:
+def with_fields(records: DataFrame, schema: Schema, any_spelling: Sequence[str] = ()) -> DataFrame:
     """Replace ``raw_line``, which is known to be well-formed JSON, by its declared fields."""
-    return _with_decoded(records, json.decode(F.col("raw_line"), schema)).drop("raw_line", "is_record")
+    return _with_decoded(records, json.decode(F.col("raw_line"), schema, any_spelling)).drop("raw_line", "is_record")
 
 
 def scan_lines(lines: DataFrame, schema: Schema) -> DataFrame:

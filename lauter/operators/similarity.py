@@ -26,8 +26,9 @@ def close_pairs(texts: DataFrame, block: Sequence[str], max_edits: int, bucket_s
     """
     # A text is the shorter one of a pair (extra is null), or the longer one by 0..max_edits characters.
     extra = F.explode(F.lit([None, *range(max_edits + 1)])).alias("extra")
-    entries = texts.select("node", F.xxhash64(*block).alias("bucket"), F.col("text").alias("rest"), extra)
     with scratch_folder(texts.sparkSession) as scratch:
+        texts = materialize(_with_company(texts, block), scratch)
+        entries = texts.select("node", F.xxhash64(*block).alias("bucket"), F.col("text").alias("rest"), extra)
         settled = []
         while True:
             cut = _cut(entries, max_edits)
@@ -43,6 +44,12 @@ def close_pairs(texts: DataFrame, block: Sequence[str], max_edits: int, bucket_s
         return materialize(_verified(candidates, texts, block, max_edits))
 
 
+def _with_company(texts: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Leave out the texts that are alone in their block, which most are, before cutting multiplies them."""
+    sizes = texts.groupBy(*block).agg(F.min("node").alias("node"), F.count("*").alias("n_texts"))
+    return texts.select("node", *block, "text").join(sizes.where(F.col("n_texts") == 1), "node", "anti")
+
+
 def _cut(entries: DataFrame, max_edits: int) -> DataFrame:
     """Move each entry to one bucket per segment, and take that segment out of its ``rest``.
 

@@ -5,6 +5,7 @@ records. The log has one row per request, with ``feed_id``, ``run_date``, ``page
 ``per_page``, ``http_status`` and ``body``.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -121,6 +122,15 @@ def pages_before(ends: DataFrame, pages: DataFrame) -> DataFrame:
     return pages.where(F.col("page") < F.col("stop_page"))
 
 
+def _with_bodies(pages: DataFrame, bodies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Stream the bodies past a hash table of each task's pages, which saves sorting them.
+
+    Left to itself, Spark goes by the size of the log's files. JSON compresses so well that it may then
+    broadcast the bodies, and parse them all in the one task that holds the pages.
+    """
+    return bodies.join(pages.hint("shuffle_hash"), list(keys))
+
+
 @dataclass(frozen=True)
 class Walks:
     """The walks in a response log: their ``ends``, and the ``pages`` that come before those.
@@ -159,7 +169,7 @@ class Walks:
 
     def pages_with_bodies(self) -> DataFrame:
         """``pages`` and their ``body``."""
-        return self.responses.select(*REQUEST, "body").join(self.pages, list(REQUEST))
+        return _with_bodies(self.pages, self.responses.select(*REQUEST, "body"), REQUEST)
 
     def records(self) -> DataFrame:
         """One row per record read, repeats included: its walk, ``page``, ``pos`` and ``raw_line``."""
@@ -174,7 +184,7 @@ class Walks:
             side.withColumn("group", F.floor(F.col("page") / pages_per_group)).repartition("feed_id", "group")
             for side in (self.responses.select(*REQUEST, "body"), self.pages)
         )
-        return split_bodies(bodies.join(pages, [*REQUEST, "group"]), *PAGE)
+        return split_bodies(_with_bodies(pages, bodies, [*REQUEST, "group"]), *PAGE)
 
     def numbered_records(self) -> DataFrame:
         """Like ``records``, with ``record_no`` counting through each walk from 1."""

@@ -35,7 +35,8 @@ def decode_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.coalesce(plain_decimal(F.col(name)), number).alias(name)
 
     elements = split_bodies(load_for_parsing(spark, data_dir, "api_pages"), *REQUEST)
-    return with_fields(elements.withColumn("element", F.col("raw_line")), PAGE_RECORD).select(
+    elements = elements.withColumn("element", F.col("raw_line"))
+    return with_fields(elements, PAGE_RECORD, any_spelling=("longitude", "latitude")).select(
         *REQUEST,
         "pos",
         "id",

@@ -75,13 +75,19 @@ def test_deep_and_long_arrays_are_split_whole(spark):
 
 
 def test_text_fields_take_numbers_as_written(spark):
-    numbers = ["1.10", "-0", "1e3", "0.12345678901234567890123", "9" * 50]
+    numbers = ["1.10", "-0", "0", "-0.0", "1e3", "2E-9", "1e999", "-1e999", "0.12345678901234567890123", "9" * 50]
     records = [f'{{"notes": "\\"id\\": 1.0", "id" : {number}, "hours": {{"opens":{number}}}}}' for number in numbers]
     schema = "id string, hours struct<opens:string>, notes string"
     decoded = evaluate(spark, json.decode(F.col("text"), schema), *records)
     assert [(row.id, row.hours.opens, row.notes) for row in decoded] == [(n, n, '"id": 1.0') for n in numbers]
 
 
+def test_one_number_among_plain_fields_keeps_its_spelling(spark):
+    records = ['{"id": "a", "hours": {"opens": 9.50}}', '{"id": 1e1, "hours": null}', '{"id": "1.10"}', "7"]
+    decoded = evaluate(spark, json.decode(F.col("text"), "id string, hours struct<opens:string>"), *records)
+    assert decoded == [("a", ("9.50",)), ("1e1", None), ("1.10", None), (None, None)]
+
+
 def test_a_value_of_the_wrong_kind_spoils_no_other(spark):
     record = '{"n": {"id": "inner"}, "flag": "true", "tags": 7, "x": "NaN", "id": "kept"}'
     decode = json.decode(F.col("text"), "n bigint, flag boolean, tags array<string>, x double, id string")

@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from lauter.files import materialize
 from lauter.operators import skew
+from lauter.operators.walks import Walks
 from lauter.queries import formats, history, ingest, quality, reports, steps
 from lauter.queries.history_sql import SILVER_AS_OF
 from lauter.queries.quality_sql import SILVER_QUARANTINE
@@ -62,6 +64,18 @@ def test_sums_run_on_across_blocks(table):
     assert bag(summed) == bag((*row, sum(n for key, at, n in rows if key == row[0] and at < row[1])) for row in rows)
 
 
+def test_a_long_feed_is_parsed_by_many_tasks_however_well_its_log_compresses(spark):
+    request = "1L AS feed_id", "DATE '2025-05-01' AS run_date", "int(id) AS page", "1 AS attempt", "1 AS per_page"
+    log = materialize(spark.range(1, 20_001, 1, 1).selectExpr(*request, "200 AS http_status", "'[{}]' AS body"))
+    walks = Walks.of(log)
+    for records in (walks.records(), walks.records_by_feed()):
+        assert re.search(r"ShuffledHashJoin[^\n]*BuildRight", physical_plan(records))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        per_task = bag(walks.records().select(F.spark_partition_id()))
+    assert per_task.total() == 20_000
+    assert max(per_task.values()) < 20_000 / 3
+
+
 def test_deduplication_thins_out_copies_before_its_only_shuffle(spark, sample_dir):
     plan = physical_plan(steps.dedup_by_key(spark, sample_dir))
     assert plan.count("Exchange") == 1
