@@ -9,22 +9,25 @@ from typing import get_args
 
 from pyspark.sql import SparkSession
 
+from lauter import files
 from lauter.operators.clean import Cleaning
-from lauter.plans.ingest import OnError, feed_snapshots, land_responses
+from lauter.plans.ingest import OnError, feed_snapshots, fetch_and_land, land_responses
 from lauter.plans.layers import STAGES, Layers
 from lauter.schema import GOLD_KEYS, GOLD_MEASURE, literal_table
 from lauter.session import build_session
 from lauter.sources.fetchers import HttpFetcher
 from lauter.sources.jsonl import read_numbered_lines
 from lauter.sources.paged import MAX_PAGE_SIZE, PagedSource
-from lauter.storage.bronze import BronzeTable
+from lauter.storage.bronze import SOLE_FOLDER, BronzeTable
 from lauter.storage.partitioned import PartitionedTable
 
+_LAYERS_USED = {None: STAGES, "bronze": ("bronze",), "silver": ("bronze", "silver"), "gold": ("silver", "gold")}
+
 
 def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     """The command's options."""
     parser = argparse.ArgumentParser("lauter", description="Land records, clean them and publish their counts.")
-    source = parser.add_argument_group("source").add_mutually_exclusive_group(required=True)
+    source = parser.add_argument_group("source, for the bronze stage").add_mutually_exclusive_group()
     source.add_argument("--url", help="a paged service, such as https://host/list?page={page}&per_page={per_page}")
     source.add_argument("--responses", metavar="PATH", help="a Parquet log of page responses")
     source.add_argument("--lines", metavar="PATH", help="JSON Lines files")
@@ -48,14 +51,34 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     rules.add_argument("--count-name", default=GOLD_MEASURE, help="gold's count column")
     rules.add_argument("--full-refresh", action="store_true", help="retire silver folders that got no rows")
 
+    checks = parser.add_argument_group("checks")
+    checks.add_argument("--quarantine", metavar="PATH", help="keep the lines that cleaning drops, with the reason")
+    checks.add_argument("--min-percent", type=int, help="refuse counts that total less than this share of the last")
+
     run = parser.add_argument_group("storage and restarts")
     for layer in STAGES:
-        run.add_argument(f"--{layer}", metavar="PATH", required=True)
+        run.add_argument(f"--{layer}", metavar="PATH")
     run.add_argument("--stage", choices=STAGES, help="run only this stage")
-    run.add_argument("--progress", metavar="PATH", help="a folder for this run; a restart skips finished stages")
+    run.add_argument("--progress", metavar="PATH", help="a folder for this run, from which a restart resumes")
     run.add_argument("--retries", type=int, default=2, help="per request and per stage; default: %(default)s")
     run.add_argument("--retry-delay", type=float, default=0, help="seconds before a stage is tried again")
-    return parser.parse_args(argv)
+
+    options = parser.parse_args(argv)
+    if missing := [f"--{layer}" for layer in _LAYERS_USED[options.stage] if not getattr(options, layer)]:
+        parser.error(f"this run needs {' and '.join(missing)}")
+    if options.stage in (None, "bronze") and not (options.url or options.responses or options.lines):
+        parser.error("the bronze stage needs --url, --responses or --lines")
+    return options
+
+
+def _bronze_table(spark: SparkSession, options: argparse.Namespace) -> BronzeTable:
+    """Bronze in the form that the source needs or, without a source, in the form that is stored."""
+    stored = files.list_names(spark, options.bronze) if options.bronze else []
+    has_pages = options.url or options.responses or any(name.startswith("feed_id=") for name in stored)
+    has_lines = options.lines or any(name.startswith(f"{SOLE_FOLDER}=") for name in stored)
+    if has_pages and has_lines:
+        raise ValueError(f"{options.bronze} cannot hold both fetched pages and plain lines")
+    return feed_snapshots(spark, options.bronze) if has_pages else BronzeTable(spark, options.bronze)
 
 
 def _ingest(options: argparse.Namespace, bronze: BronzeTable) -> int:
@@ -64,19 +87,18 @@ def _ingest(options: argparse.Namespace, bronze: BronzeTable) -> int:
         return bronze.land(read_numbered_lines(spark, options.lines))
     if options.responses:
         responses = spark.read.parquet(options.responses)
-    else:
-        run_date = run_date or datetime.now(UTC).date()
-        feeds = literal_table(spark, "feed_id bigint, run_date date", [(feed, run_date) for feed in options.feeds])
-        fetcher = HttpFetcher(options.url, options.connections)
-        source = PagedSource(fetcher, options.per_page, options.max_pages, options.timeout, options.retries)
-        responses = source.fetch(feeds)
-    return land_responses(responses, bronze, run_date, options.on_error, options.max_pages)
+        return land_responses(responses, bronze, run_date, options.on_error, options.max_pages)
+    feeds = literal_table(spark, "feed_id bigint", [(feed,) for feed in options.feeds])
+    fetcher = HttpFetcher(options.url, options.connections)
+    source = PagedSource(fetcher, options.per_page, options.max_pages, options.timeout, options.retries)
+    store = options.progress and f"{options.progress}/pages"
+    return fetch_and_land(source, feeds, bronze, run_date or datetime.now(UTC).date(), options.on_error, store)
 
 
 def reload(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the stages that the options ask for."""
     layers = Layers(
-        BronzeTable(spark, options.bronze) if options.lines else feed_snapshots(spark, options.bronze),
+        _bronze_table(spark, options),
         PartitionedTable(spark, options.silver, options.split_by),
         options.gold,
         Cleaning(options.key, options.require, options.trim),
@@ -84,6 +106,8 @@ def reload(spark: SparkSession, options: argparse.Namespace) -> None:
         options.count_name,
         options.schema,
         full_refresh=options.full_refresh,
+        quarantine_path=options.quarantine,
+        min_percent=options.min_percent,
     )
     restarts = {"progress": options.progress, "retries": options.retries, "retry_delay": options.retry_delay}
     layers.run(partial(_ingest, options), options.stage, **restarts)

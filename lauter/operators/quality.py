@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from lauter.files import materialize
 from lauter.functions.text import is_missing
-from lauter.operators.clean import require, trim_columns
+from lauter.operators.clean import Cleaning, require, trim_columns
 from lauter.operators.counts import count_by, sum_by
-from lauter.operators.fields import scan_lines, with_fields
+from lauter.operators.fields import with_fields, with_record_flag
 from lauter.operators.skew import lookup_join
 from lauter.operators.snapshots import DAY
 from lauter.operators.walks import PAGE, WALK, Walks, status_ok, with_record_count
@@ -65,31 +65,32 @@ def announced_against_read(responses: DataFrame) -> DataFrame:
     )
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that cleaning drops, each with its ``reason``.
+def dropped_records(records: DataFrame, cleaning: Cleaning, position: Sequence[str]) -> DataFrame:
+    """The unique ``position``, the key and a ``reason`` for each record that cleaning drops.
 
-    That is blank, malformed, no_country or repeated_id; for the last, ``kept_seq`` is the line that won.
+    By default a reason is no_country or repeated_id; for the latter, ``kept`` is the position that won.
     """
-    fault = (
-        F.when(is_missing("raw_line"), "blank")
-        .when(~F.col("is_record"), "malformed")
-        .when(F.col("country").isNull(), "no_country")
-    )
-    scanned = scan_lines(lines, text_schema("id", "country"))
-    keys = materialize(scanned.select("ingest_seq", "id", fault.alias("reason")))
-    # Inside a struct, null ids match each other in the join.
-    eligible = keys.where(F.col("reason").isNull()).withColumn("key", F.struct("id"))
-    winners = (
-        eligible.groupBy("key")
-        .agg(F.min("ingest_seq").alias("kept_seq"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
+    gaps = (F.when(F.col(name).isNull(), f"no_{name}") for name in cleaning.required)
+    first_gap = F.coalesce(*gaps, F.lit(None).cast("string"))
+    # Inside a struct, null keys match each other in the join.
+    key, place = F.struct(*cleaning.key).alias("key"), F.struct(*position).alias("place")
+    judged = materialize(records.select(key, place, first_gap.alias("reason")))
+    eligible = judged.where(F.col("reason").isNull())
+    winners = eligible.groupBy("key").agg(F.min("place").alias("kept"), F.count("*").alias("copies"))
     repeats = (
-        lookup_join(eligible, winners, ["key"], spread_by="ingest_seq")
-        .where(F.col("ingest_seq") > F.col("kept_seq"))
-        .select("ingest_seq", F.lit("repeated_id").alias("reason"), "id", "kept_seq")
+        lookup_join(eligible, winners.where(F.col("copies") > 1), ["key"], spread_by="place")
+        .where(F.col("place") > F.col("kept"))
+        .withColumn("reason", F.lit("_".join(["repeated", *cleaning.key])))
     )
-    return repeats.unionByName(require(keys, "reason"), allowMissingColumns=True).join(lines, "ingest_seq")
+    dropped = repeats.unionByName(require(judged, "reason"), allowMissingColumns=True)
+    return dropped.select("place.*", "reason", "key.*", "kept")
+
+
+def rejected_lines(lines: DataFrame, dropped: DataFrame, position: Sequence[str]) -> DataFrame:
+    """``dropped_records`` with their ``raw_line``. For one that is no record, the reason is blank or malformed."""
+    reason = F.when(is_missing("raw_line"), "blank").when(~F.col("is_record"), "malformed").otherwise(F.col("reason"))
+    rejected = with_record_flag(dropped.join(lines, list(position)))
+    return rejected.withColumn("reason", reason).select(*dropped.columns, "raw_line")
 
 
 def repeated_ids(snapshots: DataFrame) -> DataFrame:

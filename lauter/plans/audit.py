@@ -20,6 +20,10 @@ class UnbalancedLayers(RuntimeError):
     """Records were lost or doubled between two layers."""
 
 
+class ImplausibleCounts(RuntimeError):
+    """New counts were refused, so readers still see the ones before."""
+
+
 def load_daily_layers(snapshots: DataFrame, silver: PartitionedTable, gold: PartitionedTable) -> None:
     """Clean and count every snapshot by itself, into tables with one folder per snapshot."""
     cleaned = clean_each_day(snapshots)
@@ -58,16 +62,17 @@ class PublishGate:
     spark: SparkSession
     gold_path: str
     min_percent: int = 80
+    measure: str = GOLD_MEASURE
 
     def serving_total(self) -> int | None:
         """The total of the counts that readers see; None before the first are published."""
         if not files.exists(self.spark, self.gold_path):
             return None
-        return _total(self.spark.read.schema(f"{GOLD_MEASURE} bigint").parquet(self.gold_path))
+        return self._total(self.spark.read.schema(f"`{self.measure}` bigint").parquet(self.gold_path))
 
     def offer(self, candidate: DataFrame) -> tuple[int, bool]:
         """Publish the counts if they pass. Returns their total and whether they did."""
-        total, yardstick = _total(candidate), self.serving_total() or 0
+        total, yardstick = self._total(candidate), self.serving_total() or 0
         passed = total > 0 and 100 * total >= self.min_percent * yardstick
         if passed:
             write_single_file(candidate, self.gold_path)
@@ -75,6 +80,5 @@ class PublishGate:
             log.warning("refused counts totalling %d; still serving %d", total, yardstick)
         return total, passed
 
-
-def _total(counts: DataFrame) -> int:
-    return counts.agg(F.sum(GOLD_MEASURE)).first()[0] or 0
+    def _total(self, counts: DataFrame) -> int:
+        return counts.agg(F.sum(self.measure)).first()[0] or 0

@@ -2,19 +2,23 @@
 
 import logging
 from datetime import date
+from itertools import count
 from typing import Literal, get_args
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.files import make_folder
+from lauter import files
 from lauter.operators.calendar import Calendar
 from lauter.operators.walks import WALK, Walks, has_records, is_complete, since_last_records
+from lauter.sources.paged import PagedSource
 from lauter.storage.bronze import BronzeTable
+from lauter.storage.partitioned import PartitionedTable
 
 log = logging.getLogger(__name__)
 
 FETCH_POSITION = "feed_id bigint, run_date date, page int, pos int"
+LANDING_LOG = "feed_id bigint, run_date date, outcome string, stop_page int, bronze_date date, bronze_records bigint"
 
 OnError = Literal["raise", "skip", "truncate"]
 
@@ -33,6 +37,31 @@ def daily_versions(spark: SparkSession, root: str) -> BronzeTable:
     return BronzeTable(spark, root, FETCH_POSITION, ("run_date",))
 
 
+def fetch_and_land(
+    source: PagedSource,
+    feeds: DataFrame,
+    bronze: BronzeTable,
+    run_date: date,
+    on_error: OnError = "raise",
+    store: str | None = None,
+) -> int:
+    """Fetch each ``feed_id`` for one day and land it, as ``land_walks`` does.
+
+    A call with the same ``store`` resumes a fetch that was stopped. After one that was refused as
+    incomplete it starts afresh, since the stored failures would only be refused again.
+    """
+    spark = bronze.spark
+    store = store or files.new_workspace(spark, "fetch")
+    folders = (f"{store}/{run_date}-try-{number}" for number in count(1))
+    folder = next(folder for folder in folders if not files.exists(spark, f"{folder}/_refused"))
+    responses = source.fetch(feeds.withColumn("run_date", F.lit(run_date)), folder)
+    try:
+        return land_responses(responses, bronze, run_date, on_error, source.max_pages)
+    except IncompleteFetch:
+        files.touch(spark, f"{folder}/_refused")
+        raise
+
+
 def land_responses(
     responses: DataFrame,
     bronze: BronzeTable,
@@ -71,7 +100,7 @@ def land_walks(walks: Walks, bronze: BronzeTable, run_date: date | None = None,
 
 def land_day_by_day(walks: Walks, bronze: BronzeTable, on_error: OnError = "raise") -> dict[date, int]:
     """Land every day's walks in date order, and return each day's number of records."""
-    make_folder(bronze.spark, bronze.root)
+    files.make_folder(bronze.spark, bronze.root)
     dates = Calendar.of(walks.responses, "run_date").dates
     return {run_date: land_walks(walks, bronze, run_date, on_error) for run_date in dates}
 
@@ -87,19 +116,16 @@ def _require_complete(walks: Walks) -> None:
         )
 
 
-def strict_outcomes(walks: Walks) -> DataFrame:
-    """What landing only complete walks does with each, and which snapshot its feed holds afterwards."""
+def land_complete_walks(walks: Walks, bronze: BronzeTable, run_date: date, landing_log: PartitionedTable) -> None:
+    """Land one day's complete walks, and record all of its walks in a ``LANDING_LOG`` table by date.
+
+    A walk's ``outcome`` is refused, empty or landed. What its feed holds afterwards is read from bronze.
+    """
+    land_walks(walks, bronze, run_date, on_error="skip")
     outcome = F.when(~is_complete(), "refused").when(has_records(), "landed").otherwise("empty")
-    sizes = walks.pages.groupBy(*WALK).agg(F.sum("n_records").alias("n_records"))
-    landed = F.when(outcome == "landed", F.struct("run_date", "n_records"))
-    held = F.last(landed, ignorenulls=True).over(Window.partitionBy("feed_id").orderBy("run_date"))
-    return walks.ends.join(sizes, list(WALK), "left").select(
-        *WALK,
-        outcome.alias("outcome"),
-        "stop_page",
-        held["run_date"].alias("bronze_date"),
-        F.zeroifnull(held["n_records"]).alias("bronze_records"),
-    )
+    outcomes = walks.on(run_date).ends.select(*WALK, outcome.alias("outcome"), "stop_page")
+    held = bronze.line_counts(*WALK).toDF("feed_id", "bronze_date", "bronze_records")
+    landing_log.replace_folders(outcomes.join(held, "feed_id", "left").fillna({"bronze_records": 0}))
 
 
 def fetch_summary(walks: Walks) -> DataFrame:

@@ -11,7 +11,10 @@ from pyspark.sql.types import StructType
 from lauter import files
 from lauter.operators.clean import Cleaning, clean, require
 from lauter.operators.counts import count_by
+from lauter.operators.quality import dropped_records, rejected_lines
+from lauter.plans.audit import ImplausibleCounts, PublishGate
 from lauter.schema import GOLD_KEYS, GOLD_MEASURE, Schema, as_struct, text_schema
+from lauter.sources.parquet import read_parquet
 from lauter.storage.bronze import BronzeTable
 from lauter.storage.partitioned import PartitionedTable
 from lauter.storage.sinks import write_single_file
@@ -21,9 +24,21 @@ log = logging.getLogger(__name__)
 STAGES = ("bronze", "silver", "gold")
 
 
-def publish_counts(silver: PartitionedTable, keys: StructType, path: str, name: str = GOLD_MEASURE) -> None:
-    """Count stored silver by ``keys``, reading no other column, and replace gold with the result."""
-    write_single_file(count_by(silver.read(keys), keys.fieldNames(), name), path)
+def publish_counts(
+    silver: PartitionedTable, keys: StructType, path: str, name: str = GOLD_MEASURE, min_percent: int | None = None
+) -> None:
+    """Count stored silver by ``keys``, reading no other column, and replace gold with the result.
+
+    Folder names do not matter, so silver may also be a glob over files that another tool wrote. With
+    ``min_percent``, counts that total less than so much of the published ones raise an error instead.
+    """
+    counts = count_by(read_parquet(silver.spark, silver.root, keys), keys.fieldNames(), name)
+    if min_percent is None:
+        write_single_file(counts, path)
+        return
+    total, published = PublishGate(silver.spark, path, min_percent, name).offer(files.materialize(counts))
+    if not published:
+        raise ImplausibleCounts(f"counts that total {total} are too low to replace {path}")
 
 
 @dataclass(frozen=True)
@@ -32,6 +47,8 @@ class Layers:
 
     Without a ``schema``, silver gets every field that bronze has. The columns that the rules name,
     and ``text_fields``, are then always strings, so their type cannot change from run to run.
+    With a ``quarantine_path`` no line is dropped without a trace, and with ``min_percent`` gold is
+    kept from collapsing after a snapshot that broke off.
     """
 
     bronze: BronzeTable
@@ -43,6 +60,8 @@ class Layers:
     schema: Schema | None = None
     text_fields: Sequence[str] = ()
     full_refresh: bool = False
+    quarantine_path: str | None = None
+    min_percent: int | None = None
 
     def cleaned(self) -> DataFrame:
         """What silver would get from bronze as it is now."""
@@ -60,12 +79,20 @@ class Layers:
             self.silver.replace_all(cleaned)
         else:
             self.silver.replace_folders(cleaned)
+        if self.quarantine_path:
+            self.quarantine(self.bronze.raw_lines(), self.quarantine_path)
+
+    def quarantine(self, lines: DataFrame, path: str) -> DataFrame:
+        """Of the ``lines`` in bronze, store those that silver does not get, with the reason, and return them."""
+        position = self.bronze.position_columns
+        records = self.bronze.records(self._schema_of(self.cleaning.columns))
+        rejected = rejected_lines(lines, dropped_records(records, self.cleaning, position), position)
+        rejected.write.mode("overwrite").parquet(path)
+        return self.silver.spark.read.schema(rejected.schema).parquet(path)
 
     def load_gold(self) -> None:
         """Replace gold with the counts of all that silver holds."""
-        declared = text_schema(*self.count_keys) if self.schema is None else as_struct(self.schema)
-        keys = StructType([declared[name] for name in self.count_keys])
-        publish_counts(self.silver, keys, self.gold_path, self.count_name)
+        publish_counts(self.silver, self._schema_of(self.count_keys), self.gold_path, self.count_name, self.min_percent)
 
     def gold(self) -> DataFrame:
         """The published counts."""
@@ -90,6 +117,10 @@ class Layers:
         chosen = {name: work for name, work in self.stages(ingest).items() if stage in (None, name)}
         run_stages(self.silver.spark, chosen, progress=progress, retries=retries, retry_delay=retry_delay)
 
+    def _schema_of(self, columns: Sequence[str]) -> StructType:
+        declared = text_schema(*columns) if self.schema is None else as_struct(self.schema)
+        return StructType([declared[name] for name in columns])
+
     def _records(self) -> DataFrame:
         text_fields = [*self.text_fields, *self.cleaning.columns, *self.silver.keys, *self.count_keys]
         return self.bronze.records(self.schema, text_fields, self.silver.reserved_columns)

@@ -4,14 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.functions import json
+from lauter.operators.calendar import Calendar
 from lauter.operators.fields import coverage_by_version, with_fields
 from lauter.operators.walks import PAGE, Walks
-from lauter.plans.ingest import daily_versions, feed_snapshots, land_day_by_day, land_walks, strict_outcomes
+from lauter.plans.ingest import (
+    LANDING_LOG,
+    daily_versions,
+    feed_snapshots,
+    land_complete_walks,
+    land_day_by_day,
+    land_walks,
+)
 from lauter.queries.workspace import Workspace
 from lauter.schema import text_schema
 from lauter.sources.fetchers import RecordedFetcher
 from lauter.sources.paged import PagedSource
-from lauter.sources.tables import load_for_parsing, load_table
+from lauter.sources.tables import load_table
 
 
 def _fetch(log: DataFrame, max_pages: int | None = None) -> Walks:
@@ -46,7 +54,7 @@ def page_limit(spark: SparkSession, data_dir: str, max_pages: int | None = 3) ->
 
 def flatten_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join each walk's pages into one numbered sequence of records, repeats included."""
-    records = Walks.of(load_for_parsing(spark, data_dir, "api_pages")).numbered_records()
+    records = Walks.of(load_table(spark, data_dir, "api_pages")).numbered_records()
     return with_fields(records, text_schema("id", "name")).select("feed_id", "run_date", "record_no", "id", "name")
 
 
@@ -75,8 +83,11 @@ def bronze_ingest_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, data_dir)
     walks = Walks.of(space.table("api_pages")).materialized()
     bronze = feed_snapshots(spark, space.path("bronze"))
-    land_day_by_day(walks, bronze, on_error="skip")
-    return strict_outcomes(walks)
+    landing_log = space.partitioned("landing_log", "run_date", gather=False)
+    landing_log.create()
+    for run_date in Calendar.of(walks.responses, "run_date").dates:
+        land_complete_walks(walks, bronze, run_date, landing_log)
+    return landing_log.read(LANDING_LOG)
 
 
 def bronze_versioned_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def expected_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per walk. ``verdict`` is ok, short, over, or unknown if nothing was announced; ``n_ids``
     below ``n_records`` points to records repeated between pages.
     """
-    return quality.announced_against_read(load_for_parsing(spark, data_dir, "api_pages"))
+    return quality.announced_against_read(load_table(spark, data_dir, "api_pages"))
 
 
 def bronze_field_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,10 +74,10 @@ def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     Every line ends up in exactly one of the two, so nothing is dropped without a recorded ``reason``.
     """
     space = Workspace(spark, data_dir)
-    space.layers(space.landed_lines()).load_silver()
-    rejected = quality.rejected_lines(space.table("bronze_lines"))
-    rejected.write.parquet(space.path("quarantine"))
-    return spark.read.schema(rejected.schema).parquet(space.path("quarantine"))
+    layers = space.layers(space.landed_lines())
+    layers.load_silver()
+    rejected = layers.quarantine(space.table("bronze_lines"), space.path("quarantine"))
+    return rejected.select("ingest_seq", "reason", "id", F.col("kept.ingest_seq").alias("kept_seq"), "raw_line")
 
 
 def silver_checks(spark: SparkSession, data_dir: str) -> DataFrame:

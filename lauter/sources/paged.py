@@ -32,7 +32,8 @@ _PAGES_PER_BLOCK = 1024
 class PagedSource:
     """Fetches walks in waves of consecutive pages until each has met its end.
 
-    The first wave has ``first_wave`` pages per walk and each later one ``growth`` times as many.
+    The first wave has ``first_wave`` pages per walk and each later one ``growth`` times as many, up
+    to ``largest_wave``, which bounds both the overshoot and the work that a stop can lose.
     A failed request is repeated up to ``retries`` times. ``max_pages`` of None or 0 means no limit.
     """
 
@@ -43,10 +44,11 @@ class PagedSource:
     retries: int = 0
     first_wave: int = 64
     growth: int = 8
+    largest_wave: int = 1 << 21
 
     def __post_init__(self) -> None:
-        if min(self.per_page, self.timeout, self.first_wave, self.growth) <= 0:
-            raise ValueError("per_page, timeout, first_wave and growth must be positive")
+        if min(self.per_page, self.timeout, self.first_wave, self.growth, self.largest_wave) <= 0:
+            raise ValueError("per_page, timeout, growth and the sizes of waves must be positive")
         if min(self.max_pages or 0, self.retries) < 0:
             raise ValueError("max_pages and retries must not be negative")
 
@@ -83,7 +85,7 @@ class PagedSource:
         while True:
             last = first + size - 1
             yield first, min(last, self.max_pages or last)
-            first, size = last + 1, size * self.growth
+            first, size = last + 1, min(size * self.growth, self.largest_wave)
 
     def _request_once(self, pages: DataFrame, attempt: int, path: str) -> None:
         spark = pages.sparkSession

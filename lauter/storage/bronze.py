@@ -8,13 +8,17 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructField, StructType
 
-from lauter import files
 from lauter.functions import json
+from lauter.operators.counts import count_by
 from lauter.operators.fields import with_record_flag
 from lauter.schema import Schema, as_struct, text_schema
 from lauter.session import settings
 from lauter.storage.layout import load_folders, write_folders
 
+# Spark empties a table without folders before it writes, but swaps a folder only once that is complete.
+# So a table that is not split keeps its lines in one folder, named by this column.
+SOLE_FOLDER = "snapshot"
+
 
 @dataclass(frozen=True)
 class BronzeTable:
@@ -39,23 +43,20 @@ class BronzeTable:
         """Store ``raw_line`` with its position, and return the number of lines written.
 
         The folders that get lines are replaced and the others stay, except for those whose values
-        are listed in ``emptied``. A batch without lines changes nothing. Nothing is shuffled: each
-        task writes one file for each folder that it has lines for.
+        are listed in ``emptied``. A batch that has no lines, or fails, changes nothing. Nothing is
+        shuffled: each task writes one file for each folder that it has lines for.
         """
-        if not self.partition_by and received.isEmpty():
-            files.make_folder(self.spark, self.root)
-            return 0
         written = Observation()
         lines = self._to_lines(received)
         if emptied is not None:
             lines = lines.unionByName(emptied.select(*self.partition_by, F.lit("").alias("value")))
         lines = lines.observe(written, F.count_if(F.col("value") != "").alias("lines"))
-        write_folders(lines, self.root, self.partition_by, replace="folders", file_format="text")
+        write_folders(lines, self.root, self._folders, replace="folders", file_format="text")
         return written.get["lines"]
 
     def append(self, received: DataFrame) -> None:
         """Like ``land``, but in new files beside the earlier ones, where ``record_stream`` picks them up."""
-        write_folders(self._to_lines(received), self.root, self.partition_by, replace=None, file_format="text")
+        write_folders(self._to_lines(received), self.root, self._folders, replace=None, file_format="text")
 
     def raw_lines(self) -> DataFrame:
         """The position columns, ``raw_line``, which is the text that was received, and ``is_record``."""
@@ -63,6 +64,10 @@ class BronzeTable:
         line, is_record = F.coalesce("record", "unparsed"), F.col("record").isNotNull()
         return stored.select(*self.position_columns, line.alias("raw_line"), is_record.alias("is_record"))
 
+    def line_counts(self, *by: str) -> DataFrame:
+        """``n_lines``, the number of stored lines, for each value of some position columns."""
+        return count_by(self._load(as_struct(self.position)), by, "n_lines")
+
     def records(
         self, schema: Schema | None = None, text_fields: Sequence[str] = (), reserved: Sequence[str] = ()
     ) -> DataFrame:
@@ -100,6 +105,10 @@ class BronzeTable:
         found = stored["record"].dataType if "record" in stored.fieldNames() else []
         return StructType([*text_schema(*text_fields), *(field for field in found if field.name not in text_fields)])
 
+    @property
+    def _folders(self) -> Sequence[str]:
+        return self.partition_by or (SOLE_FOLDER,)
+
     def _to_lines(self, received: DataFrame) -> DataFrame:
         """The folder columns and, as ``value``, the line that is stored for each ``raw_line``."""
         raw = F.col("raw_line")
@@ -109,10 +118,12 @@ class BronzeTable:
         one_line = F.replace(F.replace(raw, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
         line = F.when(F.col("is_record"), F.concat(opening, F.lit(',"record":'), one_line, F.lit("}")))
         line = line.otherwise(json.encode(*inline, raw.alias("unparsed")))
-        return with_record_flag(received).select(*self.partition_by, line.alias("value"))
+        folders = self.partition_by or [F.lit("current").alias(SOLE_FOLDER)]
+        return with_record_flag(received).select(*folders, line.alias("value"))
 
     def _stored_schema(self, record: DataType) -> StructType:
-        return StructType([*as_struct(self.position), StructField("record", record)])
+        stored = StructType([*as_struct(self.position), StructField("record", record)])
+        return stored if self.partition_by else stored.add(SOLE_FOLDER, StringType())
 
     def _load(self, schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read.format("json").options(**json.STRICT_JSON)

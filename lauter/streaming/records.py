@@ -17,10 +17,13 @@ def follow_bronze(layers: Layers, run: Run, compact_every: int = 100) -> Streami
     """Keep silver and gold equal to a batch run over all the lines that have reached bronze.
 
     The lowest ``ingest_seq`` of an id wins even if it comes last, so batches are merged. New ids only
-    add files, which are compacted now and then.
+    add files, which are compacted now and then. Before the first line, both layers are there but empty.
     """
     if layers.schema is None:
         raise ValueError("a stream needs a declared schema")
+    if not layers.silver.exists():
+        layers.silver.create()
+        layers.load_gold()
 
     def merge(batch: DataFrame, batch_no: int) -> None:
         key, earliness = F.struct(*layers.cleaning.key), F.bitwise_not("ingest_seq")

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from lauter.plans.ingest import FETCH_POSITION, daily_versions
@@ -32,6 +33,14 @@ def test_a_batch_replaces_the_snapshot_unless_it_is_empty(spark, table, tmp_path
     assert landed(spark, table, tmp_path).records().collect() == [(0, 3)]
 
 
+def test_a_landing_that_fails_midway_keeps_the_earlier_snapshot(spark, table, tmp_path):
+    bronze = landed(spark, table, tmp_path, '{"id": 1}')
+    line = F.when(F.col("id") < 99, "{}").otherwise(F.raise_error("made-up failure"))
+    with pytest.raises(Exception, match="made-up failure"):
+        bronze.land(spark.range(100).select(F.col("id").alias("ingest_seq"), line.alias("raw_line")))
+    assert bronze.records().collect() == [(0, 1)]
+
+
 def test_inference_keeps_nested_and_always_null_fields(spark, table, tmp_path):
     lines = '{"id": 1.10, "gap": null, "hours": {"opens": 9}, "tags": ["a"], "big": 288956451737760154118}', "{broken"
     records = landed(spark, table, tmp_path, *lines).records(text_fields=["id", "country"])

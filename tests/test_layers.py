@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 
 from lauter import cli
 from lauter.operators.clean import clean, first_per_key
-from lauter.plans.audit import PublishGate, UnbalancedLayers, load_daily_layers, reconcile
+from lauter.plans.audit import ImplausibleCounts, PublishGate, UnbalancedLayers, load_daily_layers, reconcile
 from lauter.plans.layers import Layers, run_stages
 from lauter.queries.reload_sql import LAYERED_RUN
 from lauter.sources.tables import load_table
@@ -141,6 +141,28 @@ def test_the_command_loads_a_live_service(command, layers, tmp_path):
     assert bag(layers.gold()) == bag(COUNTS)
 
 
+def test_the_command_keeps_rejected_lines_and_guards_gold(spark, command, layers, tmp_path):
+    def run(records: list) -> None:
+        for page, content in enumerate([records, []], 1):
+            (tmp_path / f"{page}.json").write_text(json.dumps(content))
+        checks = "--quarantine", tmp_path / "rejected", "--min-percent", 80
+        command("--url", tmp_path.as_uri() + "/{page}.json", "--full-refresh", "--retries", 0, *checks)
+
+    run([*RECORDS, None])
+    assert bag(spark.read.parquet(str(tmp_path / "rejected")).select("pos", "reason", "kept.pos", "raw_line")) == bag(
+        [
+            (1, "repeated_id", 0, json.dumps(RECORDS[1])),
+            (3, "no_country", None, json.dumps(RECORDS[3])),
+            (7, "repeated_id", 6, json.dumps(RECORDS[7])),
+            (9, "no_country", None, json.dumps(RECORDS[9])),
+            (10, "malformed", None, "null"),
+        ]
+    )
+    with pytest.raises(ImplausibleCounts, match="total 1 "):
+        run(RECORDS[:1])
+    assert bag(layers.gold()) == bag(COUNTS)
+
+
 def test_the_command_runs_one_stage_at_a_time(command, layers, odd_dir):
     for stage in ("bronze", "silver", "gold"):
         assert not data_files(layers.gold_path)
@@ -148,6 +170,31 @@ def test_the_command_runs_one_stage_at_a_time(command, layers, odd_dir):
     assert_matches_sql(layers.gold(), odd_dir, LAYERED_RUN)
 
 
+def test_a_later_stage_needs_only_the_layers_that_it_uses(spark, command, layers, landing):
+    layers.run(landing(RECORDS), "bronze")
+    for stage, other_layer in (("silver", ["--bronze", layers.bronze.root]), ("gold", ["--gold", layers.gold_path])):
+        cli.reload(spark, cli.parse_arguments(["--stage", stage, "--silver", layers.silver.root, *other_layer]))
+    assert bag(layers.gold()) == bag(COUNTS)
+    with pytest.raises(ValueError, match="cannot hold both"):
+        command("--url", "https://listings.example/{page}")
+
+
+@pytest.mark.parametrize("arguments", ["--stage gold --gold g", "--stage bronze --bronze b", "--lines l --bronze b"])
+def test_the_command_asks_for_what_is_missing(arguments, capsys):
+    with pytest.raises(SystemExit):
+        cli.parse_arguments(arguments.split())
+    assert "needs --" in capsys.readouterr().err
+
+
+def test_the_command_counts_folders_that_another_tool_wrote(spark, table, layers, tmp_path):
+    for country in ("Ireland", "Poland"):
+        rows = table("country string, brewery_type string", [(country, None)] * 2)
+        rows.write.parquet(f"{tmp_path}/old/{country}/listings.parquet")
+    options = ["--stage", "gold", "--silver", f"{tmp_path}/old/*/listings.parquet", "--gold", layers.gold_path]
+    cli.reload(spark, cli.parse_arguments(options))
+    assert bag(layers.gold()) == bag([("Ireland", None, 2), ("Poland", None, 2)])
+
+
 def test_the_command_takes_other_columns(command, layers, tmp_path):
     lines = ['{"sku": 1, "shop": " x", "size": 2}', '{"sku": 1, "shop": "y"}', '{"sku": 2, "shop": "x ", "size": 2}']
     (tmp_path / "stock.jsonl").write_text("\n".join(lines))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lauter.operators.walks import REQUEST, Walks
-from lauter.plans.ingest import IncompleteFetch, feed_snapshots, fetch_summary, land_walks
+from lauter.plans.ingest import IncompleteFetch, feed_snapshots, fetch_and_land, fetch_summary, land_walks
 from lauter.sources.fetchers import HttpFetcher, RecordedFetcher, http_get
 from lauter.sources.paged import RESPONSE_SCHEMA, PagedSource
 from lauter.sources.tables import load_table
@@ -112,6 +112,28 @@ def test_a_stopped_fetch_resumes_and_retries_only_what_failed(table, one_feed, t
     assert fetch_summary(Walks.of(responses)).collect() == [(7, DAY, 2, 3, 1, True)]
 
 
+def test_waves_stop_growing_at_their_limit(table, one_feed):
+    fetcher = Watched(RecordedFetcher(logged(table, *((page, 1, 200, "[1]") for page in range(1, 6)))))
+    responses = PagedSource(fetcher, first_wave=1, largest_wave=3).fetch(one_feed)
+    assert (fetcher.calls, len(fetcher.requests), responses.count()) == (3, 7, 5)
+
+
+def test_landing_resumes_a_stopped_fetch_but_repeats_a_refused_one(spark, table, one_feed, tmp_path):
+    bronze, first_page = feed_snapshots(spark, str(tmp_path / "bronze")), (1, 1, 200, "[1]")
+
+    def land(fetcher) -> int:
+        source = PagedSource(fetcher, first_wave=1, growth=1)
+        return fetch_and_land(source, one_feed, bronze, DAY, store=str(tmp_path / "pages"))
+
+    with pytest.raises(IncompleteFetch):
+        land(RecordedFetcher(logged(table, first_page, (2, 1, 503, ""))))
+    recovered = Watched(RecordedFetcher(logged(table, first_page, (2, 1, 200, "[]"))), stop_at=2)
+    with pytest.raises(Stopped):
+        land(recovered)
+    assert land(recovered) == 1
+    assert [request.page for request in recovered.requests] == [1, 2]
+
+
 def test_a_walk_that_never_answers_is_reported(table, one_feed):
     responses = PagedSource(RecordedFetcher(logged(table, (1, 4, 200, "[1]"))), retries=2).fetch(one_feed)
     assert fetch_summary(Walks.of(responses)).collect() == [(7, DAY, 0, 0, 0, False)]
