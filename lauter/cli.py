@@ -39,6 +39,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     fetch.add_argument("--max-pages", type=int, help="pages per feed; default: all")
     fetch.add_argument("--timeout", type=float, default=10, help="seconds per request; default: %(default)s")
     fetch.add_argument("--connections", type=int, default=8, help="requests at a time; default: %(default)s")
+    fetch.add_argument("--backoff", type=float, default=1, help="seconds before a first retry; default: %(default)s")
     fetch.add_argument("--on-error", choices=get_args(OnError), default="raise", help="for a walk that was cut short")
 
     rules = parser.add_argument_group("rules")
@@ -90,7 +91,8 @@ def _ingest(options: argparse.Namespace, bronze: BronzeTable) -> int:
         return land_responses(responses, bronze, run_date, options.on_error, options.max_pages)
     feeds = literal_table(spark, "feed_id bigint", [(feed,) for feed in options.feeds])
     fetcher = HttpFetcher(options.url, options.connections)
-    source = PagedSource(fetcher, options.per_page, options.max_pages, options.timeout, options.retries)
+    patience = {"timeout": options.timeout, "retries": options.retries, "backoff": options.backoff}
+    source = PagedSource(fetcher, options.per_page, options.max_pages, **patience)
     store = options.progress and f"{options.progress}/pages"
     return fetch_and_land(source, feeds, bronze, run_date or datetime.now(UTC).date(), options.on_error, store)
 

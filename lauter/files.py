@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lauter.session import SCAN_BY_SIZE, settings
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -81,5 +83,6 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{folder or new_workspace(spark, 'stage')}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    with settings(spark, SCAN_BY_SIZE):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

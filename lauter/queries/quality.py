@@ -112,11 +112,12 @@ def gold_publish_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = count_by(snapshots.clean_each_day(raw), [DAY, *GOLD_KEYS])
     candidates, gate = space.partitioned("candidates", DAY), PublishGate(spark, space.path("gold"))
     candidates.replace_all(counts)
-    staged, decisions, serving_date = candidates.read(counts.schema), [], None
+    staged, decisions, serving = candidates.read(counts.schema), [], (None, None)
     for day in Calendar.of(raw).dates:
         total, published = gate.offer(staged.where(F.col(DAY) == day).drop(DAY))
-        serving_date = day if published else serving_date
-        decisions.append((day, total, published, serving_date, gate.serving_total()))
+        if published:
+            serving = day, gate.serving_total()
+        decisions.append((day, total, published, *serving))
     schema = "snapshot_date date, candidate_total bigint, published boolean, serving_date date, serving_total bigint"
     return literal_table(spark, schema, decisions)
 

@@ -13,6 +13,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Spark plans a scan as if every file were 4 MB larger. Hundreds of small folders then count as gigabytes,
+# and the few large files that hold most rows are packed into one task.
+SCAN_BY_SIZE = {"spark.sql.files.openCostInBytes": "128k"}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Leave ``master`` unset under ``spark-submit``."""

@@ -30,7 +30,7 @@ def http_get(url: str, timeout: float) -> tuple[int | None, str | None]:
             return answer.status or 200, answer.read().decode(answer.headers.get_content_charset("utf-8"))
     except urllib.error.HTTPError as error:
         return error.code, None
-    except (OSError, http.client.HTTPException, UnicodeDecodeError):
+    except (OSError, http.client.HTTPException, UnicodeDecodeError, LookupError):
         return None, None
 
 

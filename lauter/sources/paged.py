@@ -1,5 +1,6 @@
 """Reading a paged service of unknown length, many pages and feeds at a time."""
 
+import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -10,6 +11,7 @@ from lauter import files
 from lauter.operators.skew import salted_join
 from lauter.operators.walks import PAGE, WALK, with_record_count
 from lauter.schema import as_struct
+from lauter.session import SCAN_BY_SIZE, settings
 
 MAX_PAGE_SIZE = 100
 
@@ -34,7 +36,8 @@ class PagedSource:
 
     The first wave has ``first_wave`` pages per walk and each later one ``growth`` times as many, up
     to ``largest_wave``, which bounds both the overshoot and the work that a stop can lose.
-    A failed request is repeated up to ``retries`` times. ``max_pages`` of None or 0 means no limit.
+    A failed request is repeated up to ``retries`` times, first after ``backoff`` seconds and then
+    after twice as long each time. ``max_pages`` of None or 0 means no limit.
     """
 
     fetcher: Fetcher
@@ -42,6 +45,7 @@ class PagedSource:
     max_pages: int | None = None
     timeout: float = 10
     retries: int = 0
+    backoff: float = 0
     first_wave: int = 64
     growth: int = 8
     largest_wave: int = 1 << 21
@@ -49,8 +53,8 @@ class PagedSource:
     def __post_init__(self) -> None:
         if min(self.per_page, self.timeout, self.first_wave, self.growth, self.largest_wave) <= 0:
             raise ValueError("per_page, timeout, growth and the sizes of waves must be positive")
-        if min(self.max_pages or 0, self.retries) < 0:
-            raise ValueError("max_pages and retries must not be negative")
+        if min(self.max_pages or 0, self.retries, self.backoff) < 0:
+            raise ValueError("max_pages, retries and backoff must not be negative")
 
     def fetch(self, walks: DataFrame, store: str | None = None) -> DataFrame:
         """Fetch the walks named by ``feed_id`` and ``run_date``, and return the log of responses.
@@ -63,23 +67,26 @@ class PagedSource:
         store = store or files.new_workspace(spark, "fetch")
         walks, paths = walks.select(*WALK).distinct(), []
         for first, last in self._waves():
-            pages, wave = _page_range(walks, first, last), []
-            for attempt in range(1, self.retries + 2):
-                wave.append(f"{store}/wave=pages-{first}-{last}-attempt-{attempt}")
-                self._request_once(pages, attempt, wave[-1])
-                answers = _read_waves(spark, store, wave)
-                if attempt > self.retries:
-                    break
-                pages = _worth_retrying(_page_range(walks, first, last), answers)
-                if pages.isEmpty():
-                    break
+            wave = self._fetch_wave(_page_range(walks, first, last), store, f"pages-{first}-{last}")
             paths += wave
-            filled = answers.where(F.col("n_records") > 0).groupBy(*WALK).count()
+            filled = _read_waves(spark, store, wave).where(F.col("n_records") > 0).groupBy(*WALK).count()
             walks = filled.where(F.col("count") > last - first).select(*WALK)
             if last == self.max_pages or walks.isEmpty():
                 break
         return _read_waves(spark, store, paths)
 
+    def _fetch_wave(self, pages: DataFrame, store: str, name: str) -> list[str]:
+        """Request the pages, and again those that failed. Returns the folder of each attempt."""
+        spark, paths = pages.sparkSession, []
+        for attempt in range(1, self.retries + 2):
+            if paths:
+                pages = files.materialize(_worth_retrying(pages, _read_waves(spark, store, paths[-1:])))
+                if pages.isEmpty():
+                    break
+            paths.append(f"{store}/wave={name}-attempt-{attempt}")
+            self._request_once(pages, attempt, paths[-1])
+        return paths
+
     def _waves(self) -> Iterator[tuple[int, int]]:
         first, size = 1, self.first_wave
         while True:
@@ -91,6 +98,8 @@ class PagedSource:
         spark = pages.sparkSession
         if files.exists(spark, f"{path}/_fetched"):
             return
+        if attempt > 1:
+            time.sleep(self.backoff * 2 ** (attempt - 2))
         requests = pages.select(
             *PAGE,
             F.lit(attempt).alias("attempt"),
@@ -99,7 +108,8 @@ class PagedSource:
             F.lit(attempt > self.retries).alias("is_last_attempt"),
         )
         responses = with_record_count(self.fetcher(requests).to(as_struct(RESPONSE_SCHEMA)))
-        responses.write.parquet(path, mode="overwrite", partitionBy="run_date")
+        with settings(spark, SCAN_BY_SIZE):
+            responses.write.parquet(path, mode="overwrite", partitionBy="run_date")
         files.touch(spark, f"{path}/_fetched")
 
 

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.session import settings
+from lauter.session import SCAN_BY_SIZE, settings
 
 _WHILE_WRITING = {
+    **SCAN_BY_SIZE,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     # A write costs by the file as well as by the byte, so few bytes must not mean few tasks.

@@ -10,6 +10,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from lauter import files
 from lauter.schema import Schema, as_struct, literal_table, text_schema
+from lauter.session import SCAN_BY_SIZE, settings
 from lauter.storage.layout import file_position, folder_name, load_folders, write_folders
 
 VACANT = "_vacant"
@@ -144,7 +145,7 @@ class PartitionedTable:
         placeholders = literal_table(self.spark, text_schema(*self._folder_columns), names)
         placeholders = placeholders.withColumn(VACANT, F.lit(True)).coalesce(1)
         entries = self._with_folders(rows).unionByName(placeholders, allowMissingColumns=True)
-        with files.scratch_folder(self.spark, f"{self.root}/_journal") as journal:
+        with files.scratch_folder(self.spark, f"{self.root}/_journal") as journal, settings(self.spark, SCAN_BY_SIZE):
             entries.write.parquet(f"{journal}/rows")
             files.touch(self.spark, f"{journal}/ready")
             self._publish(journal, entries.schema, max_file_rows)

@@ -3,6 +3,7 @@
 import json
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.error import HTTPError
 
 import pytest
@@ -112,6 +113,13 @@ def test_a_stopped_fetch_resumes_and_retries_only_what_failed(table, one_feed, t
     assert fetch_summary(Walks.of(responses)).collect() == [(7, DAY, 2, 3, 1, True)]
 
 
+def test_retries_wait_longer_each_time(table, one_feed, monkeypatch):
+    pauses = []
+    monkeypatch.setattr("lauter.sources.paged.time", SimpleNamespace(sleep=pauses.append))
+    PagedSource(RecordedFetcher(logged(table, (1, 1, 503, ""))), retries=2, backoff=1.5).fetch(one_feed)
+    assert pauses == [1.5, 3]
+
+
 def test_waves_stop_growing_at_their_limit(table, one_feed):
     fetcher = Watched(RecordedFetcher(logged(table, *((page, 1, 200, "[1]") for page in range(1, 6)))))
     responses = PagedSource(fetcher, first_wave=1, largest_wave=3).fetch(one_feed)
