@@ -1,8 +1,6 @@
-"""The daily reload as a command, for cron or a workflow scheduler to call."""
+"""The daily reload as a command."""
 
-import argparse
-import logging
-from collections.abc import Sequence
+from argparse import Action, Namespace
 from datetime import UTC, date, datetime
 from functools import partial
 from typing import get_args
@@ -10,11 +8,11 @@ from typing import get_args
 from pyspark.sql import SparkSession
 
 from lauter import files
+from lauter.cli.command import add_command
 from lauter.operators.clean import Cleaning
 from lauter.plans.ingest import OnError, feed_snapshots, fetch_and_land, land_responses
 from lauter.plans.layers import STAGES, Layers
 from lauter.schema import GOLD_KEYS, GOLD_MEASURE, literal_table
-from lauter.session import build_session
 from lauter.sources.fetchers import HttpFetcher
 from lauter.sources.jsonl import read_numbered_lines
 from lauter.sources.paged import MAX_PAGE_SIZE, PagedSource
@@ -24,9 +22,37 @@ from lauter.storage.partitioned import PartitionedTable
 _LAYERS_USED = {None: STAGES, "bronze": ("bronze",), "silver": ("bronze", "silver"), "gold": ("silver", "gold")}
 
 
-def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
-    """The command's options."""
-    parser = argparse.ArgumentParser("lauter", description="Land records, clean them and publish their counts.")
+def reload(spark: SparkSession, options: Namespace) -> None:
+    """Land records in bronze, clean them into silver and publish their counts as gold."""
+    today = options.run_date or datetime.now(UTC).date()
+    layers = Layers(
+        _bronze_table(spark, options),
+        PartitionedTable(spark, options.silver, options.split_by),
+        options.gold,
+        Cleaning(options.key, options.require, options.trim),
+        options.count_by,
+        options.count_name,
+        options.schema,
+        written_on=today,
+        full_refresh=options.full_refresh,
+        quarantine_path=options.quarantine,
+        min_percent=options.min_percent,
+    )
+    restarts = {"progress": options.progress, "retries": options.retries, "retry_delay": options.retry_delay}
+    layers.run(partial(_ingest, options, today), options.stage, **restarts)
+
+
+def missing_options(options: Namespace) -> list[str]:
+    """What the chosen stages need but were not given."""
+    missing = [f"--{layer}" for layer in _LAYERS_USED[options.stage] if not getattr(options, layer)]
+    if options.stage in (None, "bronze") and not (options.url or options.responses or options.lines):
+        missing.append("--url, --responses or --lines")
+    return missing
+
+
+def add_commands(commands: Action) -> None:
+    """Add ``reload``."""
+    parser = add_command(commands, reload)
     source = parser.add_argument_group("source, for the bronze stage").add_mutually_exclusive_group()
     source.add_argument("--url", help="a paged service, such as https://host/list?page={page}&per_page={per_page}")
     source.add_argument("--responses", metavar="PATH", help="a Parquet log of page responses")
@@ -64,15 +90,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     run.add_argument("--retries", type=int, default=2, help="per request and per stage; default: %(default)s")
     run.add_argument("--retry-delay", type=float, default=0, help="seconds before a stage is tried again")
 
-    options = parser.parse_args(argv)
-    if missing := [f"--{layer}" for layer in _LAYERS_USED[options.stage] if not getattr(options, layer)]:
-        parser.error(f"this run needs {' and '.join(missing)}")
-    if options.stage in (None, "bronze") and not (options.url or options.responses or options.lines):
-        parser.error("the bronze stage needs --url, --responses or --lines")
-    return options
-
 
-def _bronze_table(spark: SparkSession, options: argparse.Namespace) -> BronzeTable:
+def _bronze_table(spark: SparkSession, options: Namespace) -> BronzeTable:
     """Bronze in the form that the source needs or, without a source, in the form that is stored."""
     stored = files.list_names(spark, options.bronze) if options.bronze else []
     has_pages = options.url or options.responses or any(name.startswith("feed_id=") for name in stored)
@@ -82,47 +101,16 @@ def _bronze_table(spark: SparkSession, options: argparse.Namespace) -> BronzeTab
     return feed_snapshots(spark, options.bronze) if has_pages else BronzeTable(spark, options.bronze)
 
 
-def _ingest(options: argparse.Namespace, bronze: BronzeTable) -> int:
-    spark, run_date = bronze.spark, options.run_date
+def _ingest(options: Namespace, today: date, bronze: BronzeTable) -> int:
+    spark = bronze.spark
     if options.lines:
         return bronze.land(read_numbered_lines(spark, options.lines))
     if options.responses:
         responses = spark.read.parquet(options.responses)
-        return land_responses(responses, bronze, run_date, options.on_error, options.max_pages)
+        return land_responses(responses, bronze, options.run_date, options.on_error, options.max_pages)
     feeds = literal_table(spark, "feed_id bigint", [(feed,) for feed in options.feeds])
     fetcher = HttpFetcher(options.url, options.connections)
     patience = {"timeout": options.timeout, "retries": options.retries, "backoff": options.backoff}
     source = PagedSource(fetcher, options.per_page, options.max_pages, **patience)
     store = options.progress and f"{options.progress}/pages"
-    return fetch_and_land(source, feeds, bronze, run_date or datetime.now(UTC).date(), options.on_error, store)
-
-
-def reload(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run the stages that the options ask for."""
-    layers = Layers(
-        _bronze_table(spark, options),
-        PartitionedTable(spark, options.silver, options.split_by),
-        options.gold,
-        Cleaning(options.key, options.require, options.trim),
-        options.count_by,
-        options.count_name,
-        options.schema,
-        full_refresh=options.full_refresh,
-        quarantine_path=options.quarantine,
-        min_percent=options.min_percent,
-    )
-    restarts = {"progress": options.progress, "retries": options.retries, "retry_delay": options.retry_delay}
-    layers.run(partial(_ingest, options), options.stage, **restarts)
-
-
-def show_progress() -> None:
-    """Send the library's log messages to standard error."""
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("lauter").setLevel(logging.INFO)
-
-
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command. A failed stage ends it with a non-zero status."""
-    options = parse_arguments(argv)
-    show_progress()
-    reload(build_session(), options)
+    return fetch_and_land(source, feeds, bronze, today, options.on_error, store)

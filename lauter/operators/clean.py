@@ -65,14 +65,15 @@ clean = Cleaning()
 clean_identified = Cleaning(required=("id", "country"))
 
 
-def newest_first() -> list[Column]:
-    """The order in which stored copies of one listing are trusted."""
-    return [F.desc("written_on"), F.asc("ingest_seq")]
+def arrival_order(silver: DataFrame) -> list[str]:
+    """The integer columns that order a load's rows: their place in the feeds, or else their line number."""
+    in_feeds = ["feed_id", "page", "pos"]
+    return in_feeds if set(in_feeds) <= set(silver.columns) else ["ingest_seq"]
 
 
 def current_listings(silver: DataFrame) -> DataFrame:
     """One row per non-null id of a table that country-wise reloads left with outdated copies."""
-    return first_per_key(require(silver, "id"), ["id"], newest_first())
+    return first_per_key(require(silver, "id"), ["id"], [F.desc("written_on"), *arrival_order(silver)])
 
 
 def conform(

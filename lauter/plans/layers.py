@@ -4,8 +4,10 @@ import logging
 import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lauter import files
@@ -48,7 +50,8 @@ class Layers:
     Without a ``schema``, silver gets every field that bronze has. The columns that the rules name,
     and ``text_fields``, are then always strings, so their type cannot change from run to run.
     With a ``quarantine_path`` no line is dropped without a trace, and with ``min_percent`` gold is
-    kept from collapsing after a snapshot that broke off.
+    kept from collapsing after a snapshot that broke off. ``written_on`` is stamped on silver's new
+    rows, so that repairs and merges can tell them from the ones that linger.
     """
 
     bronze: BronzeTable
@@ -60,6 +63,7 @@ class Layers:
     schema: Schema | None = None
     text_fields: Sequence[str] = ()
     full_refresh: bool = False
+    written_on: date | None = None
     quarantine_path: str | None = None
     min_percent: int | None = None
 
@@ -123,7 +127,8 @@ class Layers:
 
     def _records(self) -> DataFrame:
         text_fields = [*self.text_fields, *self.cleaning.columns, *self.silver.keys, *self.count_keys]
-        return self.bronze.records(self.schema, text_fields, self.silver.reserved_columns)
+        stamp = {"written_on": F.lit(self.written_on)} if self.written_on else {}
+        return self.bronze.records(self.schema, text_fields, [*self.silver.reserved_columns, *stamp]).withColumns(stamp)
 
 
 def run_stages(

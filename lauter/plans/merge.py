@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from lauter import files
 from lauter.operators.changes import change_order, is_valid, winning_changes
-from lauter.operators.clean import current_listings, require
+from lauter.operators.clean import arrival_order, current_listings, require
 from lauter.operators.skew import lookup_join
-from lauter.schema import RECORD_FIELDS, Schema
+from lauter.schema import RECORD, RECORD_FIELDS, Schema
 from lauter.storage.partitioned import PartitionedTable
 from lauter.storage.sinks import append_new
 
 MERGE_COMPARED_FIELDS = ("name", "brewery_type", "city", "state", "country")
+VERSIONED_COLUMNS = (*RECORD_FIELDS, "changed_at", "message_id")
 
 
 def merge_by_key(
@@ -50,9 +51,13 @@ def merge_by_key(
 
 
 def unversioned(silver: DataFrame) -> DataFrame:
-    """A reloaded table in the shape that change messages are merged into; any message outranks its rows."""
+    """A reloaded table in the shape that change messages are merged into; any message outranks its rows.
+
+    Inferred types become the record's own, and a field that the source never sent is null.
+    """
+    values = (F.col(name) if name in silver.columns else F.lit(None) for name in RECORD_FIELDS)
     return current_listings(silver).select(
-        *RECORD_FIELDS,
+        *(value.try_cast(field.dataType).alias(field.name) for value, field in zip(values, RECORD)),
         F.lit(None).cast("timestamp_ntz").alias("changed_at"),
         F.lit(None).cast("bigint").alias("message_id"),
     )
@@ -97,26 +102,21 @@ def merge_snapshot(
 
 
 def remove_outdated_copies(table: PartitionedTable, schema: Schema | None = None) -> DataFrame:
-    """Keep only the newest row of each non-null id, and return the rows removed with their replacements.
+    """Keep only the newest row of each non-null id, and list the rows removed; ``kept`` names the one that stays.
 
     Country-wise reloads leave such copies behind when a listing moves or its country is renamed.
     """
     table.recover()
     stored = table.snapshot(schema)
-    identity = ["id", "written_on", "ingest_seq"]
-    rows = require(stored.rows(), "id").select(*dict.fromkeys([*identity, "country", *table.keys]))
-    trust = F.struct("written_on", F.bitwise_not("ingest_seq").alias("earliness"), "ingest_seq", "country")
-    repeated = rows.groupBy("id").agg(F.max(trust).alias("kept"), F.count("*").alias("copies")).where("copies > 1")
-    copies = lookup_join(rows, repeated, ["id"], spread_by="ingest_seq")
-    removed = files.materialize(copies.where(trust < F.col("kept")))
+    position = arrival_order(stored.rows())
+    identity = list(dict.fromkeys([*position, "id", *table.keys, "written_on"]))
+    rows = require(stored.rows(), "id").select(identity)
+    earliness = F.struct(*(F.bitwise_not(name).alias(name) for name in position))
+    trust = F.struct("written_on", earliness.alias("earliness"), F.struct(*position, *table.keys).alias("row"))
+    repeated = rows.groupBy("id").agg(F.max(trust).alias("best"), F.count("*").alias("copies")).where("copies > 1")
+    copies = lookup_join(rows, repeated, ["id"], spread_by=earliness)
+    removed = files.materialize(copies.where(trust < F.col("best")).select(*identity, F.col("best.row").alias("kept")))
     if folders := table.folders_in(removed):
-        affected = stored.rows(folders)
-        table.rewrite(affected.join(removed, identity, "anti").select(affected["*"]), folders)
-    return removed.select(
-        "ingest_seq",
-        "id",
-        "country",
-        "written_on",
-        F.col("kept.ingest_seq").alias("kept_seq"),
-        F.col("kept.country").alias("kept_country"),
-    )
+        outdated = removed.select(F.struct(*identity).alias("_outdated"))
+        table.rewrite(stored.rows(folders).join(outdated, F.struct(*identity) == F.col("_outdated"), "anti"), folders)
+    return removed

@@ -1,8 +1,7 @@
-"""Finding the ready-made jobs by name, and running one as a command."""
+"""Finding the ready-made jobs by name."""
 
-import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,28 +33,3 @@ def all_queries() -> dict[str, Query]:
         for name, member in vars(area).items()
         if inspect.isfunction(member) and member.__module__ == area.__name__ and not name.startswith("_")
     }
-
-
-def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
-    """The command's options. Its help lists every job."""
-    queries = all_queries()
-    summaries = (f"  {name}\n      {query.__doc__.splitlines()[0]}" for name, query in queries.items())
-    parser = argparse.ArgumentParser(
-        "lauter.queries",
-        description="Run one ready-made job, and show or store its result.",
-        epilog="\n".join(["jobs:", *summaries]),
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-    )
-    parser.add_argument("job", choices=queries, metavar="JOB")
-    parser.add_argument("data_dir", metavar="DATA_DIR", help="holds one <table>.parquet per input table")
-    parser.add_argument("--output", metavar="PATH", help="a new folder for the result as Parquet; default: show it")
-    return parser.parse_args(argv)
-
-
-def run_query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run the job that the options name."""
-    result = all_queries()[options.job](spark, options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()

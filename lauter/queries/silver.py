@@ -105,7 +105,9 @@ def silver_repair_moved_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     space = Workspace(spark, data_dir)
     breweries = space.table("breweries")
-    return remove_outdated_copies(space.stored_silver(breweries), breweries.schema)
+    removed = remove_outdated_copies(space.stored_silver(breweries), breweries.schema)
+    kept = F.col("kept")
+    return removed.withColumns({"kept_seq": kept["ingest_seq"], "kept_country": kept["country"]}).drop("kept")
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

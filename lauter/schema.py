@@ -5,7 +5,16 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DateType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 RECORD = StructType(
     [
@@ -29,6 +38,24 @@ RECORD_FIELDS = tuple(RECORD.fieldNames())
 DETAIL_FIELDS = tuple(name for name in RECORD_FIELDS if name != "id")
 TEXT_FIELDS = tuple(field.name for field in RECORD if field.dataType == StringType())
 
+MESSAGE = StructType(
+    [
+        StructField("message_id", LongType()),
+        StructField("published_at", TimestampNTZType()),
+        StructField("changed_at", TimestampNTZType()),
+        StructField("change_kind", StringType()),
+        *RECORD,
+    ]
+)
+SNAPSHOT_ROW = StructType(
+    [
+        StructField("ingest_seq", LongType()),
+        StructField("snapshot_date", DateType()),
+        StructField("landed_at", TimestampNTZType()),
+        *RECORD,
+    ]
+)
+
 BREWERY_TYPES = ("micro", "brewpub", "taproom", "nano", "regional", "large", "contract", "planning", "closed")
 
 GOLD_KEYS = ("country", "brewery_type")

@@ -87,6 +87,11 @@ class PartitionedTable:
         """All folders as one table."""
         return self.snapshot(schema).rows()
 
+    def stored_columns(self) -> list[str]:
+        """Every column that some file has; none before the first rows are written."""
+        names = files.list_names(self.spark, self.root)
+        return self.read().columns if any("=" in name for name in names) else []
+
     def matching(self, rows: DataFrame, schema: Schema) -> DataFrame:
         """The stored rows that agree with one of ``rows`` in the leading keys that those have.
 

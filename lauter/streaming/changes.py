@@ -17,6 +17,7 @@ from lauter.plans.live_counts import LiveCounts
 from lauter.schema import as_struct
 from lauter.storage.layout import load_folders, write_folders
 from lauter.storage.partitioned import PartitionedTable
+from lauter.storage.sinks import write_single_file
 from lauter.storage.state import BatchState
 from lauter.streaming.runner import Run
 
@@ -102,15 +103,23 @@ def keep_real_changes(
 
 
 def count_hourly_changes(
-    messages: DataFrame, totals: BatchState, late_path: str, run: Run, allowed_delay: timedelta = timedelta(hours=2)
+    messages: DataFrame,
+    totals: BatchState,
+    late_path: str,
+    run: Run,
+    allowed_delay: timedelta = timedelta(hours=2),
+    publish_path: str | None = None,
 ) -> StreamingQuery:
     """Keep counts per hour of change and country in ``totals``, and set late messages aside.
 
     Lateness is read off each message. A watermark would make it depend on the batches instead.
+    With a ``publish_path``, the counts are also kept there as one file for other tools to read.
     """
 
     def count(batch: DataFrame, batch_no: int) -> None:
         batch.where("is_late").drop("is_late").write.mode("overwrite").parquet(f"{late_path}/batch={batch_no}")
-        totals.add(batch_no, changes.hourly_counts(batch), ["hour_start", "country"])
+        hours = totals.add(batch_no, changes.hourly_counts(batch), ["hour_start", "country"])
+        if publish_path:
+            write_single_file(hours, publish_path)
 
     return each_first_delivery(changes.with_lateness(messages, allowed_delay), count, run)

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from lauter import cli
 from lauter.schema import literal_table
 from lauter.session import build_session
 from tests.odd_tables import write_empty_tables, write_odd_tables
@@ -66,3 +67,14 @@ def on_all_tables(spark, sample_dir, odd_dir, empty_dir) -> Callable[[Callable[[
 def table(spark) -> Callable[..., DataFrame]:
     """Builds a DataFrame from a schema and rows."""
     return partial(literal_table, spark)
+
+
+@pytest.fixture
+def lauter(spark) -> Callable[..., None]:
+    """Runs a command line in the test session."""
+
+    def run(*arguments: object) -> None:
+        options = cli.parse_arguments(list(map(str, arguments)))
+        options.run(spark, options)
+
+    return run

@@ -37,6 +37,12 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert bag(result) == bag(rows)
 
 
+def assert_holds(stored: DataFrame, data_dir: str, sql: str) -> None:
+    """Like ``assert_matches_sql``, for a table that has more columns."""
+    columns, rows = run_sql(data_dir, sql)
+    assert bag(stored.select(columns)) == bag(rows)
+
+
 def data_files(root: Path | str) -> set[Path]:
     """The files under ``root`` that a reader would take for data."""
     paths = (path.relative_to(root) for path in Path(root).rglob("*") if path.is_file())

@@ -55,9 +55,9 @@ def landing(table):
 
 
 @pytest.fixture
-def command(spark, layers):
+def command(lauter, layers):
     paths = ["--bronze", layers.bronze.root, "--silver", layers.silver.root, "--gold", layers.gold_path]
-    return lambda *options: cli.reload(spark, cli.parse_arguments([*paths, *map(str, options)]))
+    return lambda *options: lauter("reload", *paths, *options)
 
 
 def test_a_run_cleans_and_counts_and_may_be_repeated(layers, landing):
@@ -170,10 +170,10 @@ def test_the_command_runs_one_stage_at_a_time(command, layers, odd_dir):
     assert_matches_sql(layers.gold(), odd_dir, LAYERED_RUN)
 
 
-def test_a_later_stage_needs_only_the_layers_that_it_uses(spark, command, layers, landing):
+def test_a_later_stage_needs_only_the_layers_that_it_uses(lauter, command, layers, landing):
     layers.run(landing(RECORDS), "bronze")
     for stage, other_layer in (("silver", ["--bronze", layers.bronze.root]), ("gold", ["--gold", layers.gold_path])):
-        cli.reload(spark, cli.parse_arguments(["--stage", stage, "--silver", layers.silver.root, *other_layer]))
+        lauter("reload", "--stage", stage, "--silver", layers.silver.root, *other_layer)
     assert bag(layers.gold()) == bag(COUNTS)
     with pytest.raises(ValueError, match="cannot hold both"):
         command("--url", "https://listings.example/{page}")
@@ -182,16 +182,15 @@ def test_a_later_stage_needs_only_the_layers_that_it_uses(spark, command, layers
 @pytest.mark.parametrize("arguments", ["--stage gold --gold g", "--stage bronze --bronze b", "--lines l --bronze b"])
 def test_the_command_asks_for_what_is_missing(arguments, capsys):
     with pytest.raises(SystemExit):
-        cli.parse_arguments(arguments.split())
+        cli.parse_arguments(["reload", *arguments.split()])
     assert "needs --" in capsys.readouterr().err
 
 
-def test_the_command_counts_folders_that_another_tool_wrote(spark, table, layers, tmp_path):
+def test_the_command_counts_folders_that_another_tool_wrote(lauter, table, layers, tmp_path):
     for country in ("Ireland", "Poland"):
         rows = table("country string, brewery_type string", [(country, None)] * 2)
         rows.write.parquet(f"{tmp_path}/old/{country}/listings.parquet")
-    options = ["--stage", "gold", "--silver", f"{tmp_path}/old/*/listings.parquet", "--gold", layers.gold_path]
-    cli.reload(spark, cli.parse_arguments(options))
+    lauter("reload", "--stage", "gold", "--silver", f"{tmp_path}/old/*/listings.parquet", "--gold", layers.gold_path)
     assert bag(layers.gold()) == bag([("Ireland", None, 2), ("Poland", None, 2)])
 
 

@@ -30,7 +30,7 @@ def test_query_matches_its_sql(on_all_tables, name):
     on_all_tables(lambda spark, data_dir: assert_matches_sql(query(spark, data_dir), data_dir, sql))
 
 
-def test_the_command_stores_a_result(spark, odd_dir, tmp_path):
+def test_the_command_stores_a_result(spark, lauter, odd_dir, tmp_path):
     output = str(tmp_path / "result")
-    catalog.run_query(spark, catalog.parse_arguments(["top_cities", odd_dir, "--output", output]))
+    lauter("query", "top_cities", odd_dir, "--output", output)
     assert_matches_sql(spark.read.parquet(output), odd_dir, TOP_CITIES)

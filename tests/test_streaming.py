@@ -23,7 +23,7 @@ from lauter.storage.partitioned import PartitionedTable
 from lauter.storage.state import BatchState
 from lauter.streaming import changes, pages, records
 from lauter.streaming.runner import Run, replay, slices
-from tests.helpers import assert_matches_sql, bag, run_sql
+from tests.helpers import assert_holds, assert_matches_sql, bag
 
 
 @dataclass(frozen=True)
@@ -64,11 +64,6 @@ def shuffled(spark, odd_dir, tmp_path):
     return deliver
 
 
-def assert_holds(stored, odd_dir: str, sql: str) -> None:
-    columns, rows = run_sql(odd_dir, sql)
-    assert bag(stored.select(columns)) == bag(rows)
-
-
 def test_messages_land_once_with_all_their_fields(spark, odd_dir, shuffled, with_crashes, tmp_path):
     path = str(tmp_path / "bronze")
     with_crashes(shuffled("brewery_changes"), lambda stream, run: changes.land_messages(stream, path, run))
