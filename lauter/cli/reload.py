@@ -1,6 +1,7 @@
 """The daily reload as a command."""
 
 from argparse import Action, Namespace
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from functools import partial
 from typing import get_args
@@ -26,7 +27,7 @@ def reload(spark: SparkSession, options: Namespace) -> None:
     """Land records in bronze, clean them into silver and publish their counts as gold."""
     today = options.run_date or datetime.now(UTC).date()
     layers = Layers(
-        _bronze_table(spark, options),
+        replace(_bronze_table(spark, options), compression=options.compression),
         PartitionedTable(spark, options.silver, options.split_by),
         options.gold,
         Cleaning(options.key, options.require, options.trim),
@@ -85,6 +86,7 @@ def add_commands(commands: Action) -> None:
     run = parser.add_argument_group("storage and restarts")
     for layer in STAGES:
         run.add_argument(f"--{layer}", metavar="PATH")
+    run.add_argument("--compression", metavar="CODEC", help="for bronze, such as gzip; default: none")
     run.add_argument("--stage", choices=STAGES, help="run only this stage")
     run.add_argument("--progress", metavar="PATH", help="a folder for this run, from which a restart resumes")
     run.add_argument("--retries", type=int, default=2, help="per request and per stage; default: %(default)s")

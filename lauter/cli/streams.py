@@ -8,9 +8,9 @@ from lauter.cli.command import add_command
 from lauter.plans.ingest import feed_snapshots
 from lauter.plans.latest import LatestState
 from lauter.plans.live_counts import LiveCounts
-from lauter.schema import MESSAGE, SNAPSHOT_ROW, Schema
+from lauter.schema import MESSAGE, RECORD, SNAPSHOT_ROW, Schema
 from lauter.sources.paged import RESPONSE_SCHEMA
-from lauter.sources.parquet import read_parquet
+from lauter.sources.parquet import read_mixed_parquet
 from lauter.storage.state import BatchState
 from lauter.streaming import changes, pages, records
 from lauter.streaming.runner import Run
@@ -30,7 +30,7 @@ def stream_latest(spark: SparkSession, options: Namespace) -> None:
 def stream_counts(spark: SparkSession, options: Namespace) -> None:
     """Keep gold current from change messages, starting from the clean table."""
     counts = LiveCounts(spark, f"{options.state}/counts", options.output)
-    counts.start(read_parquet(spark, options.silver))
+    counts.start(read_mixed_parquet(spark, options.silver, RECORD))
     changes.keep_counts(_inbox(spark, options, MESSAGE), counts, _run(options)).awaitTermination()
 
 

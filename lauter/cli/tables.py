@@ -9,7 +9,8 @@ from lauter.cli.command import add_command
 from lauter.operators.snapshots import DAY, state_as_of
 from lauter.plans.history import History
 from lauter.plans.merge import VERSIONED_COLUMNS, apply_changes, remove_outdated_copies, unversioned
-from lauter.sources.parquet import read_parquet
+from lauter.schema import RECORD
+from lauter.sources.parquet import read_mixed_parquet
 from lauter.storage.partitioned import DEFAULT_FILE_ROWS, PartitionedTable
 
 _SILVER = "the clean table"
@@ -29,10 +30,11 @@ def repair(spark: SparkSession, options: Namespace) -> None:
 def upsert(spark: SparkSession, options: Namespace) -> None:
     """Merge a batch of change messages into a clean table that is no longer reloaded."""
     table = _silver(spark, options)
-    if options.start_from and not table.exists():
-        table.replace_all(unversioned(read_parquet(spark, options.start_from)))
-    elif unknown := set(table.stored_columns()) - set(VERSIONED_COLUMNS):
+    columns = table.stored_columns()
+    if unknown := set(columns) - set(VERSIONED_COLUMNS):
         raise ValueError(f"merging would drop the columns {sorted(unknown)}; make a new table with --start-from")
+    if options.start_from and not columns:
+        table.replace_all(unversioned(read_mixed_parquet(spark, options.start_from, RECORD)))
     apply_changes(table, spark.read.parquet(options.changes), f"{options.state}/invalid", f"{options.state}/deleted")
 
 

@@ -1,7 +1,8 @@
 """Connected components, by alternating large-star and small-star steps.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of edges
-never grows, and a chain of n links takes about log n passes.
+never grows, and a chain of n links takes about log n passes. Leaves, which are nearly all nodes
+here, sit out the passes and join their neighbour's component at the end.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lauter.files import materialize, scratch_folder
-from lauter.operators.skew import lookup_join, salted_join
+from lauter.operators.skew import Lookup, lookup_join, salted_join
 
 
 def links_by_key(rows: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
@@ -26,9 +27,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.select(F.greatest("node", "link").alias("node"), F.least("node", "link").alias("link"))
     with scratch_folder(edges.sparkSession) as scratch:
         edges = materialize(downward.where(F.col("node") != F.col("link")).distinct(), scratch)
-        while not _are_stars(edges):
-            edges = materialize(_small_star(materialize(_large_star(edges), scratch)), scratch)
-        return materialize(edges)
+        leaves = materialize(_linked_nodes(edges).where(F.col("degree") == 1).drop("degree"), scratch)
+        core = materialize(edges.join(leaves, ["node", "link"], "anti"), scratch)
+        while not _linked_nodes(core).where(F.col("degree") > 1).isEmpty():
+            core = materialize(_small_star(materialize(_large_star(core), scratch)), scratch)
+        rooted = Lookup.of(core.toDF("link", "root"), ["link"], scratch).join(leaves, spread_by="node", how="left")
+        return materialize(core.union(rooted.select("node", F.coalesce("root", "link"))))
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame, name: str) -> DataFrame:
@@ -55,8 +59,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return gathered.select(node.alias("node"), F.col("lowest").alias("link")).distinct()
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a link has just one, and is nobody's link itself."""
-    ends = edges.select(F.posexplode(F.array("node", "link")).alias("is_link", "node"))
-    degrees = ends.groupBy("node").agg(F.count("*").alias("degree"), F.min("is_link").alias("only_link"))
-    return degrees.where((F.col("only_link") == 0) & (F.col("degree") > 1)).isEmpty()
+def _linked_nodes(edges: DataFrame) -> DataFrame:
+    """Each node that has a lower neighbour, with the lowest as ``link``, and its ``degree``. In stars that is 1."""
+    ends = edges.unionByName(edges.select(F.col("link").alias("node")), allowMissingColumns=True)
+    return ends.groupBy("node").agg(F.min("link").alias("link"), F.count("*").alias("degree")).dropna()

@@ -9,7 +9,7 @@ from lauter import files
 from lauter.operators.changes import change_order, is_valid, winning_changes
 from lauter.operators.clean import arrival_order, current_listings, require
 from lauter.operators.skew import lookup_join
-from lauter.schema import RECORD, RECORD_FIELDS, Schema
+from lauter.schema import RECORD_FIELDS, Schema
 from lauter.storage.partitioned import PartitionedTable
 from lauter.storage.sinks import append_new
 
@@ -51,13 +51,9 @@ def merge_by_key(
 
 
 def unversioned(silver: DataFrame) -> DataFrame:
-    """A reloaded table in the shape that change messages are merged into; any message outranks its rows.
-
-    Inferred types become the record's own, and a field that the source never sent is null.
-    """
-    values = (F.col(name) if name in silver.columns else F.lit(None) for name in RECORD_FIELDS)
+    """A reloaded table in the shape that change messages are merged into; any message outranks its rows."""
     return current_listings(silver).select(
-        *(value.try_cast(field.dataType).alias(field.name) for value, field in zip(values, RECORD)),
+        *RECORD_FIELDS,
         F.lit(None).cast("timestamp_ntz").alias("changed_at"),
         F.lit(None).cast("bigint").alias("message_id"),
     )

@@ -18,6 +18,8 @@ from lauter.storage.layout import load_folders, write_folders
 # Spark empties a table without folders before it writes, but swaps a folder only once that is complete.
 # So a table that is not split keeps its lines in one folder, named by this column.
 SOLE_FOLDER = "snapshot"
+# A compressed file cannot be split among tasks, so none may grow much beyond one task's share.
+_MAX_FILE_LINES = 500_000
 
 
 @dataclass(frozen=True)
@@ -27,12 +29,14 @@ class BronzeTable:
     ``position`` declares the columns that say where a record came from; those named in
     ``partition_by`` become folders. They stand beside the record, so no field of the source can
     clash with them. Whatever is not a JSON object is kept as text under ``unparsed``.
+    ``compression`` names a Hadoop codec, such as gzip, for new files.
     """
 
     spark: SparkSession
     root: str
     position: Schema = "ingest_seq bigint"
     partition_by: Sequence[str] = ()
+    compression: str | None = None
 
     @property
     def position_columns(self) -> list[str]:
@@ -51,12 +55,12 @@ class BronzeTable:
         if emptied is not None:
             lines = lines.unionByName(emptied.select(*self.partition_by, F.lit("").alias("value")))
         lines = lines.observe(written, F.count_if(F.col("value") != "").alias("lines"))
-        write_folders(lines, self.root, self._folders, replace="folders", file_format="text")
+        self._write(lines, replace="folders")
         return written.get["lines"]
 
     def append(self, received: DataFrame) -> None:
         """Like ``land``, but in new files beside the earlier ones, where ``record_stream`` picks them up."""
-        write_folders(self._to_lines(received), self.root, self._folders, replace=None, file_format="text")
+        self._write(self._to_lines(received), replace=None)
 
     def raw_lines(self) -> DataFrame:
         """The position columns, ``raw_line``, which is the text that was received, and ``is_record``."""
@@ -105,9 +109,16 @@ class BronzeTable:
         found = stored["record"].dataType if "record" in stored.fieldNames() else []
         return StructType([*text_schema(*text_fields), *(field for field in found if field.name not in text_fields)])
 
-    @property
-    def _folders(self) -> Sequence[str]:
-        return self.partition_by or (SOLE_FOLDER,)
+    def _write(self, lines: DataFrame, replace: str | None) -> None:
+        write_folders(
+            lines,
+            self.root,
+            self.partition_by or [SOLE_FOLDER],
+            replace=replace,
+            file_format="text",
+            max_file_rows=_MAX_FILE_LINES,
+            compression=self.compression,
+        )
 
     def _to_lines(self, received: DataFrame) -> DataFrame:
         """The folder columns and, as ``value``, the line that is stored for each ``raw_line``."""

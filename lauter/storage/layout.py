@@ -44,6 +44,7 @@ def write_folders(
     replace: str | None,
     file_format: str = "parquet",
     max_file_rows: int = 0,
+    compression: str | None = None,
 ) -> None:
     """Write rows that are already grouped into tasks, one folder per value of ``folders``.
 
@@ -56,6 +57,8 @@ def write_folders(
         .options(partitionOverwriteMode=overwrite_mode, maxRecordsPerFile=max_file_rows)
         .partitionBy(*folders)
     )
+    if compression:
+        writer = writer.option("compression", compression)
     with settings(rows.sparkSession, _WHILE_WRITING):
         writer.save(root)
 

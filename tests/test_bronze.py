@@ -27,6 +27,12 @@ def test_lines_come_back_as_they_were_received(spark, table, tmp_path):
     assert bag(stored) == bag((seq, line, seq < 2) for seq, line in enumerate(lines))
 
 
+def test_compressed_lines_keep_their_spelling(spark, table, tmp_path):
+    BronzeTable(spark, str(tmp_path), compression="gzip").land(table(LINES, [(0, '{"id": 1.10}')]))
+    assert {path.suffix for path in data_files(tmp_path)} == {".gz"}
+    assert BronzeTable(spark, str(tmp_path)).records(text_fields=["id"]).collect() == [(0, "1.10")]
+
+
 def test_a_batch_replaces_the_snapshot_unless_it_is_empty(spark, table, tmp_path):
     landed(spark, table, tmp_path, '{"id": 1}', '{"id": 2}')
     landed(spark, table, tmp_path, '{"id": 3}')
