@@ -6,7 +6,6 @@ Each stream gets its table in several deliveries, and stops and resumes between
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.files import materialize
 from lauter.operators.calendar import Calendar
 from lauter.operators.changes import publish_date
 from lauter.operators.fields import with_fields
@@ -14,7 +13,7 @@ from lauter.plans.ingest import feed_snapshots
 from lauter.plans.latest import LatestState
 from lauter.plans.live_counts import LiveCounts
 from lauter.queries.workspace import Workspace
-from lauter.schema import RECORD, literal_table, text_schema
+from lauter.schema import RECORD, text_schema
 from lauter.storage.bronze import BronzeTable
 from lauter.storage.state import BatchState
 from lauter.streaming import changes, pages, records
@@ -34,13 +33,12 @@ def gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     space = Workspace(spark, data_dir)
     counts, messages = _started_counts(space), space.table("brewery_changes")
-    report = literal_table(
-        spark, "batch_date date, country string, brewery_type string, brewery_count bigint, delta bigint"
-    )
+    report = space.partitioned("changes", "batch_date", gather=False)
+    report.create()
     for day in Calendar.of(messages, publish_date()).dates:
         counts.apply(day.toordinal(), messages.where(publish_date() == day))
-        report = report.unionByName(materialize(counts.last_changes().withColumn("batch_date", F.lit(day))))
-    return report
+        report.replace_folders(counts.last_changes().withColumn("batch_date", F.lit(day)))
+    return report.read("batch_date date, country string, brewery_type string, brewery_count bigint, delta bigint")
 
 
 def stream_gold_counts(spark: SparkSession, data_dir: str) -> DataFrame:

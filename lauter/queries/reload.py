@@ -14,7 +14,7 @@ from lauter.operators.walks import Walks
 from lauter.plans.ingest import feed_snapshots, land_responses, land_walks
 from lauter.plans.layers import publish_counts
 from lauter.queries.workspace import Workspace
-from lauter.schema import GOLD_KEYS, TEXT_FIELDS, as_struct, literal_table, text_schema
+from lauter.schema import GOLD_KEYS, TEXT_FIELDS, as_struct, text_schema
 
 
 def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,11 +80,12 @@ def layered_daily_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     log = space.table("api_pages")
     walks = Walks.of(log).materialized()
     layers = space.layers(feed_snapshots(spark, space.path("bronze")))
-    published = literal_table(spark, "run_date date, country string, brewery_type string, brewery_count bigint")
+    published = space.partitioned("published", "run_date", gather=False)
+    published.create()
     for run_date in Calendar.of(log, "run_date").dates:
         layers.run(partial(land_walks, walks, run_date=run_date, on_error="truncate"))
-        published = published.unionByName(materialize(layers.gold().withColumn("run_date", F.lit(run_date))))
-    return published
+        published.replace_folders(layers.gold().withColumn("run_date", F.lit(run_date)))
+    return published.read("run_date date, country string, brewery_type string, brewery_count bigint")
 
 
 def silver_partition_replace(spark: SparkSession, data_dir: str) -> DataFrame:

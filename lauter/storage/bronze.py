@@ -115,6 +115,7 @@ class BronzeTable:
             self.root,
             self.partition_by or [SOLE_FOLDER],
             replace=replace,
+            gathered="feed_id" in self.partition_by,
             file_format="text",
             max_file_rows=_MAX_FILE_LINES,
             compression=self.compression,

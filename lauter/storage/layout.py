@@ -11,11 +11,11 @@ _WHILE_WRITING = {
     **SCAN_BY_SIZE,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    # A write costs by the file as well as by the byte, so few bytes must not mean few tasks.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     # Lets a join reuse the grouping that its sides were given for the write.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
+# Writing many folders costs by the file as well as by the byte, so few bytes must not mean few tasks.
+_KEEP_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 def folder_name(value: Column) -> Column:
@@ -42,6 +42,7 @@ def write_folders(
     folders: Sequence[str],
     *,
     replace: str | None,
+    gathered: bool = False,
     file_format: str = "parquet",
     max_file_rows: int = 0,
     compression: str | None = None,
@@ -49,6 +50,7 @@ def write_folders(
     """Write rows that are already grouped into tasks, one folder per value of ``folders``.
 
     ``replace`` is ``"folders"`` for those that get rows, ``"all"`` for the table, or None to append.
+    ``gathered`` says that a folder's rows are together, so that more tasks do not mean more files.
     """
     overwrite_mode = {"folders": "dynamic", "all": "static", None: "static"}[replace]
     writer = (
@@ -59,7 +61,7 @@ def write_folders(
     )
     if compression:
         writer = writer.option("compression", compression)
-    with settings(rows.sparkSession, _WHILE_WRITING):
+    with settings(rows.sparkSession, _WHILE_WRITING | (_KEEP_SMALL_TASKS if gathered else {})):
         writer.save(root)
 
 

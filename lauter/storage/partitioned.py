@@ -202,7 +202,7 @@ class PartitionedTable:
         elif self.gather:
             # Unlike repartition, this lets Spark split a folder that exceeds its advisory partition size.
             rows = rows.hint("rebalance", _GATHER_PARTITIONS, *folders)
-        write_folders(rows, self.root, folders, replace=replace, max_file_rows=max_file_rows or 0)
+        write_folders(rows, self.root, folders, replace=replace, gathered=self.gather, max_file_rows=max_file_rows or 0)
 
     def _split(self, rows: DataFrame, max_file_rows: int) -> DataFrame:
         folders = self._folder_columns

@@ -22,15 +22,21 @@ def failed_attempts(spark: SparkSession) -> set[tuple[int, int]]:
 
 @contextmanager
 def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
-    """Make Spark forget its shuffle files, as it does for a lost executor, until a stage fails; pause; repeat."""
-    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
-
-    def lose_repeatedly(known: set[tuple[int, int]], pause: float = 0.5) -> None:
-        while not finished.wait(0.005):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            if failed_attempts(spark) - known:
-                finished.wait(pause)
-                known, pause = failed_attempts(spark), pause * 1.5
+    """Make Spark forget its shuffle files, as it does for a lost executor, whenever a new stage starts.
+
+    Each failure that this causes is followed by a longer pause, so that the job gets through.
+    """
+    environment, tracker = spark._jvm.org.apache.spark.SparkEnv.get(), spark.sparkContext.statusTracker()
+    finished, started = threading.Event(), set()
+
+    def lose_repeatedly(known: set[tuple[int, int]], pause: float = 1) -> None:
+        while not finished.wait(0.001):
+            if new := set(tracker.getActiveStageIds()) - started:
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+                started.update(new)
+                if failed_attempts(spark) - known:
+                    finished.wait(pause)
+                    known, pause = failed_attempts(spark), pause * 2
 
     thread = threading.Thread(target=lose_repeatedly, args=[failed_attempts(spark)])
     thread.start()
