@@ -2,12 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lauter.session import SCAN_BY_SIZE, settings
+from lauter.session import RELEASE_SHUFFLE_FILES, SCAN_BY_SIZE, settings
 
 
 def _locate(spark: SparkSession, path: str):
@@ -58,6 +58,11 @@ def _create_unique(spark: SparkSession, parent: str, label: str) -> str:
     return folder
 
 
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def new_workspace(spark: SparkSession, label: str) -> str:
     """Create a folder in shared storage that lasts as long as the application."""
     folder = _create_unique(spark, shared_folder(spark), label)
@@ -71,8 +76,7 @@ def scratch_folder(spark: SparkSession, parent: str | None = None) -> Iterator[s
     """Create a folder for the block. It is removed on success and kept if the block fails."""
     folder = _create_unique(spark, parent or shared_folder(spark), "scratch")
     yield folder
-    file_system, location = _locate(spark, folder)
-    file_system.delete(location, True)
+    _remove_own(spark, folder)
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
@@ -86,3 +90,22 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     with settings(spark, SCAN_BY_SIZE):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def materialized_in_turn(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a ``materialize`` for loops in which each result is made from the one before alone.
+
+    Storing a result frees the previous one and the shuffle files between them, so disk use does not add up.
+    """
+    with scratch_folder(spark) as scratch, settings(spark, RELEASE_SHUFFLE_FILES):
+        folders: list[str] = []
+
+        def store(rows: DataFrame) -> DataFrame:
+            folders.append(_create_unique(spark, scratch, "turn"))
+            stored = materialize(rows, folders[-1])
+            if len(folders) > 1:
+                _remove_own(spark, folders.pop(0))
+            return stored
+
+        yield store

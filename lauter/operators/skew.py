@@ -22,9 +22,10 @@ def salted_join(
     side is an aggregate on the same keys. ``rows`` is scanned twice, the second time for the keys
     and ``spread_by`` only. ``how`` is ``"inner"`` or ``"left"``; null keys match nothing.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    salt = "_salt".ljust(1 + max(map(len, rows.columns + lookup.columns)), "_")
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    copies = salted.select(*keys, salt).distinct().join(lookup, list(keys))
+    return salted.join(copies, [*keys, salt], how).drop(salt)
 
 
 @dataclass(frozen=True)
