@@ -76,7 +76,7 @@ class SourceMixer:
         size = word_count(text_column) if size is None else size.cast("long")
         with scratch_folder(docs.sparkSession) as scratch:
             lots = materialize(docs.where(has_size).select(pattern, draw, size).toDF("pattern", "draw", "size"), scratch)
-            totals = dict(sorted(lots.groupBy("pattern").sum("size").collect()))
+            totals = dict(sorted(lots.where(F.col("pattern") != "[]").groupBy("pattern").sum("size").collect()))
             patterns = {key: tuple(json.loads(key)) for key in totals}
             source_sizes = dict.fromkeys(self.weights, 0)
             for key, sources in patterns.items():
