@@ -10,7 +10,7 @@ from lauter.llm.arrays import running_total
 MAX_TERMS = 1024
 # The likelihood-ratio statistic that a term needs to enter a model; 10.8 is significance at one in a thousand.
 MIN_EVIDENCE = 10.8
-L1_PENALTY, L2_PENALTY = 0.5, 0.1
+L1_PENALTY, L2_PENALTY = 0.1, 0.1
 SWEEPS = 30
 
 
@@ -66,9 +66,11 @@ def fit_chain(present: Presence, labels: np.ndarray, folds: np.ndarray) -> tuple
 
 
 def best_threshold(probabilities: np.ndarray, truth: np.ndarray) -> float:
-    """The threshold from 0.05 to 0.95 with the fewest mistakes on labelled rows; of equals, that nearest to a half."""
-    candidates = sorted(np.arange(1, 20) / 20, key=lambda threshold: abs(threshold - 0.5))
-    return float(min(candidates, key=lambda threshold: np.sum(truth == (probabilities <= threshold))))
+    """The threshold with the fewest mistakes on labelled rows; of equally good ones, that in the middle."""
+    candidates = _sigmoid(np.linspace(-5, 5, 41))
+    mistakes = np.array([np.sum(truth == (probabilities <= threshold)) for threshold in candidates])
+    best = candidates[mistakes == mistakes.min()]
+    return float(best[len(best) // 2])
 
 
 class _TermIndex:
