@@ -7,11 +7,12 @@ On their own, Spark's JSON functions accept single quotes and trailing junk, rew
 import re
 from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lauter.schema import Schema, as_struct
+from lauter.session import settings
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 LOSSLESS_JSON = {
@@ -45,6 +46,7 @@ def _element_pattern(depth: int) -> str:
 
 
 _ELEMENT = _element_pattern(depth=16)
+_TOKEN = rf'{_STRING}|[\[\]{{}},]|[^"\[\]{{}},]+'
 
 
 def is_object(text: Column) -> Column:
@@ -73,16 +75,61 @@ def array_length(text: Column) -> Column:
 
 
 def array_elements(text: Column, length: Column) -> Column:
-    """The elements of a well-formed array of known ``length``, each as the JSON text it was sent as.
-
-    Arrays nested too deeply to be cut apart are re-encoded, which keeps values but not spelling.
-    """
+    """The elements of a well-formed array of known ``length``, each as the JSON text it was sent as, at any depth."""
     return _bind(
         F.regexp_extract_all(text, F.lit(_ELEMENT), 1),
-        lambda cut: F.when(F.size(cut) == length, cut).otherwise(F.from_json(text, "array<string>")),
+        lambda cut: F.when(F.size(cut) == length, cut).otherwise(_cut_by_counting_brackets(text)),
     )
 
 
+def _cut_by_counting_brackets(text: Column) -> Column:
+    """Gives the same elements as ``_ELEMENT``. It is slower, but unlike a pattern it can follow any nesting."""
+
+    def step(state: Column, token: Column) -> Column:
+        depth = state["depth"] + F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+        is_cut = (state["depth"] + depth == 1) | ((depth == 1) & (token == ","))
+        cuts = F.when(is_cut, F.array_append(state["cuts"], state["place"])).otherwise(state["cuts"])
+        return F.struct(depth.alias("depth"), (state["place"] + 1).alias("place"), cuts.alias("cuts"))
+
+    def elements(tokens: Column) -> Column:
+        def between(left: Column, right: Column) -> Column:
+            return F.trim(F.array_join(F.slice(tokens, left + 1, right - left - 1), ""), F.lit(" \t\r\n"))
+
+        start = F.struct(F.lit(0).alias("depth"), F.lit(1).alias("place"), F.array().cast("array<int>").alias("cuts"))
+        return _bind(
+            F.aggregate(tokens, start, step)["cuts"],
+            lambda cuts: F.zip_with(F.slice(cuts, 1, F.size(cuts) - 1), F.slice(cuts, 2, F.size(cuts)), between),
+        )
+
+    return _bind(F.regexp_extract_all(text, F.lit(_TOKEN), 0), elements)
+
+
+def infer_schema(lines: DataFrame) -> StructType:
+    """Spark's inferred schema for one column of JSON objects, but with text where Spark would lose a value.
+
+    Spark forgets fields that are only ever ``{}``, and rounds integers too long for a decimal. It is shown
+    a null for the first and a string for the second. Names that differ only in case stay apart.
+    """
+    spark, shown = lines.sparkSession, lines[0]
+    for lossy, stand_in in ((r"\{\s*+\}", "null"), (r"(?<![\w.+-])-?[0-9]{39,}+(?![.eE])", '""')):
+        outside_strings = rf'\G((?:{_STRING}|(?!{lossy})[^"])*+){lossy}'
+        shown = F.regexp_replace(shown, outside_strings, f"$1{stand_in}")
+    text = F.when(lines[0].rlike(r"\{\s*+\}|[0-9]{39}"), shown).otherwise(lines[0])
+    # PySpark's own reader takes lines only as an RDD, which would send them all through Python.
+    strings = getattr(lines.select(text)._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    with settings(spark, {"spark.sql.caseSensitive": "true"}):
+        return DataFrame(spark.read.options(**STRICT_JSON)._jreader.json(strings), spark).schema
+
+
+def _spellings(name: str) -> str:
+    """A pattern for a field's name, any character of which may be written as an escape."""
+
+    def escapes(character: str) -> str:
+        return "".join(rf"\\u(?i:{unit})" for unit in character.encode("utf-16-be").hex(" ", 2).split())
+
+    return "".join(rf"(?:{re.escape(character)}|{escapes(character)})" for character in name)
+
+
 def _text_fields(struct: Column, schema: StructType) -> Iterator[tuple[str, Column]]:
     """The names and values of the string fields. They are taken by position, as names may differ only in case."""
     numbered = struct.cast(StructType([StructField(f"_{index}", field.dataType) for index, field in enumerate(schema)]))
@@ -107,7 +154,7 @@ def decode(record: Column, schema: Schema, any_spelling: Sequence[str] = ()) ->
         if not texts:
             return parsed
         names, values = zip(*texts)
-        member = rf'("(?:{"|".join(map(re.escape, names))})"\s*+:\s*+)({_NUMBER})'
+        member = rf'("(?:{"|".join(map(_spellings, names))})"\s*+:\s*+)({_NUMBER})'
         with_numbers_quoted = F.from_json(F.regexp_replace(record, member, '$1"$2"'), schema, STRICT_JSON)
         is_doubtful = F.exists(F.array(*values), lambda text: text.rlike(_RESPELLED))
         return F.when(is_doubtful, with_numbers_quoted).otherwise(parsed)

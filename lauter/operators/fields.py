@@ -10,8 +10,6 @@ from lauter.functions import json
 from lauter.operators.calendar import Calendar
 from lauter.schema import Schema
 
-MAX_DECLARED_FIELDS = 10_000
-
 
 def with_record_flag(lines: DataFrame) -> DataFrame:
     """Add ``is_record``, true if ``raw_line`` is one JSON object. Lines that have the flag are not parsed again."""
@@ -41,10 +39,7 @@ def typed_scan(lines: DataFrame, schema: Schema, rules: DataFrame) -> DataFrame:
 
     ``unknown_fields`` names the fields that ``rules`` lacks, and ``corrupt_line`` holds a line that is no record.
     """
-    declared = [row.field_name for row in rules.select("field_name").head(MAX_DECLARED_FIELDS + 1)]
-    if len(declared) > MAX_DECLARED_FIELDS:
-        raise ValueError(f"a record cannot declare more than {MAX_DECLARED_FIELDS} fields")
-    unknown = F.array_except(F.json_object_keys("raw_line"), F.lit(declared).cast("array<string>"))
+    unknown = F.array_except(F.json_object_keys("raw_line"), rules.agg(F.collect_set("field_name")).scalar())
     return (
         scan_lines(lines, schema)
         .withColumn("unknown_fields", F.when(F.col("is_record"), F.array_join(F.sort_array(unknown), ",")))

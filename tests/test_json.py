@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lauter.functions import json
-from lauter.operators.fields import infer_types
+from lauter.operators.fields import infer_types, typed_scan
 from lauter.queries.formats import jsonl_export
 from lauter.schema import literal_table
 from tests.helpers import bag, run_sql
@@ -74,6 +74,23 @@ def test_deep_and_long_arrays_are_split_whole(spark):
     assert [list(map(python_json.loads, elements)) for elements in split] == arrays
 
 
+def test_spelling_survives_beside_a_deeply_nested_record(spark):
+    deep = '{"id": 1e3, "a": ' + '[ {"],": ' * 60 + "0.50" + "}, 1.0 ]" * 60 + "}"
+    elements = ['{"id": 1.10}', deep, '"\\u00e9,]"', "-0", "[ ]"]
+    body = " [\t" + " ,\n".join(elements) + " ] "
+    assert evaluate(spark, json.array_elements(F.col("text"), F.lit(5)), body) == [elements]
+
+
+def test_a_number_under_an_escaped_key_keeps_its_spelling(spark):
+    assert evaluate(spark, json.decode(F.col("text"), "zip string"), '{"\\u007Ai\\u0070": 1.10}') == [("1.10",)]
+
+
+def test_any_number_of_fields_may_be_declared(spark, table):
+    rules = spark.range(10_001).select(F.concat(F.lit("f"), "id").alias("field_name"))
+    scanned = typed_scan(table("raw_line string", [('{"f10000": 1, "g": 2}',)]), "g int", rules)
+    assert scanned.collect() == [(2, "g", None)]
+
+
 def test_text_fields_take_numbers_as_written(spark):
     numbers = ["1.10", "-0", "0", "-0.0", "1e3", "2E-9", "1e999", "-1e999", "0.12345678901234567890123", "9" * 50]
     records = [f'{{"notes": "\\"id\\": 1.0", "id" : {number}, "hours": {{"opens":{number}}}}}' for number in numbers]
