@@ -1,26 +1,24 @@
-"""A naive Bayes classifier that proposes a brewery's type from its name and other fields."""
+"""A naive Bayes classifier that proposes a brewery's type from its name and other fields.
+
+The type is free text, so there can be any number of labels. The model is therefore a table of counts, not a matrix.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lauter.files import materialize
 from lauter.functions.text import folded, is_missing
 from lauter.operators.clean import require
 from lauter.operators.counts import count_by
-from lauter.schema import literal_table
-from lauter.storage.sinks import write_single_file
-
-# The model is a matrix of classes by features, so these bound its size whatever the data's.
-# The type is free text; a label too rare to be among the classes would never be the best guess.
-MAX_CLASSES = 64
-FEATURES = 1 << 14
+from lauter.operators.skew import lookup_join
 
+SMOOTHING = 0.1
 SPLIT_LOTS = 500
 
-_LABELS_SCHEMA = "labels array<string>"
+# Every listing has this term, so its counts are those of the labels.
+_ANY = " any"
 
 
 def with_split(listings: DataFrame, test_share: float = 0.2) -> DataFrame:
@@ -43,63 +41,72 @@ def with_split(listings: DataFrame, test_share: float = 0.2) -> DataFrame:
 
 
 def _terms() -> Column:
-    """The name's words and its ending, the country, and which ways of contact are missing."""
+    """Hashes of the name's words and its ending, the country, and which ways of contact are missing."""
     words = F.split(F.coalesce(folded("name"), F.lit("")), r"\s+")
     others = F.array(
+        F.lit(_ANY),
         F.concat_ws(" ", F.lit("ends:"), F.slice(F.reverse(words), 1, 2)),
         F.concat_ws(" ", F.lit("country:"), "country"),
         F.concat_ws(" ", F.lit("missing:"), *(is_missing(name).cast("string") for name in ("phone", "website_url"))),
     )
-    return F.array_distinct(F.concat(words, others))
+    return F.transform(F.array_distinct(F.concat(words, others)), lambda term: F.xxhash64(term))
+
 
+def _with_each_term(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("term", F.explode("terms"))
 
-def _with_features(listings: DataFrame) -> DataFrame:
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES)
-    return hashing.transform(listings.withColumn("terms", _terms()))
+
+def _best(score: Column | str) -> Column:
+    """The label with the highest score; of several, always the same one."""
+    return F.max(F.struct(score, "label"))["label"]
 
 
 @dataclass(frozen=True)
 class TypeModel:
-    """The classifier and its ``labels``, commonest first. Without any labels it proposes null."""
+    """``counts`` has ``n``, the number of listings, for each ``term`` and ``label`` that came together."""
 
-    labels: list[str]
-    classifier: NaiveBayesModel | None
+    counts: DataFrame
 
     @classmethod
     def train(cls, labelled: DataFrame) -> "TypeModel":
-        """Learn from listings with a non-null ``label``."""
-        commonest = count_by(labelled, ["label"], "n").orderBy(F.desc("n"), "label").head(MAX_CLASSES)
-        labels = [row.label for row in commonest]
-        if not labels:
-            return cls(labels, None)
-        examples = labelled.withColumn("class", F.array_position(F.lit(labels), F.col("label")) - 1)
-        # Each task sends a dense vector per class to be summed, so there should be no more tasks than cores.
-        cores = labelled.sparkSession.sparkContext.defaultParallelism
-        examples = _with_features(examples.where(F.col("class") >= 0)).coalesce(cores)
-        return cls(labels, NaiveBayes(labelCol="class", smoothing=0.1).fit(examples))
-
-    def save(self, spark: SparkSession, path: str) -> None:
+        """Learn from all listings, which must have a non-null ``label``."""
+        return cls(count_by(_with_each_term(labelled.withColumn("terms", _terms())), ["term", "label"], "n"))
+
+    def save(self, path: str) -> None:
         """Store the model, replacing an earlier one."""
-        write_single_file(literal_table(spark, _LABELS_SCHEMA, [(self.labels,)]), f"{path}/labels")
-        if self.classifier:
-            self.classifier.write().overwrite().save(f"{path}/classifier")
+        self.counts.write.mode("overwrite").parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TypeModel":
         """Read a stored model."""
-        labels = spark.read.schema(_LABELS_SCHEMA).parquet(f"{path}/labels").first().labels
-        return cls(labels, NaiveBayesModel.load(f"{path}/classifier") if labels else None)
+        return cls(spark.read.schema("term bigint, label string, n bigint").parquet(path))
 
     def predict(self, listings: DataFrame) -> DataFrame:
-        """Add ``predicted_type``."""
-        if not self.classifier:
-            return listings.withColumn("predicted_type", F.lit(None).cast("string"))
-        unused = {self.classifier.probabilityCol: "", self.classifier.rawPredictionCol: ""}
-        scored = self.classifier.transform(_with_features(listings), unused)
-        label = F.lit(self.labels)[F.col("prediction").cast("int")]
-        return scored.select(*listings.columns, label.alias("predicted_type"))
+        """Add ``predicted_type``, which is null only if the model has no labels.
+
+        Each of a listing's terms proposes the label that it came with most often, and the likeliest of those wins.
+        So the work per listing does not grow with the number of labels.
+        """
+        described = listings.withColumn("terms", _terms())
+        favourites = self.counts.groupBy("term").agg(_best("n").alias("label"))
+        proposals = lookup_join(_with_each_term(described.select("terms")), favourites, ["term"], spread_by="terms")
+        proposals = _with_each_term(materialize(proposals.select("terms", "label").distinct()))
+        seen = lookup_join(proposals, self.counts, ["term", "label"], spread_by="terms").groupBy("terms", "label")
+        evidence = seen.agg(F.sum(F.log1p(F.col("n") / SMOOTHING).cast("decimal(12,6)")).alias("evidence"))
+        score = F.col("prior") + F.col("evidence") - F.size("terms") * F.col("cost_per_term")
+        scored = lookup_join(evidence, self._labels(), ["label"], spread_by="terms")
+        winners = scored.groupBy("terms").agg(_best(score).alias("predicted_type"))
+        predicted = lookup_join(described, winners, ["terms"], spread_by=F.struct(*listings.columns), how="left")
+        return predicted.select(*listings.columns, "predicted_type")
 
     def accuracy(self, predicted: DataFrame) -> tuple[float | None, float | None]:
         """The share of labelled rows that the model gets right, and that its commonest label would."""
-        guesses = F.col("predicted_type"), F.lit(self.labels[0] if self.labels else None)
+        commonest = self.counts.where(F.col("term") == F.xxhash64(F.lit(_ANY))).agg(_best("n")).first()[0]
+        guesses = F.col("predicted_type"), F.lit(commonest)
         return tuple(predicted.agg(*(F.avg((guess == F.col("label")).cast("int")) for guess in guesses)).first())
+
+    def _labels(self) -> DataFrame:
+        n_terms = self.counts.select("term").distinct().count()
+        return self.counts.groupBy("label").agg(
+            F.log(F.max("n")).alias("prior"), F.log(F.sum("n") / SMOOTHING + n_terms).alias("cost_per_term")
+        )

@@ -23,7 +23,7 @@ def predict_missing_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     space = Workspace(spark, data_dir)
     listings, split = with_split(space.table("breweries")), F.col("data_split")
-    TypeModel.train(listings.where(split == "train")).save(spark, space.path("model"))
+    TypeModel.train(listings.where(split == "train")).save(space.path("model"))
     model = TypeModel.load(spark, space.path("model"))
     predicted = materialize(model.predict(listings).select("ingest_seq", "label", split, "predicted_type"))
     log.info("test accuracy %s; commonest label %s", *model.accuracy(predicted.where(split == "test")))

@@ -34,6 +34,15 @@ def test_type_predictions_beat_the_commonest_label(on_all_tables, sample_dir):
     on_all_tables(check)
 
 
+def test_every_label_can_be_predicted(spark):
+    label = F.concat(F.lit("kind"), F.col("id") % 70)
+    others = (F.lit("x").alias(name) for name in ("country", "phone", "website_url"))
+    name = F.concat_ws(" ", "id", label)
+    listings = spark.range(1400).select("id", label.alias("label"), name.alias("name"), *others)
+    model = TypeModel.train(listings.where("id < 700"))
+    assert model.accuracy(model.predict(listings.where("id >= 700")))[0] == 1
+
+
 def test_a_hot_id_does_not_tip_the_split(spark):
     id_ = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
     listings = spark.range(3000).select(id_.alias("id"), F.lit("micro").alias("brewery_type"))
