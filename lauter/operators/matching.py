@@ -7,7 +7,7 @@ from lauter.files import materialize
 from lauter.functions.text import folded
 from lauter.operators.components import links_by_key, with_component
 from lauter.operators.counts import count_by
-from lauter.operators.similarity import close_pairs
+from lauter.operators.similarity import close_links, close_pairs
 from lauter.operators.skew import lookup_join, salted_join
 from lauter.schema import GOLD_KEYS
 
@@ -85,8 +85,7 @@ def with_place(listings: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """Add ``place_seq``, shared by all rows that equal ids or nearly equal names connect."""
     named = _named(listings)
     edges = (
-        close_pairs(_spellings(named), _ADDRESS, max_edits)
-        .drop("distance")
+        close_links(_spellings(named), _ADDRESS, max_edits)
         .unionByName(links_by_key(named, "ingest_seq", _SPELLING))
         .unionByName(links_by_key(listings, "ingest_seq", ["id"]))
     )

@@ -5,6 +5,7 @@ Cut a text into ``k + 1`` segments, and ``k`` edits leave one of them whole; see
 " Brewing Co" can be shared by most of a block, though. Such a crowded bucket is a smaller problem
 of the same kind, because what is left of two close texts without their shared segment is just as
 close. It is therefore cut again, until every bucket is small or next to nothing is left to differ.
+A bucket that is still crowded then is full of true pairs, and is spread over many tasks in tiles.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lauter.files import materialize, scratch_folder
-from lauter.operators.skew import Lookup
+from lauter.operators.skew import Lookup, salted_join
+from lauter.session import shuffle_partitions
 
 BUCKET_SIZE = 64
 
@@ -24,24 +26,72 @@ def close_pairs(texts: DataFrame, block: Sequence[str], max_edits: int, bucket_s
 
     ``texts`` has a unique ``node``, and a ``text`` that is distinct within its block.
     """
-    # A text is the shorter one of a pair (extra is null), or the longer one by 0..max_edits characters.
-    extra = F.explode(F.lit([None, *range(max_edits + 1)])).alias("extra")
     with scratch_folder(texts.sparkSession) as scratch:
         texts = materialize(_with_company(texts, block), scratch)
-        entries = texts.select("node", F.xxhash64(*block).alias("bucket"), F.col("text").alias("rest"), extra)
-        settled = []
-        while True:
-            cut = _cut(entries, max_edits)
-            crowded = Lookup.of(_crowded_buckets(cut, bucket_size), ["bucket"], scratch)
-            if not crowded.n_bytes:
-                break
-            judged = crowded.join(cut, spread_by="node", how="left")
-            is_final = F.col("has_pair") & ~F.col("can_cut")
-            settled.append(judged.where(F.col("has_pair").isNull() | is_final).drop("has_pair"))
-            # In a run of equal letters several shifts give the same entry, which would multiply from cut to cut.
-            entries = materialize(judged.where(F.col("has_pair") & F.col("can_cut")).distinct(), scratch)
-        candidates = _pairs_within(reduce(DataFrame.unionByName, settled, cut), max_edits)
-        return materialize(_verified(candidates, texts, block, max_edits))
+        small, crowded = _buckets(texts, block, max_edits, bucket_size, scratch)
+        candidates = _pairs_within(small, max_edits)
+        if crowded is not None:
+            candidates = candidates.union(_pairs_within(_in_tiles(crowded), max_edits))
+        return materialize(_verified(candidates.distinct(), texts, block, max_edits))
+
+
+def close_links(texts: DataFrame, block: Sequence[str], max_edits: int, bucket_size: int = BUCKET_SIZE) -> DataFrame:
+    """Edges ``(node, link)`` that connect the same texts as ``close_pairs``, with a star for each crowded bucket."""
+    with scratch_folder(texts.sparkSession) as scratch:
+        texts = materialize(_with_company(texts, block), scratch)
+        small, crowded = _buckets(texts, block, max_edits, bucket_size, scratch)
+        edges = _verified(_pairs_within(small, max_edits).distinct(), texts, block, max_edits).drop("distance")
+        return materialize(edges if crowded is None else edges.union(_stars(crowded, texts, block, max_edits)))
+
+
+def _buckets(
+    texts: DataFrame, block: Sequence[str], max_edits: int, bucket_size: int, scratch: str
+) -> tuple[DataFrame, DataFrame | None]:
+    """The entries of the small buckets, and those of the crowded ones that cannot be cut, if there are any."""
+    # A text is the shorter one of a pair (extra is null), or the longer one by 0..max_edits characters.
+    extra = F.explode(F.lit([None, *range(max_edits + 1)])).alias("extra")
+    entries = texts.select("node", F.xxhash64(*block).alias("bucket"), F.col("text").alias("rest"), extra)
+    small, uncut = [], []
+    while True:
+        cut = _cut(entries, max_edits)
+        crowded = Lookup.of(_crowded_buckets(cut, bucket_size), ["bucket"], scratch)
+        if not crowded.n_bytes:
+            break
+        judged = crowded.join(cut, spread_by="node", how="left")
+        small.append(judged.where(F.col("has_pair").isNull()).select(cut.columns))
+        # In a run of equal letters several shifts give the same entry, which would multiply from cut to cut.
+        promising = materialize(judged.where("has_pair").distinct(), scratch)
+        uncut.append(promising.where(~F.col("can_cut")))
+        entries = promising.where("can_cut")
+    final = reduce(DataFrame.unionByName, uncut) if uncut else None
+    return reduce(DataFrame.unionByName, small, cut), None if final is None or final.isEmpty() else final
+
+
+def _in_tiles(entries: DataFrame) -> DataFrame:
+    """Cut each bucket into ``tiles`` smaller ones, which share out its shorter texts and each get all the longer."""
+    own, every = F.array(F.pmod(F.xxhash64("node"), "tiles")), F.sequence(F.lit(0), F.col("tiles") - 1)
+    tiled = entries.withColumn("tile", F.explode(F.when(F.isnull("extra"), own).otherwise(every)))
+    # Tiles are few bytes but much work, so the number of tasks is not left to adaptive execution.
+    tasks = shuffle_partitions(entries.sparkSession)
+    return tiled.withColumn("bucket", F.xxhash64("bucket", "tile")).repartition(tasks, "bucket")
+
+
+def _stars(crowded: DataFrame, texts: DataFrame, block: Sequence[str], max_edits: int) -> DataFrame:
+    """Link each bucket's shorter texts, and the longer ones that are close to any of them, to the lowest.
+
+    The shorter texts agree in all but ``max_edits`` places, so they are alike without being compared.
+    """
+    members = crowded.join(texts.select("node", F.struct(*block).alias("block"), "text"), "node")
+    members = members.withColumn("star", F.struct("bucket", "block"))
+    core = members.where(F.isnull("extra"))
+    others = members.where(F.isnotnull("extra")).join(core.select("star", "node"), ["star", "node"], "anti")
+    partners = _in_tiles(core).select(F.col("bucket").alias("core_bucket"), F.col("text").alias("core_text"))
+    is_close = (F.col("bucket") == F.col("core_bucket")) & (F.levenshtein("text", "core_text", max_edits) >= 0)
+    joined = core.select("star", "node").union(
+        _in_tiles(others).join(partners.hint("merge"), is_close, "semi").select("star", "node")
+    )
+    hubs = core.groupBy("star").agg(F.min("node").alias("link"))
+    return salted_join(joined, hubs, ["star"], spread_by="node").select("node", "link").distinct()
 
 
 def _with_company(texts: DataFrame, block: Sequence[str]) -> DataFrame:
@@ -78,14 +128,15 @@ def _cut(entries: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _crowded_buckets(entries: DataFrame, bucket_size: int) -> DataFrame:
-    """The buckets with too many entries, and whether they have both a shorter and a longer text."""
+    """The buckets with too many entries, whether they have both a shorter and a longer text, and their tiles."""
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("n_entries"), F.count("extra").alias("n_longer"))
     has_pair = F.col("n_longer").between(1, F.col("n_entries") - 1)
-    return sizes.where(F.col("n_entries") > bucket_size).select("bucket", has_pair.alias("has_pair"))
+    tiles = F.ceil((F.col("n_entries") - F.col("n_longer")) / bucket_size).alias("tiles")
+    return sizes.where(F.col("n_entries") > bucket_size).select("bucket", has_pair.alias("has_pair"), tiles)
 
 
 def _pairs_within(entries: DataFrame, max_edits: int) -> DataFrame:
-    """The pairs that share a bucket and whose rests are close."""
+    """The pairs whose rests are close, once for each bucket that they share."""
     sides = entries.select("bucket", "node", "rest")
     shorter = sides.where(F.col("extra").isNull())
     longer = sides.where(F.col("extra").isNotNull()).toDF("bucket", "link", "link_rest")
@@ -94,7 +145,6 @@ def _pairs_within(entries: DataFrame, max_edits: int) -> DataFrame:
         shorter.join(longer.hint("merge"), "bucket")
         .where((F.col("node") != F.col("link")) & (F.levenshtein("rest", "link_rest", max_edits) >= 0))
         .select(F.greatest("node", "link").alias("node"), F.least("node", "link").alias("link"))
-        .distinct()
     )
 
 

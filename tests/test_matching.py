@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lauter.operators.components import connected_components
 from lauter.operators.matching import alike_pairs
-from lauter.operators.similarity import close_pairs
+from lauter.operators.similarity import close_links, close_pairs
 from tests.helpers import bag
 
 
@@ -21,6 +21,16 @@ def edit_distance(one: str, other: str) -> int:
     return row[-1]
 
 
+def groups_of(edges: list[tuple]) -> dict[int, set[int]]:
+    """Each linked node's component."""
+    groups = {}
+    for one, other, *_ in edges:
+        if one != other and other not in groups.get(one, ()):
+            joined = groups.get(one, {one}) | groups.get(other, {other})
+            groups |= dict.fromkeys(joined, joined)
+    return groups
+
+
 def misspellings(rng: random.Random, text: str, count: int) -> set[str]:
     found = [text]
     for _ in range(count):
@@ -43,6 +53,17 @@ def test_no_close_pair_is_missed(table, max_edits, bucket_size):
     ]
     rows = table("node bigint, block int, text string", [(node, *entry) for node, entry in texts])
     assert bag(close_pairs(rows, ["block"], max_edits, bucket_size)) == bag(expected)
+    assert groups_of(close_links(rows, ["block"], max_edits, bucket_size).collect()) == groups_of(expected)
+
+
+def test_names_that_are_all_alike_are_linked_by_a_linear_number_of_edges(table):
+    letters = [chr(0x4E00 + number) for number in range(20)]
+    names = [f"ale {one}{other}" for one, other in product(letters, repeat=2)]
+    texts = table("node bigint, block int, text string", [(node, 0, name) for node, name in enumerate(names)])
+    edges = close_links(texts, ["block"], 2, bucket_size=16).collect()
+    assert len(edges) <= 3 * len(names)
+    assert groups_of(edges)[0] == set(range(len(names)))
+    assert close_pairs(texts, ["block"], 2).count() == len(names) * (len(names) - 1) // 2
 
 
 def test_a_large_block_of_names_with_one_ending(spark):
@@ -70,9 +91,5 @@ def test_components_of_a_chain_a_hub_and_a_tangle(table):
     tangle = [(rng.randrange(-150, 0), rng.randrange(-150, 0)) for _ in range(110)]
     edges = [*chain, *hub, *tangle, (5000, 5000)]
 
-    groups = {node: {node} for edge in edges for node in edge}
-    for one, other in edges:
-        joined = groups[one] | groups[other]
-        groups |= dict.fromkeys(joined, joined)
-    expected = [(node, min(group)) for node, group in groups.items() if node != min(group)]
+    expected = [(node, min(group)) for node, group in groups_of(edges).items() if node != min(group)]
     assert bag(connected_components(table("node bigint, link bigint", edges))) == bag(expected)
