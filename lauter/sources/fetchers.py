@@ -1,6 +1,7 @@
 """The two ways to answer page requests: from the live service, and from a log of its responses."""
 
 import http.client
+import json
 import re
 import time
 import urllib.error
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from lauter.operators.walks import PAGE, REQUEST, last_attempts
+from lauter.operators.walks import PAGE, REQUEST
 from lauter.schema import as_struct
 from lauter.sources.paged import RESPONSE_SCHEMA
 
@@ -78,20 +79,37 @@ class HttpFetcher:
 def _ends_walk(status: int | None, body: str | None, is_last_attempt: bool) -> bool:
     if status is None or status >= 400 or body is None:
         return is_last_attempt
-    return _EMPTY_ARRAY.fullmatch(body) is not None
+    return _EMPTY_ARRAY.fullmatch(body) is not None or is_last_attempt and not _is_array(body)
+
+
+def _is_array(body: str) -> bool:
+    try:
+        return isinstance(json.loads(body, parse_int=str, parse_float=str, parse_constant=int), list)
+    except (ValueError, RecursionError):
+        return False
 
 
 @dataclass(frozen=True)
 class RecordedFetcher:
-    """Answers each request with the logged response to the same attempt at the same page."""
+    """Answers each request with the logged response to the same attempt at the same page.
+
+    With ``last_only``, a first attempt gets what the last logged attempt got, and no other is answered.
+    """
 
     log: DataFrame
+    last_only: bool = False
 
     @classmethod
     def settled(cls, log: DataFrame) -> "RecordedFetcher":
-        """A fetcher whose first attempt gets what the last logged attempt got."""
-        return cls(last_attempts(log).withColumn("attempt", F.lit(1)))
+        """A fetcher that needs no retries."""
+        return cls(log, last_only=True)
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        unanswered = requests.where(F.col("page") == 1).join(self.log, list(REQUEST), "anti")
-        return self.log.join(requests, list(REQUEST), "semi").unionByName(unanswered, allowMissingColumns=True)
+        """Responses are chosen on their keys alone, so that the bodies pass through a single join."""
+        logged = self.log.select(*REQUEST, F.col("attempt").alias("logged"))
+        if self.last_only:
+            logged = logged.groupBy(*PAGE).agg(F.lit(1).alias("attempt"), F.max("logged").alias("logged"))
+        wanted = requests.join(logged, list(REQUEST), "left").where(F.isnotnull("logged") | (F.col("page") == 1))
+        bodies = self.log.withColumnsRenamed({"attempt": "logged", "per_page": "logged_per_page"})
+        answers = wanted.hint("shuffle_hash").join(bodies, [*PAGE, "logged"], "left")
+        return answers.withColumn("per_page", F.nvl2("logged", "logged_per_page", "per_page"))

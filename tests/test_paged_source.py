@@ -147,8 +147,16 @@ def test_a_walk_that_never_answers_is_reported(table, one_feed):
     assert fetch_summary(Walks.of(responses)).collect() == [(7, DAY, 0, 0, 0, False)]
 
 
-def test_a_live_fetch_barely_overshoots_the_end(one_feed, tmp_path):
-    responses = PagedSource(service(tmp_path, 1, 1, *[0] * 62)).fetch(one_feed)
+def test_records_land_unchanged_beside_a_deeply_nested_one(spark, table, tmp_path):
+    bronze = feed_snapshots(spark, str(tmp_path))
+    records = ['{"id": 1.10}', '{"a": ' + "[" * 60 + "1e3" + "]" * 60 + "}"]
+    land_walks(Walks.of(logged(table, (1, 1, 200, f"[{','.join(records)}]"), (2, 1, 200, "[]"))), bronze)
+    assert [row.raw_line for row in sorted(bronze.raw_lines().collect())] == records
+
+
+@pytest.mark.parametrize("end", ["[]", "{}", "null", "<html>gone</html>", '[{"cut', "[NaN]"])
+def test_a_live_fetch_barely_overshoots_the_end(one_feed, tmp_path, end):
+    responses = PagedSource(service(tmp_path, 1, 1, *[end] * 62)).fetch(one_feed)
     assert responses.where(F.col("page") > 2).select(*REQUEST).count() <= 2
 
 
