@@ -17,8 +17,9 @@ from lauter.schema import GOLD_KEYS, GOLD_MEASURE, literal_table
 from lauter.sources.fetchers import HttpFetcher
 from lauter.sources.jsonl import read_numbered_lines
 from lauter.sources.paged import MAX_PAGE_SIZE, PagedSource
-from lauter.storage.bronze import SOLE_FOLDER, BronzeTable
-from lauter.storage.partitioned import PartitionedTable
+from lauter.storage.bronze import BronzeTable
+from lauter.storage.layout import SOLE_FOLDER
+from lauter.storage.partitioned import Layout, PartitionedTable
 
 _LAYERS_USED = {None: STAGES, "bronze": ("bronze",), "silver": ("bronze", "silver"), "gold": ("silver", "gold")}
 
@@ -28,7 +29,7 @@ def reload(spark: SparkSession, options: Namespace) -> None:
     today = options.run_date or datetime.now(UTC).date()
     layers = Layers(
         replace(_bronze_table(spark, options), compression=options.compression),
-        PartitionedTable(spark, options.silver, options.split_by),
+        PartitionedTable(spark, options.silver, options.split_by, options.layout),
         options.gold,
         Cleaning(options.key, options.require, options.trim),
         options.count_by,
@@ -86,6 +87,7 @@ def add_commands(commands: Action) -> None:
     run = parser.add_argument_group("storage and restarts")
     for layer in STAGES:
         run.add_argument(f"--{layer}", metavar="PATH")
+    run.add_argument("--layout", choices=get_args(Layout), default="spread", help="files per silver folder")
     run.add_argument("--compression", metavar="CODEC", help="for bronze, such as gzip; default: none")
     run.add_argument("--stage", choices=STAGES, help="run only this stage")
     run.add_argument("--progress", metavar="PATH", help="a folder for this run, from which a restart resumes")

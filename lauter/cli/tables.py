@@ -11,7 +11,8 @@ from lauter.plans.history import History
 from lauter.plans.merge import VERSIONED_COLUMNS, apply_changes, remove_outdated_copies, unversioned
 from lauter.schema import RECORD
 from lauter.sources.parquet import read_mixed_parquet
-from lauter.storage.partitioned import DEFAULT_FILE_ROWS, PartitionedTable
+from lauter.storage.partitioned import PartitionedTable
+from lauter.storage.sinks import append_rows
 
 _SILVER = "the clean table"
 _SNAPSHOTS = "Parquet files of daily raw snapshots"
@@ -24,7 +25,7 @@ def compact(spark: SparkSession, options: Namespace) -> None:
 
 def repair(spark: SparkSession, options: Namespace) -> None:
     """Remove the outdated copies that reloads leave of listings that moved."""
-    remove_outdated_copies(_silver(spark, options)).write.mode("append").parquet(options.removed)
+    append_rows(remove_outdated_copies(_silver(spark, options)), options.removed)
 
 
 def upsert(spark: SparkSession, options: Namespace) -> None:
@@ -54,7 +55,7 @@ def history(spark: SparkSession, options: Namespace) -> None:
 def add_commands(commands: Action) -> None:
     """Add the commands above."""
     compacting = add_command(commands, compact, silver=_SILVER)
-    compacting.add_argument("--max-file-rows", type=int, default=DEFAULT_FILE_ROWS, help="default: %(default)s")
+    compacting.add_argument("--max-file-rows", type=int, help="spread larger folders; default: one file each")
     repairing = add_command(commands, repair, silver=_SILVER, removed="the removed rows are listed here")
     merging = add_command(
         commands, upsert, silver=_SILVER, changes="Parquet files of messages", state="keeps invalid ones and deletes"

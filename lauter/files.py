@@ -29,6 +29,29 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def is_data(name: str) -> bool:
+    """Whether readers take a file or folder of this name for part of a table."""
+    return not name.startswith(("_", "."))
+
+
+def move_data(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder's data files to the same places under another, beside what is there."""
+    make_folder(spark, target)
+    file_system, origin = _locate(spark, source)
+    child = spark._jvm.org.apache.hadoop.fs.Path
+
+    def move(folder, destination) -> None:
+        for path in (status.getPath() for status in file_system.listStatus(folder)):
+            if is_data(name := path.getName()):
+                goal = child(destination, name)
+                if file_system.isDirectory(goal):
+                    move(path, goal)
+                elif not file_system.rename(path, goal):
+                    raise OSError(f"could not move {path} to {goal}")
+
+    move(origin, child(target))
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder unless it is there, so that readers find an empty table instead of none."""
     file_system, location = _locate(spark, folder)

@@ -11,7 +11,7 @@ from lauter.operators.counts import count_by
 from lauter.operators.snapshots import DAY, clean_each_day
 from lauter.schema import GOLD_KEYS, GOLD_MEASURE
 from lauter.storage.partitioned import PartitionedTable
-from lauter.storage.sinks import write_single_file
+from lauter.storage.sinks import recover_single_file, write_single_file
 
 log = logging.getLogger(__name__)
 
@@ -66,6 +66,7 @@ class PublishGate:
 
     def serving_total(self) -> int | None:
         """The total of the counts that readers see; None before the first are published."""
+        recover_single_file(self.spark, self.gold_path)
         if not files.exists(self.spark, self.gold_path):
             return None
         return self._total(self.spark.read.schema(f"`{self.measure}` bigint").parquet(self.gold_path))

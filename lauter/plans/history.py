@@ -28,7 +28,7 @@ class History:
 
     @property
     def _table(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, self.root, ("valid_to",), gather=False)
+        return PartitionedTable(self.spark, self.root, ("valid_to",), layout="per_task")
 
     def read(self) -> DataFrame:
         """All versions."""

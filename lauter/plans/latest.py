@@ -1,28 +1,36 @@
 """Each id's newest state, for batches that are small next to the table."""
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lauter import files
 from lauter.operators.changes import change_order, newest_per_id
 from lauter.schema import DETAIL_FIELDS, RECORD, as_struct, literal_table
+from lauter.storage.layout import near_hashes
 from lauter.storage.partitioned import PartitionedTable
 
 MAX_STALE_SHARE = 0.5
 MAX_SMALL_FILES = 64
 SMALL_FILE_ROWS = 50_000
 
+_TALLY = "_tally_"
+
 
 @dataclass(frozen=True)
 class LatestState:
-    """A table of ``winning_changes`` that is merged into without being rewritten each time.
+    """A table of ``winning_changes`` that is merged into without being read or rewritten each time.
+
+    Ids are random, so every batch touches every file, and a merge in place would rewrite the whole table. Here a
+    merge only adds rows, and readers pass over what they superseded. Each merge leaves a tally in the bucket's
+    folder, by which a bucket is rewritten once half of it may be stale, so writes stay in proportion to changes.
 
-    Ids are random, so every batch touches every file, and a merge in place would rewrite the whole
-    table. Here a merge adds only the rows that beat the stored ones, and readers pass over what they
-    superseded. A bucket is rewritten once half of it is stale, so writes stay in proportion to changes.
+    With ``remembered`` columns, a merge also looks up the rows that it replaces. Files are sorted by a hash of the
+    id, so a small batch reads just the pages that can hold its ids. ``record`` gives the types of ``fields``.
     """
 
     spark: SparkSession
@@ -30,6 +38,7 @@ class LatestState:
     fields: Sequence[str] = DETAIL_FIELDS
     remembered: Sequence[str] = ()
     buckets: int = 4
+    record: StructType = field(default_factory=lambda: RECORD)
 
     def read(self) -> DataFrame:
         """One row per id. Deleted ids are there too, marked ``is_deleted``, to outrank late upserts."""
@@ -40,34 +49,60 @@ class LatestState:
         return self._entries().where(F.col("batch") == batch_no).select(*self._columns, "replaced")
 
     def merge(self, batch_no: int, incoming: DataFrame) -> None:
-        """Merge one row per id. After a stop, or a second time, only the rows still missing are added."""
+        """Merge one row per id. Merging the same rows again, or after a stop, changes nothing that readers see."""
         self._table.recover()
-        stored = self._entries().join(incoming.select("id"), "id", "semi")
+        rows = incoming.select(self._columns).withColumn("id_hash", F.xxhash64("id"))
+        tallied = {batch for bucket in range(self.buckets) for batch, _, _ in self._tallies(bucket)}
+        if self._table.exists() and (self.remembered or batch_no in tallied):
+            with files.scratch_folder(self.spark) as scratch:
+                self._append(batch_no, self._newer_than_stored(files.materialize(rows, scratch)))
+        else:
+            unknown = F.lit(None).cast(self._schema()["replaced"].dataType)
+            self._append(batch_no, rows.withColumns({"replaced": unknown, "supersedes": F.lit(bool(tallied))}))
+        self._tidy(batch_no)
+
+    def _newer_than_stored(self, rows: DataFrame) -> DataFrame:
+        stored = self._entries().where(near_hashes(rows, "id_hash")).join(rows.select("id"), "id", "semi")
         held = newest_per_id(stored).select("id", F.struct(*self._remembered).alias("replaced"))
         is_newer = F.col("replaced").isNull() | (change_order() > change_order("replaced."))
-        self._table.append(
-            incoming.select(self._columns)
-            .join(held, "id", "left")
-            .where(is_newer)
-            .withColumn("supersedes", F.col("replaced").isNotNull())
-            .withColumn("batch", F.lit(batch_no).cast("bigint"))
-            .withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(self.buckets)))
-        )
-        self._tidy()
-
-    def _tidy(self) -> None:
-        """Rewrite the buckets that have too many stale rows or small files."""
-        snapshot = self._table.snapshot(self._schema())
-        n_files = len(snapshot.stored.inputFiles())
-        is_stale = F.count_if("supersedes") > MAX_STALE_SHARE * F.count("*")
-        is_scattered = n_files / self.buckets > MAX_SMALL_FILES + F.count("*") / SMALL_FILE_ROWS
-        buckets = snapshot.rows().groupBy("bucket").agg((is_stale | is_scattered).alias("is_due"))
-        if folders := self._table.folders_in(buckets.where("is_due")):
-            self._table.rewrite(newest_per_id(snapshot.rows(folders)).withColumn("supersedes", F.lit(False)), folders)
+        return rows.join(held, "id", "left").where(is_newer).withColumn("supersedes", F.col("replaced").isNotNull())
+
+    def _append(self, batch_no: int, rows: DataFrame) -> None:
+        """Buckets are ranges of the hash, so a lookup skips the other buckets' files by their statistics."""
+        bucket = F.shiftright(F.shiftrightunsigned("id_hash", 32) * self.buckets, 32)
+        is_in = [F.col("bucket") == number for number in range(self.buckets)]
+        tallies, added = [F.array(F.count_if(it), F.count_if(it & F.col("supersedes"))) for it in is_in], Observation()
+        rows = rows.withColumns({"batch": F.lit(batch_no).cast("bigint"), "bucket": bucket})
+        self._table.append(rows.observe(added, F.to_json(F.array(*tallies)).alias("tallies")))
+        for number, (n_rows, n_stale) in enumerate(json.loads(added.get["tallies"])):
+            if n_rows:
+                self._leave_tally(number, batch_no, n_rows, n_stale)
+
+    def _tidy(self, batch_no: int) -> None:
+        """Rewrite the buckets that have too many stale rows or small files. A lost tally only shifts that moment."""
+        due = []
+        for bucket in range(self.buckets):
+            _, n_rows, n_stale = map(sum, zip((0, 0, 0), *self._tallies(bucket)))
+            n_files = sum(map(files.is_data, files.list_names(self.spark, self._table.path(str(bucket)))))
+            if n_stale > MAX_STALE_SHARE * n_rows or n_files > MAX_SMALL_FILES + n_rows / SMALL_FILE_ROWS:
+                due.append(str(bucket))
+        if due:
+            newest = newest_per_id(self._table.snapshot(self._schema()).rows(due))
+            self._table.rewrite(newest.withColumn("supersedes", F.lit(False)), due)
+            for bucket, n_rows in self._table.snapshot("bucket bigint").rows(due).groupBy("bucket").count().collect():
+                self._leave_tally(bucket, batch_no, n_rows, 0)
+
+    def _leave_tally(self, bucket: int, batch_no: int, n_rows: int, n_stale: int) -> None:
+        files.touch(self.spark, f"{self._table.path(str(bucket))}/{_TALLY}{batch_no}_{n_rows}_{n_stale}")
+
+    def _tallies(self, bucket: int) -> list[tuple[int, ...]]:
+        """The batch, the rows added and the rows perhaps made stale, for each merge since the bucket was rewritten."""
+        names = files.list_names(self.spark, self._table.path(str(bucket)))
+        return [tuple(map(int, name.removeprefix(_TALLY).split("_"))) for name in names if name.startswith(_TALLY)]
 
     @property
     def _table(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, self.root, ("bucket",), gather=False)
+        return PartitionedTable(self.spark, self.root, ("bucket",), "per_task", indexed_by="id_hash")
 
     @property
     def _columns(self) -> list[str]:
@@ -80,9 +115,9 @@ class LatestState:
     def _schema(self) -> StructType:
         own = as_struct(
             "id string, message_id bigint, changed_at timestamp_ntz, is_deleted boolean,"
-            " supersedes boolean, batch bigint, bucket bigint"
+            " id_hash bigint, supersedes boolean, batch bigint, bucket bigint"
         )
-        row = StructType([*own, *(RECORD[name] for name in self.fields)])
+        row = StructType([*own, *(self.record[name] for name in self.fields)])
         return row.add("replaced", StructType([row[name] for name in self._remembered]))
 
     def _entries(self) -> DataFrame:

@@ -1,7 +1,7 @@
 """Gold that follows change messages by adding and subtracting, without recounting silver."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from lauter.schema import GOLD_KEYS, GOLD_MEASURE, RECORD
 from lauter.storage.sinks import write_single_file
 from lauter.storage.state import BatchState
 
-_STARTING_BATCH = -1
+STARTING_BATCH = -1
 
 
 @dataclass(frozen=True)
@@ -25,23 +25,44 @@ class LiveCounts:
 
     ``state_path`` holds the running totals and the group that each id is in. For every id that a
     batch changes, the group that it leaves falls by one and the group that it enters rises by one.
+    The state also keeps each id's ``tracked`` columns. ``record`` gives the types of all columns.
     """
 
     spark: SparkSession
     state_path: str
     gold_path: str
     keys: Sequence[str] = GOLD_KEYS
+    measure: str = GOLD_MEASURE
+    tracked: Sequence[str] = ()
+    record: StructType = field(default_factory=lambda: RECORD)
 
     def start(self, silver: DataFrame) -> None:
         """Count the starting table, one row per id. Does nothing to counts that have started."""
-        self._advance(_STARTING_BATCH, unversioned(silver).withColumn("is_deleted", F.lit(False)))
+        self.advance(STARTING_BATCH, unversioned(silver).withColumn("is_deleted", F.lit(False)))
+        self.publish()
 
     def apply(self, batch_no: int, messages: DataFrame) -> None:
         """Apply a batch. Numbers rise from 0, with or without gaps; one seen before changes nothing.
 
         A batch that was stopped must be applied again before the next.
         """
-        self._advance(batch_no, winning_changes(messages, self.keys))
+        self.advance(batch_no, winning_changes(messages, self.groups.fields))
+        self.publish()
+
+    def advance(self, batch_no: int, incoming: DataFrame) -> None:
+        """Move the totals, but not yet gold, by one row per id in the shape of ``winning_changes``."""
+        if not self._totals.has_applied(batch_no):
+            self.groups.merge(batch_no, incoming)
+            amounts = self._counts().unionByName(self._moves(batch_no), allowMissingColumns=True)
+            self._totals.advance(batch_no, sum_by(amounts, self.keys))
+
+    def publish(self) -> None:
+        """Replace gold with the totals."""
+        write_single_file(self._counts(), self.gold_path)
+
+    def has_started(self) -> bool:
+        """Whether any batch, or a starting table, has been counted."""
+        return self._totals.has_applied(STARTING_BATCH)
 
     def gold(self) -> DataFrame:
         """The published counts. A group that has fallen to 0 is not among them."""
@@ -52,28 +73,23 @@ class LiveCounts:
         return self._stored_totals().where(F.col("delta") != 0)
 
     @property
-    def _groups(self) -> LatestState:
-        return LatestState(self.spark, f"{self.state_path}/groups", self.keys, remembered=self.keys)
+    def groups(self) -> LatestState:
+        """The group that each id is in."""
+        fields = list(dict.fromkeys([*self.keys, *self.tracked]))
+        return LatestState(self.spark, f"{self.state_path}/groups", fields, remembered=fields, record=self.record)
 
     @property
     def _totals(self) -> BatchState:
         return BatchState(self.spark, f"{self.state_path}/totals")
 
     def _gold_schema(self) -> StructType:
-        return StructType([RECORD[key] for key in self.keys]).add(GOLD_MEASURE, "long")
+        return StructType([self.record[key] for key in self.keys]).add(self.measure, "long")
 
     def _stored_totals(self) -> DataFrame:
         return self._totals.read(self._gold_schema().add("delta", "long"))
 
     def _counts(self) -> DataFrame:
-        return self._stored_totals().where(F.col(GOLD_MEASURE) > 0).drop("delta")
-
-    def _advance(self, batch_no: int, incoming: DataFrame) -> None:
-        if not self._totals.has_applied(batch_no):
-            self._groups.merge(batch_no, incoming)
-            amounts = self._counts().unionByName(self._moves(batch_no), allowMissingColumns=True)
-            self._totals.advance(batch_no, sum_by(amounts, self.keys))
-        write_single_file(self._counts(), self.gold_path)
+        return self._stored_totals().where(F.col(self.measure) > 0).drop("delta")
 
     def _moves(self, batch_no: int) -> DataFrame:
         """A row of +1 for each group entered in the batch, and of -1 for each group left."""
@@ -82,5 +98,5 @@ class LiveCounts:
             group = F.struct(*(prefix + key for key in self.keys), F.lit(step).alias("delta"))
             return F.when(~F.col(prefix + "is_deleted"), group)
 
-        moves = self._groups.merged_in(batch_no).select(F.inline(F.array(move("", 1), move("replaced.", -1))))
-        return require(moves, "delta").withColumn(GOLD_MEASURE, F.col("delta"))
+        moves = self.groups.merged_in(batch_no).select(F.inline(F.array(move("", 1), move("replaced.", -1))))
+        return require(moves, "delta").withColumn(self.measure, F.col("delta"))

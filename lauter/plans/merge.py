@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter import files
-from lauter.operators.changes import change_order, is_valid, winning_changes
+from lauter.operators.changes import change_order, is_valid, once_each, winning_changes
 from lauter.operators.clean import arrival_order, current_listings, require
 from lauter.operators.skew import lookup_join
 from lauter.schema import RECORD_FIELDS, Schema
@@ -15,6 +15,7 @@ from lauter.storage.sinks import append_new
 
 MERGE_COMPARED_FIELDS = ("name", "brewery_type", "city", "state", "country")
 VERSIONED_COLUMNS = (*RECORD_FIELDS, "changed_at", "message_id")
+REPLACES = "_replaces"
 
 
 def merge_by_key(
@@ -24,28 +25,33 @@ def merge_by_key(
 
     Both sides have the same columns and one row per key; wrap a key that can be null in a struct. A
     row that moves leaves its old folder. A winner whose ``removal_flag`` column is true removes its key.
-    Only folders with updates or removals are rewritten; new keys in other folders go into new files.
-    Merging the same rows again changes no file.
+    The stored keys are scanned once. Merging the same rows again changes no file.
     """
     table.recover()
-    schema = incoming.drop(removal_flag).schema if removal_flag else incoming.schema
-    stays = ~F.col(removal_flag) if removal_flag else F.lit(True)
-    if not table.exists():
-        table.append(incoming.where(stays).select(schema.names))
-        return
-
-    stored = table.snapshot(schema)
+    table.create()
+    stored = table.read(incoming.drop(removal_flag).schema if removal_flag else incoming.schema)
+    held = stored.select(key.alias("_key"), version.alias("_version"), F.struct(*table.keys).alias(REPLACES))
     incoming = incoming.withColumn("_key", key)
-    held = stored.rows().select(key.alias("_key"), version.alias("_version"), F.struct(*table.keys).alias("_held"))
     # Unlike the outer join, the semi-join can broadcast a small batch and so spare the table a shuffle.
     compared = incoming.join(held.join(incoming.select("_key"), "_key", "semi"), "_key", "left")
+    winners = compared.where(F.col(REPLACES).isNull() | (version > F.col("_version")))
+    store_winners(table, winners.drop("_key", "_version"), key, removal_flag)
+
+
+def store_winners(table: PartitionedTable, winners: DataFrame, key: Column, removal_flag: str | None = None) -> None:
+    """Store rows known to be new or newer. Their column ``REPLACES`` has the table keys of the row before, or null.
+
+    Only folders with updates or removals are read and rewritten; new keys in other folders go into new files.
+    """
+    stays = ~F.col(removal_flag) if removal_flag else F.lit(True)
     with files.scratch_folder(table.spark) as scratch:
-        winners = files.materialize(compared.where(F.col("_held").isNull() | (version > F.col("_version"))), scratch)
-        changed, entering = require(winners, "_held"), winners.where(stays).select(schema.names)
-        folders = table.folders_in(changed.select("_held.*").union(changed.where(stays).select(*table.keys)))
+        winners = files.materialize(winners, scratch)
+        changed, entering = require(winners, REPLACES), winners.where(stays).drop(REPLACES, removal_flag or REPLACES)
+        folders = table.folders_in(changed.select(f"{REPLACES}.*").union(changed.where(stays).select(*table.keys)))
         is_rewritten = table.folder().isin(*folders)
         if folders:
-            kept = stored.rows(folders).join(changed.select("_key"), key == F.col("_key"), "anti")
+            stored = table.snapshot(entering.schema).rows(folders)
+            kept = stored.join(changed.select(key.alias("_key")), key == F.col("_key"), "anti")
             table.rewrite(kept.unionByName(entering.where(is_rewritten)), folders)
         table.append(entering.where(~is_rewritten))
 
@@ -65,14 +71,14 @@ def apply_changes(table: PartitionedTable, messages: DataFrame, invalid_path: st
     Invalid messages are set aside under ``invalid_path``. Deletes are remembered under
     ``deleted_path``, so that an older upsert in a later batch does not bring a listing back.
     """
-    append_new(messages.where(~is_valid()), invalid_path, "message_id")
-    winners = winning_changes(messages)
-    deletes = winners.where("is_deleted").select("id", "changed_at", "message_id")
-    deletes = append_new(deletes, deleted_path, "message_id")
-    last_deletes = deletes.groupBy("id").agg(F.max(change_order()).alias("_deleted"))
-    current = winners.join(last_deletes, "id", "left")
-    current = current.where(F.col("_deleted").isNull() | (change_order() >= F.col("_deleted"))).drop("_deleted")
-    merge_by_key(table, current, F.col("id"), change_order(), removal_flag="is_deleted")
+    append_new(once_each(messages.where(~is_valid())), invalid_path, "message_id")
+    with files.scratch_folder(table.spark) as scratch:
+        winners = files.materialize(winning_changes(messages), scratch)
+        deletes = winners.where("is_deleted").select("id", "changed_at", "message_id")
+        earlier_deletes = append_new(deletes, deleted_path, "message_id")
+        current = winners.join(earlier_deletes.groupBy("id").agg(F.max(change_order()).alias("_deleted")), "id", "left")
+        current = current.where(F.col("_deleted").isNull() | (change_order() >= F.col("_deleted"))).drop("_deleted")
+        merge_by_key(table, current, F.col("id"), change_order(), removal_flag="is_deleted")
 
 
 def merge_snapshot(

@@ -94,7 +94,7 @@ def jsonl_export(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, data_dir)
     breweries = space.table("breweries")
     write_json_lines(breweries, space.path("export"))
-    lines = spark.read.text(space.path("export")).toDF("json_line")
+    lines = spark.read.text(space.path("export"), recursiveFileLookup=True).toDF("json_line")
     return lines.select("json_line", F.inline(F.array(F.from_json("json_line", breweries.schema)))).select(
         "ingest_seq",
         "json_line",
@@ -114,11 +114,11 @@ def jsonl_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshots, path = space.table("brewery_snapshots"), space.path("export")
     for day in Calendar.of(snapshots).dates or [None]:
         write_json_lines(snapshots.where(F.col("snapshot_date") == day), path)
-    return read_json_lines(spark, path, snapshots.schema).drop("tags")
+    return read_json_lines(spark, path, snapshots.schema)
 
 
 def parquet_glob_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All country folders of silver as one table, found by a glob."""
     space = Workspace(spark, data_dir)
     breweries = space.table("breweries")
-    return read_parquet(spark, f"{space.stored_silver(breweries).root}/*", breweries.schema).drop("tags")
+    return read_parquet(spark, f"{space.stored_silver(breweries).root}/*", breweries.schema)

@@ -61,6 +61,6 @@ SELECT ingest_seq, CAST(json_object('id', id, 'brewery_type', brewery_type, 'cou
 FROM breweries
 """
 
-JSONL_SINK = "SELECT * EXCLUDE (tags) FROM brewery_snapshots QUALIFY snapshot_date = max(snapshot_date) OVER ()"
+JSONL_SINK = "SELECT * FROM brewery_snapshots QUALIFY snapshot_date = max(snapshot_date) OVER ()"
 
-PARQUET_GLOB_SCAN = "SELECT * EXCLUDE (tags) FROM breweries"
+PARQUET_GLOB_SCAN = "SELECT * FROM breweries"

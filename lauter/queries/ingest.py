@@ -83,7 +83,7 @@ def bronze_ingest_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, data_dir)
     walks = Walks.of(space.table("api_pages")).materialized()
     bronze = feed_snapshots(spark, space.path("bronze"))
-    landing_log = space.partitioned("landing_log", "run_date", gather=False)
+    landing_log = space.partitioned("landing_log", "run_date", layout="per_task")
     landing_log.create()
     for run_date in Calendar.of(walks.responses, "run_date").dates:
         land_complete_walks(walks, bronze, run_date, landing_log)

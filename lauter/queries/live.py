@@ -33,7 +33,7 @@ def gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     space = Workspace(spark, data_dir)
     counts, messages = _started_counts(space), space.table("brewery_changes")
-    report = space.partitioned("changes", "batch_date", gather=False)
+    report = space.partitioned("changes", "batch_date", layout="per_task")
     report.create()
     for day in Calendar.of(messages, publish_date()).dates:
         counts.apply(day.toordinal(), messages.where(publish_date() == day))

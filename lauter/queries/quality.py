@@ -96,7 +96,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     space = Workspace(spark, data_dir)
     raw = space.table("brewery_snapshots")
-    silver, gold = space.partitioned("silver", DAY, gather=False), space.partitioned("gold", DAY)
+    silver, gold = space.partitioned("silver", DAY, layout="per_task"), space.partitioned("gold", DAY)
     load_daily_layers(raw, silver, gold)
     return reconcile(raw, silver, gold)
 

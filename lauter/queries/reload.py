@@ -15,16 +15,17 @@ from lauter.plans.ingest import feed_snapshots, land_responses, land_walks
 from lauter.plans.layers import publish_counts
 from lauter.queries.workspace import Workspace
 from lauter.schema import GOLD_KEYS, TEXT_FIELDS, as_struct, text_schema
+from lauter.storage.partitioned import Layout
 
 
-def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_clean(spark: SparkSession, data_dir: str, layout: Layout = "one_file") -> DataFrame:
     """Clean the raw snapshot into silver, with all its fields, and read back each listing's address.
 
     Lines that are no JSON object or have no country are dropped, the first line of each id is kept, and
-    its country loses its outer spaces.
+    its country loses its outer spaces. Each country gets one file, unless ``layout`` is ``"spread"``.
     """
     space = Workspace(spark, data_dir)
-    layers = space.layers(space.landed_lines(), text_fields=TEXT_FIELDS)
+    layers = space.layers(space.landed_lines(), layout, text_fields=TEXT_FIELDS)
     layers.load_silver()
     return layers.silver.read(
         "ingest_seq bigint, id string, name string, brewery_type string,"
@@ -80,7 +81,7 @@ def layered_daily_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     log = space.table("api_pages")
     walks = Walks.of(log).materialized()
     layers = space.layers(feed_snapshots(spark, space.path("bronze")))
-    published = space.partitioned("published", "run_date", gather=False)
+    published = space.partitioned("published", "run_date", layout="per_task")
     published.create()
     for run_date in Calendar.of(log, "run_date").dates:
         layers.run(partial(land_walks, walks, run_date=run_date, on_error="truncate"))

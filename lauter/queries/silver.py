@@ -63,10 +63,11 @@ def silver_balanced_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return _files_by_country(table)
 
 
-def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_compaction(spark: SparkSession, data_dir: str, max_file_rows: int | None = None) -> DataFrame:
     """Append each day's upserts by country, compact the table, and count files before and after.
 
-    Many small files slow every later read. Countries that have one file already are not rewritten.
+    Many small files slow every later read. Each country ends with one file, unless ``max_file_rows``
+    spreads the larger ones. Countries that have one file already are not rewritten.
     """
     space = Workspace(spark, data_dir)
     upserts = space.table("brewery_changes").where(F.col("change_kind") == "upsert")
@@ -76,7 +77,7 @@ def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     for day in Calendar.of(upserts, publish_date()).dates:
         table.append(upserts.where(publish_date() == day))
     before = materialize(count_by(table.file_sizes(text_schema("country")), ["country"], "files_before"))
-    table.compact(upserts.schema)
+    table.compact(upserts.schema, max_file_rows)
     stored = table.read("country string, message_id bigint").withColumn("file", F.col("_metadata.file_path"))
     after = stored.groupBy("country").agg(
         F.count("*").alias("n_rows"),

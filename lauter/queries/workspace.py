@@ -6,7 +6,7 @@ from lauter.files import new_workspace
 from lauter.plans.layers import Layers
 from lauter.sources.tables import load_table
 from lauter.storage.bronze import BronzeTable
-from lauter.storage.partitioned import PartitionedTable
+from lauter.storage.partitioned import Layout, PartitionedTable
 
 
 class Workspace:
@@ -25,9 +25,9 @@ class Workspace:
         """A place for an output."""
         return f"{self.root}/{name}"
 
-    def partitioned(self, name: str = "silver", *keys: str, gather: bool = True) -> PartitionedTable:
+    def partitioned(self, name: str = "silver", *keys: str, layout: Layout = "spread") -> PartitionedTable:
         """A table with one folder per value of ``keys``, by default per country."""
-        return PartitionedTable(self.spark, self.path(name), keys or ("country",), gather)
+        return PartitionedTable(self.spark, self.path(name), keys or ("country",), layout)
 
     def stored_silver(self, rows: DataFrame) -> PartitionedTable:
         """Silver, holding these rows by country."""
@@ -41,6 +41,6 @@ class Workspace:
         bronze.land(self.table("bronze_lines"))
         return bronze
 
-    def layers(self, bronze: BronzeTable, **rules: object) -> Layers:
+    def layers(self, bronze: BronzeTable, layout: Layout = "spread", **rules: object) -> Layers:
         """All three layers, with silver by country."""
-        return Layers(bronze, self.partitioned(), self.path("gold"), **rules)
+        return Layers(bronze, self.partitioned(layout=layout), self.path("gold"), **rules)

@@ -11,9 +11,9 @@ _ROW_BITS = 33
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
-    """One row per line, typed by ``schema`` or by inference. A broken line gives a row of nulls."""
+    """One row per line under ``path``, typed by ``schema`` or by inference. A broken line gives a row of nulls."""
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.json(path)
+    return reader.json(path, recursiveFileLookup=True)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

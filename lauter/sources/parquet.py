@@ -13,17 +13,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, NumericType, StringType, StructType
 
+from lauter.files import materialize, scratch_folder
 from lauter.schema import Schema, as_struct, literal_table
 from lauter.storage.layout import load_folders
-from lauter.storage.partitioned import VACANT_FIELD, without_placeholders
+
+_DATA_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
+_WRITE_JOB = r"/part-[0-9]+-([0-9a-f-]{36})[^/]*$"
 
 
 def read_parquet(spark: SparkSession, pattern: str, schema: Schema | None = None) -> DataFrame:
     """All files that match a path or glob. They may differ in their columns, but not in types."""
     reader = spark.read.format("parquet").options(recursiveFileLookup="true", mergeSchema="true")
     if schema is not None:
-        reader = reader.schema(StructType([*as_struct(schema), VACANT_FIELD]))
-    return without_placeholders(load_folders(spark, reader, pattern))
+        reader = reader.schema(schema)
+    return load_folders(spark, reader, pattern)
 
 
 def read_mixed_parquet(spark: SparkSession, root: str, declared: Schema | None = None) -> DataFrame:
@@ -33,7 +36,7 @@ def read_mixed_parquet(spark: SparkSession, root: str, declared: Schema | None =
     other is widened where Spark can do that, and otherwise becomes text, so that no value is lost.
     """
     declared = as_struct(declared or StructType())
-    parts = [load_folders(spark, spark.read.format("parquet"), *paths) for paths in _files_by_schema(spark, root)]
+    parts = _scans_by_schema(spark, root)
     found = defaultdict(list)
     for part in parts:
         for field in part.schema:
@@ -41,11 +44,35 @@ def read_mixed_parquet(spark: SparkSession, root: str, declared: Schema | None =
     targets = {name: StringType() for name, seen in found.items() if not _can_widen(seen)}
     targets |= {field.name: field.dataType for field in declared}
     converted = [_convert(part, targets) for part in parts] + [literal_table(spark, declared)]
-    return without_placeholders(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), converted))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), converted)
+
+
+def _scans_by_schema(spark: SparkSession, root: str) -> list[DataFrame]:
+    """One scan for each schema in the files' footers, which opens only the files of that schema.
+
+    Files are picked by family: all that one Spark job wrote, or else all in one folder. Only the members of a
+    family that disagrees on its schema are named one by one.
+    """
+
+    def family(uri: Column) -> Column:
+        return F.coalesce(F.nullif(F.regexp_extract(uri, _WRITE_JOB, 1), F.lit("")), F.regexp_extract(uri, "^.*/", 0))
+
+    uri, path = F.col("uri"), F.col("_metadata.file_path")
+    with scratch_folder(spark) as scratch:
+        footers = materialize(_footers(spark, root).withColumn("family", family(uri)), scratch)
+        families = footers.groupBy("family").agg((F.min("footer") == F.max("footer")).alias("agrees"))
+        name = F.when(F.col("agrees"), F.col("family")).otherwise(uri)
+        groups = footers.join(families, "family").groupBy("footer").agg(F.min(uri), F.collect_set(name)).collect()
+    scans = []
+    for _, example, names in sorted(groups):
+        reader = spark.read.format("parquet").schema(spark.read.parquet(unquote(example)).schema)
+        scan = load_folders(spark, reader.options(**_DATA_FILES), root)
+        scans.append(scan.where(family(path).isin(names) | path.isin(names)))
+    return scans
 
 
-def _files_by_schema(spark: SparkSession, root: str) -> list[list[str]]:
-    """The data files, grouped by the schema in their footers, which the executors read."""
+def _footers(spark: SparkSession, root: str) -> DataFrame:
+    """Each data file's ``uri``, and a digest of the schema in its ``footer``, which the executors read."""
 
     def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -55,14 +82,9 @@ def _files_by_schema(spark: SparkSession, root: str) -> list[list[str]]:
                 schemas.append(str(pyarrow.parquet.read_schema(path, filesystem=file_system).remove_metadata()))
             yield batch.append_column("footer", pa.array(schemas, pa.string()))
 
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter="*.parquet")
+    reader = spark.read.format("binaryFile").options(**_DATA_FILES)
     listing = load_folders(spark, reader, root).select(F.col("_metadata.file_path").alias("uri"))
-    footers = listing.mapInArrow(read_footers, "uri string, footer string").select(F.md5("footer"), "uri")
-    groups = defaultdict(list)
-    # File names only: Spark holds the same list in order to plan any scan of the table.
-    for footer, uri in sorted(footers.collect()):
-        groups[footer].append(unquote(uri))
-    return list(groups.values())
+    return listing.mapInArrow(read_footers, "uri string, footer string").withColumn("footer", F.md5("footer"))
 
 
 def _can_widen(types: Sequence[DataType]) -> bool:

@@ -3,7 +3,6 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructField, StructType
@@ -12,12 +11,8 @@ from lauter.functions import json
 from lauter.operators.counts import count_by
 from lauter.operators.fields import with_record_flag
 from lauter.schema import Schema, as_struct, text_schema
-from lauter.session import settings
-from lauter.storage.layout import load_folders, write_folders
+from lauter.storage.layout import SOLE_FOLDER, load_folders, write_folders
 
-# Spark empties a table without folders before it writes, but swaps a folder only once that is complete.
-# So a table that is not split keeps its lines in one folder, named by this column.
-SOLE_FOLDER = "snapshot"
 # A compressed file cannot be split among tasks, so none may grow much beyond one task's share.
 _MAX_FILE_LINES = 500_000
 
@@ -55,12 +50,12 @@ class BronzeTable:
         if emptied is not None:
             lines = lines.unionByName(emptied.select(*self.partition_by, F.lit("").alias("value")))
         lines = lines.observe(written, F.count_if(F.col("value") != "").alias("lines"))
-        self._write(lines, replace="folders")
+        self._write(lines, replace=True)
         return written.get["lines"]
 
     def append(self, received: DataFrame) -> None:
         """Like ``land``, but in new files beside the earlier ones, where ``record_stream`` picks them up."""
-        self._write(self._to_lines(received), replace=None)
+        self._write(self._to_lines(received), replace=False)
 
     def raw_lines(self) -> DataFrame:
         """The position columns, ``raw_line``, which is the text that was received, and ``is_record``."""
@@ -98,18 +93,13 @@ class BronzeTable:
         return self._unpack(reader.options(**json.STRICT_JSON).json(self.root), schema)
 
     def infer_schema(self, text_fields: Sequence[str] = ()) -> StructType:
-        """The schema that fits every record, with ``text_fields`` first and as strings."""
-        try:
-            with settings(self.spark, {"spark.sql.caseSensitive": "true"}):
-                stored = self._load().schema
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            stored = StructType()
-        found = stored["record"].dataType if "record" in stored.fieldNames() else []
+        """The schema that fits every record without losing a value, with ``text_fields`` first and as strings."""
+        lines = load_folders(self.spark, self.spark.read.format("text"), self.root)
+        stored = {field.name: field.dataType for field in json.infer_schema(lines.select("value"))}
+        found = stored["record"] if isinstance(stored.get("record"), StructType) else []
         return StructType([*text_schema(*text_fields), *(field for field in found if field.name not in text_fields)])
 
-    def _write(self, lines: DataFrame, replace: str | None) -> None:
+    def _write(self, lines: DataFrame, replace: bool) -> None:
         write_folders(
             lines,
             self.root,
@@ -118,7 +108,7 @@ class BronzeTable:
             gathered="feed_id" in self.partition_by,
             file_format="text",
             max_file_rows=_MAX_FILE_LINES,
-            compression=self.compression,
+            options={"compression": self.compression} if self.compression else None,
         )
 
     def _to_lines(self, received: DataFrame) -> DataFrame:

@@ -1,11 +1,16 @@
 """How rows are assigned to folders and files."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.session import SCAN_BY_SIZE, settings
+from lauter.storage.journal import Appender
+
+# Spark empties a table without folders before it writes, but swaps a folder only once that is complete.
+# So a table that is not split keeps its rows in one folder, named by this column.
+SOLE_FOLDER = "snapshot"
 
 _WHILE_WRITING = {
     **SCAN_BY_SIZE,
@@ -36,33 +41,47 @@ def file_position() -> Column:
     return F.hash("_metadata.file_path") + F.col("_metadata.row_index")
 
 
+def near_hashes(wanted: DataFrame, column: str, ranges: int = 256) -> Column:
+    """A filter that passes all values that ``wanted`` has in a 64-bit hash column, and few others if those are few.
+
+    It names at most ``ranges`` ranges, as a search tree, by which Parquet skips the other pages of files sorted on
+    the column. Ranges that cover most hashes would skip nothing, and give a filter that passes all.
+    """
+
+    def tree(spans: list[tuple[int, int]]) -> str:
+        within, half = f"{column} BETWEEN {spans[0][0]}L AND {spans[-1][1]}L", len(spans) // 2
+        return f"{within} AND ({tree(spans[:half])} OR {tree(spans[half:])})" if half else within
+
+    slices = wanted.groupBy(F.floor(F.col(column) / (2**64 / ranges))).agg(F.min(column), F.max(column))
+    spans = sorted((low, high) for _, low, high in slices.collect())
+    if not spans or sum(high - low for low, high in spans) > 2**63:
+        return F.lit(bool(spans))
+    return F.expr(tree(spans))
+
+
 def write_folders(
     rows: DataFrame,
     root: str,
     folders: Sequence[str],
     *,
-    replace: str | None,
+    replace: bool,
     gathered: bool = False,
     file_format: str = "parquet",
     max_file_rows: int = 0,
-    compression: str | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> None:
     """Write rows that are already grouped into tasks, one folder per value of ``folders``.
 
-    ``replace`` is ``"folders"`` for those that get rows, ``"all"`` for the table, or None to append.
+    The folders that get rows are replaced, or else added to. Either happens only after every task has finished.
     ``gathered`` says that a folder's rows are together, so that more tasks do not mean more files.
     """
-    overwrite_mode = {"folders": "dynamic", "all": "static", None: "static"}[replace]
-    writer = (
-        rows.write.format(file_format)
-        .mode("overwrite" if replace else "append")
-        .options(partitionOverwriteMode=overwrite_mode, maxRecordsPerFile=max_file_rows)
-        .partitionBy(*folders)
-    )
-    if compression:
-        writer = writer.option("compression", compression)
-    with settings(rows.sparkSession, _WHILE_WRITING | (_KEEP_SMALL_TASKS if gathered else {})):
-        writer.save(root)
+    spark = rows.sparkSession
+    writer = rows.write.format(file_format).options(maxRecordsPerFile=max_file_rows, **options or {})
+    with settings(spark, _WHILE_WRITING | (_KEEP_SMALL_TASKS if gathered else {})):
+        if replace:
+            writer.save(root, mode="overwrite", partitionBy=list(folders), partitionOverwriteMode="dynamic")
+        else:
+            Appender(spark, root).append(writer.partitionBy(*folders).save)
 
 
 def load_folders(spark: SparkSession, reader: DataFrameReader, *paths: str) -> DataFrame:

@@ -1,32 +1,29 @@
 """A Parquet table with one folder per key, such as silver by country."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from itertools import takewhile
+from typing import Literal, get_args
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from lauter import files
 from lauter.schema import Schema, as_struct, literal_table, text_schema
 from lauter.session import SCAN_BY_SIZE, settings
+from lauter.storage.journal import Appender, Journal
 from lauter.storage.layout import file_position, folder_name, load_folders, write_folders
 
-VACANT = "_vacant"
-VACANT_FIELD = StructField(VACANT, BooleanType())
-DEFAULT_FILE_ROWS = 5_000_000
+Layout = Literal["spread", "one_file", "per_task"]
+
+_SMALL_PAGES = {"parquet.page.row.count.limit": "256"}
 
 # The most shuffle partitions whose sizes Spark tracks one by one. With that many, a small folder
 # seldom shares one with a large folder, along with which it would be split.
 _GATHER_PARTITIONS = 2000
 
 
-def without_placeholders(rows: DataFrame) -> DataFrame:
-    """Leave out the rows that stand in for emptied folders."""
-    return rows.where(F.col(VACANT).isNull()).drop(VACANT) if VACANT in rows.columns else rows
-
-
 @dataclass(frozen=True)
 class Snapshot:
     """A table's files as listed at one moment, so that several reads share one listing."""
@@ -44,24 +41,30 @@ class Snapshot:
 class PartitionedTable:
     """Rows under ``root``, in nested folders named after ``keys``.
 
-    The key columns stay inside the files, so every value comes back exactly. Files are only ever
-    replaced through Spark's commit protocol, which hides unfinished output from readers. As that
-    replaces only folders that get rows, a folder that loses all its rows gets one all-null
-    placeholder, marked ``_vacant``, which the readers skip. A table has one writer at a time.
+    The key columns stay inside the files, so every value comes back exactly. Old files are replaced only
+    after all new ones are complete, and a folder that loses all its rows is left without data files.
+    A table has one writer at a time.
 
-    A write gathers each folder's rows into one file, or several if the folder is large. For a key
-    with few values, such as a date, ``gather=False`` saves that shuffle and writes a file per task.
+    ``layout`` says how many files a write gives a folder. ``"one_file"`` is exactly one, written by one
+    task however large it is. ``"spread"`` is one per advisory partition size. ``"per_task"`` saves the
+    shuffle, for keys with few values, such as dates. With ``indexed_by``, files are sorted by that column
+    and cut into small pages, so that a filter on it reads few rows.
     """
 
     spark: SparkSession
     root: str
     keys: Sequence[str] = ("country",)
-    gather: bool = True
+    layout: Layout = "spread"
+    indexed_by: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.layout not in get_args(Layout):
+            raise ValueError(f"layout must be one of {get_args(Layout)}, not {self.layout!r}")
 
     @property
     def reserved_columns(self) -> list[str]:
         """The names that the table needs for itself."""
-        return [VACANT, *self._folder_columns]
+        return self._folder_columns
 
     @property
     def _folder_columns(self) -> list[str]:
@@ -97,9 +100,7 @@ class PartitionedTable:
 
         No other folder is even listed, so the cost does not grow with the rest of the table.
         """
-        parts = (map("=".join, zip(self._folder_columns, folder.split("/"))) for folder in self.folders_in(rows))
-        paths = ["/".join([self.root, *names]) for names in parts]
-        if paths := [path for path in paths if files.exists(self.spark, path)]:
+        if paths := [path for path in map(self.path, self.folders_in(rows)) if files.exists(self.spark, path)]:
             return self._scan(schema, *paths).drop(*self._folder_columns)
         return literal_table(self.spark, schema)
 
@@ -117,28 +118,35 @@ class PartitionedTable:
         """The folder that a row belongs in, or the first ``depth`` levels of it."""
         return F.concat_ws("/", *(folder_name(F.col(key)) for key in self.keys[:depth]))
 
+    def path(self, folder: str) -> str:
+        """Where a folder, or its first levels, is stored."""
+        return "/".join([self.root, *map("=".join, zip(self._folder_columns, folder.split("/")))])
+
     def folders_in(self, rows: DataFrame) -> list[str]:
         """The folders that these rows belong in. The list is no longer than the table's file listing."""
         keys = list(takewhile(lambda key: key in rows.columns, self.keys))
         return [row[0] for row in rows.select(keys).distinct().select(self.folder(len(keys))).collect()]
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows in new files."""
+        """Add rows in new files: all of them, or none if the job is stopped."""
         self.recover()
-        self._write(self._with_folders(rows), replace=None)
+        self._write(self._arranged(self._with_folders(rows)), replace=False)
 
     def replace_folders(self, rows: DataFrame) -> None:
         """Replace the folders whose keys occur in ``rows``, and leave the other files untouched."""
         self.recover()
-        self._write(self._with_folders(rows), replace="folders")
+        self._write(self._arranged(self._with_folders(rows)), replace=True)
 
     def replace_all(self, rows: DataFrame, max_file_rows: int | None = None) -> None:
-        """Replace the whole table.
+        """Replace the whole table: first the folders that get rows, then the others, which are emptied.
 
         With ``max_file_rows``, a key within the limit gets exactly one file and a larger one is
         written by as many tasks as it needs files. ``rows`` must then come straight from Parquet.
         """
-        self._write(self._with_folders(rows), replace="all", max_file_rows=max_file_rows)
+        self.recover()
+        filled, arranged = Observation(), self._arranged(self._with_folders(rows), max_file_rows)
+        self._write(self._noting_folders(arranged, filled), replace=True, max_file_rows=max_file_rows)
+        self._write_no_rows(list(self._paths_without(filled.get["folders"].split())))
 
     def rewrite(self, rows: DataFrame, folders: Sequence[str], max_file_rows: int | None = None) -> None:
         """Replace ``folders``, and any others that ``rows`` fall in, with rows derived from this table.
@@ -146,63 +154,94 @@ class PartitionedTable:
         Spark swaps folders one by one, so a stop in between could lose the only copy of some rows.
         They therefore go to a journal first, from which ``recover`` can finish the job.
         """
-        names = [tuple(folder.split("/")) for folder in folders]
-        placeholders = literal_table(self.spark, text_schema(*self._folder_columns), names)
-        placeholders = placeholders.withColumn(VACANT, F.lit(True)).coalesce(1)
-        entries = self._with_folders(rows).unionByName(placeholders, allowMissingColumns=True)
-        with files.scratch_folder(self.spark, f"{self.root}/_journal") as journal, settings(self.spark, SCAN_BY_SIZE):
-            entries.write.parquet(f"{journal}/rows")
-            files.touch(self.spark, f"{journal}/ready")
-            self._publish(journal, entries.schema, max_file_rows)
+        filled, entries = Observation(), self._with_folders(rows)
+
+        def prepare(entry: str) -> None:
+            with settings(self.spark, SCAN_BY_SIZE):
+                self._noting_folders(entries, filled).write.parquet(f"{entry}/rows")
+            for folder in set(folders) - set(filled.get["folders"].split()):
+                files.touch(self.spark, f"{entry}/emptied/in+{folder.replace('/', '+')}")
+
+        self._journal(entries.schema, max_file_rows).write(prepare)
 
     def recover(self) -> None:
-        """Finish a ``rewrite`` that was stopped. Call this before reading rows in order to rewrite them."""
-        for name in files.list_names(self.spark, f"{self.root}/_journal"):
-            journal = f"{self.root}/_journal/{name}"
-            markers = files.list_names(self.spark, journal)
-            if "ready" in markers and "published" not in markers:
-                self._publish(journal, self.spark.read.parquet(f"{journal}/rows").schema)
-
-    def compact(self, schema: Schema | None = None, max_file_rows: int = DEFAULT_FILE_ROWS) -> None:
-        """Merge each folder's files into one, or into few if it has more than ``max_file_rows`` rows."""
-        self.recover()
+        """Finish a write that was stopped while it was being published. Call this before reading in order to write."""
+        self._journal().recover()
+        Appender(self.spark, self.root).recover()
+
+    def compact(self, schema: Schema | None = None, max_file_rows: int | None = None) -> None:
+        """Merge each folder's files into one or, with ``max_file_rows``, into few that are no larger than that."""
+        table = replace(self, layout="one_file")
+        table.recover()
         snapshot = self.snapshot(schema)
         per_file = snapshot.stored.groupBy(self._stored_folder.alias("folder"), "_metadata.file_path").count()
-        per_folder = per_file.groupBy("folder").agg(
-            F.count("*").alias("n_files"), F.ceil(F.sum("count") / max_file_rows).alias("fewest")
-        )
-        tolerated = F.when(F.col("fewest") == 1, 1).otherwise(2 * F.col("fewest"))
-        folders = [row.folder for row in per_folder.where(F.col("n_files") > tolerated).collect()]
-        if folders:
-            self.rewrite(snapshot.rows(folders), folders, max_file_rows)
+        fewest = F.ceil(F.sum("count") / max_file_rows) if max_file_rows else F.lit(1)
+        is_scattered = F.count("*") > F.when(fewest == 1, 1).otherwise(2 * fewest)
+        per_folder = per_file.groupBy("folder").agg(is_scattered.alias("is_scattered"))
+        if folders := [row.folder for row in per_folder.where("is_scattered").collect()]:
+            table.rewrite(snapshot.rows(folders), folders, max_file_rows)
 
     def _scan(self, schema: Schema | None, *paths: str) -> DataFrame:
         reader = self.spark.read.format("parquet").options(mergeSchema="true", basePath=self.root)
         if schema is not None:
-            reader = reader.schema(StructType([*as_struct(schema), VACANT_FIELD, *text_schema(*self._folder_columns)]))
-        return without_placeholders(load_folders(self.spark, reader, *paths or [self.root]))
+            reader = reader.schema(StructType([*as_struct(schema), *text_schema(*self._folder_columns)]))
+        return load_folders(self.spark, reader, *paths or [self.root])
 
     def _with_folders(self, rows: DataFrame) -> DataFrame:
         names = (folder_name(F.col(key)).alias(column) for key, column in zip(self.keys, self._folder_columns))
         return rows.select("*", *names)
 
-    def _publish(self, journal: str, schema: StructType, max_file_rows: int | None = None) -> None:
-        entries = self.spark.read.schema(schema).parquet(f"{journal}/rows")
-        is_row = F.col(VACANT).isNull()
-        filled = entries.groupBy(self._stored_folder.alias("folder")).agg(F.bool_or(is_row).alias("filled"))
-        emptied = [row.folder for row in filled.where(~F.col("filled")).collect()]
-        entries = entries.where(is_row | self._stored_folder.isin(*emptied))
-        self._write(entries, replace="folders", max_file_rows=max_file_rows)
-        files.touch(self.spark, f"{journal}/published")
-
-    def _write(self, rows: DataFrame, replace: str | None, max_file_rows: int | None = None) -> None:
+    def _noting_folders(self, rows: DataFrame, filled: Observation) -> DataFrame:
+        return rows.observe(filled, F.array_join(F.collect_set(self._stored_folder), " ").alias("folders"))
+
+    def _journal(self, schema: StructType | None = None, max_file_rows: int | None = None) -> Journal:
+        def publish(entry: str) -> None:
+            entries = (self.spark.read.schema(schema) if schema else self.spark.read).parquet(f"{entry}/rows")
+            self._write(self._arranged(entries, max_file_rows), replace=True, max_file_rows=max_file_rows)
+            emptied = files.list_names(self.spark, f"{entry}/emptied")
+            self._write_no_rows(self.path("/".join(name.split("+")[1:])) for name in emptied)
+
+        return Journal(self.spark, f"{self.root}/_journal", publish)
+
+    def _paths_without(self, folders: Collection[str]) -> Iterator[str]:
+        """The outermost stored folders that hold something, but none of ``folders``."""
+        kept = {self.path(folder.rsplit("/", up)[0]) for folder in folders for up in range(len(self.keys))}
+        parents = [self.root]
+        for _ in self.keys:
+            paths = [f"{parent}/{name}" for parent in parents for name in self._data_names(parent) if "=" in name]
+            yield from (path for path in paths if path not in kept and self._data_names(path))
+            parents = [path for path in paths if path in kept]
+
+    def _data_names(self, path: str) -> list[str]:
+        return list(filter(files.is_data, files.list_names(self.spark, path)))
+
+    def _write_no_rows(self, paths: Iterable[str]) -> None:
+        """Give folders their new, empty contents. A write to the whole table passes over folders that get no rows."""
+        for path in paths:
+            literal_table(self.spark, "key int, value int").write.parquet(path, mode="overwrite", partitionBy="key")
+
+    def _arranged(self, rows: DataFrame, max_file_rows: int | None = None) -> DataFrame:
+        """The rows, dealt to the tasks that write them."""
         folders = self._folder_columns
         if max_file_rows:
             rows = self._split(rows, max_file_rows)
-        elif self.gather:
+        elif self.layout == "one_file":
+            rows = rows.repartition(*folders)
+        elif self.layout == "spread":
             # Unlike repartition, this lets Spark split a folder that exceeds its advisory partition size.
             rows = rows.hint("rebalance", _GATHER_PARTITIONS, *folders)
-        write_folders(rows, self.root, folders, replace=replace, gathered=self.gather, max_file_rows=max_file_rows or 0)
+        return rows.sortWithinPartitions(*folders, self.indexed_by) if self.indexed_by else rows
+
+    def _write(self, rows: DataFrame, replace: bool, max_file_rows: int | None = None) -> None:
+        write_folders(
+            rows,
+            self.root,
+            self._folder_columns,
+            replace=replace,
+            gathered=self.layout != "per_task",
+            max_file_rows=max_file_rows or 0,
+            options=_SMALL_PAGES if self.indexed_by else None,
+        )
 
     def _split(self, rows: DataFrame, max_file_rows: int) -> DataFrame:
         folders = self._folder_columns

@@ -1,38 +1,72 @@
-"""Writers for outputs that are not split into folders."""
+"""Writers for outputs that are not split by a key."""
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lauter import files
-from lauter.functions.json import LOSSLESS_JSON
+from lauter.functions import json
+from lauter.schema import literal_table
+from lauter.storage.journal import Appender, Journal
+from lauter.storage.layout import SOLE_FOLDER, write_folders
 
 log = logging.getLogger(__name__)
 
 
 def write_single_file(summary: DataFrame, path: str) -> None:
-    """Replace ``path`` with one Parquet file. Meant for aggregates: one task writes all of it."""
-    summary.repartition(1).write.mode("overwrite").parquet(path)
+    """Replace ``path`` with one Parquet file. Meant for aggregates: one task writes all of it.
+
+    The old file stays until the new one is complete in a journal beside ``path``. If the copy from there is
+    stopped, ``recover_single_file`` or the next write finishes it.
+    """
+    spark = summary.sparkSession
+    recover_single_file(spark, path)
+    journal = _single_file_journal(spark, path, summary.schema)
+    journal.write(lambda entry: summary.repartition(1).write.parquet(f"{entry}/rows"))
+
+
+def recover_single_file(spark: SparkSession, path: str) -> None:
+    """Finish a ``write_single_file`` that was stopped. Call this before deciding anything by what ``path`` holds."""
+    _single_file_journal(spark, path).recover()
+
+
+def _single_file_journal(spark: SparkSession, path: str, schema: StructType | None = None) -> Journal:
+    def publish(entry: str) -> None:
+        reader = spark.read.schema(schema) if schema else spark.read
+        reader.parquet(f"{entry}/rows").coalesce(1).write.mode("overwrite").parquet(path)
+
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return Journal(spark, f"{parent}{slash}_{name.replace('=', '-')}_journal", publish)
 
 
 def write_json_lines(rows: DataFrame, path: str) -> bool:
-    """Replace ``path`` with one JSON object per row, nulls included, and say whether it was written.
+    """Replace the export at ``path`` with one JSON object per row, nulls included, and say whether it was written.
 
-    An empty batch more likely means an outage than an empty source, so it leaves ``path`` alone.
+    The files are in ``snapshot=current``, a folder that is swapped only once its successor is complete. An empty
+    batch more likely means an outage than an empty source, so it leaves the export alone.
     """
-    if rows.isEmpty():
+    written = Observation()
+    lines = rows.select(F.lit("current").alias(SOLE_FOLDER), json.encode("*").alias("value"))
+    lines = lines.observe(written, F.count("*").alias("lines"))
+    write_folders(lines, path, [SOLE_FOLDER], replace=True, file_format="text")
+    if not written.get["lines"]:
         log.warning("no rows to write; %s stays as it is", path)
-        files.make_folder(rows.sparkSession, path)
-        return False
-    rows.write.mode("overwrite").options(**LOSSLESS_JSON).json(path)
-    return True
+    return written.get["lines"] > 0
+
+
+def append_rows(rows: DataFrame, path: str) -> None:
+    """Add all the rows to the Parquet table at ``path``, or none if the job is stopped."""
+    Appender(rows.sparkSession, path).append(rows.write.parquet)
 
 
 def append_new(rows: DataFrame, path: str, key: str) -> DataFrame:
-    """Add the rows whose ``key`` the Parquet table at ``path`` lacks, once each, and return the table."""
+    """Add the rows, one per ``key``, whose key the Parquet table at ``path`` lacks. Returns what it held before."""
     spark = rows.sparkSession
-    new = rows.dropDuplicates([key])
+    Appender(spark, path).recover()
+    held = literal_table(spark, rows.schema)
     if files.exists(spark, path):
-        new = new.join(spark.read.schema(rows.schema).parquet(path), key, "anti")
-    new.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+        held = spark.read.schema(rows.schema).parquet(path)
+    append_rows(rows.join(held, key, "anti").select(rows.columns), path)
+    return held

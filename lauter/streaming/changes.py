@@ -33,7 +33,7 @@ def each_first_delivery(messages: DataFrame, handle: Callable[[DataFrame, int],
     publishing. Copies share that period, and a batch reads only the periods that it has messages from.
     """
     spark = messages.sparkSession
-    seen = PartitionedTable(spark, f"{run.checkpoint}/seen_messages", ("period",), gather=False)
+    seen = PartitionedTable(spark, f"{run.checkpoint}/seen_messages", ("period",), layout="per_task")
 
     def sift(batch: DataFrame, batch_no: int) -> None:
         batch = batch.withColumn("period", F.floor(second_number("published_at") / SEEN_PERIOD.total_seconds()))
@@ -56,7 +56,7 @@ def land_messages(messages: DataFrame, path: str, run: Run) -> StreamingQuery:
     def land(batch: DataFrame, batch_no: int) -> None:
         folders = {"publish_date": changes.publish_date(), "batch": F.lit(batch_no)}
         lines = batch.withColumns(folders).select(*folders, json.encode(*batch.columns).alias("value"))
-        write_folders(lines, path, list(folders), replace="folders", file_format="text")
+        write_folders(lines, path, list(folders), replace=True, file_format="text")
 
     return each_first_delivery(messages, land, run)
 

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lauter.operators.skew import salted_join
+from lauter.files import scratch_folder
+from lauter.operators.skew import Lookup
 from lauter.operators.walks import (
     WALK,
     Walks,
@@ -23,28 +24,41 @@ from lauter.streaming.runner import Run
 _VERDICTS = "feed_id bigint, run_date date, stop_page int, is_usable boolean, is_due boolean"
 
 
-def release_complete_walks(responses: DataFrame, state_path: str, bronze: BronzeTable, run: Run) -> StreamingQuery:
+def release_complete_walks(
+    responses: DataFrame, state_path: str, bronze: BronzeTable, run: Run, feed_groups: int = 16
+) -> StreamingQuery:
     """Keep each feed's bronze equal to its newest complete walk with records.
 
     Responses wait in a table under ``state_path``, since a walk may be too large for the state of
     one task. A batch looks again only at the walks that it adds to. A late attempt can spoil a walk
     that was released; the feed then goes back to the complete walk before it, or to none.
+
+    Each day's responses are held in ``feed_groups`` folders, which must stay the same for a ``state_path``.
+    A release opens only its own walks' folders, and drops the other walks' bodies before any shuffle.
     """
-    held = PartitionedTable(bronze.spark, f"{state_path}/held", ("run_date", "batch"), gather=False)
+    held = PartitionedTable(bronze.spark, f"{state_path}/held", ("run_date", "feed_group", "batch"), "per_task")
     verdicts = BatchState(bronze.spark, f"{state_path}/verdicts")
 
+    def with_group(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("feed_group", F.pmod("feed_id", F.lit(feed_groups)))
+
     def release(batch: DataFrame, batch_no: int) -> None:
-        batch = with_record_count(batch).withColumn("batch", F.lit(batch_no).cast("bigint"))
+        batch = with_group(with_record_count(batch)).withColumn("batch", F.lit(batch_no).cast("bigint"))
         held.replace_folders(batch)
-        touched = batch.select(*WALK).distinct()
-        pages = salted_join(held.matching(touched, batch.schema), touched, WALK, spread_by="page")
-        verdicts.advance(batch_no, _revised(verdicts.read(_VERDICTS), walk_ends(counted_pages(pages))))
-
-        due = verdicts.read(_VERDICTS).where("is_due")
-        released = due.where("is_usable")
-        log = held.matching(released, batch.schema)
-        walks = Walks(log, released, pages_before(released, counted_pages(log)))
-        bronze.land(walks.records_by_feed(), emptied=due.where(~F.col("is_usable")))
+        with scratch_folder(bronze.spark) as scratch:
+
+            def responses_of(walks: DataFrame) -> DataFrame:
+                wanted = Lookup.of(walks.select(*WALK), WALK, scratch)
+                return wanted.join(held.matching(with_group(wanted.rows), batch.schema), spread_by="page")
+
+            ends = walk_ends(counted_pages(responses_of(batch.select(*WALK).distinct())))
+            verdicts.advance(batch_no, _revised(verdicts.read(_VERDICTS), ends))
+
+            due = verdicts.read(_VERDICTS).where("is_due")
+            released = due.where("is_usable")
+            log = responses_of(released)
+            walks = Walks(log, released, pages_before(released, counted_pages(log)))
+            bronze.land(walks.records_by_feed(), emptied=due.where(~F.col("is_usable")))
 
     return run.each_batch(responses, release)
 

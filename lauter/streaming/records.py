@@ -4,35 +4,68 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lauter import files
 from lauter.functions.text import is_missing
 from lauter.functions.time import hour_start
 from lauter.plans.layers import Layers
-from lauter.plans.merge import merge_by_key
+from lauter.plans.live_counts import STARTING_BATCH, LiveCounts
+from lauter.plans.merge import REPLACES, merge_by_key, store_winners
 from lauter.session import settings
 from lauter.storage.sinks import write_single_file
 from lauter.streaming.runner import Run
 
 
-def follow_bronze(layers: Layers, run: Run, compact_every: int = 100) -> StreamingQuery:
+def follow_bronze(
+    layers: Layers, run: Run, compact_every: int = 100, max_file_rows: int = 5_000_000
+) -> StreamingQuery:
     """Keep silver and gold equal to a batch run over all the lines that have reached bronze.
 
-    The lowest ``ingest_seq`` of an id wins even if it comes last, so batches are merged. New ids only
-    add files, which are compacted now and then. Before the first line, both layers are there but empty.
+    The lowest ``ingest_seq`` of an id wins even if it comes last. An index beside the checkpoint says which lines
+    win and what they replace, and gold moves by those differences, so silver is not scanned; nothing else may
+    write to it. New ids only add files, which are compacted now and then. Before the first line, both layers are
+    there but empty.
     """
     if layers.schema is None:
         raise ValueError("a stream needs a declared schema")
-    if not layers.silver.exists():
-        layers.silver.create()
-        layers.load_gold()
+    spark, silver, key = layers.silver.spark, layers.silver, F.struct(*layers.cleaning.key)
+    records, state = layers.bronze.record_stream(layers.schema), f"{run.checkpoint}/listings"
+    counts = LiveCounts(
+        spark, state, layers.gold_path, layers.count_keys, layers.count_name, silver.keys, records.schema
+    )
+
+    def as_changes(rows: DataFrame) -> DataFrame:
+        return rows.select(
+            F.to_json(key).alias("id"),
+            F.bitwise_not("ingest_seq").alias("message_id"),
+            F.lit(None).cast("timestamp_ntz").alias("changed_at"),
+            F.lit(False).alias("is_deleted"),
+            *counts.groups.fields,
+        )
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        key, earliness = F.struct(*layers.cleaning.key), F.bitwise_not("ingest_seq")
-        merge_by_key(layers.silver, layers.cleaning(batch), key, earliness)
+        is_replay = files.exists(spark, begun := f"{state}/begun/{batch_no}")
+        files.touch(spark, begun)
+        with files.scratch_folder(spark) as scratch:
+            cleaned = files.materialize(layers.cleaning(batch), scratch)
+            counts.advance(batch_no, as_changes(cleaned))
+            if is_replay:
+                # Silver may hold any part of the batch already, which only silver itself can tell.
+                merge_by_key(silver, cleaned, key, F.bitwise_not("ingest_seq"))
+            else:
+                before = F.when(F.isnotnull("replaced"), F.struct(*(f"replaced.{name}" for name in silver.keys)))
+                won = counts.groups.merged_in(batch_no).select(F.col("id").alias("_won"), before.alias(REPLACES))
+                store_winners(silver, cleaned.join(won, F.to_json(key) == F.col("_won")).drop("_won"), key)
         if (batch_no + 1) % compact_every == 0:
-            layers.silver.compact(batch.schema)
-        layers.load_gold()
+            silver.compact(batch.schema, max_file_rows)
+        counts.publish()
 
-    return run.each_batch(layers.bronze.record_stream(layers.schema), merge)
+    if not counts.has_started():
+        silver.create()
+        silver.recover()
+        if silver.stored_columns():
+            counts.advance(STARTING_BATCH, as_changes(layers.cleaning(silver.read(records.schema))))
+        counts.publish()
+    return run.each_batch(records, merge)
 
 
 def hourly_quality(records: DataFrame, alert_percent: int = 5) -> DataFrame:

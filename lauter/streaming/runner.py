@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lauter.storage.sinks import append_rows
+
 DELIVERIES = 3
 
 
@@ -47,5 +49,5 @@ def replay(table: DataFrame, order: str, inbox: str, count: int = DELIVERIES) ->
     Yields the stream of the inbox after each delivery, for a job to catch up with.
     """
     for delivery in slices(table, order, count):
-        delivery.write.mode("append").parquet(inbox)
+        append_rows(delivery, inbox)
         yield table.sparkSession.readStream.schema(table.schema).parquet(inbox)

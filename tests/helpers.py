@@ -2,11 +2,13 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests.odd_tables import SCHEMAS
 
@@ -55,3 +57,42 @@ def physical_plan(result: DataFrame) -> str:
 
 class Stopped(BaseException):
     """Stands in for a killed process, so no retry catches it."""
+
+
+@contextmanager
+def killed_before_job_commit(folder: Path | str) -> Iterator[None]:
+    """Stops the first write under ``folder`` as a kill would: its tasks have committed their files, its job has not."""
+
+    def stopping(write):
+        def stop(writer, path=None, **options):
+            if not str(path).startswith(str(folder)):
+                return write(writer, path, **options)
+            write(writer, f"{path}/_temporary/0/task_202501010000000000000000000000001_0001_m_000000", **options)
+            raise OSError("made-up kill")
+
+        return stop
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("save", "parquet"):
+            patch.setattr(DataFrameWriter, name, stopping(getattr(DataFrameWriter, name)))
+        with pytest.raises(Exception, match="made-up kill"):
+            yield
+    assert list(Path(folder).glob("**/_temporary/0/task_*/**/part-*"))
+
+
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, holds the ``rows_read`` from files and the ``shuffle_bytes`` written within it."""
+    context = spark.sparkContext
+
+    def stages() -> list:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        no_quantiles = context._gateway.new_array(spark._jvm.double, 0)
+        return context._jsc.sc().statusStore().stageList([], False, False, no_quantiles, [])
+
+    spark.range(1).count()
+    last_before, totals = stages().head().stageId(), Counter()
+    yield totals
+    newest_first = stages().iterator()
+    while (stage := newest_first.next()).stageId() > last_before:
+        totals.update(rows_read=stage.inputRecords(), shuffle_bytes=stage.shuffleWriteBytes())

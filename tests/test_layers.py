@@ -70,6 +70,14 @@ def test_a_run_cleans_and_counts_and_may_be_repeated(layers, landing):
     assert len(data_files(layers.gold_path)) == 1
 
 
+def test_empty_objects_and_very_long_integers_reach_silver_as_text(layers, landing):
+    record = {"id": "a", "country": "A", "meta": {}, "hours": {"x": {}}, "huge": 10**41 + 1, "{} 1": 7, "long": 10**37}
+    layers.run(landing([record, {"id": "b", "country": "A", "hours": {}, "huge": 1, "note": "{} " + "1" * 50}]))
+    stored = layers.silver.read().where("id = 'a'").first().asDict(recursive=True)
+    as_text = {"meta": "{}", "hours": {"x": "{}"}, "huge": str(10**41 + 1)}
+    assert stored == record | as_text | {"ingest_seq": 0, "brewery_type": None, "note": None}
+
+
 def test_countries_that_left_linger_until_a_full_refresh(layers, landing):
     layers.run(landing(RECORDS))
     layers.run(landing(RECORDS[:1]))

@@ -1,10 +1,12 @@
 """Partitioned tables, single files, batch state and scratch space."""
 
+from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -56,6 +58,25 @@ def test_a_large_folder_is_written_by_several_tasks_and_small_ones_stay_whole(sp
     assert silver.read().count() == 40_000
 
 
+def test_one_file_per_folder_is_a_choice_that_size_does_not_change(spark, silver):
+    rows = spark.range(0, 40_000, 1, 8).select(F.lit("Large").alias("country"), F.xxhash64("id").alias("n"))
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"}):
+        replace(silver, layout="one_file").replace_all(rows)
+        assert len(data_files(silver.root)) == 1
+        silver.append(rows)
+        silver.compact(max_file_rows=50_000)
+        assert len(data_files(silver.root)) == 2
+        silver.compact()
+    assert silver.file_sizes(SCHEMA).select("file_rows").collect() == [(80_000,)]
+
+
+def test_replacing_all_empties_the_other_folders_at_every_level(spark, table, tmp_path):
+    nested = PartitionedTable(spark, str(tmp_path), ("country", "n"))
+    nested.replace_all(table(SCHEMA, [("A", 1), ("A", 2), ("B", 3)]))
+    nested.replace_all(table(SCHEMA, [("A", 2)]))
+    assert spark.read.parquet(nested.root).select("country", "n").collect() == [("A", 2)]
+
+
 def test_replacing_folders_leaves_the_other_files_alone(silver, table):
     silver.replace_all(table(SCHEMA, [("A", 1), ("A", 2), ("B", 3)]))
     before = data_files(silver.root)
@@ -82,6 +103,7 @@ def test_an_emptied_folder_keeps_no_data(spark, silver, table):
     silver.rewrite(stored.withColumn("country", F.lit("B")), silver.folders_in(stored))
     assert bag(silver.read()) == bag(read_parquet(spark, f"{silver.root}/*")) == bag([("B", 1), ("B", 2)])
     assert silver.lookup("A", schema=SCHEMA).collect() == []
+    assert bag(spark.read.parquet(silver.root).drop("country_folder")) == bag(silver.read())
     assert files.list_names(spark, f"{silver.root}/_journal") == []
 
 
@@ -154,6 +176,13 @@ def test_files_of_different_schemas_read_as_one_table(spark, silver, table):
     ]
 
 
+def test_files_of_other_tools_may_differ_within_one_folder(spark, tmp_path):
+    for name, size in (("a/1", 1), ("a/2", "two"), ("b c/1", 3), ("b c/2", 4)):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        pyarrow.parquet.write_table(pyarrow.table({"size": [size]}), tmp_path / f"{name}.parquet")
+    assert bag(read_mixed_parquet(spark, str(tmp_path))) == bag([("1",), ("two",), ("3",), ("4",)])
+
+
 def test_a_single_file_replaces_the_last_and_leaves_nothing_else(spark, tmp_path):
     for size in (5, 50):
         write_single_file(spark.range(0, size, 1, 4), str(tmp_path))
