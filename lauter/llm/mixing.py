@@ -74,8 +74,9 @@ class SourceMixer:
         pattern, draw = self._pattern(docs, source_column), F.xxhash64(F.lit(self.seed), id_column, text_column)
         has_size = F.col(text_column).rlike(WORD) if size is None else size > 0
         size = word_count(text_column) if size is None else size.cast("long")
+        lots = docs.where(has_size).select(pattern, draw, size).toDF("pattern", "draw", "size")
         with scratch_folder(docs.sparkSession) as scratch:
-            lots = materialize(docs.where(has_size).select(pattern, draw, size).toDF("pattern", "draw", "size"), scratch)
+            lots = materialize(lots, scratch)
             totals = dict(sorted(lots.where(F.col("pattern") != "[]").groupBy("pattern").sum("size").collect()))
             patterns = {key: tuple(json.loads(key)) for key in totals}
             source_sizes = dict.fromkeys(self.weights, 0)

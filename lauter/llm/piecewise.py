@@ -34,7 +34,8 @@ def with_fingerprint(
     """
     if max_pieces < 1:
         raise ValueError("a signature needs at least one piece")
-    return docs.withColumn(name, map_texts(docs.sparkSession, partial(_fingerprints, max_pieces), "string", text_column))
+    prints = map_texts(docs.sparkSession, partial(_fingerprints, max_pieces), "string", text_column)
+    return docs.withColumn(name, prints)
 
 
 def likeness(left: Column | str, right: Column | str, common_run: int = 4) -> Column:

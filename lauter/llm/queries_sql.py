@@ -43,12 +43,13 @@ parts AS (
     SELECT *, len(list_intersect(terms, {list(STRICT_TERMS)}))::INT AS strict_hits,
            (SELECT count(*) FROM soft WHERE list_contains(terms, term))::INT AS soft_hits,
            (SELECT sum(weight) FROM soft WHERE list_contains(terms, term)) AS soft_score,
-           (SELECT arg_max({{'name': rule_host || rule_path, 'allow': allow}}, length(rule_host || rule_path)) FROM rules
-            WHERE ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)) AS best
+           (SELECT arg_max({{'name': rule_host || rule_path, 'allow': allow}}, length(rule_host || rule_path))
+            FROM rules WHERE ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)) AS best
     FROM parts
 )
 SELECT page_id, host, path, best.name AS rule,
-       if(coalesce(best.allow, NOT (strict_hits > 0 OR soft_hits >= 2 AND soft_score >= 1)), 'allow', 'block') AS verdict,
+       if(coalesce(best.allow, NOT (strict_hits > 0 OR soft_hits >= 2 AND soft_score >= 1)), 'allow', 'block')
+           AS verdict,
        strict_hits, soft_hits
 FROM judged
 """

@@ -60,7 +60,7 @@ class TokenCounter:
     @classmethod
     def of_sentence_pieces(cls, pieces: Sequence[Piece]) -> "TokenCounter":
         """For a SentencePiece vocabulary: a word starts with a piece that follows a space, or with one character."""
-        spellings = [piece.spelling for piece in pieces if piece.kind == "text" and SPACE_MARKER not in piece.spelling[1:]]
+        spellings = [it.spelling for it in pieces if it.kind == "text" and SPACE_MARKER not in it.spelling[1:]]
         inner = [spelling for spelling in spellings if spelling[0] != SPACE_MARKER]
         initial = [spelling[1:] for spelling in spellings if spelling[0] == SPACE_MARKER]
         return cls(initial + [spelling for spelling in inner if len(spelling) == 1], inner)
