@@ -27,7 +27,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document holds, and drop documents that had nothing else. Others stay as they are."""
+    """Cut passages that an earlier document holds, and drop documents that had nothing else."""
     cut, untouched = REPEATED_PASSAGES(docs), F.col("n_removed") == 0
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
     return cut.withColumn("n_chars", n_chars).where(untouched | (F.col("n_chars") > 0)).select(*DOCUMENT_COLUMNS)
