@@ -6,7 +6,7 @@ own (Karp, Miller and Rosenberg, STOC 1972). So each level is built from the sur
 below, without reading the texts again.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lauter.files import materialize, materialized_in_turn
+from lauter.files import materialized_in_turn
 from lauter.llm.arrays import GOLDEN, Texts, enumerate_groups, scramble, slices_by_size, use_small_batches
 from lauter.llm.columns import SPACE, WORD, let, spare_name
 from lauter.llm.packing import BLOCKS, Buckets
+from lauter.operators.skew import Lookup
 from lauter.session import shuffle_partitions
 
 # ``variant`` tells apart texts that share an id. ``half`` is the name of the window's first half, which makes
@@ -65,7 +66,9 @@ class SubstringDedup:
             texts = texts.dropDuplicates(["doc", "variant"])
 
         owner, found = spare_name(docs, "owner"), spare_name(docs, "spans")
-        spans = self._repeated_spans(texts, n_bytes or 0).select(F.struct("doc", "variant"), "spans").toDF(owner, found)
+        with materialized_in_turn(docs.sparkSession) as store:
+            spans = self._repeated_spans(texts, n_bytes or 0, store).select(F.struct("doc", "variant"), "spans")
+            spans = Lookup.of(spans.toDF(owner, found), [owner])
         keyed = docs.withColumn(owner, F.struct(doc.alias("doc"), variant.alias("variant")))
         removed = F.coalesce(found, F.array().cast(SPANS))
         results = {
@@ -73,9 +76,9 @@ class SubstringDedup:
             "removed_spans": removed,
             "n_removed": F.aggregate(removed, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"]),
         }
-        return keyed.join(spans, owner, "left").withColumns(results).drop(owner, found)
+        return spans.join(keyed, owner, "left").withColumns(results).drop(owner, found)
 
-    def _repeated_spans(self, texts: DataFrame, n_bytes: int) -> DataFrame:
+    def _repeated_spans(self, texts: DataFrame, n_bytes: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """``(doc, variant, spans)`` for the texts that lose words."""
         spark = texts.sparkSession
         use_small_batches(spark)
@@ -84,17 +87,16 @@ class SubstringDedup:
         buckets = Buckets(WINDOW, _address, count, partitions, self.fan_out)
         first, *later = (_Level(buckets, n, n == self.window) for n in doubled_lengths(self.first_length, self.window))
 
-        with materialized_in_turn(spark) as store:
-            # Sorted, so that a task which is run again forms the same batches.
-            candidates = texts.sortWithinPartitions("doc", "variant").mapInArrow(first.from_texts, BLOCKS)
-            survivors = store(buckets.apply(candidates, first.survivors, BLOCKS))
-            for below, level in pairwise([first, *later]):
-                if survivors.isEmpty():
-                    break
-                candidates = store(buckets.apply(survivors, partial(level.from_halves, below.length), BLOCKS))
-                survivors = store(buckets.apply(candidates, level.survivors, BLOCKS))
-            schema = f"doc long, variant long, spans {SPANS}"
-            return materialize(buckets.apply(survivors, partial(_merge_into_spans, self.window), schema))
+        # Sorted, so that a task which is run again forms the same batches.
+        candidates = texts.sortWithinPartitions("doc", "variant").mapInArrow(first.from_texts, BLOCKS)
+        survivors = store(buckets.apply(candidates, first.survivors, BLOCKS))
+        for below, level in pairwise([first, *later]):
+            if survivors.isEmpty():
+                break
+            candidates = store(buckets.apply(survivors, partial(level.from_halves, below.length), BLOCKS))
+            survivors = store(buckets.apply(candidates, level.survivors, BLOCKS))
+        schema = f"doc long, variant long, spans {SPANS}"
+        return buckets.apply(survivors, partial(_merge_into_spans, self.window), schema)
 
 
 def doubled_lengths(first: int, last: int) -> list[int]:
@@ -197,9 +199,10 @@ def _merge_into_spans(length: int, chunks: Iterator[np.ndarray]) -> Iterator[pa.
     windows, places = _in_reading_order(chunks)
     breaks = np.flatnonzero(np.diff(places) > length)
     opening, closing = np.append(0, breaks + 1), np.append(breaks, len(places) - 1)
-    bounds = [windows["start"][opening], windows["start"][closing] + length]
+    starts, ends = windows["start"][opening], windows["start"][closing] + length
+    bounds = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
     heads = np.flatnonzero(np.diff(places[opening] >> 32, prepend=-1))
-    spans = pa.ListArray.from_arrays(np.append(heads, len(opening)), pa.StructArray.from_arrays(bounds, ["start", "end"]))
+    spans = pa.ListArray.from_arrays(np.append(heads, len(opening)), bounds)
     owners = opening[heads]
     yield pa.record_batch({"doc": windows["doc"][owners], "variant": windows["variant"][owners], "spans": spans})
 
