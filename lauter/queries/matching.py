@@ -1,8 +1,11 @@
 """Duplicates and relations that cleaning by id does not see."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lauter.operators import matching
+from lauter.operators.clean import current_listings
+from lauter.operators.neighbours import nearest_neighbours
 from lauter.queries.workspace import Workspace
 from lauter.schema import GOLD_KEYS
 from lauter.sources.tables import load_table
@@ -35,3 +38,14 @@ def gold_counts_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = matching.with_place(space.table("breweries")).select("ingest_seq", "place_seq", "written_on", *GOLD_KEYS)
     placed.write.parquet(space.path("places"))
     return matching.count_places(spark.read.schema(placed.schema).parquet(space.path("places")))
+
+
+def nearest_breweries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three nearest other breweries of each one that has usable coordinates, in any country.
+
+    Each id counts once, by its newest row. Distances are along the great circle, and ties go to the earlier row.
+    """
+    listings = current_listings(load_table(spark, data_dir, "breweries"))
+    nearest = nearest_neighbours(listings.select("ingest_seq", "id", "country", "latitude", "longitude"), "ingest_seq")
+    neighbour = (F.col(f"neighbour.{name}").alias(f"neighbour_{name}") for name in ("id", "country"))
+    return nearest.select("id", "country", "neighbour_rank", *neighbour, "distance_km")

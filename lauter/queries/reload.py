@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from lauter.files import materialize
 from lauter.operators.calendar import Calendar
 from lauter.operators.clean import clean
-from lauter.operators.counts import count_by
+from lauter.operators.counts import count_by, sum_by
 from lauter.operators.walks import Walks
+from lauter.plans.erase import erase
 from lauter.plans.ingest import feed_snapshots, land_responses, land_walks
 from lauter.plans.layers import publish_counts
+from lauter.plans.star import StarSchema
 from lauter.queries.workspace import Workspace
-from lauter.schema import GOLD_KEYS, TEXT_FIELDS, as_struct, text_schema
+from lauter.schema import GOLD_KEYS, GOLD_MEASURE, TEXT_FIELDS, as_struct, text_schema
 from lauter.storage.partitioned import Layout
 
 
@@ -125,3 +127,43 @@ def partition_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     newest = raw.where(F.col("snapshot_date") == raw.agg(F.max("snapshot_date")).scalar())
     silver.replace_folders(clean(newest).withColumnRenamed("snapshot_date", "written_on").select(breweries.columns))
     return count_by(silver.read(breweries.schema), ["country", "written_on"], "n_rows")
+
+
+def gold_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the daily snapshots one by one into facts and dimensions, and read the facts back with their members.
+
+    A location or type keeps its key for good, also through days on which it is absent.
+    """
+    space = Workspace(spark, data_dir)
+    raw, star = space.table("brewery_snapshots"), StarSchema(spark, space.path("star"))
+    for day in Calendar.of(raw).dates:
+        star.load(raw.where(F.col("snapshot_date") == day))
+    return star.read()
+
+
+def layered_erase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase every listing that was ever deleted from all raw versions and silver, and count gold again.
+
+    One row per layer and snapshot or country, with its stored rows, or for gold its total, before and after.
+    """
+    space = Workspace(spark, data_dir)
+    raw, breweries = space.table("brewery_snapshots"), space.table("breweries")
+    bronze = replace(space.partitioned("bronze", "snapshot_date", layout="per_task"), file_format="json")
+    bronze.replace_all(raw)
+    silver = space.stored_silver(breweries)
+
+    def publish_and_measure(name: str) -> DataFrame:
+        publish_counts(silver, text_schema(*GOLD_KEYS), space.path("gold"))
+        sizes = (
+            bronze.read("snapshot_date date")
+            .select(F.lit("bronze"), F.col("snapshot_date").cast("string"), F.lit(1))
+            .union(silver.read("country string").select(F.lit("silver"), "country", F.lit(1)))
+            .union(spark.read.parquet(space.path("gold")).select(F.lit("gold"), "country", GOLD_MEASURE))
+        )
+        return materialize(sum_by(sizes.toDF("layer", "part", name), ["layer", "part"]))
+
+    before = publish_and_measure("n_before")
+    withdrawn = space.table("brewery_changes").where(F.col("change_kind") == "delete")
+    erase(bronze, raw.schema, withdrawn)
+    erase(silver, breweries.schema, withdrawn)
+    return before.join(publish_and_measure("n_after"), ["layer", "part"], "left").fillna({"n_after": 0})

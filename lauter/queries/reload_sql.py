@@ -66,3 +66,12 @@ SELECT country, snapshot_date AS written_on, count(*) AS n_rows FROM newest GROU
 UNION ALL
 SELECT country, written_on, count(*) FROM breweries ANTI JOIN newest USING (country) GROUP BY ALL
 """
+
+LAYERED_ERASE = """
+WITH stored AS (
+    SELECT 'bronze' AS layer, CAST(snapshot_date AS VARCHAR) AS part, id FROM brewery_snapshots
+    UNION ALL SELECT unnest(['silver', 'gold']), country, id FROM breweries
+), withdrawn AS (SELECT DISTINCT id FROM brewery_changes WHERE change_kind = 'delete')
+SELECT layer, part, count(*) AS n_before, count(*) - count(withdrawn.id) AS n_after
+FROM stored LEFT JOIN withdrawn USING (id) GROUP BY ALL
+"""

@@ -1,4 +1,4 @@
-"""A Parquet table with one folder per key, such as silver by country."""
+"""A table with one folder per key, such as silver by country."""
 
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lauter import files
+from lauter.functions.json import LOSSLESS_JSON
 from lauter.schema import Schema, as_struct, literal_table, text_schema
 from lauter.session import SCAN_BY_SIZE, settings
 from lauter.storage.journal import Appender, Journal
@@ -56,6 +57,7 @@ class PartitionedTable:
     keys: Sequence[str] = ("country",)
     layout: Layout = "spread"
     indexed_by: str | None = None
+    file_format: Literal["parquet", "json"] = "parquet"
 
     def __post_init__(self) -> None:
         if self.layout not in get_args(Layout):
@@ -169,6 +171,13 @@ class PartitionedTable:
         self._journal().recover()
         Appender(self.spark, self.root).recover()
 
+    def leftovers(self) -> list[str]:
+        """The folders of writes that were stopped. No reader sees them, and after ``recover`` nothing needs them."""
+        staged = [name for name in files.list_names(self.spark, self.root) if name.startswith(".spark-staging")]
+        for journal in ("_journal", "_appends"):
+            staged += [f"{journal}/{name}" for name in self._data_names(f"{self.root}/{journal}")]
+        return [f"{self.root}/{name}" for name in staged]
+
     def compact(self, schema: Schema | None = None, max_file_rows: int | None = None) -> None:
         """Merge each folder's files into one or, with ``max_file_rows``, into few that are no larger than that."""
         table = replace(self, layout="one_file")
@@ -182,7 +191,7 @@ class PartitionedTable:
             table.rewrite(snapshot.rows(folders), folders, max_file_rows)
 
     def _scan(self, schema: Schema | None, *paths: str) -> DataFrame:
-        reader = self.spark.read.format("parquet").options(mergeSchema="true", basePath=self.root)
+        reader = self.spark.read.format(self.file_format).options(mergeSchema="true", basePath=self.root)
         if schema is not None:
             reader = reader.schema(StructType([*as_struct(schema), *text_schema(*self._folder_columns)]))
         return load_folders(self.spark, reader, *paths or [self.root])
@@ -239,8 +248,9 @@ class PartitionedTable:
             self._folder_columns,
             replace=replace,
             gathered=self.layout != "per_task",
+            file_format=self.file_format,
             max_file_rows=max_file_rows or 0,
-            options=_SMALL_PAGES if self.indexed_by else None,
+            options=LOSSLESS_JSON if self.file_format == "json" else _SMALL_PAGES if self.indexed_by else None,
         )
 
     def _split(self, rows: DataFrame, max_file_rows: int) -> DataFrame:

@@ -14,7 +14,9 @@ WITHOUT_SQL = {
     "approx_gold_counts",
     "approx_hot_keys",
     "approx_ids_to_date",
+    "gold_star_schema",
     "jsonl_export",
+    "nearest_breweries",
     "predict_missing_country",
     "predict_missing_type",
     "silver_balanced_write",
