@@ -1,4 +1,4 @@
-"""A uniform shuffle into shards of exact sizes (Gustedt, SPAA 2003), in DataFrame functions only.
+"""A uniform shuffle into shards of exact sizes (Gustedt, SPAA 2003). Rows meet DataFrame functions only.
 
 How many rows each partition sends to each shard is drawn first, from the distribution that a uniform permutation
 would give. Then partitions are permuted, cut by those counts and exchanged, and shards are permuted again.
@@ -7,9 +7,10 @@ would give. Then partitions are permuted, cut by those counts and exchanged, and
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lauter.functions.json import LOSSLESS_JSON
 from lauter.llm.columns import constant_array, spare_name, with_fields
 from lauter.session import shuffle_partitions
 
@@ -23,43 +24,38 @@ def with_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, the row's gapless place in it. Shard sizes are at most one apart.
 
     Partitions are formed by a hash of the whole row, so the result depends on the rows and the seed alone: not on
-    how the input is split, nor on tasks that run twice. Nulls and texts of any length are values like any other,
-    repeated rows each get a slot, and fewer rows than shards leave the last shards empty.
+    how the input is split, nor on tasks that run twice. Nulls and texts of any length are values like any other.
+    Repeated rows are placed independently of each other. Fewer rows than shards leave the last shards empty.
     """
     if not 0 < shards <= MAX_MATRIX_CELLS:
         raise ValueError(f"shards must be between 1 and {MAX_MATRIX_CELLS}")
     blocks = max(MIN_BLOCKS, docs.count() // ROWS_PER_BLOCK)
-    partitions, parts_per_shard = min(blocks, MAX_MATRIX_CELLS // shards), -(-blocks // shards)
-
-    content = F.to_json("row", {"ignoreNullFields": "false"})
-    rows = docs.select(F.struct("*").alias("row")).withColumn("draw", F.xxhash64(F.lit(seed), content))
-    rows = rows.withColumn("partition", F.pmod(F.xxhash64("draw"), F.lit(partitions)).cast("int"))
-    counted = dict(rows.groupBy("partition").count().collect())
-    held = [counted.get(partition, 0) for partition in range(partitions)]
+    rows, held = _partitioned(docs, min(blocks, MAX_MATRIX_CELLS // shards))
     size, larger = divmod(sum(held), shards)
     matrix = communication_matrix(held, [size + (shard < larger) for shard in range(shards)], seed)
     ends = F.posexplode(constant_array(matrix.cumsum(axis=1).tolist(), "array<long>")).alias("partition", "ends")
     cuts = docs.sparkSession.range(1, numPartitions=1).select(ends)
 
+    def draw(purpose: str) -> Column:
+        return F.xxhash64(F.lit(seed), F.lit(purpose), "partition", F.col("rank").cast("long"))
+
     def exchange(ranked: DataFrame) -> DataFrame:
-        again = F.xxhash64(F.lit(seed), "partition", "rank")
-        part = F.pmod(F.xxhash64(again), F.lit(parts_per_shard))
-        return _with_shard_of_rank(ranked, shards).withColumns({"draw": again, "part": part}).drop("ends")
-
-    # A shard is permuted in random parts, so no task sorts a whole one. The parts' sizes follow from the matrix alone.
-    ranks = F.explode(F.sequence(F.lit(1), F.element_at("ends", -1))).alias("rank")
-    senders = cuts.where(F.element_at("ends", -1) > 0).repartition(shuffle_partitions(docs.sparkSession), "partition")
-    tickets = senders.select("*", ranks)
-    parts = exchange(tickets).groupBy("shard", "part").count()
-    before = F.sum("count").over(Window.partitionBy("shard").orderBy("part")) - F.col("count")
+        """A shard is permuted in random parts, so that no task sorts a whole one."""
+        part = F.pmod(draw("part"), F.lit(-(-blocks // shards)))
+        return _with_shard_of_rank(ranked, shards).withColumn("part", part).drop("ends")
 
-    rank = F.row_number().over(Window.partitionBy("partition").orderBy("draw")).cast("long")
-    exchanged = exchange(rows.withColumn("rank", rank).join(F.broadcast(cuts), "partition"))
-    place = F.row_number().over(Window.partitionBy("shard", "part").orderBy("draw", "partition", "rank"))
-    placed = exchanged.withColumn("place", place).join(parts.withColumn("before", before), ["shard", "part"])
+    for order in (["digest"], [draw("partition"), "rank"]):
+        rows = rows.withColumn("rank", F.row_number().over(Window.partitionBy("partition").orderBy(*order)))
+    place = F.row_number().over(Window.partitionBy("shard", "part").orderBy(draw("shard"), "partition", "rank"))
+    placed = exchange(rows.join(F.broadcast(cuts), "partition")).withColumn("place", place)
+
+    # The parts' sizes follow from the matrix alone, without another pass over the rows.
+    parts = exchange(_count_out(cuts, F.element_at("ends", -1), "rank")).groupBy("shard", "part").count()
+    before = F.sum("count").over(Window.partitionBy("shard").orderBy("part")) - F.col("count")
     result = spare_name(docs, "result")
-    where = F.struct("shard", (F.col("before") + F.col("place") - 1).alias("slot")).alias(result)
-    return with_fields(placed.select("row.*", where), F.col(result)).drop(result)
+    address = F.struct("shard", (F.col("before") + F.col("place") - 1).alias("slot")).alias(result)
+    addressed = placed.join(parts.withColumn("before", before), ["shard", "part"]).select("row.*", address)
+    return with_fields(addressed, F.col(result)).drop(result)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -94,6 +90,41 @@ def _draw_without_replacement(generator: np.random.Generator, urn: np.ndarray, c
     return drawn
 
 
+def _partitioned(docs: DataFrame, partitions: int) -> tuple[DataFrame, list[int]]:
+    """Each whole ``row`` with its ``digest`` and ``partition``, and the number of rows in each partition.
+
+    Only copies of one row can crowd a partition. Such copies are numbered, which sends each to a partition of its own.
+    """
+
+    def assigned(rows: DataFrame, *identity: Column | str) -> DataFrame:
+        # Declared never null, or the join would hash every row once more to check that.
+        partition = F.coalesce(F.pmod("digest", F.lit(partitions)).cast("int"), F.lit(0))
+        return rows.select("row", F.xxhash64(*identity).alias("digest")).withColumn("partition", partition)
+
+    def sizes(rows: DataFrame) -> list[int]:
+        counted = dict(rows.groupBy("partition").count().collect())
+        return [counted.get(partition, 0) for partition in range(partitions)]
+
+    content = F.to_json("row", LOSSLESS_JSON)
+    rows = assigned(docs.select(F.struct("*").alias("row")), content)
+    held = sizes(rows)
+    tolerated = ROWS_PER_BLOCK + 2 * sum(held) / partitions
+    if crowded := [partition for partition, count in enumerate(held) if count > tolerated]:
+        is_crowded = F.col("partition").isin(crowded)
+        distinct = rows.where(is_crowded).groupBy(content).agg(F.first("row").alias("row"), F.count("*").alias("n"))
+        rows = rows.where(~is_crowded).union(assigned(_count_out(distinct, F.col("n"), "copy"), content, "copy"))
+        held = sizes(rows)
+    return rows, held
+
+
+def _count_out(rows: DataFrame, count: Column, name: str) -> DataFrame:
+    """Repeat each row, numbered from 1 to ``count``. The numbers are dealt out in blocks before they are expanded."""
+    firsts = F.explode(F.sequence(F.lit(1), count, F.lit(ROWS_PER_BLOCK))).alias("first")
+    blocks = rows.where(count > 0).select("*", firsts).repartition(shuffle_partitions(rows.sparkSession))
+    numbers = F.sequence("first", F.least(F.col("first") + (ROWS_PER_BLOCK - 1), count))
+    return blocks.select(*rows.columns, F.explode(numbers).alias(name))
+
+
 def _with_shard_of_rank(ranked: DataFrame, shards: int) -> DataFrame:
     """Binary search for the first of the cumulative ``ends`` that reaches ``rank``."""
     ranked = ranked.withColumn("shard", F.lit(0))

@@ -11,7 +11,7 @@ import pyarrow.parquet
 import pytest
 from pyspark.sql import functions as F
 
-from lauter.llm import queries
+from lauter.llm import queries, sharding
 from lauter.llm.sharding import communication_matrix, with_shards, write_shards
 from tests.helpers import bag, physical_plan
 from tests.llm.corpus import AWKWARD
@@ -47,6 +47,18 @@ def test_the_order_is_random_and_depends_on_the_seed_alone(spark):
         assert 45 < chi_square < 130
 
 
+def test_copies_are_placed_independently_even_if_they_are_a_third_of_all_rows(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "ROWS_PER_BLOCK", 500)
+    monkeypatch.setattr(sharding, "MIN_BLOCKS", 30)
+    docs = spark.range(15_000).select(F.when(F.col("id") < 10_000, F.floor(F.col("id") / 2)).alias("twin"))
+    rows = with_shards(docs, 10).collect()
+    assert bag(row[:1] for row in rows) == bag(docs)
+    assert_exact(rows, 10)
+    together = Counter(row[:2] for row in rows)
+    assert 420 < sum(count == 2 for count in together.values()) < 580
+    assert all(420 < together[None, shard] < 580 for shard in range(10))
+
+
 def test_the_matrix_follows_the_hypergeometric_law():
     draws = Counter(communication_matrix([2, 5, 3], [4, 6], seed)[1, 0] for seed in range(4000))
     for count in range(5):
