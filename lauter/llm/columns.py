@@ -45,11 +45,6 @@ def constant_array(values: Sequence, element_type: str) -> Column:
     return F.parse_json(F.lit(json.dumps(values))).cast(f"array<{element_type}>")
 
 
-def column(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def spare_name(rows: DataFrame, hint: str) -> str:
     """A name for a working column that no column of ``rows`` has."""
     taken = {name.lower() for name in rows.columns}

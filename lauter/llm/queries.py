@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lauter.files import materialize
 from lauter.llm.columns import or_empty, word_count, words
 from lauter.llm.mixing import Mix, SourceMixer, cycled_weights
+from lauter.llm.piecewise import with_fingerprint
 from lauter.llm.quality import LikelihoodRatio, QualityRules
 from lauter.llm.sharding import with_shards
 from lauter.llm.simhash import SimHashDedup
@@ -117,3 +118,22 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     model = LikelihoodRatio.fit(docs, trusted=lookup_join(docs, good, ["doc_id"], "text"))
     statistics = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return QualityRules(model)(docs).select("doc_id", *statistics, "base_failed", "kept", "score")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's piecewise fingerprint, to be stored and compared with those of later versions."""
+    return with_fingerprint(load_table(spark, data_dir, "documents")).select("doc_id", "fingerprint")
+
+
+JOBS = (
+    substring_dedup,
+    source_mix,
+    url_filter,
+    document_fingerprints,
+    simhash_components,
+    toxicity_scores,
+    shuffled_shards,
+    sentencepiece_round_trip,
+    token_counts,
+    quality_rules,
+)
