@@ -6,6 +6,7 @@ hashed unigrams and bigrams are in trusted text than in the raw corpus (Xie et a
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from math import log
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from lauter.llm.columns import WORD, constant_array, let, or_empty, with_fields, words
 
 # A run of letters and digits, or a run of other visible characters.
-TOKEN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
+TOKEN = r"\p{LD}+|[^\p{LD}\s]+"
 SYMBOL = r"[#*$%&|<>]"
 
 
@@ -39,17 +40,16 @@ class LikelihoodRatio:
 
     def score(self, text: Column | str) -> Column:
         """The mean log ratio of a whole text's n-grams; 0 if it has none."""
-        ratios, buckets = constant_array(self.log_ratios, "double"), len(self.log_ratios)
 
-        def mean(tokens: Column) -> Column:
+        def mean(ratios: Column, tokens: Column) -> Column:
             def ratio(token: Column, place: Column) -> Column:
-                unigram, bigram = _buckets(tokens, token, place, buckets)
+                unigram, bigram = _buckets(tokens, token, place, len(self.log_ratios))
                 return ratios[unigram] + ratios[bigram]
 
             total = F.aggregate(F.transform(tokens, ratio), F.lit(0.0), lambda so_far, more: so_far + more)
             return total / F.greatest(2 * F.size(tokens), F.lit(1))
 
-        return let(_tokens(text), mean)
+        return let(constant_array(self.log_ratios, "double"), lambda ratios: let(_tokens(text), partial(mean, ratios)))
 
 
 @dataclass(frozen=True)
@@ -73,8 +73,8 @@ class QualityRules:
         A null text counts as empty, and so fails for its length. Each row is judged on its whole text alone, so
         repeated rows agree, and nothing is shuffled. A value equal to a threshold passes.
         """
-        measured = text_statistics(text_column, self.repeat_window)
-        scored = with_fields(docs, let(measured, lambda fields: fields.withField("score", self.model.score(text_column))))
+        measured = with_fields(docs, text_statistics(text_column, self.repeat_window))
+        scored = measured.withColumn("score", self.model.score(text_column))
         repetitive = 100 * F.col("n_repeat_words") > self.max_repeat_percent * F.col("n_words")
         failed = (F.col("n_words") < self.min_words) | repetitive
         return scored.withColumns({"base_failed": failed, "kept": ~failed & (F.col("score") >= self.min_score)})
@@ -102,26 +102,35 @@ def text_statistics(text: Column | str, repeat_window: int = 8) -> Column:
 
 
 def _words_in_repeats(all_words: Column, length: int) -> Column:
-    """Sorting a text's windows brings equal ones together. Most texts have none, and skip the sort."""
+    """Windows are compared by 64-bit hashes. Most texts repeat none, and skip the search for where they lie."""
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, place - 1)["window"], F.get(ordered, place + 1)["window"])
+    def widened(by: int, windows: Column) -> Column:
+        return F.transform(windows, lambda window, start: F.xxhash64(window, F.get(windows, start + by)))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def twins(ordered: Column) -> Column:
+        return F.filter(ordered, lambda window, place: window == F.get(ordered, place - 1))
 
-    def covered(starts: Column) -> Column:
-        fresh = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(length)))
-        return F.aggregate(fresh, F.lit(0), lambda so_far, more: so_far + more)
+    def covered(windows: Column, singles: Column) -> Column:
+        """``singles`` are in reading order, so a window is repeated unless it is the next of them."""
+
+        def read(state: Column, window: Column) -> Column:
+            n_singles, uncovered, n_covered = state[0], state[1], state[2]
+            after_single = F.array(n_singles + 1, F.least(uncovered + 1, F.lit(length)), n_covered)
+            after_repeat = F.array(n_singles, F.lit(1), n_covered + uncovered)
+            return F.when(window == F.get(singles, n_singles), after_single).otherwise(after_repeat)
+
+        return F.aggregate(windows, F.lit([0, length, 0]).cast("array<int>"), read)[2]
 
     def count(windows: Column) -> Column:
-        entries = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
+        singles = F.array_except(windows, let(F.sort_array(windows), twins))
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(let(F.sort_array(entries), repeated_starts), covered))
+        return F.when(all_differ, 0).otherwise(let(singles, partial(covered, windows)))
 
-    starts = F.sequence(F.lit(1), F.size(all_words) - length + 1)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(all_words, start, length)))
-    return F.when(F.size(all_words) > length, let(windows, count)).otherwise(0)
+    windows, width = F.transform(all_words, lambda word: F.xxhash64(word)), 1
+    while by := min(width, length - width):
+        windows, width = let(windows, partial(widened, by)), width + by
+    n_windows = F.size(all_words) - length + 1
+    return F.when(n_windows > 1, let(F.slice(windows, 1, n_windows), count)).otherwise(0)
 
 
 def _tokens(text: Column | str) -> Column:
@@ -137,5 +146,6 @@ def _bucket_counts(docs: DataFrame, text_column: str, buckets: int) -> list[int]
     # The outer form keeps the optimizer from tokenising once more, just to skip empty texts.
     tokens = docs.select(_tokens(text_column).alias("tokens")).select("tokens", F.posexplode_outer("tokens"))
     both = F.array(*_buckets(F.col("tokens"), F.col("col"), F.col("pos"), buckets))
-    counts = dict(tokens.dropna(subset="pos").select(F.explode(both).alias("bucket")).groupBy("bucket").count().collect())
+    n_grams = tokens.dropna(subset="pos").select(F.explode(both).alias("bucket"))
+    counts = dict(n_grams.groupBy("bucket").count().collect())
     return [counts.get(bucket, 0) for bucket in range(buckets)]
