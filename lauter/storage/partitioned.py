@@ -149,6 +149,7 @@ class PartitionedTable:
         filled, arranged = Observation(), self._arranged(self._with_folders(rows), max_file_rows)
         self._write(self._noting_folders(arranged, filled), replace=True, max_file_rows=max_file_rows)
         self._write_no_rows(list(self._paths_without(filled.get["folders"].split())))
+        files.touch(self.spark, f"{self.root}/_SUCCESS")
 
     def rewrite(self, rows: DataFrame, folders: Sequence[str], max_file_rows: int | None = None) -> None:
         """Replace ``folders``, and any others that ``rows`` fall in, with rows derived from this table.
@@ -175,7 +176,7 @@ class PartitionedTable:
         """The folders of writes that were stopped. No reader sees them, and after ``recover`` nothing needs them."""
         staged = [name for name in files.list_names(self.spark, self.root) if name.startswith(".spark-staging")]
         for journal in ("_journal", "_appends"):
-            staged += [f"{journal}/{name}" for name in self._data_names(f"{self.root}/{journal}")]
+            staged += [f"{journal}/{name}" for name in files.list_names(self.spark, f"{self.root}/{journal}")]
         return [f"{self.root}/{name}" for name in staged]
 
     def compact(self, schema: Schema | None = None, max_file_rows: int | None = None) -> None:

@@ -53,4 +53,4 @@ def test_an_erasure_that_is_stopped_and_repeated_leaves_the_other_rows_and_no_tr
     assert len(before & erased) == 1
     assert bag(lines.read(schema)) == bag(kept)
     assert not any(b"gone" in path.read_bytes() for path in Path(tmp_path).rglob("*") if path.is_file())
-    assert "_journal/scratch" in caplog.text
+    assert "_journal/_scratch" in caplog.text

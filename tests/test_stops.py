@@ -15,6 +15,7 @@ from lauter.plans.merge import apply_changes, unversioned
 from lauter.queries import live_sql, silver_sql
 from lauter.schema import RECORD
 from lauter.sources.jsonl import read_json_lines
+from lauter.sources.parquet import read_parquet
 from lauter.sources.tables import load_table
 from lauter.storage.bronze import BronzeTable
 from lauter.storage.partitioned import PartitionedTable
@@ -51,6 +52,7 @@ def test_an_append_stopped_while_its_files_move_is_finished(silver, table, monke
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(files, "move_data", move_one_folder)
         silver.append(rows)
+    assert read_parquet(silver.spark, f"{silver.root}/*").count() == 1
     silver.recover()
     assert bag(silver.read()) == bag(rows)
 
