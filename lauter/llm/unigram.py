@@ -63,7 +63,8 @@ class UnigramTokenizer:
         def decoded(ids: pa.Array) -> pa.Array:
             return self.decode(ids)
 
-        return docs.withColumn(name, decoded(ids_column))
+        # The generator stops Spark from encoding the texts once more if the ids have just been computed.
+        return docs.withColumn(ids_column, F.explode(F.array(ids_column))).withColumn(name, decoded(ids_column))
 
     def encode(self, strings: pa.Array) -> pa.Array:
         """The piece ids of each text."""
