@@ -96,7 +96,7 @@ def new_workspace(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
-    """Create a folder, hidden from readers of its parent, for the block. It is removed on success and kept if the block fails."""
+    """Create a hidden folder for the block. It is removed on success and kept if the block fails."""
     folder = _create_unique(spark, parent or shared_folder(spark), "_scratch")
     yield folder
     _remove_own(spark, folder)

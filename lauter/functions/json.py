@@ -111,7 +111,7 @@ def infer_schema(lines: DataFrame) -> StructType:
     a null for the first and a string for the second. Names that differ only in case stay apart.
     """
     spark, shown = lines.sparkSession, lines[0]
-    for lossy, stand_in in ((r"\{\s*+\}", "null"), (r"(?<![\w.+-])-?[0-9]{39,}+(?![.eE])", '""')):
+    for lossy, stand_in in ((r"\{\s*+\}", "null"), (r"(?<![\w.+-])-?[0-9]{39,}+(?![.eE])", '"text"')):
         outside_strings = rf'\G((?:{_STRING}|(?!{lossy})[^"])*+){lossy}'
         shown = F.regexp_replace(shown, outside_strings, f"$1{stand_in}")
     text = F.when(lines[0].rlike(r"\{\s*+\}|[0-9]{39}"), shown).otherwise(lines[0])

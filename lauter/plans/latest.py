@@ -1,7 +1,6 @@
 """Each id's newest state, for batches that are small next to the table."""
 
-import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -70,13 +69,8 @@ class LatestState:
     def _append(self, batch_no: int, rows: DataFrame) -> None:
         """Buckets are ranges of the hash, so a lookup skips the other buckets' files by their statistics."""
         bucket = F.shiftright(F.shiftrightunsigned("id_hash", 32) * self.buckets, 32)
-        is_in = [F.col("bucket") == number for number in range(self.buckets)]
-        tallies, added = [F.array(F.count_if(it), F.count_if(it & F.col("supersedes"))) for it in is_in], Observation()
         rows = rows.withColumns({"batch": F.lit(batch_no).cast("bigint"), "bucket": bucket})
-        self._table.append(rows.observe(added, F.to_json(F.array(*tallies)).alias("tallies")))
-        for number, (n_rows, n_stale) in enumerate(json.loads(added.get["tallies"])):
-            if n_rows:
-                self._leave_tally(number, batch_no, n_rows, n_stale)
+        self._write_and_tally(batch_no, rows, self._table.append)
 
     def _tidy(self, batch_no: int) -> None:
         """Rewrite the buckets that have too many stale rows or small files. A lost tally only shifts that moment."""
@@ -88,12 +82,16 @@ class LatestState:
                 due.append(str(bucket))
         if due:
             newest = newest_per_id(self._table.snapshot(self._schema()).rows(due))
-            self._table.rewrite(newest.withColumn("supersedes", F.lit(False)), due)
-            for bucket, n_rows in self._table.snapshot("bucket bigint").rows(due).groupBy("bucket").count().collect():
-                self._leave_tally(bucket, batch_no, n_rows, 0)
-
-    def _leave_tally(self, bucket: int, batch_no: int, n_rows: int, n_stale: int) -> None:
-        files.touch(self.spark, f"{self._table.path(str(bucket))}/{_TALLY}{batch_no}_{n_rows}_{n_stale}")
+            newest = newest.withColumn("supersedes", F.lit(False))
+            self._write_and_tally(batch_no, newest, lambda rows: self._table.rewrite(rows, due))
+
+    def _write_and_tally(self, batch_no: int, rows: DataFrame, write: Callable[[DataFrame], None]) -> None:
+        written, in_bucket = Observation(), [F.col("bucket") == bucket for bucket in range(self.buckets)]
+        tallies = (F.concat_ws("_", F.count_if(it), F.count_if(it & F.col("supersedes"))) for it in in_bucket)
+        write(rows.observe(written, *(tally.alias(str(bucket)) for bucket, tally in enumerate(tallies))))
+        for bucket, tally in written.get.items():
+            if tally != "0_0":
+                files.touch(self.spark, f"{self._table.path(bucket)}/{_TALLY}{batch_no}_{tally}")
 
     def _tallies(self, bucket: int) -> list[tuple[int, ...]]:
         """The batch, the rows added and the rows perhaps made stale, for each merge since the bucket was rewritten."""

@@ -105,11 +105,10 @@ class RecordedFetcher:
         return cls(log, last_only=True)
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        """Responses are chosen on their keys alone, so that the bodies pass through a single join."""
-        logged = self.log.select(*REQUEST, F.col("attempt").alias("logged"))
-        if self.last_only:
-            logged = logged.groupBy(*PAGE).agg(F.lit(1).alias("attempt"), F.max("logged").alias("logged"))
-        wanted = requests.join(logged, list(REQUEST), "left").where(F.isnotnull("logged") | (F.col("page") == 1))
-        bodies = self.log.withColumnsRenamed({"attempt": "logged", "per_page": "logged_per_page"})
-        answers = wanted.hint("shuffle_hash").join(bodies, [*PAGE, "logged"], "left")
-        return answers.withColumn("per_page", F.nvl2("logged", "logged_per_page", "per_page"))
+        """Responses are chosen on their keys alone, so that the bodies meet a single semi-join."""
+        answers_attempt = F.lit(1) if self.last_only else F.col("attempt")
+        logged = self.log.select(*PAGE, F.col("attempt").alias("logged"), answers_attempt.alias("attempt"))
+        chosen = logged.join(requests, list(REQUEST), "semi").groupBy(*PAGE).agg(F.max("logged").alias("attempt"))
+        answers = self.log.join(chosen, list(REQUEST), "semi").withColumn("attempt", answers_attempt)
+        unanswered = requests.where(F.col("page") == 1).join(logged, list(REQUEST), "anti")
+        return answers.unionByName(unanswered, allowMissingColumns=True)

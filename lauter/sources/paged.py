@@ -69,10 +69,10 @@ class PagedSource:
         for first, last in self._waves():
             wave = self._fetch_wave(_page_range(walks, first, last), store, f"pages-{first}-{last}")
             paths += wave
-            filled = _read_waves(spark, store, wave).where(F.col("n_records") > 0).groupBy(*WALK).count()
-            walks = filled.where(F.col("count") > last - first).select(*WALK)
-            if last == self.max_pages or walks.isEmpty():
+            filled = _read_waves(spark, store, wave).where(F.col("n_records") > 0)
+            if last == self.max_pages or filled.where(F.col("page") == last).coalesce(1).isEmpty():
                 break
+            walks = filled.groupBy(*WALK).count().where(F.col("count") > last - first).select(*WALK)
         return _read_waves(spark, store, paths)
 
     def _fetch_wave(self, pages: DataFrame, store: str, name: str) -> list[str]:

@@ -1,6 +1,6 @@
 """A table with one folder per key, such as silver by country."""
 
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import takewhile
 from typing import Literal, get_args
@@ -146,9 +146,10 @@ class PartitionedTable:
         written by as many tasks as it needs files. ``rows`` must then come straight from Parquet.
         """
         self.recover()
+        before = self._filled_folders()
         filled, arranged = Observation(), self._arranged(self._with_folders(rows), max_file_rows)
         self._write(self._noting_folders(arranged, filled), replace=True, max_file_rows=max_file_rows)
-        self._write_no_rows(list(self._paths_without(filled.get["folders"].split())))
+        self._mark_emptied(set(before) - set(filled.get["folders"].split()))
         files.touch(self.spark, f"{self.root}/_SUCCESS")
 
     def rewrite(self, rows: DataFrame, folders: Sequence[str], max_file_rows: int | None = None) -> None:
@@ -209,26 +210,28 @@ class PartitionedTable:
             entries = (self.spark.read.schema(schema) if schema else self.spark.read).parquet(f"{entry}/rows")
             self._write(self._arranged(entries, max_file_rows), replace=True, max_file_rows=max_file_rows)
             emptied = files.list_names(self.spark, f"{entry}/emptied")
-            self._write_no_rows(self.path("/".join(name.split("+")[1:])) for name in emptied)
+            self._mark_emptied(["/".join(name.split("+")[1:]) for name in emptied])
 
         return Journal(self.spark, f"{self.root}/_journal", publish)
 
-    def _paths_without(self, folders: Collection[str]) -> Iterator[str]:
-        """The outermost stored folders that hold something, but none of ``folders``."""
-        kept = {self.path(folder.rsplit("/", up)[0]) for folder in folders for up in range(len(self.keys))}
-        parents = [self.root]
-        for _ in self.keys:
-            paths = [f"{parent}/{name}" for parent in parents for name in self._data_names(parent) if "=" in name]
-            yield from (path for path in paths if path not in kept and self._data_names(path))
-            parents = [path for path in paths if path in kept]
-
-    def _data_names(self, path: str) -> list[str]:
-        return list(filter(files.is_data, files.list_names(self.spark, path)))
-
-    def _write_no_rows(self, paths: Iterable[str]) -> None:
-        """Give folders their new, empty contents. A write to the whole table passes over folders that get no rows."""
-        for path in paths:
-            literal_table(self.spark, "key int, value int").write.parquet(path, mode="overwrite", partitionBy="key")
+    def _filled_folders(self) -> list[str]:
+        """The folders that hold data files."""
+
+        def names(levels: list[str]) -> Iterator[str]:
+            path = self.path("/".join(levels)) if levels else self.root
+            return filter(files.is_data, files.list_names(self.spark, path))
+
+        found: list[list[str]] = [[]]
+        for prefix in (f"{column}=" for column in self._folder_columns):
+            found = [[*up, name.removeprefix(prefix)] for up in found for name in names(up) if name.startswith(prefix)]
+        return ["/".join(levels) for levels in found if any(names(levels))]
+
+    def _mark_emptied(self, folders: Collection[str]) -> None:
+        """Replace the folders' contents by a hidden ``_emptied`` file, as a write passes over those without rows."""
+        if folders:
+            schema, hidden = text_schema(*self._folder_columns, "value"), {"mapreduce.output.basename": "_emptied"}
+            marks = literal_table(self.spark, schema, [(*folder.split("/"), "") for folder in folders])
+            write_folders(marks, self.root, self._folder_columns, replace=True, file_format="text", options=hidden)
 
     def _arranged(self, rows: DataFrame, max_file_rows: int | None = None) -> DataFrame:
         """The rows, dealt to the tasks that write them."""
