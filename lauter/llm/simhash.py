@@ -58,7 +58,7 @@ class SimHashDedup:
         has no other id. No rows give no rows.
         """
         members, firsts = self._group(docs, id_column, text_column)
-        return members.join(firsts.drop("row"), "fingerprint").select(
+        return salted_join(members, firsts.drop("row"), ["fingerprint"], spread_by="row").select(
             F.col("row.id").alias(id_column), "fingerprint", F.col("first.id").alias("component_id")
         )
 
@@ -67,7 +67,9 @@ class SimHashDedup:
         _, firsts = self._group(docs, id_column, text_column)
         row, whole = spare_name(docs, "row"), spare_name(docs, "whole")
         kept = firsts.where(F.col("row") == F.col("first")).select(F.col("first").alias(row))
-        keyed = docs.select(_row_key(id_column, text_column).alias(row), F.struct("*").alias(whole))
+        # With keys of exactly one type, the join reuses the shuffle that removes repeated rows.
+        key = _row_key(id_column, text_column).cast(kept.schema[row].dataType)
+        keyed = docs.select(key.alias(row), F.struct("*").alias(whole))
         return first_per_key(keyed, [row], [row]).join(kept, row, "semi").select(f"{whole}.*")
 
     def links(self, prints: DataFrame, scratch: str | None = None) -> DataFrame:
