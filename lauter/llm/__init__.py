@@ -1,7 +1,8 @@
 """Operators that prepare a text corpus for training language models.
 
 Each takes a DataFrame and returns its rows with result columns added. A result replaces an input
-column of the same name; every other column passes through, whatever its name or content.
+column of the same name; every other column passes through, whatever its name or content. A table
+without rows gives one without rows.
 """
 
 import sys

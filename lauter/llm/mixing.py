@@ -69,7 +69,7 @@ class SourceMixer:
         A quota is met to within half a document at each of its ends. Null is a source like any other. Rows of size
         zero or null, and rows without a weighted source, get no copies. Rows equal in id, text and sources are
         taken together, like one long document. The choice depends on the seed, never on the partitioning. No rows
-        give no rows, and targets of zero.
+        give no rows, and targets of zero. Other columns pass through.
         """
         pattern, draw = self._pattern(docs, source_column), F.xxhash64(F.lit(self.seed), id_column, text_column)
         has_size = F.col(text_column).rlike(WORD) if size is None else size > 0

@@ -30,7 +30,7 @@ def with_fingerprint(
     """Add the fingerprint of each whole text, at a block size that cuts it into at most ``max_pieces``.
 
     It depends on the text alone, so equal texts and repeated rows have equal fingerprints. A null text counts as
-    empty, and has the fingerprint ``4::``. Nothing is shuffled.
+    empty, and has the fingerprint ``4::``. Other columns pass through, no rows give no rows, and nothing is shuffled.
     """
     if max_pieces < 1:
         raise ValueError("a signature needs at least one piece")

@@ -71,7 +71,8 @@ class QualityRules:
         """Add the fields of ``text_statistics``, ``base_failed``, ``score`` and ``kept``.
 
         A null text counts as empty, and so fails for its length. Each row is judged on its whole text alone, so
-        repeated rows agree, and nothing is shuffled. A value equal to a threshold passes.
+        repeated rows agree, no rows give no rows, and nothing is shuffled. A value equal to a threshold passes.
+        Other columns pass through.
         """
         measured = with_fields(docs, text_statistics(text_column, self.repeat_window))
         scored = measured.withColumn("score", self.model.score(text_column))

@@ -25,7 +25,8 @@ def with_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
 
     Partitions are formed by a hash of the whole row, so the result depends on the rows and the seed alone: not on
     how the input is split, nor on tasks that run twice. Nulls and texts of any length are values like any other.
-    Repeated rows are placed independently of each other. Fewer rows than shards leave the last shards empty.
+    Repeated rows are placed independently of each other. Fewer rows than shards leave the last shards empty,
+    and no rows give no rows. Other columns pass through.
     """
     if not 0 < shards <= MAX_MATRIX_CELLS:
         raise ValueError(f"shards must be between 1 and {MAX_MATRIX_CELLS}")

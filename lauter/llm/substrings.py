@@ -56,7 +56,8 @@ class SubstringDedup:
         Windows are judged on the input, and repeats within one id do not count. A word goes together with
         the white space after it; a text that loses nothing, such as a null, empty or short one, is returned
         as it came. A row with a null id neither loses words nor takes any from others. Rows that share an
-        id are each judged on their own text. Every row is returned, so no rows give no rows.
+        id are each judged on their own text. Every row is returned, so no rows give no rows. Other columns
+        pass through.
         """
         doc, text = F.col(id_column).cast("long"), F.col(text_column)
         n_bytes, n_rows, n_ids = docs.agg(F.sum(F.octet_length(text)), F.count("*"), F.count_distinct(doc)).first()

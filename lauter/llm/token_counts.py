@@ -69,7 +69,8 @@ class TokenCounter:
         """Add ``n_words``, ``n_tokens`` and ``n_unknown``; all are 0 for a null or empty text.
 
         A word that greedy matching cannot cover is unknown, and counts as one token. Words and texts may have any
-        length. Rows are counted each by itself, with no shuffle.
+        length. Rows are counted each by itself, with no shuffle, so repeated rows agree and no rows give no rows.
+        Other columns pass through.
         """
         counts = "n_words long, n_tokens long, n_unknown long"
         return with_fields(docs, map_texts(docs.sparkSession, self.count, counts, text_column))

@@ -72,8 +72,8 @@ class ToxicityChain:
         """Add ``p_<category>`` for each category, and ``rejected`` if one of ``reject`` is above its threshold.
 
         By default every category rejects. A text is judged by the words and word stems that occur anywhere in it,
-        whatever its length; a null or empty one has none, and gets the base rate. Repeated rows agree, and nothing
-        is shuffled.
+        whatever its length; a null or empty one has none, and gets the base rate. Repeated rows agree, no rows
+        give no rows, other columns pass through, and nothing is shuffled.
         """
         probabilities = map_texts(docs.sparkSession, partial(_probabilities, self.links), "array<double>", text_column)
         fields = [probabilities[place].alias(f"p_{name}") for place, name in enumerate(self.categories)]

@@ -48,7 +48,7 @@ class UnigramTokenizer:
         """Add each whole text's piece ids: null for a null text, and none for an empty one.
 
         Of equally probable sequences, that with the longer last piece wins. Rows are encoded each by itself, at any
-        length, with no shuffle.
+        length, with no shuffle, so repeated rows agree and no rows give no rows. Other columns pass through.
         """
         return docs.withColumn(name, map_texts(docs.sparkSession, self.encode, "array<int>", text_column))
 

@@ -61,7 +61,8 @@ class UrlFilter:
         """Add ``host``, ``path``, ``rule``, ``strict_hits``, ``soft_hits``, ``soft_score``, ``terms`` and ``verdict``.
 
         The host follows the first ``://``, with A-Z in lower case. Without one, and for a null or empty URL, host
-        and path are empty and no rule fits. Each row is judged by itself, whatever its length, with no shuffle.
+        and path are empty and no rule fits. Each row is judged by itself, whatever its length, with no shuffle, so
+        repeated rows agree and no rows give no rows. Other columns pass through.
         """
         judge, result_type = _Judge(self), to_arrow_type(StructType.fromDDL(_JUDGEMENT))
 

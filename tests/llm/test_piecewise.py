@@ -4,6 +4,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from lauter.llm import __main__ as command
 from lauter.llm.piecewise import ALPHABET, fingerprint, likeness, with_fingerprint
 from tests.llm.corpus import prose
 
@@ -60,3 +61,10 @@ def test_a_long_repetitive_start_does_not_hide_the_rest(alike):
 
 def test_empty_and_missing_fingerprints(alike):
     assert alike(("", ""), ("", "a"), ("a", None), (None, None)) == [1, 0, None, None]
+
+
+def test_the_command_stores_every_fingerprint(spark, sample_dir, sample_texts, tmp_path, monkeypatch):
+    monkeypatch.setattr(command, "build_session", lambda: spark)
+    command.main(["document_fingerprints", sample_dir, str(tmp_path / "prints")])
+    stored = dict(spark.read.parquet(str(tmp_path / "prints")).collect())
+    assert stored == {doc_id: fingerprint(text.encode()) for doc_id, text in sample_texts.items()}
