@@ -2,6 +2,9 @@
 
 Toxic documents go first, so that none is the copy that deduplication keeps. Near duplicates go before repeated
 passages, which leaves far fewer windows to compare. The mix is drawn from what remains, at its true size.
+
+Every stage takes nulls in any column and texts of any length, drops columns other than ``DOCUMENT_COLUMNS``, and
+gives no rows for no rows. Of repeated rows, one passes the near-duplicate stage; the other stages treat them alike.
 """
 
 from pyspark.sql import DataFrame, SparkSession
