@@ -123,8 +123,10 @@ def land_complete_walks(walks: Walks, bronze: BronzeTable, run_date: date, landi
     """
     land_walks(walks, bronze, run_date, on_error="skip")
     outcome = F.when(~is_complete(), "refused").when(has_records(), "landed").otherwise("empty")
-    outcomes = walks.on(run_date).ends.select(*WALK, outcome.alias("outcome"), "stop_page")
-    held = bronze.line_counts(*WALK).toDF("feed_id", "bronze_date", "bronze_records")
+    outcomes = files.materialize(walks.on(run_date).ends.select(*WALK, outcome.alias("outcome"), "stop_page"))
+    # The filter removes nothing, but makes Spark skip the folders of the feeds that were not walked.
+    walked = outcomes.where(F.col("run_date") == run_date).select("feed_id")
+    held = bronze.line_counts(*WALK).join(walked, "feed_id", "semi").toDF("feed_id", "bronze_date", "bronze_records")
     landing_log.replace_folders(outcomes.join(held, "feed_id", "left").fillna({"bronze_records": 0}))
 
 

@@ -5,7 +5,8 @@ from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
-from lauter.plans.ingest import feed_snapshots
+from lauter.operators.walks import Walks
+from lauter.plans.ingest import feed_snapshots, land_complete_walks
 from lauter.plans.latest import LatestState
 from lauter.plans.layers import Layers
 from lauter.plans.live_counts import LiveCounts
@@ -79,3 +80,15 @@ def test_releasing_a_short_feed_shuffles_no_other_feeds_bodies(spark, table, tmp
     short_feed = deliver(table(RESPONSE_SCHEMA, [(2, day, 1, 1, 5, 1, 200, "[1]"), (2, day, 2, 1, 5, 1, 200, "[]")]))
     assert short_feed < long_feed / 100
     assert bag(bronze.line_counts("feed_id")) == bag([(1, 1999 * 30), (2, 1)])
+
+
+def test_a_strict_landing_counts_only_the_feeds_that_were_walked(spark, table, tmp_path):
+    bronze, day = feed_snapshots(spark, str(tmp_path / "bronze")), date(2025, 5, 1)
+    position = "1L AS feed_id", f"DATE '{day}' AS run_date", "int(id) AS page", "0 AS pos"
+    bronze.land(spark.range(5000).selectExpr(*position, "'{}' AS raw_line"))
+    walks = Walks.of(table(RESPONSE_SCHEMA, [(2, day, 1, 1, 5, 1, 200, "[1]"), (2, day, 2, 1, 5, 1, 200, "[]")]))
+    landing_log = PartitionedTable(spark, str(tmp_path / "log"), ["run_date"])
+    with measured(spark) as cost:
+        land_complete_walks(walks, bronze, day, landing_log)
+    assert cost["rows_read"] < 100
+    assert landing_log.read().select("feed_id", "outcome", "bronze_records").collect() == [(2, "landed", 1)]
