@@ -11,7 +11,7 @@ A bucket that is still crowded then is full of true pairs, and is spread over ma
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lauter.files import materialize, scratch_folder
@@ -128,9 +128,15 @@ def _cut(entries: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _crowded_buckets(entries: DataFrame, bucket_size: int) -> DataFrame:
-    """The buckets with too many entries, whether they have both a shorter and a longer text, and their tiles."""
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("n_entries"), F.count("extra").alias("n_longer"))
-    has_pair = F.col("n_longer").between(1, F.col("n_entries") - 1)
+    """The buckets with too many entries, their number of ``tiles``, and whether they can give a new pair.
+
+    For that they need both a shorter and a longer text. Different cuts often lead to buckets with the very same
+    entries, of which one is enough.
+    """
+    content = F.sum(F.xxhash64("node", F.isnull("extra"), "extra", "rest").cast("decimal(20,0)")).alias("content")
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("n_entries"), F.count("extra").alias("n_longer"), content)
+    is_first = F.row_number().over(Window.partitionBy("n_entries", "content").orderBy("bucket")) == 1
+    has_pair = is_first & F.col("n_longer").between(1, F.col("n_entries") - 1)
     tiles = F.ceil((F.col("n_entries") - F.col("n_longer")) / bucket_size).alias("tiles")
     return sizes.where(F.col("n_entries") > bucket_size).select("bucket", has_pair.alias("has_pair"), tiles)
 
