@@ -146,10 +146,12 @@ class PartitionedTable:
         written by as many tasks as it needs files. ``rows`` must then come straight from Parquet.
         """
         self.recover()
-        before = self._filled_folders()
         filled, arranged = Observation(), self._arranged(self._with_folders(rows), max_file_rows)
-        self._write(self._noting_folders(arranged, filled), replace=True, max_file_rows=max_file_rows)
-        self._mark_emptied(set(before) - set(filled.get["folders"].split()))
+        if before := self._filled_folders():
+            self._write(self._noting_folders(arranged, filled), replace=True, max_file_rows=max_file_rows)
+            self._mark_emptied(set(before) - set(filled.get["folders"].split()))
+        else:
+            self._write(arranged, replace=True, max_file_rows=max_file_rows)
         files.touch(self.spark, f"{self.root}/_SUCCESS")
 
     def rewrite(self, rows: DataFrame, folders: Sequence[str], max_file_rows: int | None = None) -> None:
