@@ -61,7 +61,8 @@ def test_names_that_are_all_alike_are_linked_by_a_linear_number_of_edges(table):
     names = [f"ale {one}{other}" for one, other in product(letters, repeat=2)]
     texts = table("node bigint, block int, text string", [(node, 0, name) for node, name in enumerate(names)])
     edges = close_links(texts, ["block"], 2, bucket_size=16).collect()
-    assert len(edges) <= 3 * len(names)
+    # A name is in the star of all names, and in at most three of names that share one of its last letters.
+    assert len(edges) <= 4 * len(names)
     assert groups_of(edges)[0] == set(range(len(names)))
     assert close_pairs(texts, ["block"], 2).count() == len(names) * (len(names) - 1) // 2
 
