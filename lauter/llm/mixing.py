@@ -67,9 +67,9 @@ class SourceMixer:
         """Choose the copies. ``source_column`` holds a name or an array of names; ``size`` defaults to the words.
 
         A quota is met to within half a document at each of its ends. Null is a source like any other. Rows of size
-        zero or null, and rows without a weighted source, get no copies. Rows equal in id, text and sources are
-        taken together, like one long document. The choice depends on the seed, never on the partitioning. No rows
-        give no rows, and targets of zero. Other columns pass through.
+        zero or null, and rows without a weighted source, get no copies. Rows equal in id, text and sources are read
+        one after another, in any order, and a quota may end among them. Apart from that order the choice depends on
+        the seed, never on the partitioning. No rows give no rows, and targets of zero. Other columns pass through.
         """
         pattern, draw = self._pattern(docs, source_column), F.xxhash64(F.lit(self.seed), id_column, text_column)
         has_size = F.col(text_column).rlike(WORD) if size is None else size > 0
@@ -86,12 +86,18 @@ class SourceMixer:
             targets = capped_targets(source_sizes, self.weights, self.budget * sum(totals.values()), self.max_repeats)
             quotas = {source: round(target) for source, target in targets.items()}
             flow = min_cost_flow({patterns[key]: totals[key] for key in totals}, quotas, self.max_repeats)
-            key_name, stops_name = spare_name(docs, "pattern"), spare_name(docs, "stops")
+            key_name, stops_name, number = (spare_name(docs, hint) for hint in ("pattern", "stops", "number"))
             stops = Lookup.of(_stops(lots, totals, patterns, flow).toDF(key_name, stops_name), [key_name])
 
-        drawn_for = F.coalesce(F.when(has_size, _sources_served(F.col(stops_name), draw)), F.array())
-        chosen = stops.join(docs.withColumn(key_name, pattern), draw, "left").withColumn("drawn_for", drawn_for)
-        return Mix(chosen.withColumn("copies", F.size("drawn_for")).drop(key_name, stops_name), source_sizes, targets)
+        placed = stops.join(docs.withColumn(key_name, pattern), draw, "left").withColumn(number, F.lit(0))
+        divided_lots = F.filter(stops_name, lambda stop: stop["last_rows"].isNotNull())["last_draw"]
+        if not stops.rows.where(F.size(divided_lots) > 0).isEmpty():
+            is_divided = F.coalesce(has_size & F.array_contains(divided_lots, draw), F.lit(False))
+            numbered = _numbered(placed.where(is_divided), F.struct(key_name, draw), number)
+            placed = placed.where(~is_divided).union(numbered)
+        served = F.when(has_size, _sources_served(F.col(stops_name), draw, F.col(number)))
+        chosen = placed.withColumn("drawn_for", F.coalesce(served, F.array())).drop(key_name, stops_name, number)
+        return Mix(chosen.withColumn("copies", F.size("drawn_for")), source_sizes, targets)
 
     def _pattern(self, docs: DataFrame, source_column: str) -> Column:
         """A document's weighted sources, sorted, as JSON."""
@@ -116,7 +122,10 @@ def _stops(
     patterns: Mapping[str, Pattern],
     flow: Mapping[Pattern, Mapping[Source, int]],
 ) -> DataFrame:
-    """Per pattern, where reading stops for each source in turn: after whole ``passes``, at ``last_draw``."""
+    """Per pattern, where reading stops for each source in turn: after whole ``passes``, at ``last_draw``.
+
+    If several rows have that draw and not all are read, ``last_rows`` says how many are.
+    """
     rows = [
         (key, turn, source, *divmod(taken, totals[key]))
         for key, sources in patterns.items()
@@ -124,21 +133,32 @@ def _stops(
     ]
     wanted = literal_table(lots.sparkSession, "pattern string, turn int, source string, passes int, rest long", rows)
     blocks = max(MIN_BLOCKS, lots.count() // ROWS_PER_BLOCK)
-    merged = lots.groupBy("pattern", "draw").agg(F.sum("size").alias("size"))
+    merged = lots.groupBy("pattern", "draw").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
     placed = with_sum_before(merged, ["pattern"], "draw", "size", "before", 2**64 // blocks)
-    mostly_before_stop = 2 * F.col("before") + F.col("size") < 2 * F.col("rest")
+    # A row is read if over half of it lies before the stop.
+    rows_read = F.ceil((F.col("rest") - F.col("before")) / (F.col("size") / F.col("rows")) - 0.5)
     return (
         Lookup.of(wanted, ["pattern"])
         .join(placed, "draw")
         .groupBy("pattern", "turn", "source", "passes")
-        .agg(F.max(F.when(mostly_before_stop, F.col("draw"))).alias("last_draw"))
+        .agg(
+            F.max(F.when(rows_read > 0, F.col("draw"))).alias("last_draw"),
+            F.max(F.when(rows_read.between(1, F.col("rows") - 1), rows_read)).alias("last_rows"),
+        )
         .groupBy("pattern")
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "source", "passes", "last_draw"))))
+        .agg(F.sort_array(F.collect_list(F.struct("turn", "source", "passes", "last_draw", "last_rows"))))
     )
 
 
-def _sources_served(stops: Column, draw: Column) -> Column:
-    """The source of each time that a document is read before the last stop."""
+def _numbered(rows: DataFrame, lot: Column, name: str) -> DataFrame:
+    """Number the rows of each lot from 0, block by block. They are stored first, as nothing else tells them apart."""
+    marked = rows.select(F.struct("*"), lot, F.monotonically_increasing_id(), F.lit(1))
+    counted = with_sum_before(materialize(marked.toDF("row", "lot", "place", "one")), ["lot"], "place", "one", "number")
+    return counted.select(F.col("row").withField(name, F.col("number")).alias("row")).select("row.*")
+
+
+def _sources_served(stops: Column, draw: Column, number: Column) -> Column:
+    """The source of each time that a row, which has this ``number`` among those of its draw, is read."""
 
     def between_stops(reads: Column) -> Column:
         def copies(stop: Column, turn: Column) -> Column:
@@ -147,6 +167,7 @@ def _sources_served(stops: Column, draw: Column) -> Column:
         return F.flatten(F.transform(stops, copies))
 
     def reads_before(stop: Column) -> Column:
-        return stop["passes"] + F.when(draw <= stop["last_draw"], 1).otherwise(0)
+        is_left_over = (draw == stop["last_draw"]) & (number >= stop["last_rows"])
+        return stop["passes"] + F.when(is_left_over, 0).when(draw <= stop["last_draw"], 1).otherwise(0)
 
     return let(F.transform(stops, reads_before), between_stops)

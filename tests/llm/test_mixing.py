@@ -20,10 +20,10 @@ def assert_meets_targets(rows) -> None:
         by_source[row.source].append(row)
     assert sum(members[0].target for members in by_source.values()) == pytest.approx(sum(row.size for row in rows))
     for members in by_source.values():
-        size, lots = sum(row.size for row in members), Counter(members)
+        size = sum(row.size for row in members)
         assert {(row.source_size, row.target) for row in members} == {(size, members[0].target)}
         assert members[0].target <= 3 * size
-        longest = max(row.size * count for row, count in lots.items())
+        longest = max(row.size for row in members)
         assert abs(sum(row.taken for row in members) - members[0].target) <= longest / 2 + 1
         copies = {row.copies for row in members if row.size}
         assert max(copies) <= min(3, min(copies) + 1)
@@ -86,6 +86,21 @@ def test_shared_documents_go_where_they_save_repeats_whatever_the_partitioning(s
     assert bag(mixes[0]) == bag(mixes[1]) != bag(mixes[2])
 
 
+def test_quotas_end_among_the_repeats_of_a_very_common_row(spark):
+    docs = spark.range(0, 30_000, numPartitions=3).select(
+        F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"),
+        F.lit("a b").alias("text"),
+        F.expr("if(id % 3 > 0, array('web'), array('forms', 'mail'))").alias("source"),
+        *(F.col("id").alias(name) for name in ("row", "lot", "number", "_number", "_block", "a.b")),
+    )
+    mix = SourceMixer({"forms": 1, "mail": 4, "web": 5})(docs).docs
+    rows = mix.collect()
+    assert mix.columns == [*docs.columns, "drawn_for", "copies"]
+    assert bag(row[:-2] for row in rows) == bag(docs)
+    assert Counter(source for row in rows for source in row.drawn_for) == {"forms": 3000, "mail": 12_000, "web": 15_000}
+    assert {row.copies for row in rows if row.doc_id is None} == {1, 2}
+
+
 def test_sizes_may_be_given_and_sources_left_out(table):
     rows = [(1, "", ["a"], 10), (2, "", ["other"], 10), (3, "", None, 10), (4, "", [], 10), (5, "", ["a"], None)]
     docs = table("doc_id int, text string, source array<string>, n int", rows)
