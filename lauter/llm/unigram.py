@@ -20,6 +20,8 @@ from lauter.llm.vocabulary import SPACE_MARKER, Piece
 # How far below the rarest piece a character scores that has to be spelled in bytes.
 FALLBACK_PENALTY = 10.0
 REPLACEMENT = "�".encode()
+# Stretches that go on for longer without a restart, such as ruled lines, are too few to be searched side by side.
+LONG_STRETCH_BYTES = 128
 
 
 class UnigramTokenizer:
@@ -128,21 +130,41 @@ class UnigramTokenizer:
         np.maximum.at(reach, starts + 1, starts + self.sizes[ids])
         is_restart = np.maximum.accumulate(reach) == positions
         steps = (positions - np.maximum.accumulate(positions * is_restart))[starts]
-        order = np.argsort(steps.astype(np.min_scalar_type(steps.max(initial=0))), kind="stable")
+        last_piece = self._last_pieces(starts, ids, steps, len(positions))
+        on_path = self._trace_back(last_piece, is_restart)
+        return pa.ListArray.from_arrays(np.cumsum(on_path)[units.offsets], last_piece[on_path])
 
-        best, last_piece = np.full(len(positions), -np.inf), np.zeros(len(positions), np.int32)
-        for step, (first, last) in enumerate(pairwise(running_total(np.bincount(steps)).tolist())):
+    def _last_pieces(self, starts: np.ndarray, ids: np.ndarray, steps: np.ndarray, n_positions: int) -> np.ndarray:
+        """The piece that ends the best path to each position. ``steps`` is each match's distance from its restart."""
+        order = np.argsort(steps.astype(np.min_scalar_type(steps.max(initial=0))), kind="stable")
+        bounds = running_total(np.bincount(steps)[:LONG_STRETCH_BYTES]).tolist()
+        best, last_piece = np.full(n_positions, -np.inf), np.zeros(n_positions, np.int32)
+        for step, (first, last) in enumerate(pairwise(bounds)):
             start, piece = starts[order[first:last]], ids[order[first:last]]
             end, score = start + self.sizes[piece], self.scores[piece] + (best[start] if step else 0)
             better = np.flatnonzero(score > best[end])
             best[end[better]], last_piece[end[better]] = score[better], piece[better]
 
-        on_path, at = np.zeros(len(positions), bool), np.flatnonzero(is_restart)[1:]
-        while len(at):
+        far = order[bounds[-1] :]
+        sizes, scores, best_at, piece_at = self.sizes.data, self.scores.data, best.data, last_piece.data
+        for start, piece in zip(starts[far].data, ids[far].data):
+            end, score = start + sizes[piece], scores[piece] + best_at[start]
+            if score > best_at[end]:
+                best_at[end], piece_at[end] = score, piece
+        return last_piece
+
+    def _trace_back(self, last_piece: np.ndarray, is_restart: np.ndarray) -> np.ndarray:
+        """Mark the positions at which the pieces of the best paths end."""
+        on_path, at = np.zeros(len(last_piece), bool), np.flatnonzero(is_restart)[1:]
+        for _ in range(LONG_STRETCH_BYTES):
             on_path[at] = True
             at = at - self.sizes[last_piece[at]]
             at = at[~is_restart[at]]
-        return pa.ListArray.from_arrays(np.cumsum(on_path)[units.offsets], last_piece[on_path])
+        for end in at.tolist():
+            while not is_restart[end]:
+                on_path[end] = True
+                end -= self.sizes.item(last_piece.item(end))
+        return on_path
 
 
 def _surface(piece: Piece) -> bytes:

@@ -1,6 +1,7 @@
 """Unigram coding: exact round trips, and the best path against a plain search."""
 
 import os
+import random
 
 import pyarrow as pa
 import pytest
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lauter.llm import queries
-from lauter.llm.unigram import FALLBACK_PENALTY, UnigramTokenizer
+from lauter.llm.unigram import FALLBACK_PENALTY, LONG_STRETCH_BYTES, UnigramTokenizer
 from lauter.llm.vocabulary import DEFAULT_MODEL, Piece
 from tests.llm.corpus import AWKWARD_TEXTS
 
@@ -73,6 +74,15 @@ def test_any_vocabulary_gives_the_best_paths_with_ties_to_the_longer_piece(score
     assert tokenizer.decode(ids).to_pylist() == texts
 
 
+def test_long_stretches_without_a_restart_give_the_best_paths():
+    rng = random.Random(0)
+    spellings = ["▁", "a", "b", "aa", "ab", "ba", "bb", "aab", "bab", "aaaa"]
+    pieces = [*(Piece(spelling, rng.randint(-4, -1)) for spelling in spellings), *BYTES]
+    lengths = [*range(LONG_STRETCH_BYTES - 2, LONG_STRETCH_BYTES + 3), 10 * LONG_STRETCH_BYTES + 1]
+    texts = ["".join(rng.choices(letters, k=length)) for letters in ("a", "ab") for length in lengths]
+    assert UnigramTokenizer(pieces).encode(pa.array(texts)).to_pylist() == best_ids(pieces, texts)
+
+
 def test_ids_that_spell_no_text(tokenizer, pieces):
     number = {piece.spelling: number for number, piece in enumerate(pieces)}
     # Ids made up for the test: control pieces, a lone UTF-8 lead byte, and ids outside the vocabulary.
