@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from math import log
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from lauter.llm.columns import WORD, constant_array, let, or_empty, with_fields,
 # A run of letters and digits, or a run of other visible characters.
 TOKEN = r"\p{LD}+|[^\p{LD}\s]+"
 SYMBOL = r"[#*$%&|<>]"
+BUCKETS = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -27,13 +29,27 @@ class LikelihoodRatio:
 
     @classmethod
     def fit(
-        cls, raw: DataFrame, trusted: DataFrame, text_column: str = "text", buckets: int = 1 << 14
+        cls, raw: DataFrame, trusted: DataFrame, text_column: str = "text", buckets: int = BUCKETS
     ) -> "LikelihoodRatio":
         """Count every n-gram of both corpora; only two sums per bucket leave the cluster.
 
         The trusted counts are smoothed towards the raw ones, so without trusted text all ratios are 0.
         """
-        raw_counts, trusted_counts = (_bucket_counts(docs, text_column, buckets) for docs in (raw, trusted))
+        corpora = raw.select(text_column, F.lit(False)).union(trusted.select(text_column, F.lit(True)))
+        return cls._of_counts(*_bucket_counts(corpora.toDF("text", "marked"), buckets))
+
+    @classmethod
+    def fit_within(
+        cls, raw: DataFrame, is_trusted: Column, text_column: str = "text", buckets: int = BUCKETS
+    ) -> "LikelihoodRatio":
+        """The model of ``fit(raw, raw.where(is_trusted))``, for which every text is tokenised only once."""
+        corpus = raw.select(text_column, is_trusted.eqNullSafe(True))
+        other_counts, trusted_counts = _bucket_counts(corpus.toDF("text", "marked"), buckets)
+        return cls._of_counts(list(map(add, other_counts, trusted_counts)), trusted_counts)
+
+    @classmethod
+    def _of_counts(cls, raw_counts: Sequence[int], trusted_counts: Sequence[int]) -> "LikelihoodRatio":
+        buckets = len(raw_counts)
         raw_total, trusted_total = sum(raw_counts) + buckets, sum(trusted_counts) + buckets
         shares = ((count + 1) / raw_total for count in raw_counts)
         return cls([log((count / share + buckets) / trusted_total) for count, share in zip(trusted_counts, shares)])
@@ -143,10 +159,13 @@ def _buckets(tokens: Column, token: Column, place: Column, buckets: int) -> tupl
     return F.pmod(F.hash(token), buckets), F.pmod(F.hash(F.get(tokens, place - 1), F.lit(0), token), buckets)
 
 
-def _bucket_counts(docs: DataFrame, text_column: str, buckets: int) -> list[int]:
+def _bucket_counts(texts: DataFrame, buckets: int) -> tuple[list[int], list[int]]:
+    """The n-grams in each bucket: those of the texts that are not ``marked``, and those of the texts that are."""
+    tokenised = texts.select(_tokens("text").alias("tokens"), (F.col("marked").cast("int") * buckets).alias("offset"))
     # The outer form keeps the optimizer from tokenising once more, just to skip empty texts.
-    tokens = docs.select(_tokens(text_column).alias("tokens")).select("tokens", F.posexplode_outer("tokens"))
+    tokens = tokenised.select("*", F.posexplode_outer("tokens"))
     both = F.array(*_buckets(F.col("tokens"), F.col("col"), F.col("pos"), buckets))
-    n_grams = tokens.dropna(subset="pos").select(F.explode(both).alias("bucket"))
-    counts = dict(n_grams.groupBy("bucket").count().collect())
-    return [counts.get(bucket, 0) for bucket in range(buckets)]
+    n_grams = tokens.dropna(subset="pos").select("offset", F.explode(both).alias("bucket"))
+    found = dict(n_grams.groupBy(F.col("offset") + F.col("bucket")).count().collect())
+    counts = [found.get(cell, 0) for cell in range(2 * buckets)]
+    return counts[:buckets], counts[buckets:]

@@ -1,5 +1,7 @@
 """The corpus operators as ready-made jobs over ``documents``, ``labels`` and ``pages``, with production settings."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from lauter.llm.toxicity import ToxicityChain
 from lauter.llm.unigram import UnigramTokenizer
 from lauter.llm.urls import SiteRule, UrlFilter
 from lauter.llm.vocabulary import read_pieces
-from lauter.operators.skew import lookup_join
+from lauter.operators.skew import Lookup, lookup_join
 from lauter.schema import literal_table
 from lauter.sources.tables import load_table
 
@@ -115,7 +117,9 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by the base rules, and by its likeness to the documents labelled as good."""
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
     good = load_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id").distinct()
-    model = LikelihoodRatio.fit(docs, trusted=lookup_join(docs, good, ["doc_id"], "text"))
+    ids = Lookup.of(good, ["doc_id"])
+    marked = replace(ids, rows=ids.rows.withColumn("is_good", F.lit(True))).join(docs, "text", "left")
+    model = LikelihoodRatio.fit_within(marked, F.col("is_good"))
     statistics = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return QualityRules(model)(docs).select("doc_id", *statistics, "base_failed", "kept", "score")
 

@@ -64,6 +64,13 @@ def test_the_score_is_the_mean_log_ratio_of_two_multinomials(table):
     assert scores == pytest.approx([mean(map(ratio, grams(text).elements())) for text in texts])
 
 
+def test_a_trusted_part_of_the_corpus_gives_the_same_model_as_a_corpus_of_its_own(awkward):
+    is_trusted = F.col("source") == "a"
+    model = LikelihoodRatio.fit_within(awkward, is_trusted)
+    assert model == LikelihoodRatio.fit(awkward, awkward.where(is_trusted))
+    assert min(model.log_ratios) < 0 < max(model.log_ratios)
+
+
 def test_held_out_good_documents_stay_and_junk_goes(spark, sample_dir):
     docs = load_table(spark, sample_dir, "documents")
     labelled, held_out = docs.join(load_table(spark, sample_dir, "labels"), "doc_id"), F.col("doc_id") % 2 == 0
