@@ -6,16 +6,17 @@ records. The log has one row per request, with ``feed_id``, ``run_date``, ``page
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from lauter.files import materialize
 from lauter.functions import json
+from lauter.operators.calendar import Calendar
 from lauter.operators.clean import first_per_key
-from lauter.operators.skew import lookup_join, salted_join, with_sum_before
+from lauter.operators.skew import lookup_join, with_sum_before
 
 WALK = ("feed_id", "run_date")
 PAGE = (*WALK, "page")
@@ -116,10 +117,14 @@ def walk_ends(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
     )
 
 
-def pages_before(ends: DataFrame, pages: DataFrame) -> DataFrame:
-    """The pages that come before these ends, each with the columns of its end."""
-    pages = salted_join(pages.where(F.col("page") >= 1), ends, WALK, spread_by="page")
-    return pages.where(F.col("page") < F.col("stop_page"))
+def pages_before(ends: DataFrame, pages: DataFrame, pages_per_block: int = 1024) -> DataFrame:
+    """The pages that come before these ends, each with the columns of its end.
+
+    An end is copied to every block of pages before it, so a long walk is joined in many tasks.
+    """
+    blocks = ends.withColumn("block", F.explode(F.sequence(F.lit(0), F.floor(F.col("stop_page") / pages_per_block))))
+    pages = pages.where(F.col("page") >= 1).withColumn("block", F.floor(F.col("page") / pages_per_block))
+    return pages.join(blocks, [*WALK, "block"]).where(F.col("page") < F.col("stop_page")).drop("block")
 
 
 def _with_bodies(pages: DataFrame, bodies: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -142,21 +147,28 @@ class Walks:
     responses: DataFrame
     ends: DataFrame
     pages: DataFrame
+    calendar: Calendar | None = None
 
     @classmethod
     def of(cls, responses: DataFrame, max_pages: int | None = None) -> "Walks":
         """Check every body once, and keep the outcomes in shared storage."""
-        known = materialize(counted_pages(responses))
+        seen, days = Observation(), F.array_join(F.collect_set("run_date").cast("array<string>"), " ")
+        known = materialize(counted_pages(responses).observe(seen, days.alias("days")))
+        calendar = Calendar(tuple(sorted(map(date.fromisoformat, seen.get["days"].split()))))
         ends = walk_ends(known, max_pages)
-        return cls(responses, ends, pages_before(ends, known))
+        return cls(responses, ends, pages_before(ends, known), calendar)
+
+    def dates(self) -> tuple[date, ...]:
+        """The days in the log, in order. It is read for them only if they are not known yet."""
+        return (self.calendar or Calendar.of(self.responses, "run_date")).dates
 
     def materialized(self) -> "Walks":
         """The same walks with ``pages`` stored, for a job that goes through them several times."""
-        return Walks(self.responses, self.ends, materialize(self.pages))
+        return replace(self, pages=materialize(self.pages))
 
     def where(self, condition: Column) -> "Walks":
         """The walks that meet a condition on the columns of ``ends``."""
-        return Walks(self.responses, self.ends.where(condition), self.pages.where(condition))
+        return replace(self, ends=self.ends.where(condition), pages=self.pages.where(condition))
 
     def on(self, run_date: date) -> "Walks":
         """The walks of one day. Other days' bodies are not read."""
@@ -189,5 +201,5 @@ class Walks:
     def numbered_records(self) -> DataFrame:
         """Like ``records``, with ``record_no`` counting through each walk from 1."""
         pages = with_sum_before(self.pages, WALK, "page", "n_records", "earlier")
-        records = split_bodies(Walks(self.responses, self.ends, pages).pages_with_bodies(), *PAGE, "earlier")
+        records = split_bodies(replace(self, pages=pages).pages_with_bodies(), *PAGE, "earlier")
         return records.withColumn("record_no", F.col("earlier") + F.col("pos") + 1).drop("earlier")

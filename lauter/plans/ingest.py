@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter import files
-from lauter.operators.calendar import Calendar
 from lauter.operators.walks import WALK, Walks, has_records, is_complete, since_last_records
 from lauter.sources.paged import PagedSource
 from lauter.storage.bronze import BronzeTable
@@ -101,8 +100,7 @@ def land_walks(walks: Walks, bronze: BronzeTable, run_date: date | None = None,
 def land_day_by_day(walks: Walks, bronze: BronzeTable, on_error: OnError = "raise") -> dict[date, int]:
     """Land every day's walks in date order, and return each day's number of records."""
     files.make_folder(bronze.spark, bronze.root)
-    dates = Calendar.of(walks.responses, "run_date").dates
-    return {run_date: land_walks(walks, bronze, run_date, on_error) for run_date in dates}
+    return {run_date: land_walks(walks, bronze, run_date, on_error) for run_date in walks.dates()}
 
 
 def _is_not_superseded() -> Column:

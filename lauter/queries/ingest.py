@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.functions import json
-from lauter.operators.calendar import Calendar
 from lauter.operators.fields import coverage_by_version, with_fields
 from lauter.operators.walks import PAGE, Walks
 from lauter.plans.ingest import (
@@ -85,7 +84,7 @@ def bronze_ingest_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = feed_snapshots(spark, space.path("bronze"))
     landing_log = space.partitioned("landing_log", "run_date", layout="per_task")
     landing_log.create()
-    for run_date in Calendar.of(walks.responses, "run_date").dates:
+    for run_date in walks.dates():
         land_complete_walks(walks, bronze, run_date, landing_log)
     return landing_log.read(LANDING_LOG)
 

@@ -80,12 +80,11 @@ def layered_daily_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     counting them. One row per day, country and type.
     """
     space = Workspace(spark, data_dir)
-    log = space.table("api_pages")
-    walks = Walks.of(log).materialized()
+    walks = Walks.of(space.table("api_pages")).materialized()
     layers = space.layers(feed_snapshots(spark, space.path("bronze")))
     published = space.partitioned("published", "run_date", layout="per_task")
     published.create()
-    for run_date in Calendar.of(log, "run_date").dates:
+    for run_date in walks.dates():
         layers.run(partial(land_walks, walks, run_date=run_date, on_error="truncate"))
         published.replace_folders(layers.gold().withColumn("run_date", F.lit(run_date)))
     return published.read("run_date date, country string, brewery_type string, brewery_count bigint")

@@ -9,7 +9,7 @@ from urllib.error import HTTPError
 import pytest
 from pyspark.sql import functions as F
 
-from lauter.operators.walks import REQUEST, Walks
+from lauter.operators.walks import REQUEST, Walks, counted_pages, pages_before, walk_ends
 from lauter.plans.ingest import IncompleteFetch, feed_snapshots, fetch_and_land, fetch_summary, land_walks
 from lauter.sources.fetchers import HttpFetcher, RecordedFetcher, http_get
 from lauter.sources.paged import RESPONSE_SCHEMA, PagedSource
@@ -181,3 +181,16 @@ def test_senseless_options_are_refused(option):
 def test_a_url_needs_a_page():
     with pytest.raises(ValueError, match="placeholder"):
         HttpFetcher("https://listings.example?size={per_page}")
+
+
+@pytest.mark.parametrize("pages_per_block", [1, 3, 7])
+def test_an_end_reaches_every_block_of_pages_before_it(table, pages_per_block):
+    pages = counted_pages(logged(table, *((page, 1, 200, "[]" if page == 7 else "[1]") for page in range(10))))
+    found = pages_before(walk_ends(pages), pages, pages_per_block)
+    assert bag(found.select("page", "stop_page")) == bag((page, 7) for page in range(1, 7))
+
+
+def test_the_days_of_a_log_are_noted_while_its_pages_are_checked(table):
+    walks = Walks.of(logged(table, (1, 1, 500, None)))
+    assert walks.calendar.dates == walks.dates() == walks.on(DAY).dates() == (DAY,)
+    assert Walks.of(logged(table)).dates() == ()
