@@ -2,7 +2,8 @@
 
 Each takes a DataFrame and returns its rows with result columns added. A result replaces an input
 column of the same name; every other column passes through, whatever its name or content. A table
-without rows gives one without rows.
+without rows gives one without rows. Bytes that are not UTF-8 stop nothing: substring dedup, mixing and
+sharding compare them as they are, and the other operators read them as U+FFFD.
 """
 
 import sys

@@ -129,11 +129,14 @@ def use_small_batches(spark: SparkSession) -> None:
 def map_texts(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: DataType | str, text: Column | str
 ) -> Column:
-    """Apply a function of an Arrow array to a text column, in slices that bound its working memory."""
+    """Apply a function of an Arrow array to a text column, in slices that bound its working memory.
+
+    Spark's strings may hold any bytes, but Arrow's may not, so those that are not UTF-8 arrive as U+FFFD.
+    """
     use_small_batches(spark)
 
     @F.arrow_udf(result_type)
     def on_slices(strings: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(strings[part]) for part in slices_by_size(strings)])
 
-    return on_slices(text)
+    return on_slices(F.make_valid_utf8(text))

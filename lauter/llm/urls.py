@@ -70,7 +70,7 @@ class UrlFilter:
         def judged(urls: pa.Array, hosts: pa.Array, paths: pa.Array) -> pa.Array:
             return pa.array(map(judge, urls.to_pylist(), hosts.to_pylist(), paths.to_pylist()), result_type)
 
-        url = or_empty(url_column)
+        url = F.make_valid_utf8(or_empty(url_column))
         host, path = ascii_lower(F.regexp_extract(url, _PARTS, 1)), F.regexp_extract(url, _PARTS, 2)
         return with_fields(pages, judged(url, host, path).withField("host", host).withField("path", path))
 

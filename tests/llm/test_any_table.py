@@ -53,3 +53,15 @@ def test_other_columns_pass_through_and_results_replace_theirs(table, operator,
     assert bag((row["doc_id"],) for row in rows) == bag([(1,), (2,)])
     assert all(row[name] == {"mine": 1} for row in rows for name in WORKING_NAMES)
     assert all(row.get(result) != {"mine": 1} for row in rows)
+
+
+@pytest.mark.parametrize(("operator", "result"), OPERATORS.values(), ids=OPERATORS)
+def test_bytes_that_are_not_utf8_give_what_replacement_characters_give(table, operator, result):
+    # Corrupted for the test: Latin-1, stray continuation bytes, and a character that was cut short.
+    texts = [b"caf\xe9 au lait " * 20, b"\x80\x80 http://casino.example/\xff", b"cut \xf0\x9f"]
+
+    def results(encoded: list[bytes]):
+        docs = table("doc_id long, text binary", list(enumerate(encoded)))
+        return bag(operator(docs.selectExpr("doc_id", "string(text)", "'a' AS source")).select(result or "doc_id"))
+
+    assert results(texts) == results([text.decode(errors="replace").encode() for text in texts])
