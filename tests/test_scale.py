@@ -17,6 +17,11 @@ from lauter.storage.partitioned import PartitionedTable
 from tests.helpers import assert_matches_sql, bag, physical_plan
 
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+AS_IF_SKEWED = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
+}
 
 
 @pytest.fixture
@@ -44,6 +49,26 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, hot_rows, monkeypatc
         assert "Broadcast" not in physical_plan(lookup.join(hot_rows, "id"))
 
 
+def test_copies_of_one_row_meet_a_large_lookup_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    rows = spark.range(0, 40_000, 1, 8).selectExpr("if(id % 100 = 0, id, 0) AS key")
+    lookup = skew.Lookup.of(rows.groupBy("key").count(), ["key"])
+    with settings(spark, AS_IF_SKEWED):
+        joined = lookup.join(rows, None).withColumn("task", F.spark_partition_id()).collect()
+    assert bag(row[:-1] for row in joined) == bag(rows.join(lookup.rows, "key"))
+    assert max(bag((row.task,) for row in joined).values()) < len(joined) / 5
+
+
+@pytest.mark.parametrize("limit", [skew.BROADCAST_BYTES, -1])
+def test_membership_is_exact_at_the_edges_of_words(table, monkeypatch, limit):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", limit)
+    members = [-(2**63), -65, -1, 0, 63, 63, 64, 2**63 - 1, None]
+    rows = [(number, "mine") for number in [*members, *range(-130, 130), 2**63 - 2]]
+    listed = table("id long", list(zip(members)))
+    marked = skew.with_membership(table("id long, _word string", rows), listed, "id", "is_member")
+    assert bag(marked) == bag((*row, row[0] is not None and row[0] in members) for row in rows)
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
