@@ -77,7 +77,7 @@ class SubstringDedup:
             "removed_spans": removed,
             "n_removed": F.aggregate(removed, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"]),
         }
-        return spans.join(keyed, owner, "left").withColumns(results).drop(owner, found)
+        return spans.join(keyed, None, "left").withColumns(results).drop(owner, found)
 
     def _repeated_spans(self, texts: DataFrame, n_bytes: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """``(doc, variant, spans)`` for the texts that lose words."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lauter.llm import packing, queries, queries_sql
 from lauter.llm.substrings import SubstringDedup, doubled_lengths
+from lauter.operators import skew
 from tests.helpers import bag
 from tests.llm.corpus import AWKWARD, prose, run_sql, words_of
 
@@ -36,7 +37,9 @@ def test_the_job_matches_its_sql(spark, sample_dir):
     assert any(0 < row.n_removed < row.n_words for row in found)
 
 
-def test_awkward_rows(awkward):
+@pytest.mark.parametrize("limit", [skew.BROADCAST_BYTES, -1], ids=["few spans", "too many spans to broadcast"])
+def test_awkward_rows(awkward, monkeypatch, limit):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", limit)
     assert bag(outcome(SubstringDedup(), awkward)) == bag(brute_force(AWKWARD, 50))
 
 
