@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +25,13 @@ from lauter.llm.columns import constant_array, spare_name
 from lauter.operators.clean import first_per_key
 from lauter.operators.components import with_component
 from lauter.operators.skew import Lookup, salted_join
+from lauter.session import shuffle_partitions
 
 SEED = 42
 MAX_EXACT_BLOCKS = 4
+# Listing about this many midpoints costs a fingerprint as much as meeting one more tile under all its keys.
+MIDPOINTS_PER_TILE = 32
+HELD_EDGES = 1 << 21
 _AS_SPACES = bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE))
 _BITS_OF_BYTE = np.arange(256)[:, None] >> np.arange(8) & 1
 
@@ -40,7 +45,8 @@ class SimHashDedup:
     words, null included, has fingerprint zero and is linked like any other.
 
     Equal fingerprints are matched as one. A key held by more than ``tile_size`` different ones is cut into
-    tiles, and every pair of tiles is compared as a unit of its own.
+    tiles, and every pair of tiles is compared as a unit of its own. Where the tiles are too many for that, the
+    key's members meet at the values halfway between them, so no crowd adds more than a fixed cost to each.
     """
 
     shingle_words: int = 4
@@ -80,13 +86,15 @@ class SimHashDedup:
 
         sizes = keyed.groupBy("key").agg(F.ceil(F.count("*") / self.tile_size).alias("tiles"))
         crowded = Lookup.of(sizes.where(F.col("tiles") > 1), ["key"], scratch)
-        own, other = F.pmod(F.xxhash64("fingerprint"), "tiles"), F.col("other")
-        other_tiles = F.array_remove(F.sequence(F.lit(0), F.col("tiles") - 1), own)
-        tiled = crowded.join(keyed, "fingerprint", "left").withColumn("other", F.explode_outer(other_tiles))
-        cells = tiled.groupBy("key", F.least(own, other), F.greatest(own, other))
-        members = cells.agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1)
+        sized = crowded.join(keyed, "fingerprint", "left")
+        radius = (self.max_distance + 1) // 2
+        n_midpoints = sum(comb(64, flips) for flips in range(radius + 1))
+        is_overfull = (F.col("tiles") > n_midpoints // MIDPOINTS_PER_TILE).eqNullSafe(True)
+        cells = _pairs_of_tiles(sized.where(~is_overfull))
+        if crowded.n_bytes and not crowded.rows.where(is_overfull).isEmpty():
+            cells = cells.union(_around_midpoints(sized.where(is_overfull), radius))
         verify = partial(_spanning_links, self.max_distance)
-        return materialize(members.select("members").mapInArrow(verify, "node long, link long"), scratch)
+        return materialize(cells.where(F.size("members") > 1).mapInArrow(verify, "node long, link long"), scratch)
 
     def _group(self, docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, DataFrame]:
         """``(row, fingerprint)`` per document, and per fingerprint its first ``row`` and its component's ``first``."""
@@ -159,24 +167,64 @@ def _row_key(id_column: str, text_column: str) -> Column:
     )
 
 
+def _pairs_of_tiles(keyed: DataFrame) -> DataFrame:
+    """The ``members`` of each key or, where it has ``tiles``, of each two of those."""
+    own, other = F.pmod(F.xxhash64("fingerprint"), "tiles"), F.col("other")
+    tiled = keyed.withColumn("other", F.explode_outer(F.array_remove(F.sequence(F.lit(0), F.col("tiles") - 1), own)))
+    cells = tiled.groupBy("key", F.least(own, other), F.greatest(own, other))
+    return cells.agg(F.collect_list("fingerprint").alias("members")).select("members")
+
+
+def _around_midpoints(keyed: DataFrame, radius: int) -> DataFrame:
+    """The ``members`` within ``radius`` bits of each value; fingerprints up to twice that apart share such a value.
+
+    A fingerprint has as many of these values as a value can have members: 2,081 for a radius of 2.
+    """
+    bits = (np.uint64(1) << np.arange(64, dtype=np.uint64)).view(np.int64).tolist()
+    flips = constant_array([sum(chosen) for count in range(radius + 1) for chosen in combinations(bits, count)], "long")
+    prints = keyed.select("fingerprint").distinct().repartition(shuffle_partitions(keyed.sparkSession), "fingerprint")
+    cells = prints.withColumn("flip", F.explode(flips)).groupBy(F.col("fingerprint").bitwiseXOR(F.col("flip")))
+    return cells.agg(F.collect_list("fingerprint").alias("members")).select("members")
+
+
 def _spanning_links(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the members of each cell, and emit one edge per linked fingerprint instead of one per pair."""
+    """Edges that connect the near members of cells. A fingerprint that a task meets in many cells gets one."""
+    held = np.empty((2, 0), np.int64)
     for batch in batches:
-        sizes = pc.list_value_length(batch["members"]).to_numpy()
-        largest_first = np.argsort(-sizes)
-        members = batch["members"].take(largest_first).flatten().to_numpy()
-        prints, nodes = np.unique(members, return_inverse=True)
-        bits, roots = members.view(np.uint64), np.arange(len(prints))
-        pairs = np.empty((2, 0), np.int64)
-        for gap in range(1, sizes.max(initial=0)):
-            reach = sizes[sizes > gap].sum()
-            near = np.flatnonzero(np.bitwise_count(bits[: reach - gap] ^ bits[gap:reach]) <= max_distance)
-            pairs = np.hstack([pairs, [nodes[near], nodes[near + gap]]])
-            if pairs.size > len(roots):
-                roots, pairs = _unite(roots, pairs), pairs[:, :0]
-        roots = _unite(roots, pairs)
-        linked = np.flatnonzero(roots != np.arange(len(roots)))
-        yield pa.record_batch({"node": prints[linked], "link": prints[roots[linked]]})
+        held = np.hstack([held, _links_within(batch["members"], max_distance)])
+        if held.shape[1] > HELD_EDGES:
+            held = _as_stars(held)
+            if 2 * held.shape[1] > HELD_EDGES:
+                yield pa.record_batch(list(held), ["node", "link"])
+                held = held[:, :0]
+    yield pa.record_batch(list(_as_stars(held)), ["node", "link"])
+
+
+def _links_within(cells: pa.ListArray, max_distance: int) -> np.ndarray:
+    """Compare the members of each cell, and give one edge per linked fingerprint instead of one per pair."""
+    sizes = pc.list_value_length(cells).to_numpy()
+    members = cells.take(np.argsort(-sizes)).flatten().to_numpy()
+    prints, nodes = np.unique(members, return_inverse=True)
+    bits, roots = members.view(np.uint64), np.arange(len(prints))
+    pairs = np.empty((2, 0), np.int64)
+    for gap in range(1, sizes.max(initial=0)):
+        reach = sizes[sizes > gap].sum()
+        near = np.flatnonzero(np.bitwise_count(bits[: reach - gap] ^ bits[gap:reach]) <= max_distance)
+        pairs = np.hstack([pairs, [nodes[near], nodes[near + gap]]])
+        if pairs.size > len(roots):
+            roots, pairs = _unite(roots, pairs), pairs[:, :0]
+    return _edges_to_roots(prints, _unite(roots, pairs))
+
+
+def _as_stars(edges: np.ndarray) -> np.ndarray:
+    """The fewest edges that have the same components."""
+    prints, pairs = np.unique(edges, return_inverse=True)
+    return _edges_to_roots(prints, _unite(np.arange(len(prints)), pairs.reshape(edges.shape)))
+
+
+def _edges_to_roots(prints: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    linked = np.flatnonzero(roots != np.arange(len(roots)))
+    return np.array([prints[linked], prints[roots[linked]]])
 
 
 def _unite(roots: np.ndarray, pairs: np.ndarray) -> np.ndarray:

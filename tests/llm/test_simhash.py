@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lauter.llm import golay, queries
 from lauter.llm.simhash import SimHashDedup, exact_masks
-from tests.helpers import bag
+from tests.helpers import bag, measured
 from tests.llm.corpus import AWKWARD
 
 
@@ -62,8 +62,13 @@ def test_one_row_of_each_group_stays(awkward):
     )
 
 
-@pytest.mark.parametrize(("distance", "tile_size"), [(4, 2048), (4, 16), (4, 1), (2, 16), (8, 64)])
-def test_no_link_is_missed_in_clouds_or_at_the_limit(table, distance, tile_size):
+@pytest.mark.parametrize(
+    ("distance", "tile_size", "midpoints_per_tile"),
+    [(4, 2048, 1), (4, 16, 1), (4, 1, 1), (2, 16, 1), (8, 64, 1), (4, 1, 2000), (3, 1, 1000), (1, 1, 2000)],
+)
+def test_no_link_is_missed_in_clouds_or_at_the_limit(table, monkeypatch, distance, tile_size, midpoints_per_tile):
+    monkeypatch.setattr("lauter.llm.simhash.MIDPOINTS_PER_TILE", midpoints_per_tile)
+    monkeypatch.setattr("lauter.llm.simhash.HELD_EDGES", 100)
     rng = random.Random(distance)
 
     def flipped(value: int, count: int) -> int:
@@ -77,6 +82,18 @@ def test_no_link_is_missed_in_clouds_or_at_the_limit(table, distance, tile_size)
     assert groups(prints, ((one % 2**64, other % 2**64) for one, other in edges)) == near_groups(prints, distance)
 
 
+def test_the_cost_of_a_crowd_of_near_fingerprints_grows_in_line_with_it(spark):
+    def shuffled(count: int) -> int:
+        crowd = spark.range(count).select(F.shiftleft("id", 50).alias("fingerprint"))
+        with measured(spark) as cost:
+            edges = SimHashDedup(max_distance=2, tile_size=64).links(crowd).collect()
+        assert len({end for edge in edges for end in edge}) == count
+        assert len(edges) < 10 * count
+        return cost["shuffle_bytes"]
+
+    assert shuffled(8192) < 5 * shuffled(2048)
+
+
 def test_the_code_gives_one_key_or_six():
     assert Counter(map(len, golay.corrections())) == {1: 1 + 23 + 253, 6: 1771}
 
