@@ -28,6 +28,8 @@ Page 1 must always come back, so that every walk shows in the log.
 """
 
 _PAGES_PER_BLOCK = 1024
+# Requests have their own timeout, and a worker that waits for a slow service must not be taken for a stalled one.
+_WHILE_FETCHING = {**SCAN_BY_SIZE, "spark.sql.execution.pyspark.udf.idleTimeoutSeconds": "0"}
 
 
 @dataclass(frozen=True)
@@ -108,7 +110,7 @@ class PagedSource:
             F.lit(attempt > self.retries).alias("is_last_attempt"),
         )
         responses = with_record_count(self.fetcher(requests).to(as_struct(RESPONSE_SCHEMA)))
-        with settings(spark, SCAN_BY_SIZE):
+        with settings(spark, _WHILE_FETCHING):
             responses.write.parquet(path, mode="overwrite", partitionBy="run_date")
         files.touch(spark, f"{path}/_fetched")
 
