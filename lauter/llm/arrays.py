@@ -56,6 +56,12 @@ class Texts:
         """The bytes as numbers."""
         return np.frombuffer(self.data, np.uint8)
 
+    def slices(self, size: int) -> Iterator["Texts"]:
+        """The texts in stretches of at most ``size`` bytes plus one text."""
+        for part in _slices(self.offsets, size):
+            bounds = self.offsets[part.start : part.stop + 1]
+            yield Texts(self.data[bounds[0] : bounds[-1]], bounds - bounds[0])
+
     def runs(self, classes: bytes = WORD_BYTES) -> Spans:
         """The longest runs of bytes of one class, leaving out class 0. By default these are the words."""
         kinds = np.frombuffer(self.data.translate(classes), np.uint8)
@@ -115,9 +121,12 @@ def enumerate_groups(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def slices_by_size(strings: pa.Array) -> Iterator[slice]:
     """Cut an array into stretches of at most ``SLICE_BYTES`` plus one text."""
-    before = running_total(pc.binary_length(strings).fill_null(0).to_numpy())[:-1]
-    cuts = np.flatnonzero(np.diff(before // SLICE_BYTES)) + 1
-    return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(strings)]))
+    return _slices(running_total(pc.binary_length(strings).fill_null(0).to_numpy()), SLICE_BYTES)
+
+
+def _slices(offsets: np.ndarray, size: int) -> Iterator[slice]:
+    cuts = np.flatnonzero(np.diff(offsets[:-1] // size)) + 1
+    return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(offsets) - 1]))
 
 
 def use_small_batches(spark: SparkSession) -> None:

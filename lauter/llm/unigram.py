@@ -1,10 +1,10 @@
 """SentencePiece encoding by the unigram model (Kudo, ACL 2018), and decoding.
 
-The most probable sequence of pieces is found by Viterbi search over all matches in a double-array trie. Each
-different word of a batch is searched once, and all of them side by side.
+The most probable sequence of pieces is found by Viterbi search over all matches in a double-array trie. Texts
+are cut wherever no piece can cross. Each different stretch of a batch is searched once, and many side by side.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -22,6 +22,8 @@ FALLBACK_PENALTY = 10.0
 REPLACEMENT = "�".encode()
 # Stretches that go on for longer without a restart, such as ruled lines, are too few to be searched side by side.
 LONG_STRETCH_BYTES = 128
+# The search needs over a hundred times the memory of its input, so it takes this much at a time.
+SEARCH_BYTES = 128 << 10
 
 
 class UnigramTokenizer:
@@ -44,7 +46,7 @@ class UnigramTokenizer:
         self.scores = np.array([piece.log_score for piece in pieces], float)
         self.scores[self.byte_ids] = _starts_character(np.arange(256)) * (self.scores.min() - FALLBACK_PENALTY)
         self.surfaces = pa.array([*surfaces, REPLACEMENT], pa.large_binary())
-        self.pieces_span_words = any(b" " in surface.lstrip(b" ") for surface in text_ids)
+        self.separable = _separable_bytes(text_ids)
 
     def with_ids(self, docs: DataFrame, text_column: str = "text", name: str = "token_ids") -> DataFrame:
         """Add each whole text's piece ids: null for a null text, and none for an empty one.
@@ -74,7 +76,7 @@ class UnigramTokenizer:
         texts = Texts.of(pc.if_else(pc.equal(strings, ""), strings, pc.binary_join_element_wise("", strings, " ")))
         units = self._units(texts)
         distinct, occurrences = texts.distinct(units)
-        per_unit = self._best_paths(distinct).take(occurrences)
+        per_unit = pa.concat_arrays(list(map(self._best_paths, distinct.slices(SEARCH_BYTES)))).take(occurrences)
         return pa.ListArray.from_arrays(per_unit.offsets.take(units.offsets), per_unit.values, mask=strings.is_null())
 
     def decode(self, ids: pa.Array) -> pa.Array:
@@ -87,11 +89,9 @@ class UnigramTokenizer:
         return pc.if_else(ids.is_valid(), pa.array(texts, pa.string()), None)
 
     def _units(self, texts: Texts) -> Spans:
-        """Stretches that no piece reaches out of: words with the spaces before them, or else whole texts."""
+        """Stretches that no piece reaches out of; mostly words with the spaces before them."""
         cuts = np.zeros(len(texts.data) + 1, bool)
-        if not self.pieces_span_words:
-            spaces = texts.codes == ord(" ")
-            cuts[1:-1] = spaces[1:] & ~spaces[:-1]
+        cuts[1:-1] = self.separable[texts.codes[:-1].astype(np.uint16) << 8 | texts.codes[1:]]
         cuts[texts.offsets] = True
         edges = np.flatnonzero(cuts)
         return Spans(edges[:-1], edges[1:], np.searchsorted(edges, texts.offsets))
@@ -175,5 +175,12 @@ def _surface(piece: Piece) -> bytes:
     return REPLACEMENT if piece.kind == "unknown" else b""
 
 
+def _separable_bytes(surfaces: Iterable[bytes]) -> np.ndarray:
+    """At ``256 * a + b``, whether byte ``b`` starts a character and follows byte ``a`` in none of the pieces."""
+    separable = np.tile(_starts_character(np.arange(256)), 256)
+    separable[[256 * a + b for surface in surfaces for a, b in pairwise(surface)]] = False
+    return separable
+
+
 def _starts_character(codes: np.ndarray) -> np.ndarray:
     return codes & 0xC0 != 0x80

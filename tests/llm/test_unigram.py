@@ -2,6 +2,8 @@
 
 import os
 import random
+import tracemalloc
+from base64 import b64encode
 
 import pyarrow as pa
 import pytest
@@ -83,6 +85,18 @@ def test_long_stretches_without_a_restart_give_the_best_paths():
     assert UnigramTokenizer(pieces).encode(pa.array(texts)).to_pylist() == best_ids(pieces, texts)
 
 
+def test_a_very_long_text_without_spaces_is_searched_in_little_memory(tokenizer):
+    text = b64encode(random.Random(0).randbytes(1_500_000)).decode()
+    tracemalloc.start()
+    try:
+        ids = tokenizer.encode(pa.array([text]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 30 * len(text)
+    assert tokenizer.decode(ids).to_pylist() == [text]
+
+
 def test_ids_that_spell_no_text(tokenizer, pieces):
     number = {piece.spelling: number for number, piece in enumerate(pieces)}
     # Ids made up for the test: control pieces, a lone UTF-8 lead byte, and ids outside the vocabulary.
