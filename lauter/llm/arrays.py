@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 SLICE_BYTES = 2 << 20
-ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A slice takes Python about a second. A worker's socket can jam for good while both its directions are full,
+# so one that stays silent for a minute is ended, and Spark runs its task again.
+WORKER_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES),
+    "spark.sql.execution.pyspark.udf.idleTimeoutSeconds": "60",
+    "spark.sql.execution.pyspark.udf.killOnIdleTimeout": "true",
+}
 
 WHITE_SPACE = b" \t\n\v\f\r"
 WORD_BYTES = bytes(byte not in WHITE_SPACE for byte in range(256))
@@ -129,10 +135,11 @@ def _slices(offsets: np.ndarray, size: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(offsets) - 1]))
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Have the session send texts to Python a slice at a time, unless the caller has chosen a batch size."""
-    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(ARROW_BATCH_BYTES, SLICE_BYTES)
+def configure_workers(spark: SparkSession) -> None:
+    """Give the session those of ``WORKER_SETTINGS`` for which the caller has not chosen a value."""
+    for key, value in WORKER_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def map_texts(
@@ -142,7 +149,7 @@ def map_texts(
 
     Spark's strings may hold any bytes, but Arrow's may not, so those that are not UTF-8 arrive as U+FFFD.
     """
-    use_small_batches(spark)
+    configure_workers(spark)
 
     @F.arrow_udf(result_type)
     def on_slices(strings: pa.Array) -> pa.Array:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.files import materialized_in_turn
-from lauter.llm.arrays import GOLDEN, Texts, enumerate_groups, scramble, slices_by_size, use_small_batches
+from lauter.llm.arrays import GOLDEN, Texts, configure_workers, enumerate_groups, scramble, slices_by_size
 from lauter.llm.columns import SPACE, WORD, let, spare_name
 from lauter.llm.packing import BLOCKS, Buckets
 from lauter.operators.skew import Lookup
@@ -82,7 +82,7 @@ class SubstringDedup:
     def _repeated_spans(self, texts: DataFrame, n_bytes: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """``(doc, variant, spans)`` for the texts that lose words."""
         spark = texts.sparkSession
-        use_small_batches(spark)
+        configure_workers(spark)
         partitions = shuffle_partitions(spark)
         count = partitions * max(1, ceil(n_bytes / self.bucket_bytes / partitions))
         buckets = Buckets(WINDOW, _address, count, partitions, self.fan_out)

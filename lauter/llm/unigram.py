@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lauter.llm.arrays import Spans, Texts, map_texts, running_total, use_small_batches
+from lauter.llm.arrays import Spans, Texts, configure_workers, map_texts, running_total
 from lauter.llm.trie import NOWHERE, ROOT, build_trie
 from lauter.llm.vocabulary import SPACE_MARKER, Piece
 
@@ -61,7 +61,7 @@ class UnigramTokenizer:
 
         Control pieces spell nothing. Null and unknown ids, and bytes that are not UTF-8, become U+FFFD.
         """
-        use_small_batches(docs.sparkSession)
+        configure_workers(docs.sparkSession)
 
         @F.arrow_udf("string")
         def decoded(ids: pa.Array) -> pa.Array:
