@@ -64,20 +64,6 @@ def lookup_join(
     return Lookup.of(lookup, keys).join(rows, spread_by, how)
 
 
-def with_membership(rows: DataFrame, members: DataFrame, id_column: str, name: str) -> DataFrame:
-    """Add whether each row's integer id is that of one of ``members``; a null id is not.
-
-    The members are looked up as one bit each in words of 64, so far more of them fit a broadcast if ids lie close.
-    """
-    word, bits = (hint.ljust(1 + max(map(len, [*rows.columns, name])), "_") for hint in ("_word", "_bits"))
-    number = F.col(id_column).cast("long")
-    its_word = F.shiftright(number, 6).alias(word)
-    its_bit = F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
-    words = Lookup.of(members.groupBy(its_word).agg(F.bit_or(its_bit).alias(bits)), [word])
-    joined = words.join(rows.select("*", its_word), None, "left")
-    return joined.withColumn(name, (F.col(bits).bitwiseAND(its_bit) != 0).eqNullSafe(True)).drop(word, bits)
-
-
 def with_sum_before(
     rows: DataFrame, keys: Sequence[str], position: str, amount: str, name: str, block_size: int = 4096
 ) -> DataFrame:

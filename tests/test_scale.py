@@ -59,16 +59,6 @@ def test_copies_of_one_row_meet_a_large_lookup_in_many_tasks(spark, monkeypatch)
     assert max(bag((row.task,) for row in joined).values()) < len(joined) / 5
 
 
-@pytest.mark.parametrize("limit", [skew.BROADCAST_BYTES, -1])
-def test_membership_is_exact_at_the_edges_of_words(table, monkeypatch, limit):
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", limit)
-    members = [-(2**63), -65, -1, 0, 63, 63, 64, 2**63 - 1, None]
-    rows = [(number, "mine") for number in [*members, *range(-130, 130), 2**63 - 2]]
-    listed = table("id long", list(zip(members)))
-    marked = skew.with_membership(table("id long, _word string", rows), listed, "id", "is_member")
-    assert bag(marked) == bag((*row, row[0] is not None and row[0] in members) for row in rows)
-
-
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
