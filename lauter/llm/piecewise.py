@@ -6,7 +6,7 @@ pieces of about ``block`` bytes and of twice that, so that texts of somewhat dif
 """
 
 import string
-from functools import partial
+from functools import cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lauter.llm.arrays import GOLDEN, Texts, eight_bytes_from, map_texts
+from lauter.llm.arrays import GOLDEN, Texts, eight_bytes_from, map_texts, scramble
 from lauter.llm.columns import let
 
 CONTEXT_BYTES = 7
@@ -68,22 +68,35 @@ def likeness(left: Column | str, right: Column | str, common_run: int = 4) -> Co
 
 
 def fingerprint(data: bytes, max_pieces: int = 64) -> str:
-    """The fingerprint of one text, in UTF-8."""
+    """The fingerprint of one text, in UTF-8.
+
+    Its length gives only a first guess at the block size: a repetitive text has far fewer cuts than that suggests.
+    """
     contexts = eight_bytes_from(bytes(CONTEXT_BYTES) + data)[: max(len(data) - 1, 0)] >> 8
-    rolling = (contexts + 1) * GOLDEN
+    cuts = cache(partial(_cuts, (contexts + 1) * GOLDEN))
     block = MIN_BLOCK
     while 2 * block * max_pieces < len(data):
         block *= 2
-    while len(cuts := _cuts(rolling, block)) >= max_pieces:
+    while max(len(cuts(block)), len(cuts(2 * block))) >= max_pieces:
         block *= 2
-    return f"{block}:{_signature(data, cuts)}:{_signature(data, _cuts(rolling, 2 * block))}"
+    while block > MIN_BLOCK and len(cuts(block // 2)) < max_pieces:
+        block //= 2
+    return f"{block}:{_signature(data, cuts(block))}:{_signature(data, cuts(2 * block))}"
 
 
 def _cuts(rolling: np.ndarray, block: int) -> list[int]:
-    """One context in ``block`` triggers a cut. A phrase that is repeated over and over cuts only once."""
+    """One context in ``block`` triggers a cut. A phrase that is repeated over and over cuts only the first time.
+
+    So a trigger is passed over if it equals the one before, or has already followed that one at the same distance.
+    Otherwise a phrase with two triggers would fill the signature, and force a block too large for the rest.
+    """
     triggers = np.flatnonzero(rolling < 2**64 // block)
-    fresh = np.ones(len(triggers), bool)
-    fresh[1:] = rolling[triggers[1:]] != rolling[triggers[:-1]]
+    hashes = rolling[triggers]
+    steps = scramble(hashes[:-1] + np.diff(triggers).astype(np.uint64)) ^ hashes[1:]
+    firsts = np.unique(steps, return_index=True)[1]
+    fresh = np.zeros(len(triggers), bool)
+    fresh[:1] = True
+    fresh[firsts + 1] = hashes[firsts + 1] != hashes[firsts]
     return (triggers[fresh] + 1).tolist()
 
 

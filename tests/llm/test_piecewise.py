@@ -1,5 +1,7 @@
 """Piecewise fingerprints, against a byte-by-byte version and under edits."""
 
+import random
+
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -10,13 +12,16 @@ from tests.llm.corpus import prose
 
 
 def signature(data: bytes, block: int) -> str:
-    pieces, context, last_trigger = [bytearray()], 0, None
+    pieces, context, last_trigger, last_place, steps = [bytearray()], 0, None, 0, set()
     for place, code in enumerate(data, 1):
         pieces[-1].append(code)
         context = context >> 8 | code << 48
-        if (context + 1) * 0x9E3779B97F4A7C15 % 2**64 < 2**64 // block and context != last_trigger:
-            last_trigger = context
-            pieces += [bytearray()] * (place < len(data))
+        if (context + 1) * 0x9E3779B97F4A7C15 % 2**64 < 2**64 // block:
+            step = last_trigger, place - last_place, context
+            if context != last_trigger and step not in steps:
+                pieces += [bytearray()] * (place < len(data))
+            steps.add(step)
+            last_trigger, last_place = context, place
     return "".join(ALPHABET[xxhash.xxh32_intdigest(piece) % 64] for piece in pieces if piece)
 
 
@@ -59,6 +64,31 @@ def test_a_long_repetitive_start_does_not_hide_the_rest(alike):
     assert alike((filler + prose(0, 3000), filler + prose(1, 3000))) == [0]
 
 
+@pytest.mark.parametrize("phrase", ["Retionly ", "Der ", "Thsh ", "spam and eggs "])
+def test_a_long_repetitive_text_stays_alike_to_its_one_word_edit(alike, phrase):
+    # Junk made up for the test.
+    start, end = phrase * 1000, phrase * 1000 + prose(0, 20)
+    edited, unrelated = alike((start + end, start + "inserted " + end), (start + end, "other " * 2000 + prose(1, 20)))
+    assert 1 > edited > 0.7
+    assert unrelated == 0
+
+
+def test_the_block_is_as_small_as_the_pieces_allow():
+    for seed in range(20):
+        data = ("x" * 50_000 + prose(seed, 300)).encode()
+        block = int(fingerprint(data).split(":")[0])
+        assert len(signature(data, block // 2)) > 64
+
+
+@pytest.mark.parametrize("max_pieces", [1, 8, 64])
+def test_texts_of_two_words_match_the_byte_by_byte_version(max_pieces):
+    for seed in range(100):
+        data = " ".join(random.Random(seed).choices(["yes", "no"], k=20 * seed)).encode()
+        block, fine, coarse = fingerprint(data, max_pieces).split(":")
+        assert (fine, coarse) == (signature(data, int(block)), signature(data, 2 * int(block)))
+        assert max(len(fine), len(coarse)) <= max_pieces
+
+
 def test_empty_and_missing_fingerprints(alike):
     assert alike(("", ""), ("", "a"), ("a", None), (None, None)) == [1, 0, None, None]
 
