@@ -5,7 +5,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.files import materialize
 from lauter.llm.columns import or_empty, word_count, words
 from lauter.llm.mixing import Mix, SourceMixer, cycled_weights
 from lauter.llm.piecewise import with_fingerprint
@@ -91,11 +90,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """A uniformly random place for every document in 24 shards whose row counts are at most one apart."""
     encoded = or_empty("text").cast("binary")
-    digests = load_table(spark, data_dir, "documents").select(
-        "doc_id", (F.length(encoded).cast("long") + 8).alias("size"), F.crc32(encoded).alias("text_crc32")
-    )
-    return with_shards(materialize(digests), SHARDS).select(
-        *digests.columns, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    return with_shards(load_table(spark, data_dir, "documents"), SHARDS).select(
+        "doc_id",
+        (F.length(encoded).cast("long") + 8).alias("size"),
+        F.crc32(encoded).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
 
 

@@ -29,6 +29,13 @@ def test_the_job_places_every_document_without_python(spark, sample_dir, sample_
     assert not re.search("Python|Arrow|Pandas|ExistingRDD|Cartesian|NestedLoop", physical_plan(result))
 
 
+def test_the_job_describes_the_shards_of_the_whole_documents(spark, awkward, tmp_path):
+    awkward.write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.shuffled_shards(spark, str(tmp_path)).drop("law", "grown_shard")
+    placed = [(row, (row.text or "").encode()) for row in with_shards(awkward, queries.SHARDS).collect()]
+    assert bag(found) == bag((row.doc_id, len(data) + 8, crc32(data), row.shard, row.slot) for row, data in placed)
+
+
 @pytest.mark.parametrize("shards", [1, 4, 100])
 def test_awkward_rows(awkward, shards):
     rows = with_shards(awkward, shards).collect()
