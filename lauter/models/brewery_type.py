@@ -5,14 +5,14 @@ The type is free text, so there can be any number of labels. The model is theref
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lauter.files import materialize
 from lauter.functions.text import folded, is_missing
 from lauter.operators.clean import require
 from lauter.operators.counts import count_by
-from lauter.operators.skew import lookup_join
+from lauter.operators.skew import Lookup, lookup_join
 
 SMOOTHING = 0.1
 SPLIT_LOTS = 500
@@ -61,6 +61,41 @@ def _best(score: Column | str) -> Column:
     return F.max(F.struct(score, "label"))["label"]
 
 
+def _evidence() -> Column:
+    """What a term that came ``n`` times with a label adds to its score. Decimals add up alike in any order."""
+    return F.log1p(F.col("n") / SMOOTHING).cast("decimal(12,6)")
+
+
+def _score() -> Column:
+    return F.col("prior") + F.col("evidence") - F.size("terms") * F.col("cost_per_term")
+
+
+def _scored(candidates: DataFrame, counts: Lookup, labels: Lookup) -> DataFrame:
+    """The ``score`` of each different pair of ``terms`` and ``label``."""
+    pairs = materialize(candidates.select("terms", "label").distinct())
+    seen = counts.join(_with_each_term(pairs), spread_by="terms")
+    evidence = seen.groupBy("terms", "label").agg(F.sum(_evidence()).alias("evidence"))
+    return labels.join(evidence, spread_by="terms").withColumn("score", _score())
+
+
+def _contenders(floors: DataFrame, counts: Lookup, labels: Lookup) -> DataFrame:
+    """For each set of ``terms``, every ``label`` that may reach its ``floor``.
+
+    Within a tier of labels, the terms are ordered from the most widely shared to the least. A label scores at most
+    what the tier's best prior, lowest cost and best evidence give, up to the last term that the label came with.
+    So only the terms at which that bound reaches the floor need to name their labels.
+    """
+    tiered = labels.join(counts.rows, spread_by="term")
+    tiers = labels.rows.groupBy("tier").agg(
+        F.max("prior").alias("prior"), F.min("cost_per_term").alias("cost_per_term")
+    )
+    peaks = tiered.groupBy("term", "tier").agg(F.max(_evidence()).alias("peak"), F.count("*").alias("n_labels"))
+    bounds = lookup_join(_with_each_term(floors), peaks.join(F.broadcast(tiers), "tier"), ["term"], spread_by="terms")
+    so_far = Window.partitionBy("terms", "tier").orderBy(F.desc("n_labels"), "term")
+    reaching = bounds.withColumn("evidence", F.sum("peak").over(so_far)).where(_score() >= F.col("floor"))
+    return lookup_join(reaching, tiered.select("term", "tier", "label"), ["term", "tier"], spread_by="terms")
+
+
 @dataclass(frozen=True)
 class TypeModel:
     """``counts`` has ``n``, the number of listings, for each ``term`` and ``label`` that came together."""
@@ -82,20 +117,18 @@ class TypeModel:
         return cls(spark.read.schema("term bigint, label string, n bigint").parquet(path))
 
     def predict(self, listings: DataFrame) -> DataFrame:
-        """Add ``predicted_type``, which is null only if the model has no labels.
+        """Add ``predicted_type``, the likeliest of all labels; null only if the model has no labels.
 
-        Each of a listing's terms proposes the label that it came with most often, and the likeliest of those wins.
-        So the work per listing does not grow with the number of labels.
+        The labels that a listing's terms came with most often set a floor for its best score. Then every label is
+        scored that a bound does not put below that floor, which gives the same winner as scoring them all.
         """
         described = listings.withColumn("terms", _terms())
-        favourites = self.counts.groupBy("term").agg(_best("n").alias("label"))
+        counts, labels = Lookup.of(self.counts, ["term", "label"]), Lookup.of(self._labels(), ["label"])
+        favourites = counts.rows.groupBy("term").agg(_best("n").alias("label"))
         proposals = lookup_join(_with_each_term(described.select("terms")), favourites, ["term"], spread_by="terms")
-        proposals = _with_each_term(materialize(proposals.select("terms", "label").distinct()))
-        seen = lookup_join(proposals, self.counts, ["term", "label"], spread_by="terms").groupBy("terms", "label")
-        evidence = seen.agg(F.sum(F.log1p(F.col("n") / SMOOTHING).cast("decimal(12,6)")).alias("evidence"))
-        score = F.col("prior") + F.col("evidence") - F.size("terms") * F.col("cost_per_term")
-        scored = lookup_join(evidence, self._labels(), ["label"], spread_by="terms")
-        winners = scored.groupBy("terms").agg(_best(score).alias("predicted_type"))
+        floors = _scored(proposals, counts, labels).groupBy("terms").agg(F.max("score").alias("floor"))
+        scored = _scored(_contenders(floors, counts, labels), counts, labels)
+        winners = scored.groupBy("terms").agg(_best("score").alias("predicted_type"))
         predicted = lookup_join(described, winners, ["terms"], spread_by=F.struct(*listings.columns), how="left")
         return predicted.select(*listings.columns, "predicted_type")
 
@@ -106,7 +139,10 @@ class TypeModel:
         return tuple(predicted.agg(*(F.avg((guess == F.col("label")).cast("int")) for guess in guesses)).first())
 
     def _labels(self) -> DataFrame:
+        """Each label's own parts of a score. Labels of one ``tier`` are less than twice as common as each other."""
         n_terms = self.counts.select("term").distinct().count()
         return self.counts.groupBy("label").agg(
-            F.log(F.max("n")).alias("prior"), F.log(F.sum("n") / SMOOTHING + n_terms).alias("cost_per_term")
+            F.log(F.max("n")).alias("prior"),
+            F.log(F.sum("n") / SMOOTHING + n_terms).alias("cost_per_term"),
+            F.floor(F.log2(F.max("n"))).alias("tier"),
         )

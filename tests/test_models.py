@@ -1,13 +1,16 @@
 """The models, judged on rows that they have not learned from."""
 
-from collections import Counter
+import random
+from collections import Counter, defaultdict
+from math import log
 from statistics import mean
 
+import pytest
 from pyspark.sql import functions as F
 
 from lauter.files import materialize
 from lauter.models import country
-from lauter.models.brewery_type import TypeModel, with_split
+from lauter.models.brewery_type import SMOOTHING, TypeModel, with_split
 from lauter.models.oddity import OddityModel
 from lauter.queries import predictions
 from lauter.sources.tables import load_table
@@ -43,6 +46,41 @@ def test_every_label_can_be_predicted(spark):
     assert model.accuracy(model.predict(listings.where("id >= 700")))[0] == 1
 
 
+def named_listings(table, rows: list[tuple[str, str]]):
+    others = dict.fromkeys(("country", "phone", "website_url"), F.lit("x"))
+    return table("name string, label string", rows).withColumns(others)
+
+
+def test_a_label_that_leads_on_no_term_can_win(table):
+    # Names made up for the test.
+    rows = [("red brewing co", "a")] * 100 + [("barn brewing co", "b")] * 100 + [("red barn brewing co", "c")] * 90
+    listings = named_listings(table, rows)
+    assert bag(TypeModel.train(listings).predict(listings).select("name", "predicted_type")) == bag(rows)
+
+
+def test_no_label_scores_higher_than_the_predicted_one(table):
+    rng, counts = random.Random(0), defaultdict(Counter)
+    kinds = rng.choices(range(80), [1 / (kind + 3) for kind in range(80)], k=1500)
+    rows = [(" ".join(f"w{(kind + rng.randrange(5)) % 30}" for _ in range(kind % 6 + 1)), str(kind)) for kind in kinds]
+
+    def terms(name: str) -> set:
+        return {*name.split(), tuple(name.split()[-2:]), "any", "country", "missing"}
+
+    for name, label in rows[:1000]:
+        counts[label].update(terms(name))
+    unseen = SMOOTHING * len(set().union(*counts.values()))
+
+    def score(name: str, seen: Counter) -> float:
+        return log(seen["any"]) + sum(log((seen[term] + SMOOTHING) / (seen.total() + unseen)) for term in terms(name))
+
+    model = TypeModel.train(named_listings(table, rows[:1000]))
+    found = model.predict(named_listings(table, [*rows[1000:], ("only words that it never saw", "0")])).collect()
+    assert len(found) == 501
+    for row in found:
+        scores = {label: score(row.name, seen) for label, seen in counts.items()}
+        assert scores[row.predicted_type] == pytest.approx(max(scores.values()), abs=1e-4)
+
+
 def test_a_hot_id_does_not_tip_the_split(spark):
     id_ = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
     listings = spark.range(3000).select(id_.alias("id"), F.lit("micro").alias("brewery_type"))
