@@ -1,21 +1,23 @@
 """Exact nearest neighbours on the globe.
 
-A few points that lie next to a site in Z-order bound how far its nearest ones can be. The site then meets only the
-points in the cells of a grid in space that is as fine as that bound, so cities are searched finely and deserts
-coarsely, and neither the poles nor the 180th meridian are special.
+A few points that lie next to a site in Z-order bound how far its nearest ones can be. The map is halved until each
+cell holds few points, so cities are searched finely and deserts coarsely. Every point lies in one cell, and a site
+meets only the cells within its bound, so the rows that are shuffled grow in line with the number of sites.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lauter.files import materialize
-from lauter.operators.skew import lookup_join
+from lauter.operators.skew import Lookup, lookup_join
 
 EARTH_RADIUS_KM = 6371.0
-FINEST_LEVEL = 26
+CELL_POINTS = 32
+CELLS_PER_REGION = 32
 
 _SITE = ("latitude", "longitude")
 _AXES = ("x", "y", "z")
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def is_located() -> Column:
@@ -33,18 +35,13 @@ def nearest_neighbours(rows: DataFrame, key: str, count: int = 3) -> DataFrame:
     # No row can have more than this many neighbours, or itself, at any one site.
     wanted = count + 1
     targets = rows.withColumn("turn", F.row_number().over(Window.partitionBy(*_SITE).orderBy(key)))
-    targets = targets.where(F.col("turn") <= wanted).select(F.struct(*rows.columns).alias("row"), "turn", _point())
-    targets = materialize(_with_radius(targets, wanted))
-
-    sites = targets.where(F.col("turn") == 1).select("row.latitude", "row.longitude", "point", "radius", "level")
-    levels = [row.level for row in sites.select("level").distinct().collect()]
-    placed = targets.select("row", F.col("point").alias("target"), F.explode(F.lit(levels).cast("array<int>")))
-    placed = placed.withColumnRenamed("col", "level")
-    for axis in _AXES:
-        low, high = (_cell(F.col("point")[axis] + side * F.col("radius")) for side in (-1, 1))
-        sites = sites.withColumn(axis, F.explode(F.sequence(low, high)))
-        placed = placed.withColumn(axis, _cell(F.col("target")[axis]))
-    candidates = lookup_join(placed, sites, ["level", *_AXES], spread_by=f"row.{key}")
+    targets = targets.where(F.col("turn") <= wanted).select(F.struct(*rows.columns).alias("row"), "turn")
+    targets = materialize(_with_radius_and_cell(targets, wanted))
+
+    sites = targets.where(F.col("turn") == 1).select("row.latitude", "row.longitude", "radius", "arc")
+    visits = _with_cells_in_reach(sites, targets).withColumn("point", _point(*_SITE))
+    placed = targets.select("cell", "row", _point("row.latitude", "row.longitude").alias("target"))
+    candidates = visits.join(placed.hint("merge"), "cell")
 
     ranking = Window.partitionBy(*_SITE).orderBy("distance_km", f"row.{key}")
     nearest = (
@@ -52,29 +49,99 @@ def nearest_neighbours(rows: DataFrame, key: str, count: int = 3) -> DataFrame:
         .select(*_SITE, "row", _distance_km(F.col("row")).alias("distance_km"))
         .withColumn("rank", F.row_number().over(ranking))
         .where(F.col("rank") <= wanted)
-        .groupBy(*_SITE)
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "distance_km", "row"))).alias("nearest"))
+        .withColumn("nearest", F.collect_list(F.struct("distance_km", "row")).over(ranking.rowsBetween(*_ALL_ROWS)))
+        .where(F.col("rank") == 1)
+        .select(*_SITE, "nearest")
     )
     others = F.slice(F.filter("nearest", lambda found: found["row"][key] != F.col(key)), 1, count)
     return (
-        lookup_join(rows, nearest, _SITE, spread_by=key)
+        _with_nearest(rows, materialize(nearest), key)
         .select(*rows.columns, F.posexplode(others).alias("neighbour_rank", "found"))
         .withColumn("neighbour_rank", F.col("neighbour_rank") + 1)
         .select(*rows.columns, "neighbour_rank", F.col("found.row").alias("neighbour"), "found.distance_km")
     )
 
 
-def _with_radius(targets: DataFrame, wanted: int) -> DataFrame:
-    """Add a ``radius`` that holds ``wanted`` points, and the finest grid ``level`` with cells twice that wide."""
+def _with_nearest(rows: DataFrame, sites: DataFrame, key: str) -> DataFrame:
+    """Add the ``nearest`` list of each row's site.
+
+    A list that reaches beyond its site holds all of the site's own rows, so only crowded sites need a join.
+    """
+    is_crowded = F.element_at("nearest", -1)["distance_km"] == 0
+    latitude, longitude = map(F.col, _SITE)
+    own = F.filter("nearest.row", lambda row: (row["latitude"] == latitude) & (row["longitude"] == longitude))
+    listed = sites.where(~is_crowded).select(F.inline(own), "nearest")
+    return listed.unionByName(lookup_join(rows, sites.where(is_crowded), _SITE, spread_by=key))
+
+
+def _with_radius_and_cell(targets: DataFrame, wanted: int) -> DataFrame:
+    """Add a ``radius`` that holds ``wanted`` points, the point's ``cell``, and its ``part`` and ``step`` in Z-order.
+
+    ``radius`` is a chord of the unit sphere, and ``arc`` the same reach in degrees.
+    """
     ordered = targets.withColumn("order", _z_order()).repartitionByRange("order")
-    ordered = ordered.withColumn("part", F.spark_partition_id())
-    beside = Window.partitionBy("part").orderBy("order").rowsBetween(-2 * wanted, 2 * wanted)
-    company = ordered.withColumn("near", F.collect_list("point").over(beside))
+    ordered = ordered.withColumns({"part": F.spark_partition_id(), "point": _point("row.latitude", "row.longitude")})
+    along = Window.partitionBy("part").orderBy("order")
+    near = F.collect_list("point").over(along.rowsBetween(-2 * wanted, 2 * wanted))
+    company = ordered.withColumns({"near": near, "step": F.row_number().over(along), "cell": _cell(along)})
     chords = F.sort_array(F.transform("near", lambda other: _chord(F.col("point"), other)))
     # The margin keeps points that tie in kilometres but, by rounding, not in chords.
     radius = F.coalesce(F.get(chords, wanted - 1), F.lit(2.0)) + 1e-12
-    level = F.least(F.floor(-F.log2("radius")), F.lit(FINEST_LEVEL)).cast("int")
-    return company.select(*targets.columns, radius.alias("radius")).withColumn("level", level)
+    arc = F.degrees(2 * F.asin(F.least(F.col("radius") / 2, F.lit(1.0))))
+    return company.select(*targets.columns, "cell", "part", "step", radius.alias("radius")).withColumn("arc", arc)
+
+
+def _cell(along: WindowSpec) -> Column:
+    """The shortest prefix of a point's ``order`` that the points ``CELL_POINTS`` before and after it do not share.
+
+    Near an end of the part, its first or last point stands in. A leading 1 tells prefixes of different lengths apart.
+    """
+    before = F.coalesce(F.lag("order", CELL_POINTS).over(along), F.min("order").over(along))
+    after = F.coalesce(F.lead("order", CELL_POINTS).over(along), F.max("order").over(along.rowsBetween(*_ALL_ROWS)))
+    differing = F.least(*(F.col("order").bitwiseXOR(other) for other in (before, after)))
+    return F.call_function("shiftright", F.col("order") + 2**62, F.length(F.bin(differing)) - 1)
+
+
+def _with_cells_in_reach(sites: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each site with every ``cell`` that may hold a point within its ``radius``.
+
+    Cells that follow each other in Z-order form regions, and those larger regions, up to one for all. A site narrows
+    them down from there, so it is compared with few of the cells that it does not reach.
+    """
+    last_part, steps = targets.agg(F.max("part"), F.max("step")).fillna(0).first()
+    position = F.col("part").cast("long") * steps + F.col("step") - 1
+    latitude, longitude = (F.col("row")[name].cast("double") for name in _SITE)
+    boxes = targets.withColumns({"south": latitude, "north": latitude, "west": longitude, "east": longitude})
+    span = CELL_POINTS * CELLS_PER_REGION
+    layers = [_bounds(boxes.withColumn("region", F.floor(position / span)))]
+    while span < (last_part + 1) * steps:
+        larger = {"cell": F.col("region"), "region": F.floor(F.col("region") / CELLS_PER_REGION)}
+        layers.append(_bounds(layers[-1].rows.withColumns(larger)))
+        span *= CELLS_PER_REGION
+
+    # Meridians are closest at the most polar latitude in reach; at a pole, every longitude is in reach.
+    narrowing = F.cos(F.radians(F.least(F.abs("latitude") + F.col("arc"), F.lit(90.0))))
+    visits = sites.withColumns({"sweep": F.col("arc") / narrowing, "cell": F.lit(0).cast("long")})
+    for layer in reversed(layers):
+        inside = layer.join(visits.withColumnRenamed("cell", "region"), spread_by=None)
+        visits = inside.where(_is_in_reach()).select(*visits.columns)
+    return visits.select(*sites.columns, "cell")
+
+
+def _bounds(boxes: DataFrame) -> Lookup:
+    """The box around each ``cell``, to be looked up by ``region``."""
+    lowest = (F.min(name).alias(name) for name in ("region", "south", "west"))
+    highest = (F.max(name).alias(name) for name in ("north", "east"))
+    return Lookup.of(boxes.groupBy("cell").agg(*lowest, *highest), ["region"])
+
+
+def _is_in_reach() -> Column:
+    """Whether a box is within a site's ``arc`` in latitude and, either way round, its ``sweep`` in longitude."""
+    latitude, longitude, south, north, west, east = map(F.col, (*_SITE, "south", "north", "west", "east"))
+    up_or_down = F.greatest(south - latitude, latitude - north)
+    across = F.greatest(west - longitude, longitude - east)
+    around = 360 - F.greatest(east - longitude, longitude - west)
+    return (up_or_down <= F.col("arc")) & (F.least(across, around) <= F.col("sweep"))
 
 
 def _z_order() -> Column:
@@ -84,14 +151,10 @@ def _z_order() -> Column:
     return 2 * east + north
 
 
-def _point() -> Column:
-    latitude, longitude = map(F.radians, _SITE)
-    values = F.cos(latitude) * F.cos(longitude), F.cos(latitude) * F.sin(longitude), F.sin(latitude)
-    return F.struct(*(value.alias(axis) for axis, value in zip(_AXES, values))).alias("point")
-
-
-def _cell(coordinate: Column) -> Column:
-    return F.floor(coordinate * F.pow(2, F.col("level") - 1))
+def _point(latitude: str, longitude: str) -> Column:
+    north, east = F.radians(latitude), F.radians(longitude)
+    values = F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north)
+    return F.struct(*(value.alias(axis) for axis, value in zip(_AXES, values)))
 
 
 def _chord(one: Column, other: Column) -> Column:

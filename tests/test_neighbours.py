@@ -5,9 +5,11 @@ import random
 import numpy as np
 import pytest
 
+from lauter.operators import neighbours, skew
 from lauter.operators.neighbours import nearest_neighbours
 from lauter.queries.matching import nearest_breweries
-from tests.helpers import run_sql
+from lauter.session import settings
+from tests.helpers import measured, run_sql
 
 LOCATED = """
 SELECT ingest_seq, latitude, longitude, id FROM breweries WHERE id IS NOT NULL
@@ -50,3 +52,34 @@ def test_a_crowded_address_a_dense_town_the_poles_and_the_date_line(table, size)
     rows = nearest_neighbours(table("seq int, latitude double, longitude double, name int", points), "seq").collect()
     found = {(row.name, row.neighbour_rank): (row.neighbour.name, row.distance_km) for row in rows}
     assert found == brute_force(points)
+
+
+def test_shuffles_stay_small_among_towns_of_any_density_when_nothing_is_broadcast(spark, table, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    rng = random.Random(0)
+    towns = [(rng.uniform(-50, 50), rng.uniform(-150, 150), 4 / 2**density) for density in range(16)]
+    places = [(rng.gauss(north, width), rng.gauss(east, width)) for north, east, width in towns for _ in range(200)]
+    points = [(seq, *place, seq) for seq, place in enumerate(places)]
+    located = table("seq int, latitude double, longitude double, name int", points)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), measured(spark) as cost:
+        rows = nearest_neighbours(located, "seq").collect()
+    found = {(row.name, row.neighbour_rank): (row.neighbour.name, row.distance_km) for row in rows}
+    assert found == brute_force(points)
+    assert cost["shuffle_bytes"] < 1200 * len(points)
+
+
+def test_nested_regions_lose_no_neighbour_across_the_poles_or_the_date_line(spark, table, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_POINTS", 4)
+    monkeypatch.setattr(neighbours, "CELLS_PER_REGION", 8)
+    rng = random.Random(0)
+    places = [(side * rng.uniform(89, 90), rng.uniform(-180, 180)) for side in (-1, 1) for _ in range(150)]
+    places += [(rng.uniform(60, 70), side * rng.uniform(179.8, 180)) for side in (-1, 1) for _ in range(150)]
+    places += [place for place in places[::10] for _ in range(rng.randint(1, 5))]
+    places += [(90.0, 180.0), (-90.0, -180.0), (65.0, 180.0), (0.0, 7.0), (-0.0, 7.0), (1e-200, 7.0)]
+    points = [(seq, *place, seq) for seq, place in zip(rng.sample(range(10**6), len(places)), places)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        located = table("seq int, latitude double, longitude double, name int", points)
+        rows = nearest_neighbours(located, "seq").collect()
+    found = {(row.name, row.neighbour_rank): (row.neighbour.name, row.distance_km) for row in rows}
+    assert len(found) == len(rows)
+    assert found == brute_force(points)
